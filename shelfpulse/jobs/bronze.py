@@ -79,6 +79,8 @@ def upsert_line_loads(lines: DataFrame, table: VersionedTable, loads_per_commit:
             in_group |= F.col(LOADED_AT).between(instant(load.earliest), instant(load.latest))
             applied[f"{load.month:%Y-%m}"] = load.size
         _upsert_lines(lines.where(in_group), table, dict(applied))
+    if table.latest() is None:
+        _upsert_lines(lines.limit(0), table, {})
 
 
 def applied_loads(table: VersionedTable) -> dict[str, int]:

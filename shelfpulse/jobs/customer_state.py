@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.cadence import combined_order_summary, order_summary
 from shelfpulse.functions.dates import order_day
-from shelfpulse.operators.customers import metrics_from_activity, order_totals
+from shelfpulse.functions.numbers import line_net
+from shelfpulse.operators.customers import metrics_from_activity
 from shelfpulse.sources import files
 from shelfpulse.sources.scratch import cached
 from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
 from shelfpulse.sources.versioned import Batch, VersionedTable
 
+_LINE_SUMS = ("line_count", "net")
+
+
+def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and lines, batch or streaming, as one table of news about an ``o_orderkey``."""
+    placed = orders.select("o_orderkey", "o_custkey", "o_orderdate", F.lit(True).alias("placed"))
+    sold = lines.select(
+        F.col("l_orderkey").alias("o_orderkey"),
+        F.lit(1).alias("line_count"),
+        line_net().alias("net"),
+    )
+    return placed.unionByName(sold, allowMissingColumns=True)
+
 
 class CustomerState:
     """Three tables in ``folder``, which let orders, lines and customers arrive in any order.
@@ -36,19 +50,29 @@ class CustomerState:
         """
         return [self._customers, self._waiting, self._owners]
 
-    def add(self, batch: Batch, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
-        """Take in new orders, lines and master rows. A repeated batch is skipped."""
+    def add(self, batch: Batch, events: DataFrame, customers: DataFrame) -> bool:
+        """Take in new :func:`order_events` and master rows; ``False`` for a batch seen before."""
+        is_new = not self._customers.has_applied(batch)
         if self._owners.has_applied(batch):
-            return
-        new_owners = orders.select("o_orderkey", "o_custkey")
-        owners = _with_stored(new_owners, self._owners).withColumn("arrived", F.lit(True))
-        unsettled = _with_stored(order_totals(lines), self._waiting)
-        with cached(unsettled.join(owners, "o_orderkey", "left")) as matched:
-            self._customers.upsert(_customer_changes(orders, matched, customers), batch, _add_up)
-            if not self._waiting.has_applied(batch):
-                waiting = matched.where(F.col("arrived").isNull()).groupBy("o_orderkey")
-                self._waiting.commit(waiting.agg(*_line_sums()), batch)
-        self._owners.commit(new_owners, batch, replaces=())
+            return is_new
+        if self._waiting.latest() is not None:
+            events = events.unionByName(self._waiting.read(), allowMissingColumns=True)
+        order_facts = [F.max(name).alias(name) for name in ("o_custkey", "o_orderdate", "placed")]
+
+        # One aggregate pairs the new orders with their lines. Only the lines left over, a small
+        # part, have to be looked up among the orders of earlier batches.
+        with cached(events.groupBy("o_orderkey").agg(*order_facts, *_line_sums())) as per_order:
+            orders = per_order.where("placed")
+            owners = orders.select("o_orderkey", "o_custkey", "placed")
+            earlier = owners.limit(0) if self._owners.latest() is None else self._owners.read()
+            strays = per_order.where(F.col("placed").isNull()).select("o_orderkey", *_LINE_SUMS)
+            with cached(strays.join(earlier, "o_orderkey")) as late:
+                self._customers.upsert(_customer_changes(orders, late, customers), batch, _add_up)
+                if not self._waiting.has_applied(batch):
+                    waiting = strays.join(late, "o_orderkey", "left_anti")
+                    self._waiting.commit(waiting.hint("rebalance"), batch)
+            self._owners.commit(owners.hint("rebalance"), batch, replaces=())
+        return is_new
 
     def activity(self) -> DataFrame:
         """The order summary, ``line_count`` and exact ``net`` of the listed customers."""
@@ -59,23 +83,20 @@ class CustomerState:
         return metrics_from_activity(self.activity())
 
 
-def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    return rows if table.latest() is None else table.read().unionByName(rows)
-
-
-def _line_sums() -> list:
-    return [F.sum(name).alias(name) for name in ("line_count", "net")]
+def _line_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _LINE_SUMS]
 
 
-def _customer_changes(orders: DataFrame, matched: DataFrame, customers: DataFrame) -> DataFrame:
+def _customer_changes(orders: DataFrame, late: DataFrame, customers: DataFrame) -> DataFrame:
     listings = customers.select(F.col("c_custkey").alias("o_custkey"), F.lit(True).alias("listed"))
     parts = (
         orders.groupBy("o_custkey")
-        .agg(*order_summary(order_day()))
-        .unionByName(matched.select("o_custkey", "line_count", "net"), allowMissingColumns=True)
+        .agg(*order_summary(order_day()), *_line_sums())
+        .unionByName(late.select("o_custkey", *_LINE_SUMS), allowMissingColumns=True)
         .unionByName(listings, allowMissingColumns=True)
+        .dropna(subset="o_custkey")
     )
-    return _per_customer(parts.withColumnRenamed("o_custkey", "c_custkey").dropna(subset="c_custkey"))
+    return _per_customer(parts.withColumnRenamed("o_custkey", "c_custkey"))
 
 
 def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -84,4 +105,5 @@ def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _per_customer(parts: DataFrame) -> DataFrame:
     summary = [sums.alias(name) for name, sums in combined_order_summary().items()]
-    return parts.groupBy("c_custkey").agg(F.bool_or("listed").alias("listed"), *summary, *_line_sums())
+    listed = F.bool_or("listed").alias("listed")
+    return parts.groupBy("c_custkey").agg(listed, *summary, *_line_sums())

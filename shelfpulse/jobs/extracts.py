@@ -15,7 +15,7 @@ from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.jobs.parallel import side_by_side
 from shelfpulse.operators import extracts as checks
 from shelfpulse.operators.extracts import EXTRACT_TS
-from shelfpulse.operators.scd2 import HistorySpec
+from shelfpulse.operators.scd2 import HistorySpec, open_versions
 from shelfpulse.sources import files
 from shelfpulse.sources.scratch import cached
 from shelfpulse.sources.tables import LOADED_AT
@@ -60,14 +60,17 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
 def merge_extracts(table: HistoryTable, extracts: DataFrame, folder: str) -> list[datetime]:
     """Validate the extracts that ``table`` has not seen, and merge them oldest first.
 
-    Each extract becomes one version, even if all its rows are rejected. After a stop, the same
-    call resumes at the first extract not yet applied. Returns the times of those it merged.
+    Each extract becomes one version, even if all its rows are rejected; without any extract a
+    missing table is created empty. After a stop, the same call resumes at the first extract not
+    yet applied. Returns the times of those it merged.
     """
     if (applied := table.run_time()) is not None:
         extracts = extracts.where(F.col(EXTRACT_TS) > instant(applied))
     validated = validate_extracts(extracts, table.spec, folder)
     for time in validated.times:
         table.load(validated.source(time), time, test_key=False)
+    if not table.exists():
+        table.seed(open_versions(validated.source(datetime.min), table.spec, datetime.min))
     return validated.times
 
 

@@ -23,7 +23,7 @@ from shelfpulse.operators.quality import require_key
 from shelfpulse.operators.scd2 import CLOSED, END_BEFORE_CLOSING, INSERTED, KEPT, OUTCOME
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import default_location, sql_text, suffixed, table_location
-from shelfpulse.sources.scratch import cached
+from shelfpulse.sources.scratch import staged
 from shelfpulse.sources.versioned import SLICE, VERSION, VersionedTable
 
 INHERITED = "inherited"
@@ -97,11 +97,10 @@ class HistoryTable:
         if self.has_applied(at):
             return False
         if test_key:
-            with cached(source):
-                require_key(source, self.spec.keys)
-                self._apply(source, at)
-        else:
-            self._apply(source, at)
+            # The test and the merge both read the source, which may stand for a long computation.
+            source = staged(source)
+            require_key(source, self.spec.keys)
+        self._apply(source, at)
         return True
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import sortable
-from shelfpulse.jobs.customer_state import CustomerState
+from shelfpulse.jobs.customer_state import CustomerState, order_events
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.sources.tables import LOADED_AT, Sources
@@ -35,7 +35,7 @@ def refresh_customers(
     names = sources.names
     read = (names.orders, names.lines, names.customers)
     for mark, new in _new_rows(state.tables, sources, read, until):
-        state.add(mark, new.orders, new.lines, new.customers)
+        state.add(mark, order_events(new.orders, new.lines), new.customers)
 
 
 def _new_rows(

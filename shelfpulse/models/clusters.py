@@ -37,14 +37,13 @@ class Clusters:
         seed: int = 0,
     ) -> Clusters:
         """Learn ``count`` centres from all rows; fewer if there are not that many distinct ones."""
-        origin = [0.0] * len(measures)
-        model = cls(origin, [1.0] * len(measures), [origin])
-        if rows.isEmpty():
+        spreads = [or_zero(F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in measures]
+        means = [or_zero(F.avg(x)) for x in measures]
+        means, spreads = rows.agg(F.array(*means), F.array(*spreads)).collect()[0]
+        zeros, ones = [0.0] * len(measures), [1.0] * len(measures)
+        model = cls(means, spreads, [zeros]) if standardize else cls(zeros, ones, [means])
+        if not any(spreads):
             return model
-        if standardize:
-            spreads = [or_zero(F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in measures]
-            scaling = rows.agg(F.array(*map(F.avg, measures)), F.array(*spreads)).collect()[0]
-            model = cls(*scaling, [origin])
         points = rows.select(array_to_vector(F.array(*model.scaled(measures))).alias("features"))
         fitted = KMeans(k=count, seed=seed, maxIter=100, tol=1e-4).fit(points)
         return cls(model.means, model.spreads, sorted(c.tolist() for c in fitted.clusterCenters()))

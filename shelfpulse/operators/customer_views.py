@@ -22,6 +22,7 @@ from shelfpulse.operators.customers import (
     valued_orders,
 )
 from shelfpulse.operators.ordering import with_running_totals
+from shelfpulse.operators.skew import HotKeys
 from shelfpulse.sources.scratch import staged
 
 UNKNOWN_PLACE = "UNKNOWN"
@@ -222,27 +223,28 @@ def spend_by_demand_class(
 ) -> DataFrame:
     """What the customers of each interval bucket spend on the products of each demand class.
 
-    ``demand`` has one ``demand_class`` per ``partkey``. Both lookups are staged: joined directly,
-    an aggregate would keep its partitioning, and adaptive execution could then neither broadcast
-    it early nor split the partition of a best seller or a very large customer.
+    ``demand`` has one ``demand_class`` per ``partkey``. The distinct counts need every line's
+    customer and product together, so nothing can be summed first and all three joins are salted.
     """
     summaries = orders.groupBy("o_custkey").agg(*order_summary(order_day()))
-    buckets = staged(
-        of_known_customers(summaries, customers).select(
-            F.col("c_custkey").alias("o_custkey"),
-            interval_bucket(mean_gap()).alias("interval_bucket"),
-        )
+    buckets = of_known_customers(summaries, customers).select(
+        "c_custkey", interval_bucket(mean_gap()).alias("interval_bucket")
+    )
+    buyers = HotKeys.find(orders, "o_custkey").join(
+        orders.select("o_orderkey", "o_custkey"), buckets, "c_custkey"
+    )
+    sales = HotKeys.find(lines, "l_partkey").join(
+        lines.select("l_orderkey", "l_partkey", line_net().alias("net")), demand, "partkey"
     )
-    classes = staged(demand.select(F.col("partkey").alias("l_partkey"), "demand_class"))
     return (
-        lines.join(classes, "l_partkey")
-        .join(orders.join(buckets, "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"))
+        HotKeys.find(lines, "l_orderkey")
+        .join(sales, buyers, "o_orderkey")
         .groupBy("interval_bucket", "demand_class")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("o_custkey").alias("customers"),
             F.count_distinct("l_partkey").alias("products"),
-            as_double(or_zero(F.sum(line_net()))).alias("net_spend"),
+            as_double(or_zero(F.sum("net"))).alias("net_spend"),
         )
     )
 

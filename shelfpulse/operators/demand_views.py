@@ -26,6 +26,7 @@ from shelfpulse.operators.demand import (
     product_keys,
     shipped_within,
 )
+from shelfpulse.operators.skew import HotKeys
 
 
 def standard_classes(
@@ -128,15 +129,16 @@ def classes_by_segment(
     calendar: Calendar,
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The demand class of each product within each market segment that was shipped it.
-
-    Both joins read straight from their shuffles, which lets adaptive execution split the
-    partition of a very large customer or order.
-    """
-    buyers = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    """The demand class of each product within each market segment that was shipped it."""
+    buyers = HotKeys.find(orders, "o_custkey").join(
+        orders.select("o_orderkey", "o_custkey"), customers, "c_custkey"
+    )
+    shipped = shipped_within(lines, calendar).select(
+        "l_orderkey", "l_partkey", "l_shipdate", "l_quantity"
+    )
     series = (
-        shipped_within(lines, calendar)
-        .join(buyers, F.col("l_orderkey") == F.col("o_orderkey"))
+        HotKeys.find(lines, "l_orderkey")
+        .join(shipped, buyers, "o_orderkey")
         .groupBy(F.col("l_partkey").alias("partkey"), "c_mktsegment", ship_day())
         .agg(F.sum("l_quantity").alias("qty"))
         .groupBy("partkey", "c_mktsegment")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import order_day, ship_day
 from shelfpulse.functions.numbers import as_double
 from shelfpulse.operators.customers import customer_activity, dated_orders, order_days
+from shelfpulse.operators.skew import HotKeys
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
@@ -21,9 +22,12 @@ def buyer_sketches(
 
     A sketch has ``2 ** precision`` registers; 14 gives a standard error of 0.8%.
     """
+    branded = HotKeys.find(lines, "l_partkey").join(
+        lines.select("l_orderkey", "l_partkey"), products, "p_partkey"
+    )
     return (
-        lines.join(products, F.col("l_partkey") == F.col("p_partkey"))
-        .join(dated_orders(orders), F.col("l_orderkey") == F.col("o_orderkey"))
+        HotKeys.find(lines, "l_orderkey")
+        .join(branded, dated_orders(orders), "o_orderkey")
         .groupBy("p_brand", F.trunc(order_day(), "month").alias("month"))
         .agg(F.hll_sketch_agg("o_custkey", precision).alias("sketch"))
     )
@@ -68,7 +72,7 @@ def gap_percentiles(orders: DataFrame, percents: Sequence[int] = PERCENTS) -> Da
     sketch and has no error.
     """
 
-    def tally(days, gaps):
+    def tally(days: Column, gaps: Column) -> Column:
         return F.struct(days.alias("gap_days"), gaps.cast("long").alias("gaps"))
 
     between_days = tally(F.datediff("day", "prev_day"), F.col("prev_day").isNotNull())

@@ -5,6 +5,8 @@ Names are SQL identifiers and may be qualified (``catalog.schema.table``) or quo
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.sources import files
@@ -30,7 +32,7 @@ def default_location(spark: SparkSession, table: str) -> str:
     """The folder that a table gets inside its database."""
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return files.join(home, name.strip("`").lower())
+    return files.join(unquote(home), name.strip("`").lower())
 
 
 def table_location(spark: SparkSession, table: str) -> str:

@@ -14,7 +14,7 @@ from shelfpulse.functions.cadence import (
 )
 from shelfpulse.functions.dates import order_day
 from shelfpulse.functions.numbers import as_double
-from shelfpulse.jobs.customer_state import CustomerState
+from shelfpulse.jobs.customer_state import CustomerState, order_events
 from shelfpulse.sources import files
 from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
 from shelfpulse.streaming.runner import run_batches
@@ -81,18 +81,18 @@ class LifetimeValues:
     def run(
         self, orders: DataFrame, lines: DataFrame, customers: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Add what has arrived on both streams, or keep doing so; ``customers`` is static."""
-        events = orders.select("o_orderkey", "o_custkey", "o_orderdate").unionByName(
-            lines.select("l_orderkey", "l_extendedprice", "l_discount"), allowMissingColumns=True
-        )
+        """Add what has arrived on both streams, or keep doing so ``every`` so often.
+
+        ``customers`` is static: it is taken in with the first new batch after each start.
+        """
+        unlisted = customers
 
-        def apply(rows: DataFrame, batch: int) -> None:
-            placed = rows.dropna(subset="o_orderkey")
-            buyers = placed.select(F.col("o_custkey").alias("c_custkey")).distinct()
-            known = buyers.join(customers, "c_custkey")
-            self.state.add(batch, placed, rows.dropna(subset="l_orderkey"), known)
+        def apply(events: DataFrame, batch: int) -> None:
+            nonlocal unlisted
+            if self.state.add(batch, events, unlisted):
+                unlisted = customers.limit(0)
 
-        return run_batches(events, apply, self.folder, every)
+        return run_batches(order_events(orders, lines), apply, self.folder, every)
 
     def read(self) -> DataFrame:
         """``c_custkey, line_count, lifetime_value`` of the customers with a counted line."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from shelfpulse.operators.quality import ON_TIME_DAYS
 from shelfpulse.sources import files, schemas
 from shelfpulse.sources.tables import LOADED_AT
 from shelfpulse.sources.upsert import UpsertTable, by_month
-from shelfpulse.streaming.runner import run, run_batches
+from shelfpulse.streaming.runner import run, run_batches, state_on_disk
 
 REQUIRED_COLUMNS = ("l_partkey", "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
 ACCEPTED = "accepted"
@@ -53,10 +53,10 @@ class BronzeLines:
 class LineChecks:
     """Drops redelivered lines, and parts the rest into a silver table and a quarantine.
 
-    Rows equal in everything but ``loaded_at`` are one record, however far apart they arrive. The
-    state store remembers a record by its line key and a digest, not by its text, but it does keep
-    one entry per record: a large stream should use Spark's RocksDB state store. Both outputs are
-    partitions of one file sink, so a batch reaches both or neither.
+    Rows equal in everything but ``loaded_at`` are one record, however far apart they arrive, so
+    the state has an entry for every record. It lies on disk and holds a record's line key and
+    digest, not its text. Both outputs are partitions of one file sink: a batch reaches both or
+    neither.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,17 +65,18 @@ class LineChecks:
 
     def run(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Check the lines that have arrived, or keep checking them ``every`` so often."""
-        content = F.to_json(F.struct(*[name for name in lines.columns if name != LOADED_AT]))
+        content = [name for name in lines.columns if name != LOADED_AT]
         missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS])
         records = (
-            lines.withColumn("digest", F.unhex(F.sha2(content, 256)))
+            lines.withColumn("digest", _digest(content))
             .dropDuplicates([*LINE_KEY, "digest"])
             .drop("digest")
             .withColumn("verdict", F.coalesce(missing, F.lit(ACCEPTED)))
             .withColumn("outlet", F.when(missing.isNull(), "silver").otherwise("quarantine"))
         )
         writer = records.writeStream.format("parquet").partitionBy("outlet")
-        return run(writer.option("path", self.path), self.folder, every)
+        with state_on_disk(lines.sparkSession):
+            return run(writer.option("path", self.path), self.folder, every)
 
     def read(self) -> DataFrame:
         """All records; ``verdict`` is ``accepted`` or the first required column that is null."""
@@ -92,6 +93,12 @@ class LineChecks:
         return rows.drop("outlet").withColumnRenamed("verdict", "reason")
 
 
+def _digest(columns: list[str]) -> Column:
+    """128 bits that tell the deliveries of one line apart. Hashes skip nulls, so those are marked."""
+    nulls = [F.col(name).isNull() for name in columns]
+    return F.struct(*[F.xxhash64(F.lit(seed), *nulls, *columns) for seed in (1, 2)])
+
+
 class DailyTotals:
     """Quantity, lines and late lines per product and ship day; a late line restates its day.
 

@@ -7,7 +7,8 @@ and all of them count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,13 +17,26 @@ from shelfpulse.sources import files
 from shelfpulse.sources.tables import no_rows
 
 _BEFORE_FIRST_BATCH = -1
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """The Parquet files under ``path``, or the single file at it, as a stream.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to Spark's file source. Unless they bound a batch themselves, a backlog is cut
+    into batches that suit the size of the cluster, so that a stop loses little work.
     """
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so the name becomes a pattern for itself.
         folder, separator, name = path.rpartition("/")
@@ -30,6 +44,19 @@ def read_stream(spark: SparkSession, path: str, schema: str, **options: str | in
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep state in RocksDB, unless the session says otherwise."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
     """Work off the files that are there and return when done.
 
