@@ -14,8 +14,9 @@ from shelfpulse.jobs.parallel import side_by_side
 from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import default_location, ensure_database
+from shelfpulse.sources.scratch import staged
 from shelfpulse.sources.tables import LOADED_AT
-from shelfpulse.sources.versioned import VersionedTable, sliced, slices_of
+from shelfpulse.sources.versioned import SLICE, VersionedTable, slices_of
 
 LINE_KEY = ("l_orderkey", "l_linenumber")
 _LANDED = "_LANDED"
@@ -90,14 +91,21 @@ def applied_loads(table: VersionedTable) -> dict[str, int]:
 
 
 def _upsert_lines(arriving: DataFrame, table: VersionedTable, loads: dict[str, int]) -> None:
-    """Rows are sliced by load month; only the months that hold a redelivered line are rewritten."""
-    load_month = month_number(LOADED_AT)
-    latest = table.latest()
+    """Rows are sliced by load month, and only the months that lose a row are rewritten.
+
+    Stored and arriving lines meet on their keys and times alone. Few lines come twice, so the
+    matches are usually small enough for Spark to strike the losers without shuffling the table.
+    """
+    key, load_month = list(LINE_KEY), month_number(LOADED_AT).cast("string")
+    rows = first_per_group(arriving, key, [F.desc(LOADED_AT)])
     touched: set[str] = set()
-    if latest is not None:
-        keys = arriving.select(*LINE_KEY).distinct()
-        touched = slices_of(table.read().join(keys, list(LINE_KEY)), load_month)
-        arriving = table.read(touched).unionByName(arriving)
-    newest = first_per_group(arriving, LINE_KEY, [F.desc(LOADED_AT)])
+    if (latest := table.latest()) is not None:
+        offered = arriving.groupBy(*key).agg(F.max(LOADED_AT).alias("offered_at"))
+        matches = staged(table.read().select(*key, LOADED_AT).join(offered, key))
+        is_newer = F.col("offered_at") > F.col(LOADED_AT)
+        touched = slices_of(matches.where(is_newer), load_month)
+        surviving = table.read(touched).join(matches.where(is_newer), key, "left_anti")
+        rows = rows.join(matches.where(~is_newer), key, "left_anti").unionByName(surviving)
     batch = latest.number + 1 if latest else 0
-    table.commit(sliced(newest, load_month), batch, replaces=touched, notes={"loads": loads})
+    rows = rows.select(*arriving.columns, load_month.alias(SLICE))
+    table.commit(rows, batch, replaces=touched, notes={"loads": loads})

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from shelfpulse.operators import extracts as checks
 from shelfpulse.operators.extracts import EXTRACT_TS
 from shelfpulse.operators.scd2 import HistorySpec, open_versions
 from shelfpulse.sources import files
-from shelfpulse.sources.scratch import cached
 from shelfpulse.sources.tables import LOADED_AT
 from shelfpulse.sources.versioned import SLICE, VersionedTable
 
@@ -37,22 +35,24 @@ class ValidatedExtracts:
 
 
 def validate_extracts(extracts: DataFrame, spec: HistorySpec, folder: str) -> ValidatedExtracts:
-    """Write one row per sound key to ``<folder>/accepted`` and the rest to ``<folder>/quarantine``.
+    """Judge every key of every extract, and store what may be merged apart from what may not.
 
-    Both are partitioned by extract, and validating an extract again replaces only its partitions.
+    ``<folder>/keys/verdict=accepted`` gets one row per sound key, and ``<folder>/quarantine`` all
+    rows of the other keys. Both are partitioned by extract, and validating an extract again
+    replaces only its own partitions.
     """
-    with cached(checks.verdicts(extracts, spec)) as judged:
-        times = sorted(row[0] for row in judged.select(EXTRACT_TS).distinct().collect())
-        outputs = {
-            "accepted": checks.accepted_rows(judged),
-            "quarantine": checks.rejected_rows(extracts, judged, spec),
-        }
-        steps = [partial(_store, rows, files.join(folder, name)) for name, rows in outputs.items()]
-        return ValidatedExtracts(*side_by_side(extracts.sparkSession, *steps), times)
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    writer = rows.hint("rebalance", EXTRACT_TS).write.partitionBy(EXTRACT_TS)
+    judged = _store(checks.verdicts(extracts, spec), files.join(folder, "keys"), "verdict")
+    rejected = checks.rejected_rows(extracts, judged, spec).hint("rebalance", EXTRACT_TS)
+    quarantine, times = side_by_side(
+        extracts.sparkSession,
+        lambda: _store(rejected, files.join(folder, "quarantine")),
+        lambda: sorted(row[0] for row in extracts.select(EXTRACT_TS).distinct().collect()),
+    )
+    return ValidatedExtracts(checks.accepted_rows(judged), quarantine, times)
+
+
+def _store(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    writer = rows.write.partitionBy(*partitions, EXTRACT_TS)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

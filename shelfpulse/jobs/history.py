@@ -55,6 +55,8 @@ class HistoryTable:
             path = locate(spark, self._store_name)
         self._store = VersionedTable(spark, path)
         found = self._store.latest()
+        if found is None and self.exists():
+            raise ValueError(f"{name} is not stored at {path}; seed a new history table from it")
         if found is not None and (adopt_files or self.exists()):
             self._register(found.schema)
             self._publish()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfpulse.jobs.history import HistoryTable
-from shelfpulse.jobs.parallel import side_by_side
 from shelfpulse.operators import timeline
 from shelfpulse.operators.extracts import EXTRACT_TS
+from shelfpulse.sources.versioned import VersionedTable
 
 
 def backfill_history(snapshots: DataFrame, table: HistoryTable) -> None:
@@ -15,11 +15,11 @@ def backfill_history(snapshots: DataFrame, table: HistoryTable) -> None:
     table.seed(timeline.from_snapshots(snapshots, table.spec, EXTRACT_TS))
 
 
-def repair_history(damaged: DataFrame, table: HistoryTable, quarantine_path: str) -> None:
-    """Start ``table`` from a repaired history, and keep the rows set aside with their reason."""
-    set_aside = timeline.beyond_repair(damaged, table.spec)
-    side_by_side(
-        table.spark,
-        lambda: set_aside.write.parquet(quarantine_path),
-        lambda: table.seed(timeline.repair(damaged, table.spec)),
-    )
+def repair_history(damaged: DataFrame, table: HistoryTable, quarantine: VersionedTable) -> None:
+    """Start ``table`` from a repaired history, and keep the rows set aside with their reason.
+
+    After a stop, the same call writes whichever of the two is still missing.
+    """
+    if quarantine.latest() is None:
+        quarantine.commit(timeline.beyond_repair(damaged, table.spec), 0)
+    table.seed(timeline.repair(damaged, table.spec))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.numbers import or_zero
 from shelfpulse.operators.scd2 import HistorySpec
 from shelfpulse.operators.timeline import has_key
 
@@ -24,15 +23,15 @@ def verdicts(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
     copes with a key, or a null, that fills much of an extract.
     """
     group = [EXTRACT_TS, *spec.keys]
-    compared = F.struct(*spec.compare)
-    row = F.struct(*[name for name in extracts.columns if name not in group])
+    others = [name for name in extracts.columns if name not in (*group, *spec.compare)]
     keyed = extracts.groupBy(*group).agg(
         F.count("*").alias("copies"),
-        F.min(row).alias("_row"),
-        (F.min(compared) == F.max(compared)).alias("_agree"),
+        F.min(F.struct(*spec.compare, *others)).alias("_smallest"),
+        F.max(F.struct(*spec.compare)).alias("_largest"),
     )
-    verdict = F.when(~has_key(spec), NULL_KEY).when(F.col("_agree"), ACCEPTED)
-    return keyed.select(*group, "_row.*", "copies", verdict.otherwise(CLASHING_KEY).alias("verdict"))
+    agree = F.struct(*[F.col("_smallest")[name] for name in spec.compare]) == F.col("_largest")
+    verdict = F.when(~has_key(spec), NULL_KEY).when(agree, ACCEPTED).otherwise(CLASHING_KEY)
+    return keyed.select(*group, "_smallest.*", "copies", verdict.alias("verdict"))
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfpulse.functions.demand import moments
 from shelfpulse.functions.numbers import as_double, line_net, or_zero, ratio
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.demand import classify, daily_demand, demand_days, for_every_product
-from shelfpulse.operators.ordering import with_running_totals
+from shelfpulse.operators.ordering import SO_FAR, with_running_totals
 
 
 def dry_spells(lines: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
@@ -67,19 +67,23 @@ def lead_time_demand(
         F.struct(F.least(position + 1, F.lit(stretches)).alias("start"), (-qty).alias("step")),
     )
     in_time = Window.partitionBy("partkey").orderBy("start")
-    # After the last event the total is 0 again; that step also takes the stretches before the first.
-    lasts_until = F.coalesce(
-        F.lead("start").over(in_time), stretches + F.min("start").over(in_time)
-    )
+    by_size = Window.partitionBy("partkey").orderBy("total").rowsBetween(*SO_FAR)
+    running_total = as_double(F.sum("step").over(in_time.rowsBetween(*SO_FAR)))
+    # After the last event the total is 0; that step also takes the stretches before the first.
+    first_start = F.min("start").over(in_time.rowsBetween(*SO_FAR))
+    lasts_until = F.coalesce(F.lead("start").over(in_time), stretches + first_start)
     total, weight = F.col("total"), F.col("weight")
     covers = F.col("covered") * 100 >= stretches * service_percent
     sold = (
         daily_demand(lines, calendar)
         .where(qty != 0)
+        .repartition("partkey")
         .select("partkey", F.inline(events))
-        .withColumns({"total": F.sum("step").over(in_time), "weight": lasts_until - F.col("start")})
+        .withColumns({"total": running_total, "weight": lasts_until - F.col("start")})
         .where(weight > 0)
-        .withColumn("covered", F.sum(weight).over(Window.partitionBy("partkey").orderBy(total)))
+        .groupBy("partkey", "total")
+        .agg(F.sum(weight).alias("weight"))
+        .withColumn("covered", F.sum(weight).over(by_size))
         .groupBy("partkey")
         .agg(
             ratio(F.sum(total * weight), stretches).alias("mean_qty"),
@@ -88,11 +92,7 @@ def lead_time_demand(
             (stretches - F.min(F.when(covers, F.col("covered")))).alias("short_stretches"),
         )
     )
-    return for_every_product(sold, products.where(F.lit(stretches > 0)), calendar).select(
-        "partkey",
-        *[as_double(or_zero(name)).alias(name) for name in ("mean_qty", "max_qty", "reorder_point")],
-        or_zero("short_stretches").alias("short_stretches"),
-    )
+    return for_every_product(sold, products.where(F.lit(stretches > 0)), calendar).fillna(0)
 
 
 def trim_spikes(

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.numbers import or_zero
 from shelfpulse.sources.scratch import staged
 
+# Window frames: the rows up to the current one, with it and without it.
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
+
 
 def ascending(*columns: str) -> list[Column]:
     """Sort orders that put the smallest value first and nulls last."""
@@ -79,9 +83,8 @@ def with_max_before(
     Keys are not null, and ``block`` is a non-null coarsening of the first ``order`` column.
     """
     blocked = rows.withColumn("_block", block)
-    before = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*before)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*BEFORE)
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*BEFORE)
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(F.max(value).alias(value))
@@ -108,14 +111,13 @@ def with_running_totals(
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = staged(ranged)
-    before = (Window.unboundedPreceding, -1)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     ranges = Window.partitionBy(*keys).orderBy("_range")
-    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(*BEFORE)
 
     offsets, running = {}, {}
     for name, amount in amounts.items():
-        offsets[f"{name}_before"] = or_zero(F.sum(name).over(ranges.rowsBetween(*before)))
+        offsets[f"{name}_before"] = or_zero(F.sum(name).over(ranges.rowsBetween(*BEFORE)))
         offsets[f"{name}_total"] = F.sum(name).over(ranges.rowsBetween(*everything))
         running[f"{name}_before"] = F.col(f"{name}_before") + or_zero(
             F.sum(amount).over(earlier_rows)

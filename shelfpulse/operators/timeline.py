@@ -86,6 +86,8 @@ def join_as_of(
     )
     periods = first_per_group(periods.where("_from <= _to"), [*keys, "_from", "_to"], precedence)
     blocks = F.explode(F.sequence(block(F.col("_from")), block(F.col("_to"))))
+    # Spark's size estimate overlooks that periods repeat per block, so it must not broadcast them.
+    periods = periods.withColumn("_block", blocks).hint("merge")
 
     lookup = {key: F.col(name) for key, name in zip(keys, fact_keys)} | {"_day": day}
     asking = facts.withColumns(lookup)
@@ -93,11 +95,11 @@ def join_as_of(
         asking.select(*lookup)
         .distinct()
         .withColumn("_block", block(F.col("_day")))
-        .join(periods.withColumn("_block", blocks), [*keys, "_block"])
+        .join(periods, [*keys, "_block"])
         .where(F.col("_day").between(F.col("_from"), F.col("_to")))
     )
     answers = first_per_group(valid, [*keys, "_block", "_day"], precedence)
-    answered = asking.join(answers, list(lookup), "left")
+    answered = asking.join(answers.hint("merge"), list(lookup), "left")
     return answered.select(*facts.columns, "version_start", *attributes)
 
 

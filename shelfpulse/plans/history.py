@@ -18,6 +18,7 @@ from shelfpulse.operators.extracts import validation_report
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.sources.scratch import new_database, new_folder
 from shelfpulse.sources.tables import Sources, read_table
+from shelfpulse.sources.versioned import VersionedTable
 
 CUSTOMERS = HistorySpec(["c_custkey"], ["c_name", "c_address", "c_acctbal", "c_mktsegment"])
 OFFERS = HistorySpec(["ps_partkey", "ps_suppkey"], ["ps_availqty", "ps_supplycost"])
@@ -128,5 +129,6 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history rewritten as one gapless chain of distinct versions per key."""
     table = _new_history(spark, "customers", CUSTOMERS)
-    rebuild.repair_history(_versions(spark, data_dir), table, new_folder(spark, "quarantine"))
+    quarantine = VersionedTable(spark, new_folder(spark, "quarantine"))
+    rebuild.repair_history(_versions(spark, data_dir), table, quarantine)
     return table.read()

@@ -109,14 +109,15 @@ DEMAND_CLASSES_SQL = f"SELECT DISTINCT demand_class FROM ({PRODUCT_CURATION_SQL}
 BUCKET_HISTOGRAM_SQL = f"""
     SELECT interval_bucket, count(*) AS row_count FROM ({CUSTOMER_CURATION_SQL}) GROUP BY ALL"""
 
-_BRONZE_LABELS = " UNION ALL ".join(f"SELECT '{table}', 'all' FROM {table}" for table in WHOLESALE)
-
-MEDALLION_RUN_SQL = f"""
-    WITH stored(table_name, label) AS (
-        {_BRONZE_LABELS}
-        UNION ALL SELECT 'product_demand_scd', demand_class FROM ({PRODUCT_DEMAND_SQL})
-        UNION ALL SELECT 'customer_metrics_scd', interval_bucket FROM ({CUSTOMER_METRICS_SQL}))
-    SELECT *, count(*) AS row_count FROM stored GROUP BY ALL"""
+MEDALLION_RUN_SQL = " UNION ALL ".join(
+    [
+        f"""SELECT 'product_demand_scd' AS table_name, demand_class AS label, count(*) AS row_count
+            FROM ({PRODUCT_DEMAND_SQL}) GROUP BY demand_class""",
+        f"""SELECT 'customer_metrics_scd', interval_bucket, count(*)
+            FROM ({CUSTOMER_METRICS_SQL}) GROUP BY interval_bucket""",
+        *[f"SELECT '{table}', 'all', count(*) FROM {table}" for table in WHOLESALE],
+    ]
+)
 
 INCREMENTAL_PRODUCT_DEMAND_SQL = f"""
     SELECT fresh.*, earlier.demand_class AS previous_class

@@ -11,7 +11,6 @@ from shelfpulse.operators.ordering import ascending, first_per_group
 from shelfpulse.operators.scd2 import HistorySpec
 from shelfpulse.operators.timeline import chain, has_key
 from shelfpulse.sources import files
-from shelfpulse.sources.scratch import cached
 from shelfpulse.sources.tables import LOADED_AT
 from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
 from shelfpulse.streaming.runner import run_batches
@@ -52,13 +51,11 @@ class ExtractHistory:
         def replace_chains(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
             return stored.join(named, keys, "left_anti").unionByName(rebuilt)
 
-        with cached(rows):
-            self.observations.upsert(rows, batch, keep_latest)
-            buckets = self.observations.version().written()
-            states = (
-                self.observations.read(buckets)
-                .join(named, keys)
-                .withColumn(self.spec.start, F.col(EXTRACT_TS))
-                .drop(EXTRACT_TS, LOADED_AT)
-            )
-            self.history.upsert(chain(states, self.spec), batch, replace_chains)
+        self.observations.upsert(rows, batch, keep_latest)
+        states = (
+            self.observations.read(self.observations.version().written())
+            .join(named, keys)
+            .withColumn(self.spec.start, F.col(EXTRACT_TS))
+            .drop(EXTRACT_TS, LOADED_AT)
+        )
+        self.history.upsert(chain(states, self.spec), batch, replace_chains)

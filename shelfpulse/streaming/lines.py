@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.dates import load_delay, ship_day
+from shelfpulse.functions.dates import load_delay, month_number, ship_day
 from shelfpulse.functions.demand import DEFAULT_THRESHOLDS, DemandThresholds
 from shelfpulse.functions.numbers import as_double, or_zero
 from shelfpulse.jobs.bronze import LINE_KEY
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.operators.calendar import Calendar
+from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.operators.quality import ON_TIME_DAYS
 from shelfpulse.sources import files, schemas
 from shelfpulse.sources.tables import LOADED_AT
 from shelfpulse.sources.upsert import UpsertTable, by_month
-from shelfpulse.streaming.runner import run, run_batches, state_on_disk
+from shelfpulse.sources.versioned import slices_of
+from shelfpulse.streaming.runner import run, run_batches
 
 REQUIRED_COLUMNS = ("l_partkey", "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
 ACCEPTED = "accepted"
@@ -53,35 +55,27 @@ class BronzeLines:
 class LineChecks:
     """Drops redelivered lines, and parts the rest into a silver table and a quarantine.
 
-    Rows equal in everything but ``loaded_at`` are one record, however far apart they arrive, so
-    the state has an entry for every record. It lies on disk and holds a record's line key and
-    digest, not its text. Both outputs are partitions of one file sink: a batch reaches both or
-    neither.
+    Rows equal in everything but ``loaded_at`` are one record, however far apart they arrive, so no
+    watermark could bound a state store. Instead a batch appends the records that the table lacks,
+    which also makes a replay harmless. Copies share their ship date, so only the batch's ship
+    months are searched, and in them only the line key and a digest of the content.
     """
 
+    _IDENTITY = (*LINE_KEY, "digest")
+    _SCHEMA = f"{schemas.LINES}, digest STRUCT<high: BIGINT, low: BIGINT>, verdict STRING"
+    _PARTITIONS = "outlet STRING, ship_month INT"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.path = files.join(folder, "checked")
 
     def run(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Check the lines that have arrived, or keep checking them ``every`` so often."""
-        content = [name for name in lines.columns if name != LOADED_AT]
-        missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS])
-        records = (
-            lines.withColumn("digest", _digest(content))
-            .dropDuplicates([*LINE_KEY, "digest"])
-            .drop("digest")
-            .withColumn("verdict", F.coalesce(missing, F.lit(ACCEPTED)))
-            .withColumn("outlet", F.when(missing.isNull(), "silver").otherwise("quarantine"))
-        )
-        writer = records.writeStream.format("parquet").partitionBy("outlet")
-        with state_on_disk(lines.sparkSession):
-            return run(writer.option("path", self.path), self.folder, every)
+        return run_batches(lines, self._apply, self.folder, every)
 
     def read(self) -> DataFrame:
         """All records; ``verdict`` is ``accepted`` or the first required column that is null."""
-        schema = f"{schemas.LINES}, verdict STRING, outlet STRING"
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self._stored().drop("digest", "ship_month")
 
     def silver(self) -> DataFrame:
         """The records that the metrics can use."""
@@ -92,11 +86,34 @@ class LineChecks:
         rows = self.read().where(F.col("outlet") == "quarantine")
         return rows.drop("outlet").withColumnRenamed("verdict", "reason")
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(f"{self._SCHEMA}, {self._PARTITIONS}").parquet(self.path)
+
+    def _apply(self, lines: DataFrame, _batch: int) -> None:
+        ship_month = or_zero(month_number(ship_day()))
+        digest = _digest([name for name in lines.columns if name != LOADED_AT])
+        records = lines.withColumn("digest", digest)
+        records = first_per_group(records, self._IDENTITY, [F.asc(LOADED_AT)])
+        if files.exists(self.spark, self.path):
+            months = [int(month) for month in slices_of(lines, ship_month)]
+            seen = self._stored().where(F.col("ship_month").isin(months))
+            records = records.join(seen, list(self._IDENTITY), "left_anti")
+
+        missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS])
+        places = {
+            "outlet": F.when(missing.isNull(), "silver").otherwise("quarantine"),
+            "ship_month": ship_month,
+        }
+        judged = records.withColumns({"verdict": F.coalesce(missing, F.lit(ACCEPTED))} | places)
+        judged.hint("rebalance", *places).write.parquet(self.path, "append", list(places))
+
 
 def _digest(columns: list[str]) -> Column:
-    """128 bits that tell the deliveries of one line apart. Hashes skip nulls, so those are marked."""
+    """128 bits that tell a line's deliveries apart. Hashes skip nulls, so those are marked."""
     nulls = [F.col(name).isNull() for name in columns]
-    return F.struct(*[F.xxhash64(F.lit(seed), *nulls, *columns) for seed in (1, 2)])
+    return F.struct(
+        *[F.xxhash64(F.lit(half), *nulls, *columns).alias(half) for half in ("high", "low")]
+    )
 
 
 class DailyTotals:

@@ -1,12 +1,16 @@
-"""The Spark session and data folders that all tests share."""
+"""The Spark session, data folders and simulated stops that all tests share."""
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from shelfpulse.sources import files
+from shelfpulse.sources.scratch import new_database
+from tests.datasets import awkward_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
+        .config("spark.sql.maxMetadataStringLength", "2000")
         # A zone whose clocks skip midnight shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .getOrCreate()
@@ -33,3 +38,40 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A data folder full of nulls, ties, copies and keys that point nowhere."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database(spark):
+    return new_database(spark, "test")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Within ``with stop_at_commit(n)``, the n-th write dies after its data, before its marker."""
+
+    @contextmanager
+    def stopping(number):
+        calls, create_text = itertools.count(1), files.create_text
+
+        def create_or_stop(*arguments):
+            if next(calls) == number:
+                raise RuntimeError("stopped by the test")
+            create_text(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "create_text", create_or_stop)
+            yield
+
+    return stopping

@@ -1,17 +1,38 @@
-"""Helpers for comparing results with each other and with SQL."""
+"""Helpers for building small inputs and for comparing results with each other and with SQL."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def table(spark, ddl, rows):
+    """A DataFrame of tuples, held in the JVM so that no Python worker has to start."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_rows(sql, data_dir):
+    """The rows that DuckDB gives for ``sql`` on the tables of a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
 
 
 def connect(data_dir):
     """A DuckDB connection with a view on every table of a data folder."""
     connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
