@@ -1,19 +1,36 @@
-"""Run the warehouse load or a ready-made query from the command line."""
+"""Demand classification, customer metrics and type 2 history tables on Spark."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from shelfpulse.jobs import incremental
+from shelfpulse.jobs.customer_state import CustomerState
+from shelfpulse.jobs.demand_state import DemandState
+from shelfpulse.jobs.extracts import merge_extracts
+from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.jobs.medallion import run_medallion
-from shelfpulse.operators.scd2 import MergeMode
+from shelfpulse.operators.calendar import Calendar
+from shelfpulse.operators.reports import label_counts
+from shelfpulse.operators.scd2 import HistorySpec, MergeMode
+from shelfpulse.plans.history import CUSTOMERS
 from shelfpulse.plans.index import all_queries
+from shelfpulse.sources import files
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
+from shelfpulse.streaming.customers import Cadence, LifetimeValues
+from shelfpulse.streaming.history import ExtractHistory
+from shelfpulse.streaming.lines import BronzeLines, DailyTotals, DemandClasses, LineChecks
+from shelfpulse.streaming.runner import Streams
 
 _LAYOUTS = {"wholesale": WHOLESALE, "tpch": TPCH}
+_MODES = [mode.value for mode in MergeMode]
+_STREAMING_JOBS = ("bronze", "checks", "totals", "demand", "cadence", "value", "history")
+
+Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,46 +43,77 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfpulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    load = commands.add_parser("run", help="land the sources and load both history tables")
-    source = load.add_mutually_exclusive_group(required=True)
-    source.add_argument("--source", help="folder that holds <table>.parquet for each source table")
-    source.add_argument("--source-database", help="catalog database that holds the source tables")
-    load.add_argument("--layout", choices=_LAYOUTS, default="wholesale", help="source table names")
-    load.add_argument("--database", required=True, help="fills <database>_bronze and _silver")
-    load.add_argument("--location", help="folder for both databases (default: the warehouse)")
-    load.add_argument(
+    def command(name: str, action: Callable[[Options], None]) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(command=action)
+        return own
+
+    run = command("run", _run)
+    _add_source_options(run)
+    run.add_argument("--database", required=True, help="fills <database>_bronze and _silver")
+    run.add_argument("--location", help="folder for both databases (default: the warehouse)")
+    run.add_argument(
         "--run-time",
         required=True,
         type=datetime.fromisoformat,
         help="stamps the new versions; give the same time again to finish a stopped run",
     )
-    load.add_argument("--mode", choices=[mode.value for mode in MergeMode], default="full")
-    load.add_argument("--calendar-end", type=date.fromisoformat, help="last day to measure demand on")
-    load.set_defaults(command=_run)
-
-    query = commands.add_parser("query", help="run one ready-made query")
+    run.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
+    run.add_argument("--calendar-end", type=date.fromisoformat, help="last day of demand to count")
+
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("job", choices=("demand", "customers"))
+    _add_source_options(refresh)
+    refresh.add_argument("--folder", required=True, help="where this job keeps its state")
+    refresh.add_argument("--until", type=datetime.fromisoformat, help="leave later loads for later")
+
+    merge = command("merge", _merge)
+    merge.add_argument("--extracts", required=True, help="Parquet rows with an extract_ts column")
+    merge.add_argument("--table", required=True, help="catalog name of the history")
+    merge.add_argument("--keys", required=True, nargs="+", help="columns of the business key")
+    merge.add_argument("--compare", required=True, nargs="+", help="columns whose changes count")
+    merge.add_argument("--folder", required=True, help="holds the history and the quarantine")
+    merge.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMING_JOBS)
+    stream.add_argument("--source", required=True, help="folder whose tables receive new files")
+    stream.add_argument("--folder", required=True, help="holds this job's checkpoint and tables")
+    stream.add_argument("--every", help="keep running, with batches at an interval like '1 hour'")
+
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--source", required=True, help="folder that holds the source tables")
     query.add_argument("--output", help="write all rows to this new Parquet folder, not the screen")
-    query.set_defaults(command=_query)
 
-    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
+    command("list", _list)
     return parser
 
 
+def _add_source_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder that holds <table>.parquet for each source table")
+    source.add_argument("--source-database", help="catalog database that holds the source tables")
+    parser.add_argument("--layout", choices=_LAYOUTS, default="wholesale", help="table names")
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("shelfpulse").getOrCreate()
 
 
-def _run(options: argparse.Namespace) -> None:
-    spark, names = _session(), _LAYOUTS[options.layout]
+def _sources(spark: SparkSession, options: Options) -> Sources:
+    names = _LAYOUTS[options.layout]
     if options.source:
-        sources = Sources.in_folder(spark, options.source, names)
-    else:
-        sources = Sources.in_database(spark, options.source_database, names)
+        return Sources.in_folder(spark, options.source, names)
+    return Sources.in_database(spark, options.source_database, names)
+
+
+def _run(options: Options) -> None:
+    """Land the sources in bronze and load both history tables in silver."""
+    spark = _session()
     report = run_medallion(
         spark,
-        sources,
+        _sources(spark, options),
         options.database,
         options.run_time,
         options.location,
@@ -75,7 +123,54 @@ def _run(options: argparse.Namespace) -> None:
     report.orderBy("table_name", "label").show(truncate=False)
 
 
-def _query(options: argparse.Namespace) -> None:
+def _refresh(options: Options) -> None:
+    """Bring demand classes or customer metrics up to date from newly loaded rows alone."""
+    spark = _session()
+    if options.job == "demand":
+        demand = DemandState(spark, options.folder)
+        incremental.refresh_demand(demand, _sources(spark, options), options.until)
+        label_counts(demand.demand(), "demand_class").show()
+    else:
+        customers = CustomerState(spark, options.folder)
+        incremental.refresh_customers(customers, _sources(spark, options), options.until)
+        label_counts(customers.metrics(), "interval_bucket").show()
+
+
+def _merge(options: Options) -> None:
+    """Validate new extracts and merge them into a history table, oldest first."""
+    spark = _session()
+    spec = HistorySpec(options.keys, options.compare, MergeMode(options.mode))
+    table = HistoryTable(spark, options.table, spec, files.join(options.folder, "history"))
+    merged = merge_extracts(table, spark.read.parquet(options.extracts), options.folder)
+    print(f"merged {len(merged)} extracts; {options.table} is at version {table.version}")
+
+
+def _stream(options: Options) -> None:
+    """Work off the files that have arrived with one of the streaming jobs, or keep doing so."""
+    spark, folder, every = _session(), options.folder, options.every
+    streams, static = Streams(spark, options.source), Sources.in_folder(spark, options.source)
+    match options.job:
+        case "bronze":
+            query = BronzeLines(spark, folder).run(streams.lines, every)
+        case "checks":
+            query = LineChecks(spark, folder).run(streams.lines, every)
+        case "totals":
+            query = DailyTotals(spark, folder).run(streams.lines, every)
+        case "demand":
+            days = Calendar.of_orders(static.orders)
+            query = DemandClasses(spark, folder).run(streams.lines, static.products, days, every)
+        case "cadence":
+            query = Cadence(spark, folder).run(streams.orders, every)
+        case "value":
+            job = LifetimeValues(spark, folder)
+            query = job.run(streams.orders, streams.lines, static.customers, every)
+        case _:
+            query = ExtractHistory(spark, folder, CUSTOMERS).run(streams.customer_extracts, every)
+    query.awaitTermination()
+
+
+def _query(options: Options) -> None:
+    """Run one ready-made query."""
     result = all_queries()[options.name](_session(), options.source)
     if options.output:
         result.write.parquet(options.output)
@@ -83,6 +178,7 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Options) -> None:
+    """Describe the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:30}{query.__doc__}")

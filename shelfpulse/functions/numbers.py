@@ -35,6 +35,13 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def integers(numbers: range) -> Column:
+    """A range as an array, which unlike a bare ``sequence`` is empty when the range is."""
+    if not numbers:
+        return F.array().cast("array<int>")
+    return F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]), F.lit(numbers.step))
+
+
 def damped(value: Column | str) -> Column:
     """``ln(1 + max(value, 0))``, which brings a long-tailed measure to a scale fit for models."""
     return F.log1p(F.greatest(as_double(value), F.lit(0.0)))

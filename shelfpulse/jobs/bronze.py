@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import instant, month_number, sortable
-from shelfpulse.jobs.parallel import side_by_side
+from shelfpulse.parallel import side_by_side
 from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import default_location, ensure_database
 from shelfpulse.sources.scratch import staged
-from shelfpulse.sources.tables import LOADED_AT
+from shelfpulse.sources.tables import LINE_KEY, LOADED_AT
 from shelfpulse.sources.versioned import SLICE, VersionedTable, slices_of
 
-LINE_KEY = ("l_orderkey", "l_linenumber")
 _LANDED = "_LANDED"
 
 

@@ -55,12 +55,13 @@ def curate_products(
     """Classify every product and load the result; ``False`` if this run is already applied."""
     if run_time is not None and history.has_applied(run_time):
         return False
-    calendar = Calendar.of_orders(sources.orders, calendar_end)
-    return history.load(product_demand(sources.lines, sources.products, calendar, thresholds), run_time)
+    orders, lines, products = sources.for_demand()
+    demand = product_demand(lines, products, Calendar.of_orders(orders, calendar_end), thresholds)
+    return history.load(demand, run_time)
 
 
 def curate_customers(
     sources: Sources, history: HistoryTable, run_time: datetime | None = None
 ) -> bool:
     """Measure every customer and load the result; ``False`` if this run is already applied."""
-    return history.load(customer_metrics(sources.orders, sources.lines, sources.customers), run_time)
+    return history.load(customer_metrics(*sources.for_customers()), run_time)

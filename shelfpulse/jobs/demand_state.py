@@ -55,7 +55,7 @@ class DemandState:
 
         months = {month for month, held in days.slices.items() if held[-1] > counted_up_to}
         if calendar != counted_on:
-            months |= {str(month) for month in calendar.months if month not in counted_on.whole_months}
+            months |= set(map(str, set(calendar.months) - set(counted_on.whole_months)))
         parts = [
             products.select(F.col("p_partkey").alias("partkey"), F.lit(True).alias("listed")),
             _moments(self._days.read(months), calendar),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import instant
 from shelfpulse.functions.numbers import or_zero
 from shelfpulse.jobs.history import HistoryTable
-from shelfpulse.jobs.parallel import side_by_side
+from shelfpulse.parallel import side_by_side
 from shelfpulse.operators import extracts as checks
 from shelfpulse.operators.extracts import EXTRACT_TS
 from shelfpulse.operators.scd2 import HistorySpec, open_versions

@@ -11,7 +11,7 @@ folders in force, which is redefined in one statement after each merge.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from shelfpulse.operators import scd2
 from shelfpulse.operators.quality import require_key
 from shelfpulse.operators.scd2 import CLOSED, END_BEFORE_CLOSING, INSERTED, KEPT, OUTCOME
 from shelfpulse.sources import files
-from shelfpulse.sources.catalog import default_location, sql_text, suffixed, table_location
+from shelfpulse.sources.catalog import sql_text, suffixed, table_location
 from shelfpulse.sources.scratch import staged
 from shelfpulse.sources.versioned import SLICE, VERSION, VersionedTable
 
@@ -50,9 +50,7 @@ class HistoryTable:
         self.spark, self.name, self.spec = spark, name, spec
         self._store_name = suffixed(name, "_store")
         self._managed = path is None
-        if path is None:
-            locate = table_location if spark.catalog.tableExists(self._store_name) else default_location
-            path = locate(spark, self._store_name)
+        path = path or table_location(spark, self._store_name)
         self._store = VersionedTable(spark, path)
         found = self._store.latest()
         if found is None and self.exists():
@@ -89,13 +87,13 @@ class HistoryTable:
             self._create(scd2.with_outcome(history, self.spec, outcome), _BEFORE_ANY_RUN)
 
     def load(self, source: DataFrame, at: datetime | None = None, test_key: bool = True) -> bool:
-        """Create the table from ``source`` or merge ``source`` into it, ``at`` a time or now.
+        """Create the table from ``source`` or merge ``source`` into it, ``at`` a time or UTC now.
 
         Returns whether anything was done: a run that is already applied is skipped. A source with
         a null or repeated key is refused before any write; pass ``test_key=False`` only for one
         that cannot have either.
         """
-        at = at or datetime.now()
+        at = at or datetime.now(timezone.utc).replace(tzinfo=None)
         if self.has_applied(at):
             return False
         if test_key:
@@ -176,9 +174,12 @@ class HistoryTable:
 
     def _publish(self) -> None:
         version = self._store.version()
-        partitions = [f"PARTITION ({VERSION}={n}, {SLICE}='{name}')" for n, name in version.folders()]
+        partitions = " ".join(
+            f"PARTITION ({VERSION}={number}, {SLICE}='{name}')"
+            for number, name in version.folders()
+        )
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self._store_name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            self.spark.sql(f"ALTER TABLE {self._store_name} ADD IF NOT EXISTS {partitions}")
         columns = [f"`{name}`" for name in version.schema.names if name != END_BEFORE_CLOSING]
         in_force = [
             f"({SLICE} = '{name}' AND {VERSION} BETWEEN {numbers[0]} AND {numbers[-1]})"

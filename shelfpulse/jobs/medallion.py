@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.jobs import curation
 from shelfpulse.jobs.bronze import land_tables
-from shelfpulse.jobs.parallel import side_by_side
+from shelfpulse.parallel import side_by_side
 from shelfpulse.operators.quality import labelled
 from shelfpulse.operators.reports import label_counts
 from shelfpulse.operators.scd2 import MergeMode
@@ -37,7 +37,7 @@ def run_medallion(
     copies = land_tables(
         spark, sources.tables(), bronze, location and files.join(location, "bronze"), run_time
     )
-    landed = Sources.in_database(spark, bronze, sources.names)
+    landed = Sources.of(spark, copies, sources.names)
 
     ensure_database(spark, silver, location and files.join(location, "silver"))
     products = curation.product_history(spark, silver, mode)

@@ -173,7 +173,8 @@ def _timing_terms() -> list[Column]:
     value = -shape * F.log(to_today) + F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))
     inverse = expected(lambda days: 1 / days)
     slopes = [-expected(F.log), -shape * inverse, gone / a, -gone / stayed]
-    odds_slopes = [F.log(to_today / to_last), shape / to_today - shape / to_last, 1 / a, -1 / stayed]
+    silence = F.log(to_today / to_last)
+    odds_slopes = [silence, shape / to_today - shape / to_last, 1 / a, -1 / stayed]
     bends = {
         (0, 1): -inverse,
         (1, 1): shape * expected(lambda days: 1 / (days * days)),

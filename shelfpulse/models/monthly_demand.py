@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import month_number, month_number_of, month_start, ship_day
-from shelfpulse.functions.numbers import as_double, or_zero
+from shelfpulse.functions.numbers import as_double, integers, or_zero
 from shelfpulse.models.storage import load_parameters, save_parameters
-from shelfpulse.operators.forecasting import by_month
+from shelfpulse.operators.forecasting import month_map
 from shelfpulse.sources.scratch import staged
 
 _SPANS = {"last_month": 1, "last_quarter": 3, "last_year": 12}
@@ -57,7 +57,8 @@ class MonthlyDemandModel:
         for _ in range(passes):
             sums = examples.withColumn("error", error).agg(*system).collect()[0]
             sums = np.nan_to_num(np.array(sums, dtype=float))
-            model = cls(np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0].tolist(), horizon)
+            weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)
+            model = cls(weights.tolist(), horizon)
             error = F.greatest(F.abs(actual - model._prediction()), F.lit(_SMALLEST_ERROR))
         return model
 
@@ -71,7 +72,7 @@ class MonthlyDemandModel:
     def forecast(self, sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
         """Every product's ``forecast_qty`` for the months from ``cutoff``, and ``actual_qty``."""
         origin = month_number_of(cutoff)
-        months = F.explode(F.lit(list(range(origin, origin + self.horizon))))
+        months = F.explode(integers(range(origin, origin + self.horizon)))
         wanted = products.select(F.col("p_partkey").alias("partkey"), months.alias("month"))
         known = _examples(sales, [origin], self.horizon)
         return wanted.join(known, ["partkey", "month"], "left").select(
@@ -106,20 +107,20 @@ def _seasons(sales: DataFrame, origins: Sequence[int]) -> DataFrame:
         return or_zero(F.try_element_at("monthly", month)) + 1
 
     season = F.transform(
-        F.lit(list(range(12))), lambda at: lines_in(at - 1) + 2 * lines_in(at) + lines_in(at + 1)
+        integers(range(12)), lambda at: lines_in(at - 1) + 2 * lines_in(at) + lines_in(at + 1)
     )
     return (
         sales.groupBy("family", "month")
         .agg(F.sum("lines").alias("lines"))
         .groupBy("family")
-        .agg(by_month("lines").alias("monthly"))
+        .agg(month_map("lines").alias("monthly"))
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .select("family", "origin", season.alias("season"))
     )
 
 
 def _examples(sales: DataFrame, origins: Sequence[int], horizon: int) -> DataFrame:
-    """The features, from the year before an origin alone, and the ``actual`` of each month after."""
+    """Features from only the year before an origin, and the ``actual`` of each month after."""
     ahead, qty = F.col("month") - F.col("origin"), F.col("qty")
     recent = [F.sum(F.when(ahead.between(-n, -1), qty)).alias(name) for name, n in _SPANS.items()]
     around = (

@@ -70,15 +70,15 @@ def score_value_model(
     before, after = _periods(cutoff, horizon_days)
     spends = [
         as_double(or_zero(F.sum(F.when(period, F.col("net"))))).alias(name)
-        for name, period in (("value_before", before), ("actual_value", after))
+        for name, period in (("spent", before), ("actual_value", after))
     ]
     everyone = _customers_at(valued_orders(orders, lines), cutoff, horizon_days, *spends)
     model = GeneralizedLinearRegressionModel.load(path)
     scored = model.transform(of_known_customers(everyone, customers))
-    scored = staged(scored.select("c_custkey", "orders", "value_before", "prediction", "actual_value"))
+    scored = staged(scored.select("c_custkey", "orders", "spent", "prediction", "actual_value"))
 
-    typical = scored.agg(ratio(F.sum("value_before"), F.sum("orders"))).scalar()
-    order_value = (F.col("value_before") + _PRIOR_ORDERS * typical) / (F.col("orders") + _PRIOR_ORDERS)
+    typical = scored.agg(ratio(F.sum("spent"), F.sum("orders"))).scalar()
+    order_value = (F.col("spent") + _PRIOR_ORDERS * typical) / (F.col("orders") + _PRIOR_ORDERS)
     return scored.select(
         "c_custkey",
         F.greatest(F.col("prediction") * order_value, F.lit(0.0)).alias("predicted_value"),
@@ -128,7 +128,8 @@ def _fit(
     examples = earlier.select("features", as_double(label).alias("label"), weight.alias("weight"))
     # One faint example of either outcome keeps the fit defined when history is short or one-sided.
     blank = array_to_vector(F.lit([0.0] * len(_features())))
-    prior = orders.sparkSession.range(2, numPartitions=1).select(blank, as_double("id"), F.lit(0.01))
+    outcomes = orders.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(blank, as_double("id"), F.lit(0.01))
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=1e-4, tol=1e-3
     )

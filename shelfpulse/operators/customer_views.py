@@ -105,7 +105,8 @@ def rfm_scores(
     )
     ranked = with_running_totals(values, [F.asc("merit")], {"rivals": F.col("count")}, ["of"])
     score = 1 + whole_quotient(levels * F.col("rivals_before"), F.col("rivals_total"))
-    borders = ranked.groupBy("of", score.alias("score")).agg(F.min("merit").alias("least")).collect()
+    per_score = ranked.groupBy("of", score.alias("score"))
+    borders = per_score.agg(F.min("merit").alias("least")).collect()
 
     def scored(name: str) -> Column:
         own = sorted((row.score, row.least) for row in borders if row.of == name)
@@ -233,8 +234,10 @@ def spend_by_demand_class(
     buyers = HotKeys.find(orders, "o_custkey").join(
         orders.select("o_orderkey", "o_custkey"), buckets, "c_custkey"
     )
+    # Staging tells Spark how small the classes are before it has shuffled the lines for them.
+    classes = staged(demand.select("partkey", "demand_class"))
     sales = HotKeys.find(lines, "l_partkey").join(
-        lines.select("l_orderkey", "l_partkey", line_net().alias("net")), demand, "partkey"
+        lines.select("l_orderkey", "l_partkey", line_net().alias("net")), classes, "partkey"
     )
     return (
         HotKeys.find(lines, "l_orderkey")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from shelfpulse.functions.demand import (
     moments,
     quadrant_class,
 )
-from shelfpulse.functions.numbers import or_zero
+from shelfpulse.functions.numbers import as_double, integers, or_zero
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.demand import (
     DEMAND_COLUMNS,
@@ -24,6 +27,7 @@ from shelfpulse.operators.demand import (
     demand_days,
     for_every_product,
     product_keys,
+    product_moments,
     shipped_within,
 )
 from shelfpulse.operators.skew import HotKeys
@@ -174,10 +178,10 @@ def class_transitions(
     def class_in(which: Column) -> Column:
         return F.coalesce(F.try_element_at("classes", which), F.lit(LUMPY))
 
-    later_years = list(range(calendar.first.year + 1, calendar.last.year + 1))
+    later_years = range(calendar.first.year + 1, calendar.last.year + 1)
     return (
         for_every_product(sold, products, calendar)
-        .withColumn("to_year", F.explode(F.lit(later_years).cast("array<int>")))
+        .withColumn("to_year", F.explode(integers(later_years)))
         .groupBy(
             "to_year",
             class_in(F.col("to_year") - 1).alias("from_class"),
@@ -187,6 +191,31 @@ def class_transitions(
     )
 
 
+def classes_by_thresholds(
+    lines: DataFrame,
+    products: DataFrame,
+    calendar: Calendar,
+    candidates: Sequence[DemandThresholds],
+) -> DataFrame:
+    """The products and quantity that each class would hold under each of the ``candidates``.
+
+    The measures do not depend on the borders, so one pass over the lines serves all candidates.
+    """
+    verdicts = [
+        F.struct(
+            *[as_double(border).alias(name) for name, border in asdict(thresholds).items()],
+            demand_class(thresholds).alias("demand_class"),
+        )
+        for thresholds in dict.fromkeys(candidates)
+    ]
+    return (
+        classify(product_moments(lines, products, calendar), calendar)
+        .select("qty_sum", F.inline(F.array(*verdicts)))
+        .groupBy(*asdict(DEFAULT_THRESHOLDS), "demand_class")
+        .agg(F.count("*").alias("products"), as_double(or_zero(F.sum("qty_sum"))).alias("qty"))
+    )
+
+
 def _with_quadrant(series: DataFrame, periods: Column, thresholds: DemandThresholds) -> DataFrame:
     """Classify moments that were taken over the periods with demand alone."""
     measures = {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import month_number, ship_day
 from shelfpulse.functions.demand import moments, summed_moments
-from shelfpulse.functions.numbers import as_double, or_zero, ratio
+from shelfpulse.functions.numbers import as_double, integers, or_zero, ratio
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.demand import (
     classify,
@@ -25,15 +25,14 @@ from shelfpulse.operators.demand import (
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 
 
-def by_month(value: str) -> Column:
+def month_map(value: str) -> Column:
     """Aggregate one row per ``month`` into a map from month number to ``value``."""
     return F.map_from_entries(F.collect_list(F.struct("month", as_double(value))))
 
 
 def month_series(sparse: Column | str, months: range) -> Column:
-    """A :func:`by_month` map as an array over ``months``, 0 where it has no value."""
-    numbers = F.lit(list(months)).cast("array<int>")
-    return F.transform(numbers, lambda month: or_zero(F.try_element_at(sparse, month)))
+    """A :func:`month_map` as an array over ``months``, 0 where it has no value."""
+    return F.transform(integers(months), lambda month: or_zero(F.try_element_at(sparse, month)))
 
 
 def croston(
@@ -84,7 +83,7 @@ def tuned_smoothing(
         .groupBy(F.col("l_partkey").alias("partkey"), month_number(ship_day()).alias("month"))
         .agg(F.sum("l_quantity").alias("qty"))
         .groupBy("partkey")
-        .agg(by_month("qty").alias("monthly"))
+        .agg(month_map("qty").alias("monthly"))
     )
 
     def trial(alpha: Column) -> Column:
@@ -125,7 +124,7 @@ def backtest(lines: DataFrame, products: DataFrame, calendar: Calendar) -> DataF
         .groupBy("partkey", month_number("day").alias("month"))
         .agg(*moments(F.col("qty")))
         .groupBy("partkey")
-        .agg(*summed_moments(), by_month("qty_sum").alias("monthly"))
+        .agg(*summed_moments(), month_map("qty_sum").alias("monthly"))
     )
 
     def months_ago(count: int) -> Column:
@@ -150,7 +149,7 @@ def backtest(lines: DataFrame, products: DataFrame, calendar: Calendar) -> DataF
     return (
         classify(for_every_product(sold, products, calendar), calendar)
         .withColumn("series", month_series("monthly", months))
-        .withColumn("origin", F.explode(F.lit(list(range(12, len(months)))).cast("array<int>")))
+        .withColumn("origin", F.explode(integers(range(12, len(months)))))
         .select(
             "demand_class",
             F.abs(actual).alias("volume"),

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import load_delay, ship_day
-from shelfpulse.functions.numbers import as_double, or_zero
+from shelfpulse.functions.numbers import as_double, line_net, or_zero
 from shelfpulse.operators.calendar import Calendar
+from shelfpulse.operators.customers import order_totals
+from shelfpulse.sources.tables import LINE_KEY, LOADED_AT
 
 ON_TIME_DAYS = 1
 
@@ -136,6 +138,54 @@ def demand_reconciliation(lines: DataFrame, products: DataFrame, calendar: Calen
     )
 
 
+def value_reconciliation(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, lines and net per ``fate``: counted as lifetime value, or the reason why not."""
+    sums = [F.sum(name).alias(name) for name in ("orders", "line_count", "net")]
+    per_customer = (
+        order_totals(lines)
+        .join(orders.withColumn("placed", F.lit(True)), "o_orderkey", "left")
+        .withColumn("orders", F.lit(1))
+        .groupBy("placed", "o_custkey")
+        .agg(*sums)
+    )
+    fate = (
+        F.when(F.col("placed").isNull(), "unknown_order")
+        .when(F.col("o_custkey").isNull(), "no_customer")
+        .when(F.col("c_custkey").isNull(), "unknown_customer")
+        .otherwise("counted")
+    )
+    return (
+        per_customer.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
+        .groupBy(fate.alias("fate"))
+        .agg(*sums)
+        .withColumn("net", as_double(or_zero("net")))
+    )
+
+
+def redelivery_impact(lines: DataFrame) -> DataFrame:
+    """Per ship month, the rows, quantity and net that earlier deliveries of a line add.
+
+    The metrics count every delivered row. The ``excess`` is what they would lose if each line
+    counted once, as last loaded; a line falls in the month in which that delivery says it shipped.
+    """
+    figures = {"qty": or_zero("l_quantity"), "net": or_zero(line_net())}
+    per_line = lines.groupBy(*LINE_KEY).agg(
+        F.max_by(F.trunc(ship_day(), "month"), LOADED_AT).alias("month_start"),
+        F.count("*").alias("deliveries"),
+        *[F.max_by(value, LOADED_AT).alias(name) for name, value in figures.items()],
+        *[F.sum(value).alias(f"delivered_{name}") for name, value in figures.items()],
+    )
+    return per_line.groupBy("month_start").agg(
+        F.count("*").alias("line_count"),
+        *[as_double(F.sum(name)).alias(name) for name in figures],
+        F.sum(F.col("deliveries") - 1).alias("excess_rows"),
+        *[
+            as_double(F.sum(f"delivered_{name}") - F.sum(name)).alias(f"excess_{name}")
+            for name in figures
+        ],
+    )
+
+
 def load_delays(rows: DataFrame, business_day: Column) -> DataFrame:
     """Per business month: how many rows were loaded late, and the mean and longest delay."""
     delay = load_delay(business_day)

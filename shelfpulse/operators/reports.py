@@ -19,6 +19,25 @@ def histogram(rows: DataFrame, label: str, top: int = 10) -> DataFrame:
     return label_counts(rows, label).orderBy(F.desc("row_count"), label).limit(top)
 
 
+def label_changes(feed: DataFrame, spec: HistorySpec, label: str) -> DataFrame:
+    """From a change feed, the keys whose new version has another ``label`` than the one closed.
+
+    Most new versions only move a number. These are the ones that somebody should look at.
+    """
+    change = F.col("_change_type")
+    closed, opened = change == "update_postimage", change == "insert"
+    return (
+        feed.groupBy(*spec.keys, "_commit_version")
+        .agg(
+            F.max(F.when(opened, F.col(spec.start))).alias("changed_at"),
+            F.max(F.when(closed, F.col(label))).alias(f"previous_{label}"),
+            F.max(F.when(opened, F.col(label))).alias(label),
+        )
+        .where(F.col(label) != F.col(f"previous_{label}"))
+        .drop("_commit_version")
+    )
+
+
 def preview(history: DataFrame, spec: HistorySpec, rows: int = 100) -> DataFrame:
     """The first rows by key and time. Every column breaks ties, so the preview is repeatable."""
     leading = [*spec.keys, spec.start, spec.end, spec.current]

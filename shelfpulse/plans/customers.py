@@ -11,12 +11,8 @@ from shelfpulse.operators.demand import product_demand
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources, TableNames, read_table
 
 
-def _inputs(
-    spark: SparkSession, data_dir: str, names: TableNames = WHOLESALE
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The orders, the lines and the customer master."""
-    sources = Sources.in_folder(spark, data_dir, names)
-    return sources.orders, sources.lines, sources.customers
+def _inputs(spark: SparkSession, data_dir: str, names: TableNames = WHOLESALE) -> list[DataFrame]:
+    return Sources.in_folder(spark, data_dir, names).for_customers()
 
 
 def order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +79,6 @@ def value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_demand_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers of each interval bucket spend on products of each demand class."""
-    sources = Sources.in_folder(spark, data_dir)
-    demand = product_demand(sources.lines, sources.products, Calendar.of_orders(sources.orders))
-    return customer_views.spend_by_demand_class(
-        sources.orders, sources.lines, sources.customers, demand
-    )
+    orders, lines, products, buyers = Sources.in_folder(spark, data_dir).tables().values()
+    demand = product_demand(lines, products, Calendar.of_orders(orders))
+    return customer_views.spend_by_demand_class(orders, lines, buyers, demand)

@@ -70,15 +70,15 @@ TPCH_CUSTOMER_METRICS_SQL = metrics_sql("orders", "lineitem", "customer")
 BUCKET_MIGRATION_SQL = f"""
     WITH dated AS (SELECT * FROM ({ORDER_INTERVALS_SQL}) WHERE o_orderdate IS NOT NULL),
     seen AS (
-        SELECT *, unnest(generate_series(year(o_orderdate),
-                                         (SELECT max(year(o_orderdate)) FROM dated)))::INT AS to_year
-        FROM dated),
+        SELECT *, unnest(generate_series(year(o_orderdate), last_year))::INT AS to_year
+        FROM (SELECT *, max(year(o_orderdate)) OVER () AS last_year FROM dated)),
     gaps AS (
         SELECT o_custkey, to_year, avg(interval_days) AS avg_days_between_orders
         FROM seen GROUP BY ALL),
     moves AS (
         SELECT to_year, {BUCKET} AS to_bucket,
-               lag(to_bucket, 1, 'new') OVER (PARTITION BY o_custkey ORDER BY to_year) AS from_bucket
+               lag(to_bucket, 1, 'new') OVER (PARTITION BY o_custkey ORDER BY to_year)
+                   AS from_bucket
         FROM gaps)
     SELECT to_year, from_bucket, to_bucket, count(*) AS customers FROM moves GROUP BY ALL"""
 
@@ -111,9 +111,10 @@ COHORT_VALUE_SQL = f"""
                count(DISTINCT o_custkey) AS customers, sum({NET}) AS net
         FROM used LEFT JOIN src_lineitem ON l_orderkey = o_orderkey GROUP BY ALL),
     grid AS (
-        SELECT *, unnest(generate_series(0, date_diff('month', cohort, (SELECT max(month) FROM used))
-                  ))::INT AS age_months
-        FROM (SELECT cohort, count(DISTINCT o_custkey) AS cohort_size FROM used GROUP BY cohort))
+        SELECT *, unnest(generate_series(0, date_diff('month', cohort, latest)))::INT AS age_months
+        FROM (SELECT cohort, count(DISTINCT o_custkey) AS cohort_size,
+                     max(max(month)) OVER () AS latest
+              FROM used GROUP BY cohort))
     SELECT cohort, age_months, cohort_size, coalesce(customers, 0) AS active_customers,
            coalesce(net, 0)::DOUBLE AS net_spend,
            sum(coalesce(net, 0)) OVER (PARTITION BY cohort ORDER BY age_months) / cohort_size

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.dates import order_day, ship_day
+from shelfpulse.functions.demand import DemandThresholds
 from shelfpulse.functions.numbers import as_double
 from shelfpulse.operators import calendar, demand, demand_views, forecasting, inventory
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources, TableNames
 
+# Days between sales up to which a product might be called smooth; the product job uses 50.
+SMOOTH_INTERVALS = (7, 14, 30, 50, 90, 180)
+
 
 def _inputs(
     spark: SparkSession, data_dir: str, names: TableNames = WHOLESALE
 ) -> tuple[DataFrame, DataFrame, Calendar]:
     """The lines, the product master and the calendar that the order dates span."""
-    sources = Sources.in_folder(spark, data_dir, names)
-    return sources.lines, sources.products, Calendar.of_orders(sources.orders)
+    orders, lines, products = Sources.in_folder(spark, data_dir, names).for_demand()
+    return lines, products, Calendar.of_orders(orders)
 
 
 def order_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +78,9 @@ def demand_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's demand class within every customer segment that buys it."""
-    sources = Sources.in_folder(spark, data_dir)
-    days = Calendar.of_orders(sources.orders)
-    return demand_views.classes_by_segment(
-        sources.orders, sources.lines, sources.products, sources.customers, days
-    )
+    orders, lines, products, customers = Sources.in_folder(spark, data_dir).tables().values()
+    days = Calendar.of_orders(orders)
+    return demand_views.classes_by_segment(orders, lines, products, customers, days)
 
 
 def demand_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,13 @@ def demand_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_views.class_transitions(*_inputs(spark, data_dir))
 
 
+def demand_border_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How products and quantity would spread over the classes with other borders for Smooth."""
+    candidates = [DemandThresholds(days + 1, days) for days in SMOOTH_INTERVALS]
+    sweep = demand_views.classes_by_thresholds(*_inputs(spark, data_dir), candidates)
+    return sweep.drop("adi", "cv2")
+
+
 def demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's dry spells, which an average hides and which point to dead stock."""
     return inventory.dry_spells(*_inputs(spark, data_dir))

@@ -1,11 +1,5 @@
 """The demand queries in DuckDB SQL, computed on the dense series as they are defined."""
 
-DAILY_CLASS = """
-    CASE WHEN ADI < 51 AND round(cv2, 11) <= 50 THEN 'Smooth'
-         WHEN ADI >= 1.32 AND round(cv2, 11) < 0.49 THEN 'Intermittent'
-         WHEN ADI < 1.32 AND round(cv2, 11) >= 0.49 THEN 'Erratic'
-         ELSE 'Lumpy' END"""
-
 _QUADRANT = """
     CASE WHEN cv2 IS NULL THEN NULL
          WHEN ADI < 1.32 THEN if(round(cv2, 9) < 0.49, 'Smooth', 'Erratic')
@@ -21,6 +15,14 @@ _POSITIVE_MEASURES = """
     var_samp(qty) FILTER (qty > 0) / pow(avg(qty) FILTER (qty > 0), 2) AS cv2"""
 
 
+def _daily_class(smooth_adi: str = "51", smooth_cv2: str = "50") -> str:
+    return f"""
+        CASE WHEN ADI < {smooth_adi} AND round(cv2, 11) <= {smooth_cv2} THEN 'Smooth'
+             WHEN ADI >= 1.32 AND round(cv2, 11) < 0.49 THEN 'Intermittent'
+             WHEN ADI < 1.32 AND round(cv2, 11) >= 0.49 THEN 'Erratic'
+             ELSE 'Lumpy' END"""
+
+
 def days_sql(table: str = "src_orders", column: str = "o_orderdate") -> str:
     """The list of all days that a date column spans."""
     return f"""(
@@ -42,7 +44,7 @@ def series_sql(
 def classified_sql(series: str, keys: str = "partkey") -> str:
     """The measures and class of each dense series."""
     return f"""
-        SELECT *, {DAILY_CLASS} AS demand_class
+        SELECT *, {_daily_class()} AS demand_class
         FROM (SELECT {keys}, {_MEASURES} FROM {series} GROUP BY ALL)"""
 
 
@@ -125,6 +127,15 @@ DEMAND_CLASS_TRANSITIONS_SQL = f"""
     JOIN yearly earlier ON earlier.partkey = later.partkey AND earlier.year = later.year - 1
     GROUP BY ALL"""
 
+DEMAND_BORDER_SWEEP_SQL = f"""
+    WITH measured AS (
+        SELECT partkey, sum(qty) AS total, {_MEASURES} FROM {_SERIES} GROUP BY partkey),
+    tried AS (SELECT *, unnest([7, 14, 30, 50, 90, 180]::DOUBLE[]) AS border FROM measured)
+    SELECT border + 1 AS smooth_adi, border AS smooth_cv2,
+           {_daily_class("border + 1", "border")} AS demand_class,
+           count(*) AS products, sum(total)::DOUBLE AS qty
+    FROM tried GROUP BY ALL"""
+
 DEMAND_GAPS_SQL = f"""
     WITH numbered AS (
         SELECT *, count(*) FILTER (qty > 0) OVER (PARTITION BY partkey ORDER BY day DESC) AS spell
@@ -141,13 +152,15 @@ DEMAND_GAPS_SQL = f"""
 LEAD_TIME_DEMAND_SQL = f"""
     WITH stretches AS (
         SELECT partkey, sum(qty) OVER ahead AS total FROM {_SERIES}
-        WINDOW ahead AS (PARTITION BY partkey ORDER BY day ROWS BETWEEN CURRENT ROW AND 27 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY partkey ORDER BY day ROWS BETWEEN CURRENT ROW AND 27 FOLLOWING)
         QUALIFY count(*) OVER ahead = 28),
     ranked AS (
         SELECT *, count(*) OVER (PARTITION BY partkey ORDER BY total) * 100
                   >= count(*) OVER (PARTITION BY partkey) * 95 AS covers
         FROM stretches),
-    points AS (SELECT *, min(total) FILTER (covers) OVER (PARTITION BY partkey) AS point FROM ranked)
+    points AS (
+        SELECT *, min(total) FILTER (covers) OVER (PARTITION BY partkey) AS point FROM ranked)
     SELECT partkey, avg(total) AS mean_qty, max(total)::DOUBLE AS max_qty,
            min(point)::DOUBLE AS reorder_point, count(*) FILTER (total > point) AS short_stretches
     FROM points GROUP BY partkey"""

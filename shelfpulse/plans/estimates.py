@@ -21,14 +21,13 @@ DEMAND_CUTOFF = date(1994, 10, 1)
 def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per brand, by month and overall, from stored monthly sketches."""
     sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "buyer_sketches")
-    sketches.buyer_sketches(sources.orders, sources.lines, sources.products).write.parquet(path)
+    sketches.buyer_sketches(*sources.for_demand()).write.parquet(path)
     return sketches.estimate_buyers(spark.read.parquet(path))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value percentiles per market segment."""
-    sources = Sources.in_folder(spark, data_dir)
-    return sketches.value_percentiles(sources.orders, sources.lines, sources.customers)
+    return sketches.value_percentiles(*Sources.in_folder(spark, data_dir).for_customers())
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +43,14 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups learned from gap, order count and value, in place of fixed buckets."""
     sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "customer_clusters")
-    return clusters.cluster_customers(sources.orders, sources.lines, sources.customers, path)
+    return clusters.cluster_customers(*sources.for_customers(), path)
 
 
 def demand_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of products that share a seasonal demand shape."""
-    sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "season_clusters")
-    calendar = Calendar.of_orders(sources.orders)
-    return clusters.cluster_seasons(sources.lines, sources.products, calendar, path)
+    orders, lines, products = Sources.in_folder(spark, data_dir).for_demand()
+    path = new_folder(spark, "season_clusters")
+    return clusters.cluster_seasons(lines, products, Calendar.of_orders(orders), path)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +64,7 @@ def future_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted and actual spend in the 180 days from the cut-off."""
     sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "value_model")
     purchases.fit_value_model(sources.orders, CUSTOMER_CUTOFF, path)
-    return purchases.score_value_model(
-        sources.orders, sources.lines, sources.customers, CUSTOMER_CUTOFF, path
-    )
+    return purchases.score_value_model(*sources.for_customers(), CUSTOMER_CUTOFF, path)
 
 
 def purchase_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:

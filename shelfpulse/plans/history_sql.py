@@ -154,6 +154,7 @@ HISTORY_REPAIR_SQL = f"""
         QUALIFY ({ATTRIBUTES}) IS DISTINCT FROM
                 lag(({ATTRIBUTES})) OVER (PARTITION BY c_custkey ORDER BY _start_ts))
     SELECT * EXCLUDE (final_end),
-           lead(_start_ts, 1, final_end) OVER (PARTITION BY c_custkey ORDER BY _start_ts) AS _end_ts,
+           lead(_start_ts, 1, final_end) OVER (PARTITION BY c_custkey ORDER BY _start_ts)
+               AS _end_ts,
            _end_ts IS NULL AS is_current
     FROM openers"""

@@ -43,11 +43,11 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the metric jobs leave out because a foreign key is null or points nowhere."""
-    sources = Sources.in_folder(spark, data_dir)
+    orders, lines, products, customers = Sources.in_folder(spark, data_dir).tables().values()
     links = {
-        "line_order": (sources.lines, "l_orderkey", sources.orders, "o_orderkey"),
-        "line_product": (sources.lines, "l_partkey", sources.products, "p_partkey"),
-        "order_customer": (sources.orders, "o_custkey", sources.customers, "c_custkey"),
+        "line_order": (lines, "l_orderkey", orders, "o_orderkey"),
+        "line_product": (lines, "l_partkey", products, "p_partkey"),
+        "order_customer": (orders, "o_custkey", customers, "c_custkey"),
     }
     results = {name: quality.link_report(*link) for name, link in links.items()}
     return quality.labelled("link", results)
@@ -55,9 +55,18 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipped unit accounted for: in the demand series, or lost and why."""
-    sources = Sources.in_folder(spark, data_dir)
-    calendar = Calendar.of_orders(sources.orders)
-    return quality.demand_reconciliation(sources.lines, sources.products, calendar)
+    orders, lines, products = Sources.in_folder(spark, data_dir).for_demand()
+    return quality.demand_reconciliation(lines, products, Calendar.of_orders(orders))
+
+
+def value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All net spend accounted for: in a customer's lifetime value, or lost and why."""
+    return quality.value_reconciliation(*Sources.in_folder(spark, data_dir).for_customers())
+
+
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much lines that were delivered more than once inflate each month's figures."""
+    return quality.redelivery_impact(Sources.in_folder(spark, data_dir).lines)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +82,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_views_tested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as SQL views, and test the key of each."""
     sources = Sources.in_folder(spark, data_dir)
-    demand = product_demand(sources.lines, sources.products, Calendar.of_orders(sources.orders))
-    metrics = customer_metrics(sources.orders, sources.lines, sources.customers)
+    orders, lines, products, customers = sources.tables().values()
+    calendar, versions = Calendar.of_orders(orders), sources.table("customer_versions")
     models = {
-        "product_demand": (demand, ["partkey"]),
-        "customer_metrics": (metrics, ["c_custkey"]),
-        "current_customers": (sources.table("customer_versions").where("is_current"), ["c_custkey"]),
+        "product_demand": (product_demand(lines, products, calendar), ["partkey"]),
+        "customer_metrics": (customer_metrics(orders, lines, customers), ["c_custkey"]),
+        "current_customers": (versions.where("is_current"), ["c_custkey"]),
     }
     results = {
         name: quality.key_tests(publish_view(rows, name), keys)

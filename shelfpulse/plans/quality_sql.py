@@ -1,6 +1,6 @@
 """The data quality queries in DuckDB SQL."""
 
-from shelfpulse.plans.customers_sql import CUSTOMER_METRICS_SQL
+from shelfpulse.plans.customers_sql import CUSTOMER_METRICS_SQL, NET
 from shelfpulse.plans.demand_sql import PRODUCT_DEMAND_SQL
 from shelfpulse.sources.tables import WHOLESALE
 
@@ -52,7 +52,8 @@ DQ_UNIQUE_SQL = """
         SELECT 'src_orders' AS table_name, o_orderkey AS key_value, NULL::INT AS line_number
         FROM src_orders
         UNION ALL SELECT 'src_lineitem', l_orderkey, l_linenumber FROM src_lineitem
-        UNION ALL SELECT 'customer_versions', c_custkey, NULL FROM customer_versions WHERE is_current)
+        UNION ALL SELECT 'customer_versions', c_custkey, NULL
+        FROM customer_versions WHERE is_current)
     GROUP BY ALL HAVING count(key_value) > 1"""
 
 DQ_NOT_NULL_SQL = " UNION ALL ".join(map(null_counts_sql, WHOLESALE))
@@ -80,6 +81,31 @@ DEMAND_RECONCILIATION_SQL = """
         FROM src_lineitem)
     GROUP BY fate"""
 
+VALUE_RECONCILIATION_SQL = f"""
+    SELECT CASE WHEN o_orderkey IS NULL THEN 'unknown_order'
+                WHEN o_custkey IS NULL THEN 'no_customer'
+                WHEN c_custkey IS NULL THEN 'unknown_customer' ELSE 'counted' END AS fate,
+           count(DISTINCT l_orderkey) AS orders, count(*) AS line_count,
+           coalesce(sum({NET}), 0)::DOUBLE AS net
+    FROM src_lineitem
+    LEFT JOIN src_orders ON o_orderkey = l_orderkey
+    LEFT JOIN src_customers ON c_custkey = o_custkey
+    GROUP BY fate"""
+
+REDELIVERY_IMPACT_SQL = f"""
+    WITH deliveries AS (
+        SELECT date_trunc('month', first(l_shipdate) OVER line)::DATE AS month_start,
+               row_number() OVER line = 1 AS newest, l_quantity AS units, {NET} AS worth
+        FROM src_lineitem
+        WINDOW line AS (PARTITION BY l_orderkey, l_linenumber ORDER BY loaded_at DESC))
+    SELECT month_start, count(*) FILTER (newest) AS line_count,
+           coalesce(sum(units) FILTER (newest), 0)::DOUBLE AS qty,
+           coalesce(sum(worth) FILTER (newest), 0)::DOUBLE AS net,
+           count(*) FILTER (NOT newest) AS excess_rows,
+           coalesce(sum(units) FILTER (NOT newest), 0)::DOUBLE AS excess_qty,
+           coalesce(sum(worth) FILTER (NOT newest), 0)::DOUBLE AS excess_net
+    FROM deliveries GROUP BY month_start"""
+
 LATE_ARRIVALS_SQL = " UNION ALL ".join(
     [_delays_sql("src_orders", "o_orderdate"), _delays_sql("src_lineitem", "l_shipdate")]
 )

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.numbers import as_double
-from shelfpulse.jobs.bronze import LINE_KEY
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.plans.history import CUSTOMERS
-from shelfpulse.sources import schemas
 from shelfpulse.sources.scratch import new_folder
-from shelfpulse.sources.tables import WHOLESALE, Sources, table_path
+from shelfpulse.sources.tables import LINE_KEY, Sources
 from shelfpulse.streaming.customers import Cadence, LifetimeValues
 from shelfpulse.streaming.history import ExtractHistory
 from shelfpulse.streaming.lines import (
@@ -20,35 +18,27 @@ from shelfpulse.streaming.lines import (
     DemandClasses,
     LineChecks,
 )
-from shelfpulse.streaming.runner import read_stream
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, WHOLESALE.lines), schemas.LINES)
-
-
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, WHOLESALE.orders), schemas.ORDERS)
+from shelfpulse.streaming.runner import Streams
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the line stream in bronze exactly once, and report what each load date brought."""
     job = BronzeLines(spark, new_folder(spark, "bronze_lines"))
-    job.run(_lines(spark, data_dir))
+    job.run(Streams(spark, data_dir).lines)
     return job.daily_intake()
 
 
 def stream_line_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct line record with its verdict: accepted, or the column that is missing."""
     job = LineChecks(spark, new_folder(spark, "line_checks"))
-    job.run(_lines(spark, data_dir))
+    job.run(Streams(spark, data_dir).lines)
     return job.read().select(*LINE_KEY, *REQUIRED_COLUMNS, "verdict")
 
 
 def stream_daily_part_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily product totals kept from the line stream, with old days restated by late lines."""
     job = DailyTotals(spark, new_folder(spark, "daily_totals"))
-    job.run(_lines(spark, data_dir))
+    job.run(Streams(spark, data_dir).lines)
     return job.read().withColumn("qty", as_double("qty"))
 
 
@@ -56,28 +46,27 @@ def stream_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's demand class, kept current as shipments stream in."""
     static = Sources.in_folder(spark, data_dir)
     job = DemandClasses(spark, new_folder(spark, "demand_classes"))
-    job.run(_lines(spark, data_dir), static.products, Calendar.of_orders(static.orders))
+    job.run(Streams(spark, data_dir).lines, static.products, Calendar.of_orders(static.orders))
     return job.read()
 
 
 def stream_customer_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's gaps and interval bucket, kept from orders that arrive in any order."""
     job = Cadence(spark, new_folder(spark, "cadence"))
-    job.run(_orders(spark, data_dir))
+    job.run(Streams(spark, data_dir).orders)
     return job.read()
 
 
 def stream_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value kept from the order and line streams, whichever side comes first."""
-    customers = Sources.in_folder(spark, data_dir).customers
+    streams, customers = Streams(spark, data_dir), Sources.in_folder(spark, data_dir).customers
     job = LifetimeValues(spark, new_folder(spark, "lifetime_values"))
-    job.run(_orders(spark, data_dir), _lines(spark, data_dir), customers)
+    job.run(streams.orders, streams.lines, customers)
     return job.read()
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer history built from a stream of extract rows, late ones slotted in."""
-    path = table_path(data_dir, "customer_extracts")
     job = ExtractHistory(spark, new_folder(spark, "extract_history"), CUSTOMERS)
-    job.run(read_stream(spark, path, schemas.CUSTOMER_EXTRACTS))
+    job.run(Streams(spark, data_dir).customer_extracts)
     return job.read()

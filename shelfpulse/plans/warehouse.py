@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from shelfpulse.jobs import bronze, curation, incremental
 from shelfpulse.jobs.customer_state import CustomerState
 from shelfpulse.jobs.demand_state import DemandState
+from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.jobs.medallion import run_medallion
 from shelfpulse.operators import quality, reports
 from shelfpulse.operators.scd2 import MergeMode
 from shelfpulse.sources.scratch import new_database, new_folder, new_name
-from shelfpulse.sources.tables import WHOLESALE, Sources
+from shelfpulse.sources.tables import LINE_KEY, WHOLESALE, Sources
 from shelfpulse.sources.versioned import VersionedTable
 
 FINAL_RUN = datetime(1995, 4, 1)
@@ -46,21 +47,21 @@ def _schedule(
 
 def _product_runs(
     spark: SparkSession, data_dir: str, mode: MergeMode, *past_runs: datetime
-) -> DataFrame:
+) -> HistoryTable:
     database, path = new_database(spark, "analytics"), new_folder(spark, "product_history")
     history = curation.product_history(spark, database, mode, path)
     for sources, run_time in _schedule(spark, data_dir, past_runs):
         curation.curate_products(sources, history, run_time)
-    return history.read()
+    return history
 
 
 def _customer_runs(
     spark: SparkSession, data_dir: str, mode: MergeMode, *past_runs: datetime
-) -> DataFrame:
+) -> HistoryTable:
     history = curation.customer_history(spark, new_database(spark, "analytics"), mode)
     for sources, run_time in _schedule(spark, data_dir, past_runs):
         curation.curate_customers(sources, history, run_time)
-    return history.read()
+    return history
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,36 +76,44 @@ def bronze_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, new_folder(spark, "bronze_lines"))
     bronze.upsert_line_loads(Sources.in_folder(spark, data_dir).lines, table)
     figures = ("l_partkey", "l_quantity", "l_extendedprice", "l_discount", "l_shipdate")
-    return table.read().select(*bronze.LINE_KEY, *figures, "loaded_at")
+    return table.read().select(*LINE_KEY, *figures, "loaded_at")
 
 
 def silver_demand_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load of the demand history from bronze, on a calendar with a given last day."""
-    landed = Sources(_land_demand_sources(spark, data_dir).__getitem__)
+    landed = Sources.of(spark, _land_demand_sources(spark, data_dir))
     database, path = new_database(spark, "silver"), new_folder(spark, "product_history")
-    history = curation.product_history(spark, database, MergeMode.CLOSE_ONLY, path, adopt_files=False)
+    history = curation.product_history(
+        spark, database, MergeMode.CLOSE_ONLY, path, adopt_files=False
+    )
     curation.curate_products(landed, history, FINAL_RUN, TRIAL_CALENDAR_END)
     return history.read()
 
 
 def product_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand history after two runs that close changed rows and insert only new keys."""
-    return _product_runs(spark, data_dir, MergeMode.CLOSE_ONLY, YEARLY_RUNS[-1])
+    return _product_runs(spark, data_dir, MergeMode.CLOSE_ONLY, YEARLY_RUNS[-1]).read()
 
 
 def customer_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics history after two runs that close changed rows and insert only new keys."""
-    return _customer_runs(spark, data_dir, MergeMode.CLOSE_ONLY, QUARTERLY_RUNS[0])
+    return _customer_runs(spark, data_dir, MergeMode.CLOSE_ONLY, QUARTERLY_RUNS[0]).read()
 
 
 def product_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand history after yearly runs that open a new version for every change."""
-    return _product_runs(spark, data_dir, MergeMode.FULL, *YEARLY_RUNS)
+    return _product_runs(spark, data_dir, MergeMode.FULL, *YEARLY_RUNS).read()
 
 
 def customer_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics history after quarterly runs that open a new version for every change."""
-    return _customer_runs(spark, data_dir, MergeMode.FULL, *QUARTERLY_RUNS)
+    return _customer_runs(spark, data_dir, MergeMode.FULL, *QUARTERLY_RUNS).read()
+
+
+def demand_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that a run moved to another demand class, read from the change feed."""
+    history = _product_runs(spark, data_dir, MergeMode.FULL, *YEARLY_RUNS)
+    return reports.label_changes(history.changes(first=1), history.spec, "demand_class")
 
 
 def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:

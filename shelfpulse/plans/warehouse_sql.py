@@ -21,8 +21,9 @@ def _loaded(table: str, before: str) -> str:
 
 
 def _demand_at(time: str) -> str:
-    days = days_sql(_loaded("src_orders", time))
-    return classified_sql(series_sql(_loaded("src_lineitem", time), _loaded("src_products", time), days))
+    tables = ("src_orders", "src_lineitem", "src_products")
+    orders, lines, products = [_loaded(table, time) for table in tables]
+    return classified_sql(series_sql(lines, products, days_sql(orders)))
 
 
 def _metrics_at(time: str) -> str:
@@ -104,6 +105,13 @@ CUSTOMER_METRICS_HISTORY_SQL = _full_history(
     _runs(_metrics_at, "1994-07-01", "1994-10-01", "1995-01-01"), "c_custkey", _METRIC_VALUES
 )
 
+DEMAND_CLASS_CHANGES_SQL = f"""
+    SELECT partkey, _start_ts AS changed_at,
+           lag(demand_class) OVER (PARTITION BY partkey ORDER BY _start_ts)
+               AS previous_demand_class,
+           demand_class
+    FROM ({PRODUCT_DEMAND_HISTORY_SQL}) QUALIFY previous_demand_class <> demand_class"""
+
 DEMAND_CLASSES_SQL = f"SELECT DISTINCT demand_class FROM ({PRODUCT_CURATION_SQL})"
 
 BUCKET_HISTOGRAM_SQL = f"""

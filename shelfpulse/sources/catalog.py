@@ -36,7 +36,9 @@ def default_location(spark: SparkSession, table: str) -> str:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    """The folder of an existing table."""
+    """The folder of a table, or the one that it will get when it is created."""
+    if not spark.catalog.tableExists(table):
+        return default_location(spark, table)
     description = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     return [row.data_type for row in description if row.col_name == "Location"][-1]
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.functions.dates import instant
+from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
 
 LOADED_AT = "loaded_at"
+LINE_KEY = ("l_orderkey", "l_linenumber")
 
 
 class TableNames(NamedTuple):
@@ -48,22 +51,31 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Sources:
     """The four tables that the product and customer jobs read, each opened on first use."""
 
-    def __init__(self, read: Callable[[str], DataFrame], names: TableNames = WHOLESALE):
-        self.names = names
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], names: TableNames = WHOLESALE
+    ):
+        self.spark, self.names = spark, names
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, names: TableNames = WHOLESALE) -> Sources:
         """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(lambda name: read_table(spark, folder, name), names)
+        return cls(spark, lambda name: read_table(spark, folder, name), names)
 
     @classmethod
     def in_database(
         cls, spark: SparkSession, database: str, names: TableNames = WHOLESALE
     ) -> Sources:
         """Catalog tables of ``database``, which may be written as ``catalog.schema``."""
-        return cls(lambda name: spark.table(f"{database}.{name}"), names)
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"), names)
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, tables: Mapping[str, DataFrame], names: TableNames = WHOLESALE
+    ) -> Sources:
+        """DataFrames that are already at hand, by table name."""
+        return cls(spark, lambda name: tables[name], names)
 
     def table(self, name: str) -> DataFrame:
         """A table by its name in the source."""
@@ -72,8 +84,18 @@ class Sources:
         return self._opened[name]
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables, or all four, by name."""
-        return {name: self.table(name) for name in names or self.names}
+        """The named tables, or all four, by name. Opening one lists its files, so all at once."""
+        names = names or self.names
+        steps = [partial(self.table, name) for name in names]
+        return dict(zip(names, side_by_side(self.spark, *steps)))
+
+    def for_demand(self) -> list[DataFrame]:
+        """The orders, the lines and the product master."""
+        return list(self.tables(self.names.orders, self.names.lines, self.names.products).values())
+
+    def for_customers(self) -> list[DataFrame]:
+        """The orders, the lines and the customer master."""
+        return list(self.tables(self.names.orders, self.names.lines, self.names.customers).values())
 
     @property
     def orders(self) -> DataFrame:
@@ -102,4 +124,4 @@ class Sources:
                 rows = rows.where(F.col(LOADED_AT) < instant(before))
             return rows
 
-        return Sources(read, self.names)
+        return Sources(self.spark, read, self.names)

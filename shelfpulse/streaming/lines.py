@@ -9,19 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse.functions.dates import load_delay, month_number, ship_day
 from shelfpulse.functions.demand import DEFAULT_THRESHOLDS, DemandThresholds
 from shelfpulse.functions.numbers import as_double, or_zero
-from shelfpulse.jobs.bronze import LINE_KEY
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.operators.quality import ON_TIME_DAYS
 from shelfpulse.sources import files, schemas
-from shelfpulse.sources.tables import LOADED_AT
+from shelfpulse.sources.tables import LINE_KEY, LOADED_AT
 from shelfpulse.sources.upsert import UpsertTable, by_month
-from shelfpulse.sources.versioned import slices_of
+from shelfpulse.sources.versioned import VersionedTable, sliced, slices_of
 from shelfpulse.streaming.runner import run, run_batches
 
 REQUIRED_COLUMNS = ("l_partkey", "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
-ACCEPTED = "accepted"
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
 class BronzeLines:
@@ -33,7 +32,8 @@ class BronzeLines:
 
     def run(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Land the lines that have arrived, or keep landing them ``every`` so often."""
-        return run(lines.writeStream.format("parquet").option("path", self.path), self.folder, every)
+        writer = lines.writeStream.format("parquet").option("path", self.path)
+        return run(writer, self.folder, every)
 
     def read(self) -> DataFrame:
         """The bronze table."""
@@ -56,18 +56,17 @@ class LineChecks:
     """Drops redelivered lines, and parts the rest into a silver table and a quarantine.
 
     Rows equal in everything but ``loaded_at`` are one record, however far apart they arrive, so no
-    watermark could bound a state store. Instead a batch appends the records that the table lacks,
-    which also makes a replay harmless. Copies share their ship date, so only the batch's ship
-    months are searched, and in them only the line key and a digest of the content.
+    watermark could bound a state store. Instead each batch appends the records that are not stored
+    yet. Copies share their ship date, so only the batch's ship months are searched, and in them
+    only the line key and a digest. The quarantine is a further slice beside the months: a batch
+    reaches both outputs or neither.
     """
 
     _IDENTITY = (*LINE_KEY, "digest")
-    _SCHEMA = f"{schemas.LINES}, digest STRUCT<high: BIGINT, low: BIGINT>, verdict STRING"
-    _PARTITIONS = "outlet STRING, ship_month INT"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.path = files.join(folder, "checked")
+        self.folder = folder
+        self.table = VersionedTable(spark, files.join(folder, "checked"))
 
     def run(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Check the lines that have arrived, or keep checking them ``every`` so often."""
@@ -75,37 +74,32 @@ class LineChecks:
 
     def read(self) -> DataFrame:
         """All records; ``verdict`` is ``accepted`` or the first required column that is null."""
-        return self._stored().drop("digest", "ship_month")
+        return self.table.read().drop("digest")
 
     def silver(self) -> DataFrame:
         """The records that the metrics can use."""
-        return self.read().where(F.col("outlet") == "silver").drop("outlet", "verdict")
+        months = self.table.version().slices.keys() - {QUARANTINE}
+        return self.table.read(months).drop("digest", "verdict")
 
     def quarantine(self) -> DataFrame:
         """The other records, each with its ``reason``."""
-        rows = self.read().where(F.col("outlet") == "quarantine")
-        return rows.drop("outlet").withColumnRenamed("verdict", "reason")
+        return self.table.read([QUARANTINE]).drop("digest").withColumnRenamed("verdict", "reason")
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(f"{self._SCHEMA}, {self._PARTITIONS}").parquet(self.path)
+    def _apply(self, lines: DataFrame, batch: int) -> None:
+        if self.table.has_applied(batch):
+            return
+        missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS])
+        ship_month = month_number(ship_day()).cast("string")
+        place = F.when(missing.isNull(), ship_month).otherwise(QUARANTINE)
 
-    def _apply(self, lines: DataFrame, _batch: int) -> None:
-        ship_month = or_zero(month_number(ship_day()))
         digest = _digest([name for name in lines.columns if name != LOADED_AT])
-        records = lines.withColumn("digest", digest)
-        records = first_per_group(records, self._IDENTITY, [F.asc(LOADED_AT)])
-        if files.exists(self.spark, self.path):
-            months = [int(month) for month in slices_of(lines, ship_month)]
-            seen = self._stored().where(F.col("ship_month").isin(months))
+        deliveries = lines.withColumn("digest", digest)
+        records = first_per_group(deliveries, self._IDENTITY, [F.asc(LOADED_AT)])
+        if self.table.latest() is not None:
+            seen = self.table.read(slices_of(lines, place))
             records = records.join(seen, list(self._IDENTITY), "left_anti")
-
-        missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS])
-        places = {
-            "outlet": F.when(missing.isNull(), "silver").otherwise("quarantine"),
-            "ship_month": ship_month,
-        }
-        judged = records.withColumns({"verdict": F.coalesce(missing, F.lit(ACCEPTED))} | places)
-        judged.hint("rebalance", *places).write.parquet(self.path, "append", list(places))
+        judged = records.withColumn("verdict", F.coalesce(missing, F.lit(ACCEPTED)))
+        self.table.commit(sliced(judged, place), batch, replaces=())
 
 
 def _digest(columns: list[str]) -> Column:

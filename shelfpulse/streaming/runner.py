@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfpulse.sources import files
-from shelfpulse.sources.tables import no_rows
+from shelfpulse.sources import files, schemas
+from shelfpulse.sources.tables import WHOLESALE, no_rows, table_path
 
 _BEFORE_FIRST_BATCH = -1
 _BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -35,6 +35,28 @@ def read_stream(spark: SparkSession, path: str, schema: str, **options: str | in
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+class Streams:
+    """The tables of a data folder that new files keep arriving in."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    @property
+    def lines(self) -> DataFrame:
+        return self._read(WHOLESALE.lines, schemas.LINES)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._read(WHOLESALE.orders, schemas.ORDERS)
+
+    @property
+    def customer_extracts(self) -> DataFrame:
+        return self._read("customer_extracts", schemas.CUSTOMER_EXTRACTS)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return read_stream(self.spark, table_path(self.folder, name), schema)
+
+
 def run(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
     """Work off the files that are there and return when done.
 

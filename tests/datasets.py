@@ -90,7 +90,8 @@ def awkward_tables(seed=0, first=date(1992, 1, 2), days=1000):
 
     def loaded():
         on_a_run = pick(datetime(1994, 7, 1), datetime(1994, 10, 1), datetime(1995, 4, 1))
-        return pick(on_a_run, *[datetime(1992, 1, 1) + timedelta(hours=chance.randrange(30_000))] * 9)
+        any_hour = datetime(1992, 1, 1) + timedelta(hours=chance.randrange(30_000))
+        return pick(on_a_run, *[any_hour] * 9)
 
     def moment():
         opening = pick(datetime(1992, 10, 25), datetime(1993, 1, 1), datetime(1994, 1, 1))
@@ -120,12 +121,13 @@ def awkward_tables(seed=0, first=date(1992, 1, 2), days=1000):
         }
         for number in range(120)
     ]
+    quantities = ("0.10", "0.20", "-0.30", "0", "5", "5", "6", "-5")
     lines = [
         {
             "l_orderkey": 2**33 + chance.randrange(125),
             "l_linenumber": number,
             "l_partkey": key(14),
-            "l_quantity": money("0.10", "0.20", "-0.30", "0", "5", "5", "6", "-5", pick("7", "900")),
+            "l_quantity": money(*quantities, pick("7", "900")),
             "l_extendedprice": money("0.10", "0.20", "-0.30", "100", "100"),
             "l_discount": money("0", "0", "0.05", "1", "5"),
             "l_shipdate": day(slack=3),
@@ -146,7 +148,8 @@ def awkward_tables(seed=0, first=date(1992, 1, 2), days=1000):
         for number in (*range(1, 15), 98, 99)
     ]
     customers = [
-        {"c_custkey": number, **attributes(), "loaded_at": loaded()} for number in (*range(1, 31), 99)
+        {"c_custkey": number, **attributes(), "loaded_at": loaded()}
+        for number in (*range(1, 31), 99)
     ]
     versions = [
         {
@@ -160,7 +163,8 @@ def awkward_tables(seed=0, first=date(1992, 1, 2), days=1000):
     ]
     times = [datetime(1994, 7, 1), datetime(1994, 10, 16), datetime(1994, 10, 16, 0, 0, 0, 250)]
     extracts = [
-        {"c_custkey": key(30), "extract_ts": pick(*times), **attributes(), "loaded_at": pick(*times)}
+        {"c_custkey": key(30), "extract_ts": pick(*times), **attributes()}
+        | {"loaded_at": pick(*times)}
         for _ in range(100)
     ]
     extracts.append({"extract_ts": datetime(1994, 8, 1), "loaded_at": times[0]})

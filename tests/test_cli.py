@@ -4,9 +4,12 @@ import pytest
 
 from shelfpulse.cli import main
 from shelfpulse.plans.customers_sql import CUSTOMER_CADENCE_SQL
+from shelfpulse.plans.history_sql import SCD2_COMPOSITE_KEY_SQL
 from shelfpulse.plans.index import all_queries
+from shelfpulse.plans.streams_sql import STREAM_CUSTOMER_CADENCE_SQL
 from shelfpulse.sources.scratch import new_name
-from tests.support import assert_matches_sql
+from shelfpulse.streaming.customers import Cadence
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
 
 def test_list_describes_every_query(capsys):
@@ -29,6 +32,28 @@ def test_run_loads_both_histories(spark, awkward, tmp_path, capsys):
     assert spark.table(f"{database}_silver.product_demand_scd").count() == 16
 
 
+@pytest.mark.parametrize(("job", "label"), [("demand", "Lumpy"), ("customers", ">180 days")])
+def test_refresh_reports_its_labels(spark, awkward, tmp_path, capsys, job, label):
+    main(["refresh", job, "--source", awkward, "--folder", str(tmp_path)])
+    assert label in capsys.readouterr().out
+
+
+def test_merge_applies_each_extract_once(spark, awkward, database, tmp_path, capsys):
+    columns = ["--keys", "ps_partkey", "ps_suppkey", "--compare", "ps_availqty", "ps_supplycost"]
+    target = ["--table", f"{database}.offers", "--folder", str(tmp_path)]
+    for count in (4, 0):
+        main(["merge", "--extracts", f"{awkward}/supply_extracts.parquet", *columns, *target])
+        assert f"merged {count} extracts" in capsys.readouterr().out
+    expected = sql_rows(SCD2_COMPOSITE_KEY_SQL, awkward)
+    assert_same_rows(spark.table(f"{database}.offers"), expected)
+
+
+def test_stream_carries_on_in_its_folder(spark, awkward, tmp_path):
+    for _ in range(2):
+        main(["stream", "cadence", "--source", awkward, "--folder", str(tmp_path)])
+    assert_matches_sql(Cadence(spark, str(tmp_path)).read(), STREAM_CUSTOMER_CADENCE_SQL, awkward)
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--source", "anywhere"])

@@ -188,8 +188,8 @@ def test_outcomes_are_exact_and_do_not_leak_into_predictions(spark, tmp_path, na
     tables = awkward_tables(days=1100)
     past = [row for row in tables[source] if row[day] and row[day] < cutoff]
     whole = write_folder(tmp_path / "whole", tables)
-    result = getattr(estimates, name)(spark, whole)
-    blind = getattr(estimates, name)(spark, write_folder(tmp_path / "past", tables | {source: past}))
+    cut_off = write_folder(tmp_path / "past", tables | {source: past})
+    result, blind = [getattr(estimates, name)(spark, folder) for folder in (whole, cut_off)]
 
     assert_same_rows(result.drop(prediction), sql_rows(OUTCOMES_SQL[name], whole))
     assert np.isfinite(frame(result)[prediction]).all()

@@ -133,10 +133,8 @@ def test_extract_merges_and_feed_totals_resume_after_a_stop(
     history, merged, totals = run()
     assert (merged, history.version) == ([], 4)
     assert_matches_sql(history.read(), history_sql.SCD2_FULL_SQL, awkward)
-    assert_same_rows(
-        totals.read().where("version > 0").drop("version").withColumn("total", F.expr("double(total)")),
-        sql_rows(history_sql.CHANGE_FEED_TOTALS_SQL, awkward),
-    )
+    kept = totals.read().where("version > 0").withColumn("total", F.col("total").cast("double"))
+    assert_same_rows(kept.drop("version"), sql_rows(history_sql.CHANGE_FEED_TOTALS_SQL, awkward))
 
     replayed = Counter(map(tuple, versions.collect()))
     for *row, change, _ in history.changes(1).collect():

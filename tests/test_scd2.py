@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from itertools import starmap
 
 import pytest
 
@@ -42,7 +43,7 @@ def merged(spark, history, source, spec=SPEC, columns="k INT, v INT", at=FEBRUAR
     ("mode", "expected"),
     [
         (MergeMode.CLOSE_ONLY, [closed(CHANGED), WAS_NULL, opened(5, 50)]),
-        (MergeMode.FULL, [closed(CHANGED), closed(WAS_NULL), *[opened(*row) for row in SOURCE[1:]]]),
+        (MergeMode.FULL, [closed(CHANGED), closed(WAS_NULL), *starmap(opened, SOURCE[1:])]),
     ],
 )
 def test_transition(spark, mode, expected):

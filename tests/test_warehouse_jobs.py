@@ -97,7 +97,7 @@ def test_a_repeated_master_key_stops_the_load(spark, sources, database):
     tables = sources.tables() | {sources.names.products: sources.products.union(sources.products)}
     history = curation.product_history(spark, database)
     with pytest.raises(DataQualityError, match="unique"):
-        curation.curate_products(Sources(tables.__getitem__), history, FINAL_RUN)
+        curation.curate_products(Sources.of(spark, tables), history, FINAL_RUN)
     assert not history.exists()
 
 
