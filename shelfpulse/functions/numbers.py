@@ -6,6 +6,8 @@ They become doubles only in ratios and in final results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def integers(numbers: range) -> Column:
     return F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]), F.lit(numbers.step))
 
 
+def computed_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Otherwise Spark may move ``value`` into a lambda and redo it per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def damped(value: Column | str) -> Column:
     """``ln(1 + max(value, 0))``, which brings a long-tailed measure to a scale fit for models."""
     return F.log1p(F.greatest(as_double(value), F.lit(0.0)))

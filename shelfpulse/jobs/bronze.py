@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import instant, month_number, sortable
-from shelfpulse.parallel import side_by_side
+from shelfpulse.functions.dates import month_number, sortable
 from shelfpulse.operators.ordering import first_per_group
+from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import default_location, ensure_database
-from shelfpulse.sources.scratch import staged
-from shelfpulse.sources.tables import LINE_KEY, LOADED_AT
+from shelfpulse.sources.tables import LINE_KEY, LOADED_AT, loaded_between
 from shelfpulse.sources.versioned import SLICE, VersionedTable, slices_of
 
+log = logging.getLogger(__name__)
+
 _LANDED = "_LANDED"
+_COMMIT_ROWS_PER_CORE = 4_000_000
 
 
 def land_tables(
@@ -46,39 +49,42 @@ def _land(rows: DataFrame, table: str, run_time: datetime | None) -> DataFrame:
     if run and files.exists(spark, marker) and files.read_text(spark, marker) >= run:
         if not spark.catalog.tableExists(table):
             spark.catalog.createTable(table, path, "parquet")
+        log.info("%s is already landed for the run of %s", table, run_time)
     else:
         rows.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(table)
         if run:
             files.create_text(spark, marker, run)
+        log.info("landed %s in %s", table, path)
     return spark.table(table)
 
 
-def upsert_line_loads(lines: DataFrame, table: VersionedTable, loads_per_commit: int = 12) -> None:
+def upsert_line_loads(
+    lines: DataFrame, table: VersionedTable, loads_per_commit: int | None = None
+) -> None:
     """Bring ``table`` to the newest state of every order line, load by load.
 
     A load is the rows of one calendar month of ``loaded_at``. The table records each applied load
     with its row count, so a restart takes up the missing loads, and a month that has grown since
     is applied again. The newest row wins whatever the order of loads, so a backlog is applied in
-    groups of ``loads_per_commit``: fewer rewrites against more work lost to a stop.
+    groups of ``loads_per_commit``, by default as many as the cluster gets through in minutes:
+    fewer rewrites against more work lost to a stop.
     """
-    loads = (
-        lines.groupBy(F.trunc(F.col(LOADED_AT).cast("date"), "month").alias("month"))
-        .agg(
-            F.count("*").alias("size"),
-            F.min(LOADED_AT).alias("earliest"),
-            F.max(LOADED_AT).alias("latest"),
-        )
-        .collect()
-    )
+    month = F.trunc(F.col(LOADED_AT).cast("date"), "month")
+    sizes: dict[date, int] = dict(lines.groupBy(month).count().collect())
     applied = applied_loads(table)
-    pending = sorted(load for load in loads if applied.get(f"{load.month:%Y-%m}") != load.size)
+    pending = sorted(load for load, size in sizes.items() if applied.get(f"{load:%Y-%m}") != size)
+    if loads_per_commit is None:
+        capacity = lines.sparkSession.sparkContext.defaultParallelism * _COMMIT_ROWS_PER_CORE
+        loads_per_commit = max(capacity // max(sizes.values(), default=1), 1)
+
     for offset in range(0, len(pending), loads_per_commit):
         group = pending[offset : offset + loads_per_commit]
-        in_group = F.lit(False)
-        for load in group:
-            in_group |= F.col(LOADED_AT).between(instant(load.earliest), instant(load.latest))
-            applied[f"{load.month:%Y-%m}"] = load.size
-        _upsert_lines(lines.where(in_group), table, dict(applied))
+        first, last = (datetime(load.year, load.month, 1) for load in (group[0], group[-1]))
+        before = last + timedelta(days=31) if group[-1] < max(sizes) else None
+        arriving = loaded_between(lines, first, before).where(month.isin(group))
+        applied = applied | {f"{load:%Y-%m}": sizes[load] for load in group}
+        _upsert_lines(arriving, table, applied)
+        log.info("%s: applied %d loads up to %s", table.path, len(group), f"{last:%Y-%m}")
     if table.latest() is None:
         _upsert_lines(lines.limit(0), table, {})
 
@@ -90,21 +96,17 @@ def applied_loads(table: VersionedTable) -> dict[str, int]:
 
 
 def _upsert_lines(arriving: DataFrame, table: VersionedTable, loads: dict[str, int]) -> None:
-    """Rows are sliced by load month, and only the months that lose a row are rewritten.
+    """Rows are sliced by load month, and only months that hold an arriving line are rewritten.
 
-    Stored and arriving lines meet on their keys and times alone. Few lines come twice, so the
-    matches are usually small enough for Spark to strike the losers without shuffling the table.
+    Those months are found from the stored keys alone. A line comes again within months of its
+    first load, if at all, so most of a long history stays as it is.
     """
-    key, load_month = list(LINE_KEY), month_number(LOADED_AT).cast("string")
-    rows = first_per_group(arriving, key, [F.desc(LOADED_AT)])
-    touched: set[str] = set()
-    if (latest := table.latest()) is not None:
-        offered = arriving.groupBy(*key).agg(F.max(LOADED_AT).alias("offered_at"))
-        matches = staged(table.read().select(*key, LOADED_AT).join(offered, key))
-        is_newer = F.col("offered_at") > F.col(LOADED_AT)
-        touched = slices_of(matches.where(is_newer), load_month)
-        surviving = table.read(touched).join(matches.where(is_newer), key, "left_anti")
-        rows = rows.join(matches.where(~is_newer), key, "left_anti").unionByName(surviving)
-    batch = latest.number + 1 if latest else 0
-    rows = rows.select(*arriving.columns, load_month.alias(SLICE))
-    table.commit(rows, batch, replaces=touched, notes={"loads": loads})
+    load_month = month_number(LOADED_AT).cast("string")
+    rows, touched = arriving, set()
+    if table.latest() is not None:
+        arriving_keys = arriving.select(*LINE_KEY).distinct()
+        delivered_before = table.read().join(arriving_keys, list(LINE_KEY), "left_semi")
+        touched = slices_of(delivered_before, load_month)
+        rows = arriving.unionByName(table.read(touched))
+    newest = first_per_group(rows, LINE_KEY, [F.desc(LOADED_AT)])
+    table.commit(newest.withColumn(SLICE, load_month), replaces=touched, notes={"loads": loads})

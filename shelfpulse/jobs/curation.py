@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.demand import DEFAULT_THRESHOLDS, DemandThresholds
 from shelfpulse.jobs.history import HistoryTable
@@ -45,6 +45,21 @@ def customer_history(
     return HistoryTable(spark, f"{database}.{CUSTOMER_HISTORY}", spec, path, adopt_files)
 
 
+def product_result(
+    sources: Sources,
+    calendar_end: date | None = None,
+    thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """What the product job computes: the demand class of every product on the order calendar."""
+    orders, lines, products = sources.for_demand()
+    return product_demand(lines, products, Calendar.of_orders(orders, calendar_end), thresholds)
+
+
+def customer_result(sources: Sources) -> DataFrame:
+    """What the customer job computes: the metrics of every customer who has bought something."""
+    return customer_metrics(*sources.for_customers())
+
+
 def curate_products(
     sources: Sources,
     history: HistoryTable,
@@ -53,15 +68,11 @@ def curate_products(
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
 ) -> bool:
     """Classify every product and load the result; ``False`` if this run is already applied."""
-    if run_time is not None and history.has_applied(run_time):
-        return False
-    orders, lines, products = sources.for_demand()
-    demand = product_demand(lines, products, Calendar.of_orders(orders, calendar_end), thresholds)
-    return history.load(demand, run_time)
+    return history.load(product_result(sources, calendar_end, thresholds), run_time)
 
 
 def curate_customers(
     sources: Sources, history: HistoryTable, run_time: datetime | None = None
 ) -> bool:
     """Measure every customer and load the result; ``False`` if this run is already applied."""
-    return history.load(customer_metrics(*sources.for_customers()), run_time)
+    return history.load(customer_result(sources), run_time)

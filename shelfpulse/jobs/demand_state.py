@@ -53,7 +53,7 @@ class DemandState:
         counted_up_to = previous.notes["days_version"] if previous else -1
         calendar = calendar.widened(counted_on)
 
-        months = {month for month, held in days.slices.items() if held[-1] > counted_up_to}
+        months = days.slices(since=counted_up_to + 1)
         if calendar != counted_on:
             months |= set(map(str, set(calendar.months) - set(counted_on.whole_months)))
         parts = [

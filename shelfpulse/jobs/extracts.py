@@ -11,50 +11,66 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import instant
 from shelfpulse.functions.numbers import or_zero
 from shelfpulse.jobs.history import HistoryTable
-from shelfpulse.parallel import side_by_side
 from shelfpulse.operators import extracts as checks
-from shelfpulse.operators.extracts import EXTRACT_TS
+from shelfpulse.operators.extracts import ACCEPTED, CLASHING_KEY, EXTRACT_TS, NULL_KEY
 from shelfpulse.operators.scd2 import HistorySpec, open_versions
 from shelfpulse.sources import files
 from shelfpulse.sources.tables import LOADED_AT
-from shelfpulse.sources.versioned import SLICE, VersionedTable
+from shelfpulse.sources.versioned import SLICE, VersionedTable, sliced
 
 
 @dataclass(frozen=True)
 class ValidatedExtracts:
-    """The stored outputs of a validation, and the times of the extracts it saw, oldest first."""
+    """The two stored tables of a validation, and the slice name of each extract that it saw."""
 
-    accepted: DataFrame
-    quarantine: DataFrame
-    times: list[datetime]
+    keys: VersionedTable
+    rejected: VersionedTable
+    stamps: dict[datetime, str]
+
+    @property
+    def times(self) -> list[datetime]:
+        """When the extracts were taken, oldest first."""
+        return sorted(self.stamps)
+
+    @property
+    def accepted(self) -> DataFrame:
+        """One row per extract and sound key, with the number of its ``copies``."""
+        return self.keys.read(self.slices(ACCEPTED)).drop("verdict")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Every row of the other keys, with its ``reason``."""
+        return self.rejected.read(set(self.stamps.values()))
 
     def source(self, time: datetime) -> DataFrame:
-        """One extract as a merge source, read from its own folder."""
-        rows = self.accepted.where(F.col(EXTRACT_TS) == instant(time))
-        return rows.drop(EXTRACT_TS, LOADED_AT, "copies")
+        """One extract as a merge source, read from its own folder; empty if there is none."""
+        rows = self.keys.read([f"{ACCEPTED}-{self.stamps[time]}"] if time in self.stamps else [])
+        return rows.drop(EXTRACT_TS, LOADED_AT, "copies", "verdict")
+
+    def slices(self, *verdicts: str) -> set[str]:
+        """The slices of ``keys`` that hold the given verdicts on these extracts."""
+        return {f"{verdict}-{stamp}" for verdict in verdicts for stamp in self.stamps.values()}
 
 
 def validate_extracts(extracts: DataFrame, spec: HistorySpec, folder: str) -> ValidatedExtracts:
     """Judge every key of every extract, and store what may be merged apart from what may not.
 
-    ``<folder>/keys/verdict=accepted`` gets one row per sound key, and ``<folder>/quarantine`` all
-    rows of the other keys. Both are partitioned by extract, and validating an extract again
-    replaces only its own partitions.
+    ``<folder>/keys`` gets one row per extract and key, sliced by verdict and extract, and
+    ``<folder>/quarantine`` all rows of the rejected keys. Validating an extract again supersedes
+    only its own slices.
     """
-    judged = _store(checks.verdicts(extracts, spec), files.join(folder, "keys"), "verdict")
-    rejected = checks.rejected_rows(extracts, judged, spec).hint("rebalance", EXTRACT_TS)
-    quarantine, times = side_by_side(
-        extracts.sparkSession,
-        lambda: _store(rejected, files.join(folder, "quarantine")),
-        lambda: sorted(row[0] for row in extracts.select(EXTRACT_TS).distinct().collect()),
-    )
-    return ValidatedExtracts(checks.accepted_rows(judged), quarantine, times)
-
-
-def _store(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    writer = rows.write.partitionBy(*partitions, EXTRACT_TS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = extracts.sparkSession
+    keys = VersionedTable(spark, files.join(folder, "keys"))
+    quarantine = VersionedTable(spark, files.join(folder, "quarantine"))
+    stamp = F.translate(F.col(EXTRACT_TS).cast("string"), " -:", "T")
+    stamps = dict(extracts.select(EXTRACT_TS).distinct().withColumn("stamp", stamp).collect())
+    validated = ValidatedExtracts(keys, quarantine, stamps)
+
+    judged = checks.verdicts(extracts, spec).withColumn(SLICE, F.concat_ws("-", "verdict", stamp))
+    keys.commit(judged, replaces=validated.slices(ACCEPTED, CLASHING_KEY, NULL_KEY))
+    rejected = checks.rejected_rows(extracts, keys.read(validated.slices(CLASHING_KEY)), spec)
+    quarantine.commit(sliced(rejected, stamp), replaces=set(stamps.values()))
+    return validated
 
 
 def merge_extracts(table: HistoryTable, extracts: DataFrame, folder: str) -> list[datetime]:

@@ -11,7 +11,10 @@ folders in force, which is redefined in one statement after each merge.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,13 @@ from shelfpulse.functions.dates import sortable
 from shelfpulse.operators import scd2
 from shelfpulse.operators.quality import require_key
 from shelfpulse.operators.scd2 import CLOSED, END_BEFORE_CLOSING, INSERTED, KEPT, OUTCOME
+from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import sql_text, suffixed, table_location
 from shelfpulse.sources.scratch import staged
-from shelfpulse.sources.versioned import SLICE, VERSION, VersionedTable
+from shelfpulse.sources.versioned import ATTEMPT, PARTITIONS, SLICE, VERSION, VersionedTable
+
+log = logging.getLogger(__name__)
 
 INHERITED = "inherited"
 _CURRENT, _PAST = (KEPT, INSERTED), (CLOSED, INHERITED)
@@ -52,6 +58,7 @@ class HistoryTable:
         self._managed = path is None
         path = path or table_location(spark, self._store_name)
         self._store = VersionedTable(spark, path)
+        self._published = -1
         found = self._store.latest()
         if found is None and self.exists():
             raise ValueError(f"{name} is not stored at {path}; seed a new history table from it")
@@ -95,14 +102,30 @@ class HistoryTable:
         """
         at = at or datetime.now(timezone.utc).replace(tzinfo=None)
         if self.has_applied(at):
+            log.info("%s already holds the run of %s or a later one", self.name, at)
             return False
-        if test_key:
-            # The test and the merge both read the source, which may stand for a long computation.
-            source = staged(source)
-            require_key(source, self.spec.keys)
-        self._apply(source, at)
+        self._apply(self._tested(source) if test_key else source, at)
         return True
 
+    def catch_up(
+        self, runs: Iterable[datetime], source_at: Callable[[datetime], DataFrame]
+    ) -> list[datetime]:
+        """:meth:`load` those ``runs`` that are still to be applied, and return their times.
+
+        The sources do not depend on each other or on the table, so they are computed and tested
+        side by side. Only the merges take turns, oldest first.
+        """
+
+        def prepare(at: datetime) -> DataFrame:
+            return self._tested(source_at(at))
+
+        applied = self.run_time()
+        pending = sorted({at for at in runs if applied is None or at > applied})
+        sources = side_by_side(self.spark, *[partial(prepare, at) for at in pending])
+        for at, source in zip(pending, sources):
+            self._apply(source, at)
+        return pending
+
     def read(self, version: int | None = None) -> DataFrame:
         """All stored rows, closed and current, now or as an earlier version left them."""
         if version is None:
@@ -118,14 +141,15 @@ class HistoryTable:
         last = self.version if last is None else last
         versions = [self._store.version(self._stored_number(n)) for n in range(first, last + 1)]
         folders = [
-            (version.number, name)
+            folder
             for version in versions
-            for name in version.written()
-            if name in (CLOSED, INSERTED)
+            for folder in version.folders
+            if folder.version == version.number and folder.slice in (CLOSED, INSERTED)
         ]
         outcomes = self._store.read_folders(folders, self._store.version().schema)
         feed = scd2.change_rows(outcomes.withColumnRenamed(SLICE, OUTCOME), self.spec)
-        return feed.withColumn("_commit_version", F.col(VERSION) - self._origin).drop(VERSION)
+        numbered = feed.withColumn("_commit_version", F.col(VERSION) - self._origin)
+        return numbered.drop(VERSION, ATTEMPT)
 
     def superseded(self) -> list[str]:
         """Folders that only the change feed and reads of earlier versions still use."""
@@ -143,15 +167,23 @@ class HistoryTable:
     def _read(self, slices: tuple[str, ...], version: int | None = None) -> DataFrame:
         return self._store.read(slices, self._stored_number(version)).drop(END_BEFORE_CLOSING)
 
+    def _tested(self, source: DataFrame) -> DataFrame:
+        # The test and the merge both read the source, which may stand for a long computation.
+        source = staged(source)
+        require_key(source, self.spec.keys)
+        return source
+
     def _apply(self, source: DataFrame, at: datetime) -> None:
-        if not self.exists():
+        if self.exists():
+            past = self._read(_PAST) if self.spec.mode is scd2.MergeMode.CLOSE_ONLY else None
+            outcomes = scd2.merge_outcomes(self.current(), past, source, self.spec, at)
+            rows, notes = outcomes.withColumnRenamed(OUTCOME, SLICE), {"origin": self._origin}
+            self._store.commit(rows, sortable(at), replaces=_CURRENT, notes=notes)
+            self._publish()
+        else:
             opened = scd2.open_versions(source, self.spec, at)
             self._create(scd2.with_outcome(opened, self.spec, F.lit(INSERTED)), sortable(at))
-            return
-        outcomes = scd2.merge_outcomes(self.current(), self._read(_PAST), source, self.spec, at)
-        rows = outcomes.withColumnRenamed(OUTCOME, SLICE)
-        self._store.commit(rows, sortable(at), replaces=_CURRENT, notes={"origin": self._origin})
-        self._publish()
+        log.info("%s: the run of %s is version %d", self.name, at, self.version)
 
     def _create(self, outcomes: DataFrame, batch: str) -> None:
         self._register(outcomes.drop(OUTCOME).schema.toNullable())
@@ -166,26 +198,30 @@ class HistoryTable:
         location = "" if managed else f"LOCATION {sql_text(self._store.path)}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._store_name} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({VERSION} BIGINT, {SLICE} STRING) {location}"
+            f"PARTITIONED BY ({PARTITIONS.toDDL()}) {location}"
         )
-        registered = self.spark.table(self._store_name).drop(VERSION, SLICE).schema
+        registered = self.spark.table(self._store_name).drop(*PARTITIONS.names).schema
         if registered.simpleString() != schema.simpleString():
             raise ValueError(f"{self._store_name} has other columns; drop it to start afresh")
 
     def _publish(self) -> None:
         version = self._store.version()
         partitions = " ".join(
-            f"PARTITION ({VERSION}={number}, {SLICE}='{name}')"
-            for number, name in version.folders()
+            f"PARTITION ({VERSION}={number}, {ATTEMPT}='{attempt}', {SLICE}='{name}')"
+            for number, attempt, name in version.folders
+            if number > self._published
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {self._store_name} ADD IF NOT EXISTS {partitions}")
+
+        def in_force(name: str) -> str:
+            attempts = [f"'{folder.attempt}'" for folder in version.folders if folder.slice == name]
+            return f"({SLICE} = '{name}' AND {ATTEMPT} IN ({', '.join(attempts)}))"
+
         columns = [f"`{name}`" for name in version.schema.names if name != END_BEFORE_CLOSING]
-        in_force = [
-            f"({SLICE} = '{name}' AND {VERSION} BETWEEN {numbers[0]} AND {numbers[-1]})"
-            for name, numbers in version.slices.items()
-        ]
+        condition = " OR ".join(map(in_force, sorted(version.slices()))) or "false"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(columns)} "
-            f"FROM {self._store_name} WHERE {' OR '.join(in_force) or 'false'}"
+            f"CREATE OR REPLACE VIEW {self.name} AS "
+            f"SELECT {', '.join(columns)} FROM {self._store_name} WHERE {condition}"
         )
+        self._published = version.number

@@ -21,5 +21,5 @@ def repair_history(damaged: DataFrame, table: HistoryTable, quarantine: Versione
     After a stop, the same call writes whichever of the two is still missing.
     """
     if quarantine.latest() is None:
-        quarantine.commit(timeline.beyond_repair(damaged, table.spec), 0)
+        quarantine.commit(timeline.beyond_repair(damaged, table.spec))
     table.seed(timeline.repair(damaged, table.spec))

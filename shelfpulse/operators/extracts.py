@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.operators.scd2 import HistorySpec
 from shelfpulse.operators.timeline import has_key
 
@@ -34,9 +35,10 @@ def verdicts(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
     return keyed.select(*group, "_smallest.*", "copies", verdict.alias("verdict"))
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
-    """From :func:`verdicts`, the rows that may be merged, each with its ``copies``."""
-    return judged.where(F.col("verdict") == ACCEPTED).drop("verdict")
+def newest_accepted(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Each key's row in the latest extract that does not reject it."""
+    accepted = verdicts(extracts, spec).where(F.col("verdict") == ACCEPTED)
+    return first_per_group(accepted, spec.keys, [F.desc(EXTRACT_TS)]).drop("copies", "verdict")
 
 
 def rejected_rows(extracts: DataFrame, judged: DataFrame, spec: HistorySpec) -> DataFrame:

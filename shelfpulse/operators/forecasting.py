@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import month_number, ship_day
 from shelfpulse.functions.demand import moments, summed_moments
-from shelfpulse.functions.numbers import as_double, integers, or_zero, ratio
+from shelfpulse.functions.numbers import as_double, computed_once, integers, or_zero, ratio
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.demand import (
     classify,
@@ -32,7 +32,11 @@ def month_map(value: str) -> Column:
 
 def month_series(sparse: Column | str, months: range) -> Column:
     """A :func:`month_map` as an array over ``months``, 0 where it has no value."""
-    return F.transform(integers(months), lambda month: or_zero(F.try_element_at(sparse, month)))
+
+    def dense(known: Column) -> Column:
+        return F.transform(integers(months), lambda month: or_zero(F.try_element_at(known, month)))
+
+    return computed_once(sparse, dense)
 
 
 def croston(
@@ -77,38 +81,55 @@ def tuned_smoothing(
     The level starts at the first whole month. ``alpha`` is the smallest weight whose one-step
     mean squared error is the least, up to floating-point noise.
     """
-    months = calendar.whole_months
+    months, weights = calendar.whole_months, sorted(map(float, weights))
+    least = F.array_min("trials.squares")
+    best = F.filter("trials", lambda fit: fit["squares"] <= least * (1 + 1e-9))[0]
+    # The trials run on the shuffled totals. After the join they would share the master's few tasks.
     sold = (
         shipped_within(lines, calendar)
         .groupBy(F.col("l_partkey").alias("partkey"), month_number(ship_day()).alias("month"))
         .agg(F.sum("l_quantity").alias("qty"))
         .groupBy("partkey")
-        .agg(month_map("qty").alias("monthly"))
+        .agg(month_series(month_map("qty"), months).alias("series"))
+        .withColumn("trials", _smoothing_trials(F.col("series"), len(months), weights))
+        .select("partkey", F.inline(F.array(best)))
+    )
+    return for_every_product(sold, products.where(F.lit(len(months) > 1)), calendar).select(
+        "partkey",
+        F.coalesce("alpha", F.lit(weights[0])).alias("alpha"),
+        F.sqrt(ratio(or_zero("squares"), len(months) - 1)).alias("rmse"),
+        or_zero("level").alias("forecast_qty"),
     )
 
-    def trial(alpha: Column) -> Column:
-        def state(level: Column, squares: Column) -> Column:
-            return F.struct(alpha.alias("alpha"), level.alias("level"), squares.alias("squares"))
 
-        def step(fit: Column, qty: Column) -> Column:
-            error = qty - fit["level"]
-            return state(fit["level"] + alpha * error, fit["squares"] + error * error)
+def _smoothing_trials(series: Column, length: int, weights: list[float]) -> Column:
+    """For each weight ``alpha``, the summed ``squares`` of the errors and the final ``level``.
 
-        return F.aggregate("series", state(F.get("series", 0), F.lit(0.0)), step)
+    An error is the rise since the previous value plus what smoothing left of the previous error,
+    so the walk along the series needs no level until its end.
+    """
 
-    least = F.array_min("trials.squares")
-    best = F.filter("trials", lambda fit: fit["squares"] <= least * (1 + 1e-9))[0]
-    return (
-        for_every_product(sold, products.where(F.lit(len(months) > 1)), calendar)
-        .withColumn("series", month_series("monthly", months))
-        .withColumn("trials", F.transform(F.lit(sorted(map(float, weights))), trial))
-        .withColumn("best", best)
-        .select(
-            "partkey",
-            "best.alpha",
-            F.sqrt(ratio("best.squares", len(months) - 1)).alias("rmse"),
-            F.col("best.level").alias("forecast_qty"),
+    def state(error: Column, earlier_squares: Column) -> Column:
+        return F.struct(error.alias("error"), earlier_squares.alias("earlier_squares"))
+
+    def squares(fit: Column) -> Column:
+        return fit["earlier_squares"] + fit["error"] * fit["error"]
+
+    def trial(rises: Column, alpha: Column) -> Column:
+        return F.aggregate(
+            rises,
+            state(F.lit(0.0), F.lit(0.0)),
+            lambda fit, rise: state(rise + (1 - alpha) * fit["error"], squares(fit)),
+            lambda fit: F.struct(
+                alpha.alias("alpha"),
+                squares(fit).alias("squares"),
+                (F.get(series, length - 1) - (1 - alpha) * fit["error"]).alias("level"),
+            ),
         )
+
+    return computed_once(
+        F.transform(integers(range(1, length)), lambda at: series[at] - series[at - 1]),
+        lambda rises: F.transform(F.lit(weights), lambda alpha: trial(rises, alpha)),
     )
 
 

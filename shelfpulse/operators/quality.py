@@ -37,19 +37,25 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("n_records") > 1)
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """The not-null test on every column, in one scan."""
+def rule_failures(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """For each ``rule``, the number of rows on which it is false, all in one scan."""
     failures = [
-        F.struct(F.lit(name).alias("column_name"), (F.count("*") - F.count(name)).alias("failures"))
-        for name in rows.columns
+        F.struct(F.lit(name).alias("rule"), F.count_if(~holds).alias("failures"))
+        for name, holds in rules.items()
     ]
     return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*failures).alias("columns"))
-        .select("row_count", F.inline("columns"))
-        .select("column_name", "row_count", "failures", _passed())
+        rows.agg(F.count("*").alias("row_count"), F.array(*failures).alias("rules"))
+        .select("row_count", F.inline("rules"))
+        .select("rule", "row_count", "failures", _passed())
     )
 
 
+def null_counts(rows: DataFrame) -> DataFrame:
+    """The not-null test on every column."""
+    rules = {name: F.isnotnull(name) for name in rows.columns}
+    return rule_failures(rows, rules).withColumnRenamed("rule", "column_name")
+
+
 def key_tests(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two rows: how many key values break ``unique``, and how many rows break ``not_null``."""
     keyless = reduce(operator.or_, [F.col(key).isNull() for key in keys])

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shelfpulse.operators.ordering import ascending
-from shelfpulse.operators.scd2 import HistorySpec
+from shelfpulse.functions.dates import hour_number
+from shelfpulse.functions.rules import canonical
+from shelfpulse.operators.ordering import ascending, with_neighbours
+from shelfpulse.operators.scd2 import HistorySpec, compared_values
+from shelfpulse.operators.timeline import has_key, usable_versions
 
 
 def label_counts(rows: DataFrame, label: str) -> DataFrame:
@@ -38,6 +42,80 @@ def label_changes(feed: DataFrame, spec: HistorySpec, label: str) -> DataFrame:
     )
 
 
+def change_causes(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per year and compared ``attribute``, the versions that differ in it from the one before.
+
+    Of those ``changes``, ``sole_changes`` moved nothing else, ``null_changes`` went to or from
+    null, and ``cosmetic_changes`` touched only case or outer blanks. They tell how many versions
+    a history would be spared if the attribute were cleaned first, or not compared.
+    """
+    start, values, before = F.col(spec.start), F.col("_values"), F.col("_before")
+    differs = {name: ~values[name].eqNullSafe(before[name]) for name in spec.compare}
+
+    def change(name: str) -> Column:
+        old, new = before[name], values[name]
+        is_text = isinstance(history.schema[name].dataType, StringType)
+        return F.struct(
+            F.lit(name).alias("attribute"),
+            differs[name].alias("differs"),
+            (old.isNull() | new.isNull()).alias("with_null"),
+            (canonical(old) == canonical(new) if is_text else F.lit(False)).alias("cosmetic"),
+        )
+
+    versions = usable_versions(history, spec).withColumn("_values", compared_values(history, spec))
+    return (
+        with_neighbours(versions, spec.keys, spec.start, hour_number(start), {"_before": values})
+        .where(before.isNotNull())
+        .select(
+            F.year(start).alias("change_year"),
+            sum(flag.cast("int") for flag in differs.values()).alias("differences"),
+            F.inline(F.array(*map(change, spec.compare))),
+        )
+        .where("differs")
+        .groupBy("change_year", "attribute")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(F.col("differences") == 1).alias("sole_changes"),
+            F.count_if("with_null").alias("null_changes"),
+            F.count_if("cosmetic").alias("cosmetic_changes"),
+        )
+    )
+
+
+def drift(history: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per key of either side, whether the history's current rows say what ``source`` says.
+
+    ``source`` has one row per key. The ``status`` is ``in_step``, or ``stale`` if any current row
+    differs; ``closed`` if the history has only past rows of the key and ``new`` if it has none;
+    ``unlisted`` if the source lacks the key. A full merge leaves only the first and the last.
+    """
+
+    def side(rows: DataFrame, **counts: Column) -> DataFrame:
+        keyed = rows.where(has_key(spec)).withColumn("_values", compared_values(rows, spec))
+        return keyed.withColumns(counts).select(*spec.keys, "_values", *counts)
+
+    counts = ("stored_rows", "current_rows", "listed")
+    stored = side(history, stored_rows=F.lit(1), current_rows=F.when(F.col(spec.current), 1))
+    current, listed = F.col("current_rows"), F.col("listed")
+    status = (
+        F.when(listed == 0, "unlisted")
+        .when(F.col("stored_rows") == 0, "new")
+        .when(current == 0, "closed")
+        .when(F.col("agreeing_rows") < current, "stale")
+        .otherwise("in_step")
+    )
+    # Two aggregates line the sides up. Unlike a join they combine a hot key's rows on every task.
+    return (
+        stored.unionByName(side(source, listed=F.lit(1)), allowMissingColumns=True)
+        .groupBy(*spec.keys, "_values")
+        .agg(*[F.count(name).alias(name) for name in counts])
+        .withColumn("agreeing_rows", current * listed)
+        .groupBy(*spec.keys)
+        .agg(*[F.sum(name).alias(name) for name in (*counts, "agreeing_rows")])
+        .select(*spec.keys, "stored_rows", current, "agreeing_rows", status.alias("status"))
+    )
+
+
 def preview(history: DataFrame, spec: HistorySpec, rows: int = 100) -> DataFrame:
     """The first rows by key and time. Every column breaks ties, so the preview is repeatable."""
     leading = [*spec.keys, spec.start, spec.end, spec.current]

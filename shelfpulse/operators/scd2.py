@@ -22,6 +22,7 @@ from shelfpulse.functions.dates import instant
 OUTCOME = "_outcome"
 KEPT, CLOSED, INSERTED = "kept", "closed", "inserted"
 END_BEFORE_CLOSING = "_end_before_closing"
+_FLOATING_POINT = (DoubleType, FloatType)
 
 
 class MergeMode(Enum):
@@ -68,50 +69,55 @@ def open_versions(source: DataFrame, spec: HistorySpec, at: datetime) -> DataFra
 
 
 def merge_outcomes(
-    current: DataFrame, past: DataFrame, source: DataFrame, spec: HistorySpec, at: datetime
+    current: DataFrame, past: DataFrame | None, source: DataFrame, spec: HistorySpec, at: datetime
 ) -> DataFrame:
     """The current rows after a merge and the rows it inserts, told apart by ``_outcome``.
 
-    ``past``, the rows closed earlier, never changes; only a close-only merge reads its keys.
-    Closing is a left join, which adaptive execution splits if one key has very many current
+    ``past``, the rows closed earlier, never changes; only a close-only merge needs it, for its
+    keys. Closing is a left join, which adaptive execution splits if one key has very many current
     rows, and inserting looks at distinct rows. One full outer join could do neither.
     """
-    stored, offered = _compared(current, spec), _compared(source, spec)
-    names = [f"_compared_{index}" for index in range(len(spec.compare))]
-
-    def keyed(rows: DataFrame, values: list[Column]) -> DataFrame:
-        return rows.select(*spec.keys, *[value.alias(n) for value, n in zip(values, names)])
+    keys, closes = list(spec.keys), F.col("_closes")
+    stored = current.withColumn("_values", compared_values(current, spec))
+    offered = source.withColumn("_values", compared_values(source, spec))
 
     if spec.mode is MergeMode.CLOSE_ONLY:
-        differences = [value != F.col(name) for value, name in zip(stored, names)]
-        seen = current.select(*spec.keys).union(past.select(*spec.keys)).distinct()
-        arrivals = source.join(seen, list(spec.keys), "left_anti")
+        before, after = F.col("_values"), F.col("_offered")
+        differs = reduce(operator.or_, [before[name] != after[name] for name in spec.compare])
+        seen = current.select(*keys).union(past.select(*keys)).distinct()
+        arrivals = offered.join(seen, keys, "left_anti")
     else:
-        differences = [~value.eqNullSafe(F.col(name)) for value, name in zip(stored, names)]
-        held_keys = {key: f"_held_{key}" for key in spec.keys}
-        held = keyed(current, stored).distinct().withColumnsRenamed(held_keys)
-        same = [F.col(key) == F.col(name) for key, name in held_keys.items()]
-        same += [value.eqNullSafe(F.col(name)) for value, name in zip(offered, names)]
-        arrivals = source.join(held, same, "left_anti")
-
-    listing = keyed(source, offered).withColumn("_listed", F.lit(True))
-    contradicted = F.col("_listed") & reduce(operator.or_, differences)
-    closes = F.col(OUTCOME) == CLOSED
+        differs = F.col("_values") != F.col("_offered")
+        held = stored.select(*keys, "_values").distinct()
+        arrivals = offered.join(held, [*keys, "_values"], "left_anti")
+
     reviewed = (
-        current.join(listing, list(spec.keys), "left")
-        .select(*current.columns, F.when(contradicted, CLOSED).otherwise(KEPT).alias(OUTCOME))
-        .withColumn(END_BEFORE_CLOSING, F.when(closes, F.col(spec.end)))
+        stored.join(offered.select(*keys, F.col("_values").alias("_offered")), keys, "left")
+        .select(*current.columns, differs.eqNullSafe(True).alias("_closes"))
         .withColumns(
             {
+                OUTCOME: F.when(closes, CLOSED).otherwise(KEPT),
+                END_BEFORE_CLOSING: F.when(closes, F.col(spec.end)),
                 spec.end: F.when(closes, instant(at)).otherwise(F.col(spec.end)),
                 spec.current: ~closes,
             }
         )
+        .drop("_closes")
     )
-    inserted = open_versions(arrivals, spec, at)
+    inserted = open_versions(arrivals.drop("_values"), spec, at)
     return reviewed.unionByName(with_outcome(inserted, spec, F.lit(INSERTED)))
 
 
+def compared_values(rows: DataFrame, spec: HistorySpec) -> Column:
+    """The compared columns as one struct. Within a struct, null equals null and nothing else."""
+    inexact = {field.name for field in rows.schema if isinstance(field.dataType, _FLOATING_POINT)}
+    values = [
+        F.round(name, spec.compare_scale).alias(name) if name in inexact else name
+        for name in spec.compare
+    ]
+    return F.struct(*values)
+
+
 def with_outcome(versions: DataFrame, spec: HistorySpec, outcome: Column) -> DataFrame:
     """Give rows that are not being closed the columns of :func:`merge_outcomes`."""
     no_end = F.lit(None).cast(versions.schema[spec.end].dataType)
@@ -146,12 +152,3 @@ def change_rows(outcomes: DataFrame, spec: HistorySpec) -> DataFrame:
         )
         .drop(OUTCOME, END_BEFORE_CLOSING)
     )
-
-
-def _compared(rows: DataFrame, spec: HistorySpec) -> list[Column]:
-    return [
-        F.round(name, spec.compare_scale)
-        if isinstance(rows.schema[name].dataType, (DoubleType, FloatType))
-        else F.col(name)
-        for name in spec.compare
-    ]

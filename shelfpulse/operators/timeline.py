@@ -24,6 +24,7 @@ from shelfpulse.operators.ordering import (
     with_neighbours,
 )
 from shelfpulse.operators.scd2 import HistorySpec
+from shelfpulse.sources.scratch import staged
 
 
 def has_key(spec: HistorySpec) -> Column:
@@ -144,14 +145,16 @@ def beyond_repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return history.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One gapless chain of distinct versions per key. A key that ended closed stays closed.
-
-    Of versions with the same start the longest lasting is kept, then the smallest values.
-    """
+def usable_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """One row per key and start: the longest lasting, then the one with the smallest values."""
     usable = history.where(has_key(spec) & ~is_void(spec))
     precedence = [F.desc_nulls_first(spec.end), *ascending(*spec.compare)]
-    return chain(first_per_group(usable, [*spec.keys, spec.start], precedence), spec)
+    return first_per_group(usable, [*spec.keys, spec.start], precedence)
+
+
+def repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """One gapless chain of distinct versions per key. A key that ended closed stays closed."""
+    return chain(usable_versions(history, spec), spec)
 
 
 def chain(states: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -188,11 +191,10 @@ def from_snapshots(snapshots: DataFrame, spec: HistorySpec, taken_at: str) -> Da
     and snapshot must be copies. Every window holds at most one row per snapshot.
     """
     time, values = F.col(taken_at), F.struct(*spec.compare)
-    times = snapshots.select(taken_at).distinct().agg(F.collect_list(taken_at).alias("times"))
-    successors = (
-        times.select(F.sort_array("times").alias("times"))
-        .select("times", F.posexplode("times").alias("index", taken_at))
-        .select(taken_at, F.get("times", F.col("index") + 1).alias("_next_snapshot"))
+    times = snapshots.select(taken_at).distinct()
+    # Staging tells Spark how few the times are, or it would shuffle all rows by their snapshot.
+    successors = staged(
+        with_neighbours(times, [], taken_at, hour_number(time), following={"_next_snapshot": time})
     )
     listed = snapshots.select(*spec.keys, taken_at, *spec.compare).distinct()
 

@@ -9,11 +9,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_AT_ONCE = 8
+
 Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run all steps at once and wait for them all; the first failure is then raised."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    """Run the steps, several at once, and wait for them all; the first failure is then raised."""
+    with ThreadPoolExecutor(max_workers=_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

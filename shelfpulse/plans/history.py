@@ -14,10 +14,16 @@ from shelfpulse.jobs import rebuild
 from shelfpulse.jobs.extracts import FeedTotals, merge_extracts, validate_extracts
 from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.operators import reports, timeline
-from shelfpulse.operators.extracts import validation_report
+from shelfpulse.operators.extracts import newest_accepted, validation_report
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.sources.scratch import new_database, new_folder
-from shelfpulse.sources.tables import Sources, read_table
+from shelfpulse.sources.tables import (
+    CUSTOMER_EXTRACTS,
+    CUSTOMER_VERSIONS,
+    SUPPLY_EXTRACTS,
+    Sources,
+    read_table,
+)
 from shelfpulse.sources.versioned import VersionedTable
 
 CUSTOMERS = HistorySpec(["c_custkey"], ["c_name", "c_address", "c_acctbal", "c_mktsegment"])
@@ -30,7 +36,7 @@ def _new_history(spark: SparkSession, name: str, spec: HistorySpec) -> HistoryTa
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_versions")
+    return read_table(spark, data_dir, CUSTOMER_VERSIONS)
 
 
 def _merged_customers(
@@ -38,7 +44,7 @@ def _merged_customers(
 ) -> HistoryTable:
     table = _new_history(spark, "customers", replace(CUSTOMERS, mode=mode))
     table.seed(_versions(spark, data_dir))
-    extracts = read_table(spark, data_dir, "customer_extracts")
+    extracts = read_table(spark, data_dir, CUSTOMER_EXTRACTS)
     merge_extracts(table, extracts, new_folder(spark, "extracts"))
     return table
 
@@ -79,7 +85,7 @@ def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of supplier offers, with a two-column key and its own version column names."""
     spec = replace(OFFERS, start="valid_from", end="valid_to", current="is_active")
     table = _new_history(spark, "offers", spec)
-    extracts = read_table(spark, data_dir, "supply_extracts")
+    extracts = read_table(spark, data_dir, SUPPLY_EXTRACTS)
     merge_extracts(table, extracts, new_folder(spark, "extracts"))
     return table.read()
 
@@ -87,13 +93,13 @@ def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_retire_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of supplier offers from full listings, closing the offers that vanish."""
     table = _new_history(spark, "offers", OFFERS)
-    rebuild.backfill_history(read_table(spark, data_dir, "supply_extracts"), table)
+    rebuild.backfill_history(read_table(spark, data_dir, SUPPLY_EXTRACTS), table)
     return table.read()
 
 
 def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every customer extract, and report how many rows passed and why others did not."""
-    extracts = read_table(spark, data_dir, "customer_extracts")
+    extracts = read_table(spark, data_dir, CUSTOMER_EXTRACTS)
     validated = validate_extracts(extracts, CUSTOMERS, new_folder(spark, "extracts"))
     return validation_report(validated.accepted, validated.quarantine)
 
@@ -126,6 +132,17 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.audit(_versions(spark, data_dir), CUSTOMERS)
 
 
+def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, whether the stored history agrees with the newest sound extract row."""
+    newest = newest_accepted(read_table(spark, data_dir, CUSTOMER_EXTRACTS), CUSTOMERS)
+    return reports.drift(_versions(spark, data_dir), newest, CUSTOMERS)
+
+
+def history_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes open the versions of the customer history, and how many are cosmetic."""
+    return reports.change_causes(_versions(spark, data_dir), CUSTOMERS)
+
+
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history rewritten as one gapless chain of distinct versions per key."""
     table = _new_history(spark, "customers", CUSTOMERS)

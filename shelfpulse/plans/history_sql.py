@@ -3,6 +3,7 @@
 ATTRIBUTES = "c_name, c_address, c_acctbal, c_mktsegment"
 _NAMES = ATTRIBUTES.split(", ")
 _COLUMNS = f"c_custkey, {ATTRIBUTES}, _start_ts, _end_ts, is_current"
+_AGREES = " AND ".join(f"held.{name} IS NOT DISTINCT FROM offer.{name}" for name in _NAMES)
 
 
 def _merges(differs_by: str, blocks_insert: str) -> str:
@@ -141,12 +142,45 @@ HISTORY_AUDIT_SQL = """
            current_rows = 1 AND flag_errors + void_rows + overlap_rows + gap_rows = 0 AS sound
     FROM chained GROUP BY c_custkey"""
 
+HISTORY_DRIFT_SQL = f"""
+    WITH sound AS (
+        SELECT * FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM customer_extracts)
+        QUALIFY count(c_custkey) OVER (PARTITION BY extract_ts, c_custkey) = 1),
+    offer AS (FROM sound QUALIFY extract_ts = max(extract_ts) OVER (PARTITION BY c_custkey)),
+    held AS (FROM customer_versions WHERE c_custkey IS NOT NULL)
+    SELECT c_custkey, count(_start_ts) AS stored_rows, count(*) FILTER (is_current) AS current_rows,
+           count(*) FILTER (is_current AND {_AGREES}) AS agreeing_rows,
+           CASE WHEN count(extract_ts) = 0 THEN 'unlisted' WHEN stored_rows = 0 THEN 'new'
+                WHEN current_rows = 0 THEN 'closed' WHEN agreeing_rows = current_rows THEN 'in_step'
+                ELSE 'stale' END AS status
+    FROM held FULL JOIN offer USING (c_custkey) GROUP BY c_custkey"""
+
+_USABLE_VERSIONS = f"""
+    SELECT * FROM customer_versions
+    WHERE c_custkey IS NOT NULL AND coalesce(_end_ts, 'infinity') > _start_ts
+    QUALIFY row_number() OVER (
+        PARTITION BY c_custkey, _start_ts ORDER BY _end_ts DESC NULLS FIRST, {ATTRIBUTES}) = 1"""
+
+_STEPS = " UNION ALL ".join(
+    f"""
+    SELECT c_custkey, _start_ts, '{name}' AS attribute, {name}::VARCHAR AS becomes,
+           lag(becomes) OVER own AS was
+    FROM kept WINDOW own AS (PARTITION BY c_custkey ORDER BY _start_ts)
+    QUALIFY row_number() OVER own > 1 AND becomes IS DISTINCT FROM was"""
+    for name in _NAMES
+)
+
+HISTORY_CHANGE_CAUSES_SQL = f"""
+    WITH kept AS ({_USABLE_VERSIONS}),
+    steps AS (SELECT *, count(*) OVER (PARTITION BY c_custkey, _start_ts) AS moved FROM ({_STEPS}))
+    SELECT year(_start_ts)::INT AS change_year, attribute, count(*) AS changes,
+           count(*) FILTER (moved = 1) AS sole_changes,
+           count(*) FILTER (was IS NULL OR becomes IS NULL) AS null_changes,
+           count(*) FILTER (upper(trim(was, ' ')) = upper(trim(becomes, ' '))) AS cosmetic_changes
+    FROM steps GROUP BY ALL"""
+
 HISTORY_REPAIR_SQL = f"""
-    WITH kept AS (
-        SELECT * FROM customer_versions
-        WHERE c_custkey IS NOT NULL AND coalesce(_end_ts, 'infinity') > _start_ts
-        QUALIFY row_number() OVER (
-            PARTITION BY c_custkey, _start_ts ORDER BY _end_ts DESC NULLS FIRST, {ATTRIBUTES}) = 1),
+    WITH kept AS ({_USABLE_VERSIONS}),
     openers AS (
         SELECT c_custkey, {ATTRIBUTES}, _start_ts,
                first(_end_ts) OVER (PARTITION BY c_custkey ORDER BY _start_ts DESC) AS final_end

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions import rules
 from shelfpulse.functions.dates import order_day, ship_day
+from shelfpulse.jobs import views
 from shelfpulse.operators import quality
 from shelfpulse.operators.calendar import Calendar
-from shelfpulse.operators.customers import customer_metrics
-from shelfpulse.operators.demand import product_demand
-from shelfpulse.sources.catalog import publish_view
-from shelfpulse.sources.tables import Sources
+from shelfpulse.sources.tables import CUSTOMER_VERSIONS, Sources
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +24,11 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_records",
         )
 
-    current = sources.table("customer_versions").where("is_current")
+    current = sources.table(CUSTOMER_VERSIONS).where("is_current")
     failures = {
         sources.names.orders: repeated(sources.orders, "o_orderkey"),
         sources.names.lines: repeated(sources.lines, "l_orderkey", "l_linenumber"),
-        "customer_versions": repeated(current, "c_custkey"),
+        CUSTOMER_VERSIONS: repeated(current, "c_custkey"),
     }
     return quality.labelled("table_name", failures)
 
@@ -41,6 +40,19 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.labelled("table_name", results)
 
 
+def dq_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many source rows have an unknown code, a wrong sign or a value out of range."""
+    sources = Sources.in_folder(spark, data_dir)
+    declared = {
+        sources.names.lines: rules.line_rules(),
+        sources.names.orders: rules.order_rules(),
+        sources.names.customers: rules.customer_rules(),
+    }
+    tables = sources.tables(*declared)
+    results = {name: quality.rule_failures(tables[name], own) for name, own in declared.items()}
+    return quality.labelled("table_name", results)
+
+
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the metric jobs leave out because a foreign key is null or points nowhere."""
     orders, lines, products, customers = Sources.in_folder(spark, data_dir).tables().values()
@@ -81,16 +93,5 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_views_tested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as SQL views, and test the key of each."""
-    sources = Sources.in_folder(spark, data_dir)
-    orders, lines, products, customers = sources.tables().values()
-    calendar, versions = Calendar.of_orders(orders), sources.table("customer_versions")
-    models = {
-        "product_demand": (product_demand(lines, products, calendar), ["partkey"]),
-        "customer_metrics": (customer_metrics(orders, lines, customers), ["c_custkey"]),
-        "current_customers": (versions.where("is_current"), ["c_custkey"]),
-    }
-    results = {
-        name: quality.key_tests(publish_view(rows, name), keys)
-        for name, (rows, keys) in models.items()
-    }
-    return quality.labelled("model", results)
+    views.publish_views(Sources.in_folder(spark, data_dir))
+    return views.view_tests(spark)

@@ -14,6 +14,13 @@ def null_counts_sql(table: str) -> str:
               ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE filled)"""
 
 
+def _rule_sql(table: str, rule: str, broken: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS row_count,
+               count(*) FILTER ({broken}) AS failures, failures = 0 AS passed
+        FROM {table}"""
+
+
 def _link_sql(link: str, children: str, foreign_key: str, parents: str, key: str) -> str:
     return f"""
         SELECT '{link}' AS link, count(*) AS child_rows,
@@ -58,6 +65,30 @@ DQ_UNIQUE_SQL = """
 
 DQ_NOT_NULL_SQL = " UNION ALL ".join(map(null_counts_sql, WHOLESALE))
 
+_UNCLEAN = r"'^$|^ | $|\p{Ll}'"
+_BROKEN_RULES = {
+    "src_lineitem": {
+        "known_return_flag": "l_returnflag NOT IN ('S', 'C')",
+        "known_line_status": "l_linestatus NOT IN ('D', 'W')",
+        "clean_ship_mode": f"regexp_matches(l_shipmode, {_UNCLEAN})",
+        "sale_is_positive": "l_returnflag = 'S' AND l_quantity <= 0",
+        "credit_is_negative": "l_returnflag = 'C' AND l_quantity >= 0",
+        "discount_is_a_fraction": "l_discount < 0 OR l_discount >= 1",
+        "received_after_shipping": "l_receiptdate < l_shipdate",
+    },
+    "src_orders": {
+        "known_order_status": "o_orderstatus NOT IN ('D', 'W', 'X')",
+        "loaded_after_ordering": "loaded_at < o_orderdate",
+    },
+    "src_customers": {"clean_segment": f"regexp_matches(c_mktsegment, {_UNCLEAN})"},
+}
+
+DQ_VALUE_RULES_SQL = " UNION ALL ".join(
+    _rule_sql(table, rule, broken)
+    for table, rules in _BROKEN_RULES.items()
+    for rule, broken in rules.items()
+)
+
 DQ_RELATIONSHIPS_SQL = " UNION ALL ".join(
     [
         _link_sql("line_order", "src_lineitem", "l_orderkey", "src_orders", "o_orderkey"),

@@ -6,7 +6,7 @@ Several replay a schedule: a past run sees the rows loaded before its time, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +36,16 @@ def _land_demand_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFr
     return bronze.land_tables(spark, tables, new_name("bronze"), new_folder(spark, "bronze"))
 
 
-def _schedule(
-    spark: SparkSession, data_dir: str, past_runs: tuple[datetime, ...]
-) -> Iterator[tuple[Sources, datetime]]:
-    sources = Sources.in_folder(spark, data_dir)
-    for run_time in past_runs:
-        yield sources.loaded(before=run_time), run_time
-    yield sources, FINAL_RUN
+def _replay(
+    history: HistoryTable,
+    result_of: Callable[[Sources], DataFrame],
+    data_dir: str,
+    past_runs: tuple[datetime, ...],
+) -> HistoryTable:
+    sources = Sources.in_folder(history.spark, data_dir)
+    seen_by = {at: sources.loaded(before=at) for at in past_runs} | {FINAL_RUN: sources}
+    history.catch_up(seen_by, lambda at: result_of(seen_by[at]))
+    return history
 
 
 def _product_runs(
@@ -50,18 +53,14 @@ def _product_runs(
 ) -> HistoryTable:
     database, path = new_database(spark, "analytics"), new_folder(spark, "product_history")
     history = curation.product_history(spark, database, mode, path)
-    for sources, run_time in _schedule(spark, data_dir, past_runs):
-        curation.curate_products(sources, history, run_time)
-    return history
+    return _replay(history, curation.product_result, data_dir, past_runs)
 
 
 def _customer_runs(
     spark: SparkSession, data_dir: str, mode: MergeMode, *past_runs: datetime
 ) -> HistoryTable:
     history = curation.customer_history(spark, new_database(spark, "analytics"), mode)
-    for sources, run_time in _schedule(spark, data_dir, past_runs):
-        curation.curate_customers(sources, history, run_time)
-    return history
+    return _replay(history, curation.customer_result, data_dir, past_runs)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +71,11 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the lines load by load, keeping the newest state of each."""
+    """The newest state of each line, after a first run of loads and an upsert of the later ones."""
+    sources = Sources.in_folder(spark, data_dir)
     table = VersionedTable(spark, new_folder(spark, "bronze_lines"))
-    bronze.upsert_line_loads(Sources.in_folder(spark, data_dir).lines, table)
+    bronze.upsert_line_loads(sources.loaded(before=FIRST_REFRESH).lines, table)
+    bronze.upsert_line_loads(sources.lines, table)
     figures = ("l_partkey", "l_quantity", "l_extendedprice", "l_discount", "l_shipdate")
     return table.read().select(*LINE_KEY, *figures, "loaded_at")
 

@@ -1,4 +1,4 @@
-"""Databases and views in the Spark catalog.
+"""Databases and table locations in the Spark catalog.
 
 Names are SQL identifiers and may be qualified (``catalog.schema.table``) or quoted with backticks.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfpulse.sources import files
 
@@ -41,9 +41,3 @@ def table_location(spark: SparkSession, table: str) -> str:
         return default_location(spark, table)
     description = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     return [row.data_type for row in description if row.col_name == "Location"][-1]
-
-
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``rows`` readable by name from this session's SQL, storing nothing."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

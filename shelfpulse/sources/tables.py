@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
 
 LOADED_AT = "loaded_at"
+# The date of ``loaded_at``, by which a large source table should be partitioned.
+LOAD_DATE = "load_date"
 LINE_KEY = ("l_orderkey", "l_linenumber")
 
 
@@ -31,6 +34,11 @@ class TableNames(NamedTuple):
 WHOLESALE = TableNames("src_orders", "src_lineitem", "src_products", "src_customers")
 TPCH = TableNames("orders", "lineitem", "part", "customer")
 
+# A stored customer history, and the extracts of customers and offers that wait to be merged.
+CUSTOMER_VERSIONS = "customer_versions"
+CUSTOMER_EXTRACTS = "customer_extracts"
+SUPPLY_EXTRACTS = "supply_extracts"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a data folder, as one file or as a folder of files."""
@@ -48,6 +56,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def loaded_between(
+    rows: DataFrame, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """The rows that reached the source in ``[since, before)``; a missing bound is open.
+
+    Spark's Parquet reader cannot skip row groups by a time without a zone. If the table has a
+    ``load_date`` column the bounds are put on that too, so that other days are not even opened.
+    """
+    by_day = LOAD_DATE in rows.columns
+    if since is not None:
+        rows = rows.where(F.col(LOADED_AT) >= instant(since))
+        rows = rows.where(F.col(LOAD_DATE) >= since.date()) if by_day else rows
+    if before is not None:
+        rows = rows.where(F.col(LOADED_AT) < instant(before))
+        rows = rows.where(F.col(LOAD_DATE) <= before.date()) if by_day else rows
+    return rows
+
+
 class Sources:
     """The four tables that the product and customer jobs read, each opened on first use."""
 
@@ -57,6 +83,7 @@ class Sources:
         self.spark, self.names = spark, names
         self._read = read
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, names: TableNames = WHOLESALE) -> Sources:
@@ -79,8 +106,9 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """A table by its name in the source."""
-        if name not in self._opened:
-            self._opened[name] = self._read(name)
+        with self._opening.setdefault(name, Lock()):
+            if name not in self._opened:
+                self._opened[name] = self._read(name)
         return self._opened[name]
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
@@ -114,14 +142,7 @@ class Sources:
         return self.table(self.names.customers)
 
     def loaded(self, since: datetime | None = None, before: datetime | None = None) -> Sources:
-        """The rows that reached the source in ``[since, before)``; a missing bound is open."""
-
-        def read(name: str) -> DataFrame:
-            rows = self.table(name)
-            if since is not None:
-                rows = rows.where(F.col(LOADED_AT) >= instant(since))
-            if before is not None:
-                rows = rows.where(F.col(LOADED_AT) < instant(before))
-            return rows
-
-        return Sources(self.spark, read, self.names)
+        """These tables, cut to the rows :func:`loaded_between` two times."""
+        return Sources(
+            self.spark, lambda name: loaded_between(self.table(name), since, before), self.names
+        )

@@ -1,49 +1,61 @@
 """Parquet tables that change by writing a new folder instead of overwriting an old one.
 
 Plain Parquet has no MERGE, and overwriting a table in place loses it if the job stops halfway.
-So each batch is one ordinary partitioned write to ``<path>/_version=N/_slice=S/``, followed by a
-marker file that lists the folders now in force. A *slice* is the unit that a batch replaces, such
-as a ship month or a key bucket; slices it does not touch are neither read nor written.
-
-A folder without its marker is invisible, so a stopped batch leaves the previous table readable,
-and the marker names its batch, so a replayed batch can be skipped. A table has one writer at a
-time. Nothing is ever deleted here; :meth:`VersionedTable.superseded` tells what may be expired.
+So each batch is one ordinary partitioned write to ``<path>/_version=N/_attempt=A/_slice=S/``,
+followed by a marker file that lists the folders now in force. A *slice* is the unit that a batch
+replaces, such as a ship month or a key bucket; slices it does not touch are not read or written.
+
+A folder that no marker lists is invisible, so a stopped batch leaves the previous table readable,
+and the marker names its batch, so a replayed batch can be skipped. Every attempt has a folder of
+its own, out of reach of tasks that an earlier one left running. A table has one writer at a time.
+Nothing is overwritten or deleted here; :meth:`VersionedTable.superseded` tells what may be expired.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfpulse.sources import files
 from shelfpulse.sources.tables import no_rows
 
-VERSION = "_version"
-SLICE = "_slice"
+log = logging.getLogger(__name__)
+
+VERSION, ATTEMPT, SLICE = "_version", "_attempt", "_slice"
+PARTITIONS = StructType().add(VERSION, LongType()).add(ATTEMPT, "string").add(SLICE, "string")
 WHOLE_TABLE = "all"
 _MARKER = "_COMMITTED"
 
 Batch = int | str
 
 
+class Folder(NamedTuple):
+    """The rows that one attempt at a version wrote to one slice."""
+
+    version: int
+    attempt: str
+    slice: str
+
+
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table.
+    """One committed state of a table, whose rows are those of its ``folders``.
 
     ``batch`` grows from version to version: a micro-batch id or a run time in ISO format.
-    ``slices`` gives, for each slice, the versions whose folders hold its rows. ``notes`` is
-    whatever the job wants to remember together with the rows.
+    ``notes`` is whatever the job wants to remember together with the rows.
     """
 
     number: int
     batch: Batch
-    slices: dict[str, list[int]]
+    folders: list[Folder]
     columns: dict[str, Any]
     notes: dict[str, Any]
 
@@ -51,18 +63,13 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
-    def folders(self, slices: Collection[str] | None = None) -> list[tuple[int, str]]:
-        """The ``(version, slice)`` folders in force, of all slices or of the given ones."""
-        return [
-            (number, name)
-            for name, numbers in self.slices.items()
-            if slices is None or name in slices
-            for number in numbers
-        ]
+    def slices(self, since: int = 0) -> set[str]:
+        """The slices that hold rows written by version ``since`` or a later one."""
+        return {folder.slice for folder in self.folders if folder.version >= since}
 
     def written(self) -> list[str]:
         """The slices that this version itself wrote rows to."""
-        return [name for name, numbers in self.slices.items() if self.number in numbers]
+        return sorted(self.slices(since=self.number))
 
 
 class VersionedTable:
@@ -76,7 +83,7 @@ class VersionedTable:
     def latest(self) -> Version | None:
         """The newest committed version, or ``None`` before the first."""
         if self._latest is None:
-            candidates = sorted(self._numbers_on_disk(), reverse=True)
+            candidates = sorted(map(int, self._values_under()), reverse=True)
             number = next((n for n in candidates if self._is_committed(n)), None)
             if number is None:
                 return None
@@ -93,7 +100,8 @@ class VersionedTable:
             return latest
         if not self._is_committed(number):
             raise FileNotFoundError(f"{self.path} has no version {number}")
-        return Version(**json.loads(files.read_text(self.spark, self._marker(number))))
+        marker = json.loads(files.read_text(self.spark, self._marker(number)))
+        return Version(**marker | {"folders": [Folder(*names) for names in marker["folders"]]})
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether this batch, or a later one, is already in the table."""
@@ -103,12 +111,13 @@ class VersionedTable:
     def read(self, slices: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the table or of some slices, now or as of an earlier version."""
         state = self.version(version)
-        return self.read_folders(state.folders(slices), state.schema).drop(VERSION, SLICE)
+        folders = [folder for folder in state.folders if slices is None or folder.slice in slices]
+        return self.read_folders(folders, state.schema).drop(*PARTITIONS.names)
 
-    def read_folders(self, folders: Iterable[tuple[int, str]], schema: StructType) -> DataFrame:
-        """The rows of ``(version, slice)`` folders, with both as extra columns."""
-        schema = StructType(list(schema)).add(VERSION, LongType()).add(SLICE, StringType())
-        paths = [self._folder(number, name) for number, name in folders]
+    def read_folders(self, folders: Iterable[Folder], schema: StructType) -> DataFrame:
+        """The rows of some folders, with the :data:`PARTITIONS` as extra columns."""
+        schema = StructType([*schema, *PARTITIONS])
+        paths = [self._path_of(*folder) for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
@@ -116,12 +125,12 @@ class VersionedTable:
     def commit(
         self,
         rows: DataFrame,
-        batch: Batch,
+        batch: Batch | None = None,
         *,
         replaces: Collection[str] | None = None,
         notes: dict[str, Any] | None = None,
     ) -> Version:
-        """Store ``rows`` as the next version.
+        """Store ``rows`` as the next version, whose number also stands in for a missing ``batch``.
 
         A ``_slice`` column (see :func:`sliced`) says where each row goes; without one the table
         is a single slice. The earlier rows of the slices in ``replaces`` are retired and all
@@ -132,57 +141,61 @@ class VersionedTable:
         schema = StructType([field for field in rows.schema if field.name != SLICE]).toNullable()
         latest = self.latest()
         number = 0 if latest is None else latest.number + 1
-        slices: dict[str, list[int]] = {}
+        kept: list[Folder] = []
         if latest is not None and replaces is not None:
             if set(schema.names) != set(latest.schema.names):
                 raise ValueError(f"{self.path} holds {latest.schema.names}, not {schema.names}")
             schema = latest.schema
-            rows = rows.to(latest.schema.add(SLICE, StringType()))
-            slices = {name: held for name, held in latest.slices.items() if name not in replaces}
+            rows = rows.to(StructType([*schema, StructField(SLICE, StringType())]))
+            kept = [folder for folder in latest.folders if folder.slice not in replaces]
 
-        # Overwriting only ever meets the unmarked remains of an attempt at this same version.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(SLICE).parquet(self._folder(number))
-        for name in self._slices_on_disk(number):
-            slices[name] = [*slices.get(name, []), number]
+        attempt = uuid.uuid4().hex[:12]
+        rows.write.partitionBy(SLICE).parquet(self._path_of(number, attempt))
+        written = self._folders_of(number, attempt)
 
-        version = Version(number, batch, slices, schema.jsonValue(), notes or {})
+        batch = number if batch is None else batch
+        version = Version(number, batch, kept + written, schema.jsonValue(), notes or {})
         files.create_text(self.spark, self._marker(number), json.dumps(asdict(version)))
+        log.debug("%s: batch %s is version %d, in %d slices", self.path, batch, number, len(written))
         self._latest = version
         return version
 
     def superseded(self) -> list[str]:
-        """Folders that only earlier versions use, for a retention policy to expire."""
+        """Folders of earlier versions and stopped attempts, for a retention policy to expire."""
         latest = self.version()
-        in_force = set(latest.folders())
-        return [
-            self._folder(number, name)
-            for number in range(latest.number)
-            for name in self._slices_on_disk(number)
-            if (number, name) not in in_force
-        ]
-
-    def _folder(self, number: int, slice_name: str | None = None) -> str:
-        folder = files.join(self.path, f"{VERSION}={number}")
-        return folder if slice_name is None else files.join(folder, f"{SLICE}={slice_name}")
+        in_force = set(latest.folders)
+        paths = []
+        for number in range(latest.number + 1):
+            for attempt in self._values_under(number):
+                written = set(self._folders_of(number, attempt))
+                if written & in_force:
+                    paths += [self._path_of(*folder) for folder in sorted(written - in_force)]
+                elif written or not self._has_finished(number, attempt):
+                    paths.append(self._path_of(number, attempt))
+        return paths
+
+    def _path_of(self, *values: int | str) -> str:
+        """The folder named by leading values of the :data:`PARTITIONS`."""
+        return files.join(self.path, *[f"{n}={v}" for n, v in zip(PARTITIONS.names, values)])
+
+    def _values_under(self, *values: int | str) -> list[str]:
+        """The values of the next partition column that lie in such a folder."""
+        prefix = f"{PARTITIONS.names[len(values)]}="
+        names = files.list_names(self.spark, self._path_of(*values))
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def _folders_of(self, number: int, attempt: str) -> list[Folder]:
+        return [Folder(number, attempt, name) for name in self._values_under(number, attempt)]
+
+    def _has_finished(self, number: int, attempt: str) -> bool:
+        return files.exists(self.spark, files.join(self._path_of(number, attempt), "_SUCCESS"))
 
     def _marker(self, number: int) -> str:
-        return files.join(self._folder(number), _MARKER)
+        return files.join(self._path_of(number), _MARKER)
 
     def _is_committed(self, number: int) -> bool:
         return files.exists(self.spark, self._marker(number))
 
-    def _numbers_on_disk(self) -> list[int]:
-        return [int(value) for value in self._partition_values(self.path, VERSION)]
-
-    def _slices_on_disk(self, number: int) -> list[str]:
-        return self._partition_values(self._folder(number), SLICE)
-
-    def _partition_values(self, folder: str, column: str) -> list[str]:
-        prefix = f"{column}="
-        names = files.list_names(self.spark, folder)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
-
 
 def sliced(rows: DataFrame, slice_of: Column) -> DataFrame:
     """Tag rows with their slice, a non-null number or plain word, and group them for writing.

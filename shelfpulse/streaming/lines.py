@@ -11,12 +11,11 @@ from shelfpulse.functions.demand import DEFAULT_THRESHOLDS, DemandThresholds
 from shelfpulse.functions.numbers import as_double, or_zero
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.operators.calendar import Calendar
-from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.operators.quality import ON_TIME_DAYS
 from shelfpulse.sources import files, schemas
-from shelfpulse.sources.tables import LINE_KEY, LOADED_AT
+from shelfpulse.sources.tables import LINE_KEY, LOAD_DATE, LOADED_AT
 from shelfpulse.sources.upsert import UpsertTable, by_month
-from shelfpulse.sources.versioned import VersionedTable, sliced, slices_of
+from shelfpulse.sources.versioned import SLICE, VersionedTable, slices_of
 from shelfpulse.streaming.runner import run, run_batches
 
 REQUIRED_COLUMNS = ("l_partkey", "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
@@ -78,7 +77,7 @@ class LineChecks:
 
     def silver(self) -> DataFrame:
         """The records that the metrics can use."""
-        months = self.table.version().slices.keys() - {QUARANTINE}
+        months = self.table.version().slices() - {QUARANTINE}
         return self.table.read(months).drop("digest", "verdict")
 
     def quarantine(self) -> DataFrame:
@@ -92,14 +91,16 @@ class LineChecks:
         ship_month = month_number(ship_day()).cast("string")
         place = F.when(missing.isNull(), ship_month).otherwise(QUARANTINE)
 
-        digest = _digest([name for name in lines.columns if name != LOADED_AT])
-        deliveries = lines.withColumn("digest", digest)
-        records = first_per_group(deliveries, self._IDENTITY, [F.asc(LOADED_AT)])
+        content = [name for name in lines.columns if name not in (LOADED_AT, LOAD_DATE)]
+        first_loads = lines.groupBy(*content).agg(F.min(LOADED_AT).alias(LOADED_AT))
+        records = first_loads.withColumn("digest", _digest(content))
         if self.table.latest() is not None:
             seen = self.table.read(slices_of(lines, place))
             records = records.join(seen, list(self._IDENTITY), "left_anti")
-        judged = records.withColumn("verdict", F.coalesce(missing, F.lit(ACCEPTED)))
-        self.table.commit(sliced(judged, place), batch, replaces=())
+        # Whole rows have just been shuffled, so they are written from where they are.
+        verdict = F.coalesce(missing, F.lit(ACCEPTED))
+        judged = records.withColumns({"verdict": verdict, SLICE: place})
+        self.table.commit(judged, batch, replaces=())
 
 
 def _digest(columns: list[str]) -> Column:

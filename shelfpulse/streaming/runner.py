@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfpulse.sources import files, schemas
-from shelfpulse.sources.tables import WHOLESALE, no_rows, table_path
+from shelfpulse.sources.tables import CUSTOMER_EXTRACTS, WHOLESALE, no_rows, table_path
 
 _BEFORE_FIRST_BATCH = -1
 _BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -51,7 +51,7 @@ class Streams:
 
     @property
     def customer_extracts(self) -> DataFrame:
-        return self._read("customer_extracts", schemas.CUSTOMER_EXTRACTS)
+        return self._read(CUSTOMER_EXTRACTS, schemas.CUSTOMER_EXTRACTS)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_stream(self.spark, table_path(self.folder, name), schema)

@@ -21,7 +21,12 @@ SCHEMAS = {
         **dict.fromkeys(["l_shipinstruct", "l_shipmode", "l_comment"], TEXT),
         "loaded_at": TIME,
     },
-    "src_orders": {"o_orderkey": ID, "o_custkey": ID, "o_orderdate": DAY, "loaded_at": TIME},
+    "src_orders": {
+        **dict.fromkeys(["o_orderkey", "o_custkey"], ID),
+        "o_orderstatus": TEXT,
+        "o_orderdate": DAY,
+        "loaded_at": TIME,
+    },
     "src_products": {
         "p_partkey": ID,
         **dict.fromkeys(["p_mfgr", "p_brand", "p_type"], TEXT),
@@ -116,6 +121,7 @@ def awkward_tables(seed=0, first=date(1992, 1, 2), days=1000):
         {
             "o_orderkey": 2**33 + number,
             "o_custkey": key(30),
+            "o_orderstatus": ("D", "W", "X", "d", None)[number % 5],
             "o_orderdate": day() if days else None,
             "loaded_at": loaded(),
         }
@@ -130,7 +136,10 @@ def awkward_tables(seed=0, first=date(1992, 1, 2), days=1000):
             "l_quantity": money(*quantities, pick("7", "900")),
             "l_extendedprice": money("0.10", "0.20", "-0.30", "100", "100"),
             "l_discount": money("0", "0", "0.05", "1", "5"),
+            "l_returnflag": ("S", "S", "C", "", None)[number % 5],
+            "l_linestatus": ("D", "W", "X", None)[number % 4],
             "l_shipdate": day(slack=3),
+            "l_receiptdate": first + timedelta(days=3 * number),
             "l_shipmode": pick("van", None),
             "l_comment": pick("van", "", "NULL", None),
             "loaded_at": loaded(),

@@ -152,7 +152,7 @@ def test_validation_stores_accepted_rows_apart_from_the_quarantine(spark, tmp_pa
     assert_same_rows(validated.source(JANUARY), [(1, 10)])
     assert_same_rows(validated.source(FEBRUARY), [(2, 20)])
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "quarantine")).select("k", "v", "reason"),
+        VersionedTable(spark, tmp_path / "quarantine").read().select("k", "v", "reason"),
         [(2, 20, "clashing_key"), (2, None, "clashing_key"), (None, 30, "null_key")],
     )
 
