@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from shelfpulse.jobs import incremental
+from shelfpulse.jobs import bronze, curation, incremental, views
 from shelfpulse.jobs.customer_state import CustomerState
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.jobs.extracts import merge_extracts
 from shelfpulse.jobs.history import HistoryTable
-from shelfpulse.jobs.medallion import run_medallion
+from shelfpulse.jobs.medallion import run_medallion, silver_database
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.reports import label_counts
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
@@ -21,6 +22,7 @@ from shelfpulse.plans.history import CUSTOMERS
 from shelfpulse.plans.index import all_queries
 from shelfpulse.sources import files
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
+from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.customers import Cadence, LifetimeValues
 from shelfpulse.streaming.history import ExtractHistory
 from shelfpulse.streaming.lines import BronzeLines, DailyTotals, DemandClasses, LineChecks
@@ -29,6 +31,10 @@ from shelfpulse.streaming.runner import Streams
 _LAYOUTS = {"wholesale": WHOLESALE, "tpch": TPCH}
 _MODES = [mode.value for mode in MergeMode]
 _STREAMING_JOBS = ("bronze", "checks", "totals", "demand", "cadence", "value", "history")
+_CURATION_JOBS = {
+    "demand": (curation.product_history, curation.product_result),
+    "customers": (curation.customer_history, curation.customer_result),
+}
 
 Options = argparse.Namespace
 
@@ -36,6 +42,8 @@ Options = argparse.Namespace
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the chosen command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfpulse").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -50,19 +58,38 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     _add_source_options(run)
-    run.add_argument("--database", required=True, help="fills <database>_bronze and _silver")
-    run.add_argument("--location", help="folder for both databases (default: the warehouse)")
+    _add_warehouse_options(run)
     run.add_argument(
         "--run-time",
         required=True,
         type=datetime.fromisoformat,
         help="stamps the new versions; give the same time again to finish a stopped run",
     )
-    run.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
     run.add_argument("--calendar-end", type=date.fromisoformat, help="last day of demand to count")
 
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("job", choices=_CURATION_JOBS)
+    _add_source_options(backfill)
+    _add_warehouse_options(backfill)
+    backfill.add_argument(
+        "--run-times",
+        required=True,
+        nargs="+",
+        type=datetime.fromisoformat,
+        help="each run sees the rows loaded before its time",
+    )
+
+    test = command("test", _test)
+    _add_source_options(test)
+    models = [model.name for model in views.VIEW_MODELS]
+    test.add_argument("--models", nargs="+", choices=models, default=models)
+
+    upsert = command("upsert", _upsert)
+    _add_source_options(upsert)
+    upsert.add_argument("--folder", required=True, help="holds the bronze line table")
+
     refresh = command("refresh", _refresh)
-    refresh.add_argument("job", choices=("demand", "customers"))
+    refresh.add_argument("job", choices=_CURATION_JOBS)
     _add_source_options(refresh)
     refresh.add_argument("--folder", required=True, help="where this job keeps its state")
     refresh.add_argument("--until", type=datetime.fromisoformat, help="leave later loads for later")
@@ -97,8 +124,15 @@ def _add_source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--layout", choices=_LAYOUTS, default="wholesale", help="table names")
 
 
+def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--database", required=True, help="names <database>_bronze and _silver")
+    parser.add_argument("--location", help="folder for both databases (default: the warehouse)")
+    parser.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
+
+
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("shelfpulse").getOrCreate()
+    builder = SparkSession.builder.appName("shelfpulse")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _sources(spark: SparkSession, options: Options) -> Sources:
@@ -123,6 +157,38 @@ def _run(options: Options) -> None:
     report.orderBy("table_name", "label").show(truncate=False)
 
 
+def _backfill(options: Options) -> None:
+    """Add past runs to one of the silver histories, each as it would have turned out then."""
+    spark = _session()
+    sources = _sources(spark, options)
+    history_in, result_of = _CURATION_JOBS[options.job]
+    silver = silver_database(spark, options.database, options.location)
+    history = history_in(spark, silver, MergeMode(options.mode))
+    applied = history.catch_up(options.run_times, lambda at: result_of(sources.loaded(before=at)))
+    print(f"applied {len(applied)} runs; {history.name} is at version {history.version}")
+
+
+def _test(options: Options) -> None:
+    """Publish the models as views and test their keys; the exit status is 1 if a test fails."""
+    spark = _session()
+    models = [model for model in views.VIEW_MODELS if model.name in options.models]
+    views.publish_views(_sources(spark, options), models)
+    results = views.view_tests(spark, models).collect()
+    for result in results:
+        verdict = "passed" if result.passed else f"{result.failures} failures"
+        print(f"{result.model:20}{result.test:10}{verdict}")
+    if not all(result.passed for result in results):
+        raise SystemExit(1)
+
+
+def _upsert(options: Options) -> None:
+    """Upsert the loads of order lines that the bronze line table does not hold yet."""
+    spark = _session()
+    table = VersionedTable(spark, options.folder)
+    bronze.upsert_line_loads(_sources(spark, options).lines, table)
+    print(f"{options.folder} holds {len(bronze.applied_loads(table))} loads")
+
+
 def _refresh(options: Options) -> None:
     """Bring demand classes or customer metrics up to date from newly loaded rows alone."""
     spark = _session()

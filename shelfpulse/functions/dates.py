@@ -13,6 +13,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(sortable(moment)).cast("timestamp_ntz")
 
 
+def day_of(day: date) -> Column:
+    """A date literal. ``lit`` cannot pass on early placeholder dates such as 0001-01-01."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def sortable(moment: datetime) -> str:
     """A wall-clock time as text that sorts in time order."""
     if moment.tzinfo is not None:

@@ -53,14 +53,22 @@ def summed_moments() -> list[Column]:
     return [F.sum(name).alias(name) for name in MOMENTS]
 
 
-def squared_variation(periods: Column) -> Column:
-    """Sample variance over squared mean; null with fewer than two periods or a mean of 0.
+def scatter(periods: Column, total: Column, squares: Column) -> Column:
+    """The sample variance times ``periods * (periods - 1)``.
 
-    The subtraction is done on the sums' own type, where decimals cannot cancel.
+    The subtraction is done on the sums' own type, where decimals cannot cancel. Only a series with
+    quantities near the limit of that type falls back on doubles.
     """
+    exact = F.try_multiply(periods, squares) - F.try_multiply(total, total)
+    rough = periods * as_double(squares) - F.pow(total, 2)
+    return F.greatest(F.coalesce(as_double(exact), rough), F.lit(0.0))
+
+
+def squared_variation(periods: Column) -> Column:
+    """Sample variance over squared mean; null with fewer than two periods or a mean of 0."""
     total = F.col("qty_sum")
-    spread = F.greatest(as_double(periods * F.col("qty_squares") - total * total), F.lit(0.0))
-    return ratio(spread * periods, as_double(total * total) * (periods - 1))
+    spread = scatter(periods, total, F.col("qty_squares"))
+    return ratio(spread * periods, F.pow(total, 2) * (periods - 1))
 
 
 def demand_measures(periods: Column) -> dict[str, Column]:

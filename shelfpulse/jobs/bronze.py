@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import month_number, sortable
+from shelfpulse.functions.dates import day_of, month_number, sortable
 from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
@@ -81,7 +81,7 @@ def upsert_line_loads(
         group = pending[offset : offset + loads_per_commit]
         first, last = (datetime(load.year, load.month, 1) for load in (group[0], group[-1]))
         before = last + timedelta(days=31) if group[-1] < max(sizes) else None
-        arriving = loaded_between(lines, first, before).where(month.isin(group))
+        arriving = loaded_between(lines, first, before).where(month.isin(*map(day_of, group)))
         applied = applied | {f"{load:%Y-%m}": sizes[load] for load in group}
         _upsert_lines(arriving, table, applied)
         log.info("%s: applied %d loads up to %s", table.path, len(group), f"{last:%Y-%m}")

@@ -68,6 +68,8 @@ def curate_products(
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
 ) -> bool:
     """Classify every product and load the result; ``False`` if this run is already applied."""
+    if run_time is not None and history.has_applied(run_time):
+        return False
     return history.load(product_result(sources, calendar_end, thresholds), run_time)
 
 

@@ -18,6 +18,13 @@ from shelfpulse.sources.catalog import ensure_database, suffixed
 from shelfpulse.sources.tables import Sources
 
 
+def silver_database(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Create ``<database>_silver`` unless it exists, and return that name."""
+    silver = suffixed(database, "_silver")
+    ensure_database(spark, silver, location and files.join(location, "silver"))
+    return silver
+
+
 def run_medallion(
     spark: SparkSession,
     sources: Sources,
@@ -33,13 +40,13 @@ def run_medallion(
     names the run: called again with the same time, after a stop or by mistake, this does only the
     steps that are missing. The report has one ``row_count`` per ``table_name`` and ``label``.
     """
-    bronze, silver = suffixed(database, "_bronze"), suffixed(database, "_silver")
+    bronze = suffixed(database, "_bronze")
     copies = land_tables(
         spark, sources.tables(), bronze, location and files.join(location, "bronze"), run_time
     )
     landed = Sources.of(spark, copies, sources.names)
 
-    ensure_database(spark, silver, location and files.join(location, "silver"))
+    silver = silver_database(spark, database, location)
     products = curation.product_history(spark, silver, mode)
     customers = curation.customer_history(spark, silver, mode)
     side_by_side(

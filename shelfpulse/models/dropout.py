@@ -77,7 +77,7 @@ class DropoutModel:
 def purchase_histories(orders: DataFrame) -> DataFrame:
     """Per customer: ``repeat_days``, and the days from first order to last and to today."""
     dated = dated_orders(orders)
-    first, today = F.min("day"), F.lit(Calendar.of_orders(dated).last)
+    first, today = F.min("day"), Calendar.of_orders(dated).last_day
     return (
         dated.select("o_custkey", order_day().alias("day"))
         .distinct()

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import month_number_of, order_day
+from shelfpulse.functions.dates import day_of, month_number_of, order_day
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,14 @@ class Calendar:
         """The calendar of the product job, which the order dates span."""
         return cls.spanning(orders, order_day(), end)
 
+    @property
+    def first_day(self) -> Column:
+        return day_of(self.first)
+
+    @property
+    def last_day(self) -> Column:
+        return day_of(self.last)
+
     @property
     def days(self) -> int:
         return max((self.last - self.first).days + 1, 0)
@@ -65,11 +73,11 @@ class Calendar:
 
     def contains(self, day: Column) -> Column:
         """Whether ``day`` is a calendar day."""
-        return day.between(self.first, self.last)
+        return day.between(self.first_day, self.last_day)
 
     def position(self, day: Column) -> Column:
         """The place of ``day`` in the calendar, counted from 0."""
-        return F.datediff(day, F.lit(self.first))
+        return F.datediff(day, self.first_day)
 
 
 NO_DAYS = Calendar(date(1970, 1, 2), date(1970, 1, 1))
@@ -87,6 +95,6 @@ def date_bounds(rows: DataFrame, day: Column) -> DataFrame:
 
 def calendar_days(rows: DataFrame, day: Column, end: date | None = None) -> DataFrame:
     """One ``cal_date`` row per day from the earliest ``day`` to the latest, or to ``end``."""
-    first, last = F.col("first_day"), F.col("last_day") if end is None else F.lit(end)
+    first, last = F.col("first_day"), F.col("last_day") if end is None else day_of(end)
     bounds = date_bounds(rows, day).where(first <= last)
     return bounds.select(F.explode(F.sequence(first, last)).alias("cal_date"))

@@ -254,4 +254,4 @@ def spend_by_demand_class(
 
 def _days_silent(orders: DataFrame) -> Column:
     """Days from a customer's last order to the latest order of anyone."""
-    return F.datediff(F.lit(Calendar.of_orders(orders).last), "last_order")
+    return F.datediff(Calendar.of_orders(orders).last_day, "last_order")

@@ -79,7 +79,7 @@ def dense_series(lines: DataFrame, products: DataFrame, calendar: Calendar) -> D
         .where(F.col("offset") >= 0)
         .select(
             "partkey",
-            F.date_add(F.lit(calendar.first), "offset").alias("date"),
+            F.date_add(calendar.first_day, "offset").alias("date"),
             or_zero(F.when(F.col("offset") == F.col("position"), F.col("qty"))).alias("qty"),
         )
     )

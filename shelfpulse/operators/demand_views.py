@@ -163,8 +163,8 @@ def class_transitions(
     Every year is classified on its own calendar days; a year without shipments is lumpy.
     """
     year = F.col("year")
-    first = F.greatest(F.make_date(year, F.lit(1), F.lit(1)), F.lit(calendar.first))
-    last = F.least(F.make_date(year, F.lit(12), F.lit(31)), F.lit(calendar.last))
+    first = F.greatest(F.make_date(year, F.lit(1), F.lit(1)), calendar.first_day)
+    last = F.least(F.make_date(year, F.lit(12), F.lit(31)), calendar.last_day)
     sold = (
         daily_demand(lines, calendar)
         .groupBy("partkey", F.year("day").alias("year"))

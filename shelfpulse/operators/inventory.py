@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import ship_day
-from shelfpulse.functions.demand import moments
+from shelfpulse.functions.demand import moments, scatter
 from shelfpulse.functions.numbers import as_double, line_net, or_zero, ratio
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.demand import classify, daily_demand, demand_days, for_every_product
@@ -34,7 +34,7 @@ def dry_spells(lines: DataFrame, products: DataFrame, calendar: Calendar) -> Dat
             F.max("waited").alias("longest_ended"),
         )
     )
-    trailing = F.coalesce(F.datediff(F.lit(calendar.last), "last_demand"), F.lit(calendar.days))
+    trailing = F.coalesce(F.datediff(calendar.last_day, "last_demand"), F.lit(calendar.days))
     return for_every_product(sold, products, calendar).select(
         "partkey",
         "first_demand",
@@ -111,7 +111,7 @@ def trim_spikes(
 
     def ceiling(kept: Column) -> Column:
         days, total = kept["days"], kept["total"]
-        variance = ratio(days * kept["squares"] - total * total, days * (days - 1))
+        variance = ratio(scatter(days, total, kept["squares"]), days * (days - 1))
         spread = F.sqrt(F.greatest(variance, F.lit(0.0)))
         return F.when(days > 1, ratio(total, days) + deviations * spread + margin)
 

@@ -121,8 +121,8 @@ def demand_reconciliation(lines: DataFrame, products: DataFrame, calendar: Calen
     timing = (
         F.when(day.isNull(), "no_ship_date")
         .when(F.lit(calendar.days == 0), "no_calendar")
-        .when(day < calendar.first, "before_calendar")
-        .when(day > calendar.last, "after_calendar")
+        .when(day < calendar.first_day, "before_calendar")
+        .when(day > calendar.last_day, "after_calendar")
         .otherwise("counted")
     )
     per_product = lines.groupBy("l_partkey", timing.alias("timing")).agg(

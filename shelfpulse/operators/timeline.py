@@ -80,8 +80,8 @@ def join_as_of(
     precedence = [F.desc("version_start"), *ascending(*attributes)]
     periods = history.where(has_key(spec)).select(
         *[F.col(name).alias(key) for name, key in zip(spec.keys, keys, strict=True)],
-        F.greatest(first_midnight(F.col(spec.start)), F.lit(calendar.first)).alias("_from"),
-        F.least(F.date_sub(first_midnight(F.col(spec.end)), 1), F.lit(calendar.last)).alias("_to"),
+        F.greatest(first_midnight(F.col(spec.start)), calendar.first_day).alias("_from"),
+        F.least(F.date_sub(first_midnight(F.col(spec.end)), 1), calendar.last_day).alias("_to"),
         F.col(spec.start).alias("version_start"),
         *attributes,
     )
@@ -112,6 +112,7 @@ def audit(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """
     start, end, current = F.col(spec.start), F.col(spec.end), F.col(spec.current)
     copies, void = F.col("copies"), F.col("void")
+    never = F.lit("+99999-01-01").cast("timestamp_ntz")
     periods = (
         history.where(has_key(spec))
         .groupBy(*spec.keys, spec.start, spec.end)
@@ -120,7 +121,7 @@ def audit(history: DataFrame, spec: HistorySpec) -> DataFrame:
             F.count_if(current).alias("current_rows"),
             F.count_if(current != end.isNull()).alias("flag_errors"),
         )
-        .withColumns({"void": is_void(spec), "until": F.coalesce(end, instant(datetime.max))})
+        .withColumns({"void": is_void(spec), "until": F.coalesce(end, never)})
     )
     chained = with_max_before(
         periods, [*spec.keys, "void"], [spec.start, "until"], hour_number(start), "until", "reached"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.functions.dates import instant
+from shelfpulse.functions.dates import day_of, instant
 from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
 
@@ -67,10 +67,10 @@ def loaded_between(
     by_day = LOAD_DATE in rows.columns
     if since is not None:
         rows = rows.where(F.col(LOADED_AT) >= instant(since))
-        rows = rows.where(F.col(LOAD_DATE) >= since.date()) if by_day else rows
+        rows = rows.where(F.col(LOAD_DATE) >= day_of(since.date())) if by_day else rows
     if before is not None:
         rows = rows.where(F.col(LOADED_AT) < instant(before))
-        rows = rows.where(F.col(LOAD_DATE) <= before.date()) if by_day else rows
+        rows = rows.where(F.col(LOAD_DATE) <= day_of(before.date())) if by_day else rows
     return rows
 
 

@@ -156,7 +156,7 @@ class VersionedTable:
         batch = number if batch is None else batch
         version = Version(number, batch, kept + written, schema.jsonValue(), notes or {})
         files.create_text(self.spark, self._marker(number), json.dumps(asdict(version)))
-        log.debug("%s: batch %s is version %d, in %d slices", self.path, batch, number, len(written))
+        log.info("%s: committed batch %s to %d slices", self.path, batch, len(written))
         self._latest = version
         return version
 
@@ -170,7 +170,7 @@ class VersionedTable:
                 written = set(self._folders_of(number, attempt))
                 if written & in_force:
                     paths += [self._path_of(*folder) for folder in sorted(written - in_force)]
-                elif written or not self._has_finished(number, attempt):
+                elif written or number < latest.number:
                     paths.append(self._path_of(number, attempt))
         return paths
 
@@ -187,9 +187,6 @@ class VersionedTable:
     def _folders_of(self, number: int, attempt: str) -> list[Folder]:
         return [Folder(number, attempt, name) for name in self._values_under(number, attempt)]
 
-    def _has_finished(self, number: int, attempt: str) -> bool:
-        return files.exists(self.spark, files.join(self._path_of(number, attempt), "_SUCCESS"))
-
     def _marker(self, number: int) -> str:
         return files.join(self._path_of(number), _MARKER)
 

@@ -3,11 +3,13 @@
 import pytest
 
 from shelfpulse.cli import main
+from shelfpulse.plans import warehouse_sql
 from shelfpulse.plans.customers_sql import CUSTOMER_CADENCE_SQL
 from shelfpulse.plans.history_sql import SCD2_COMPOSITE_KEY_SQL
 from shelfpulse.plans.index import all_queries
 from shelfpulse.plans.streams_sql import STREAM_CUSTOMER_CADENCE_SQL
 from shelfpulse.sources.scratch import new_name
+from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.customers import Cadence
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -32,6 +34,30 @@ def test_run_loads_both_histories(spark, awkward, tmp_path, capsys):
     assert spark.table(f"{database}_silver.product_demand_scd").count() == 16
 
 
+def test_a_run_carries_on_from_a_backfill(spark, awkward, tmp_path, capsys):
+    database = new_name("cli")
+    target = ["--source", awkward, "--database", database, "--location", str(tmp_path)]
+    main(["backfill", "demand", *target, "--run-times", "1993-01-01", "1994-01-01", "1995-01-01"])
+    assert "applied 3 runs" in capsys.readouterr().out
+    main(["run", *target, "--run-time", "1995-04-01"])
+    history = spark.table(f"{database}_silver.product_demand_scd")
+    assert_matches_sql(history, warehouse_sql.PRODUCT_DEMAND_HISTORY_SQL, awkward)
+
+
+def test_a_failing_model_test_sets_the_exit_status(spark, awkward, capsys):
+    main(["test", "--source", awkward, "--models", "product_demand"])
+    assert capsys.readouterr().out.count("passed") == 2
+    with pytest.raises(SystemExit, match="1"):
+        main(["test", "--source", awkward, "--models", "current_customers"])
+    assert capsys.readouterr().out.count("failures") == 2
+
+
+def test_upsert_keeps_one_row_per_line(spark, awkward, tmp_path):
+    main(["upsert", "--source", awkward, "--folder", str(tmp_path)])
+    keys = VersionedTable(spark, tmp_path).read().select("l_orderkey", "l_linenumber")
+    assert_matches_sql(keys, "SELECT DISTINCT l_orderkey, l_linenumber FROM src_lineitem", awkward)
+
+
 @pytest.mark.parametrize(("job", "label"), [("demand", "Lumpy"), ("customers", ">180 days")])
 def test_refresh_reports_its_labels(spark, awkward, tmp_path, capsys, job, label):
     main(["refresh", job, "--source", awkward, "--folder", str(tmp_path)])

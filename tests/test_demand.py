@@ -41,6 +41,7 @@ def one_product(spark, quantities):
         pytest.param([0] * 100, None, None, "Lumpy", id="never sold"),
         pytest.param([5], 1.0, None, "Lumpy", id="one day"),
         pytest.param(["0.10", "0.20", "-0.30"], 1.5, None, "Lumpy", id="credits cancel exactly"),
+        pytest.param(["9" * 16 + ".99"] + [0] * 999, 1000.0, 1000.0, "Lumpy", id="all nines"),
     ],
 )
 def test_demand_class(spark, quantities, adi, cv2, label):
@@ -91,6 +92,30 @@ def test_calendar_periods(first, last, weeks, months, whole_months):
     assert (len(calendar.months), len(calendar.whole_months)) == (months, whole_months)
 
 
+def test_placeholder_dates_only_lengthen_the_calendar(spark):
+    shipped = [(1, day, Decimal(3)) for day in (date.min, FIRST, date.max)]
+    lines = table(spark, "l_partkey BIGINT, l_shipdate DATE, l_quantity DECIMAL(18,2)", shipped)
+    calendar = Calendar.spanning(lines, F.col("l_shipdate"))
+    result = demand.demand_statistics(lines, table(spark, "p_partkey BIGINT", [(1,)]), calendar)
+    days = date.max.toordinal()
+    assert_same_rows(result, [(1, days, 3, (days / 3 - 1) * days / (days - 1), 9 / days)])
+
+
+@pytest.mark.parametrize(
+    ("monthly", "expected"),
+    [
+        pytest.param((4, 4, 4), (0.1, 0.0, 4.0), id="constant"),
+        pytest.param((0, 0, 0), (0.1, 0.0, 0.0), id="never sold"),
+        pytest.param((0, 10, 10), (0.9, 50.5**0.5, 9.9), id="a step"),
+        pytest.param((0, 10, 5), (0.5, 50**0.5, 5.0), id="half a step"),
+    ],
+)
+def test_smoothing_takes_the_weight_that_fits(spark, monthly, expected):
+    quantities = [qty for total in monthly for qty in [total] + [0] * 30]
+    result = forecasting.tuned_smoothing(*one_product(spark, quantities))
+    assert_same_rows(result, [(1, *expected)])
+
+
 def test_croston_smooths_size_and_interval(spark):
     result = forecasting.croston(*one_product(spark, [0, 10, -3, 0, 0, 20]))
     assert_same_rows(result, [(1, 11.0, 2.2, 5.0, 4.75)])

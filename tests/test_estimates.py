@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfpulse.models.clusters import Clusters, cluster_customers
+from shelfpulse.models.clusters import Clusters, cluster_customers, cluster_seasons
 from shelfpulse.models.dropout import DropoutModel, purchase_histories
+from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.sketches import PERCENTS
 from shelfpulse.plans import estimates
 from shelfpulse.plans.customers_sql import NET, ORDER_INTERVALS_SQL, spend_sql
@@ -137,6 +138,24 @@ def test_season_clusters_are_tight(spark, data_root):
     assert_tight_clusters(points, result.cluster_id.to_numpy(), 6, 0.60)
 
 
+def test_seasons_are_shares_of_the_positive_calendar_days(spark, awkward, tmp_path):
+    shares = [f"coalesce(sum(qty) FILTER (month(day) = {m}), 0) / sum(qty)" for m in range(1, 13)]
+    sql = f"""
+        SELECT l_partkey, {", ".join(shares)}
+        FROM (SELECT l_partkey, l_shipdate AS day, sum(l_quantity) AS qty
+              FROM src_lineitem JOIN src_products ON p_partkey = l_partkey GROUP BY ALL)
+        WHERE qty > 0 AND day >= (SELECT min(o_orderdate) FROM src_orders)
+                      AND day <= (SELECT max(o_orderdate) FROM src_orders)
+        GROUP BY l_partkey HAVING count(*) >= 9"""
+    orders, lines, products = Sources.in_folder(spark, awkward).for_demand()
+    calendar, path = Calendar.of_orders(orders), str(tmp_path / "model")
+    rows = cluster_seasons(lines, products, calendar, path, min_demand_days=9).collect()
+    assert_same_rows([(row.partkey, *row.month_shares) for row in rows], sql_rows(sql, awkward))
+    centres = np.array(Clusters.load(spark, path).centres)
+    nearest = [((centres - row.month_shares) ** 2).sum(axis=1).argmin() for row in rows]
+    assert rows and nearest == [row.cluster_id for row in rows]
+
+
 def test_repeat_purchases_are_ranked_and_calibrated(spark, sample):
     result = frame(estimates.repeat_purchase_model(spark, sample))
     again = result.ordered_again

@@ -57,6 +57,21 @@ def test_a_repeated_run_and_an_unchanged_source_change_nothing(spark, history):
     assert (history.version, history.changes(1).count()) == (1, 0)
 
 
+def test_catching_up_computes_only_the_missing_runs(spark, history, stop_at_commit):
+    asked = []
+
+    def source_at(at):
+        asked.append(at)
+        return source(spark, (2, 19 + at.month))
+
+    with stop_at_commit(2):
+        history.catch_up([MARCH, JANUARY, FEBRUARY], source_at)
+    assert_same_rows(history.read(), AFTER_MERGE)
+    assert history.catch_up([MARCH, JANUARY, FEBRUARY], source_at) == [MARCH]
+    assert sorted(asked) == [FEBRUARY, MARCH, MARCH]
+    assert_same_rows(history.current(), [FIRST_LOAD[0], (2, 22, MARCH, None, True)])
+
+
 def test_a_merge_leaves_closed_rows_where_they_are(spark, history):
     history.load(source(spark, (2, 21)), FEBRUARY)
     closed_files = {name for name in history.read(1).inputFiles() if "closed" in name}
@@ -127,7 +142,8 @@ def test_extract_merges_and_feed_totals_resume_after_a_stop(
         totals.catch_up()
         return history, merged, totals
 
-    for commits in (4, 5):
+    # Stop while writing the quarantine, in the third merge, and while updating the totals.
+    for commits in (3, 5, 6):
         with stop_at_commit(commits):
             run()
     history, merged, totals = run()

@@ -6,7 +6,7 @@ from itertools import starmap
 
 import pytest
 
-from shelfpulse.operators import scd2, timeline
+from shelfpulse.operators import reports, scd2, timeline
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.plans.history import CUSTOMERS
 from shelfpulse.sources.scratch import staged
@@ -53,6 +53,23 @@ def test_transition(spark, mode, expected):
     assert_same_rows(merged(spark, after, SOURCE, spec, at=MARCH), after)
 
 
+@pytest.mark.parametrize(
+    ("mode", "statuses"),
+    [
+        (None, ["in_step", "stale", "stale", "unlisted", "new", "closed"]),
+        (MergeMode.CLOSE_ONLY, ["in_step", "closed", "stale", "unlisted", "in_step", "closed"]),
+        (MergeMode.FULL, ["in_step", "in_step", "in_step", "unlisted", "in_step", "in_step"]),
+    ],
+)
+def test_drift_shows_what_a_merge_leaves_out_of_step(spark, mode, statuses):
+    rows = [UNCHANGED, CHANGED, WAS_NULL, NOT_LISTED, RETIRED]
+    if mode is not None:
+        rows = merged(spark, rows, SOURCE, replace(SPEC, mode=mode))
+    history = table(spark, f"k INT, v INT, {VERSION_COLUMNS}", rows)
+    report = reports.drift(history, table(spark, "k INT, v INT", SOURCE), SPEC)
+    assert_same_rows(report.select("k", "status"), list(enumerate(statuses, start=1)))
+
+
 def test_a_damaged_history_keeps_its_copies_and_keyless_rows(spark):
     rival, keyless = (1, 11, JANUARY, None, True), (None, 10, JANUARY, None, True)
     after = merged(spark, [UNCHANGED, UNCHANGED, rival, rival, keyless], [(1, 10)])
@@ -67,6 +84,14 @@ def test_floating_point_noise_is_no_change(spark, mode):
     assert [row.k for row in after if not row.is_current] == [2]
 
 
+@pytest.mark.parametrize("mode", MergeMode)
+def test_nan_and_the_sign_of_zero_are_no_change(spark, mode):
+    history = [(1, float("nan"), JANUARY, None, True), (2, 0.0, JANUARY, None, True)]
+    source = [(1, -float("nan")), (2, -0.0)]
+    after = merged(spark, history, source, replace(SPEC, mode=mode), "k INT, v DOUBLE")
+    assert_same_rows(after, history)
+
+
 def test_columns_that_are_not_compared_ride_along(spark):
     history = [(1, 10, "old", JANUARY, None, True), (2, 20, "old", JANUARY, None, True)]
     after = merged(spark, history, [(1, 10, "new"), (2, 21, "new")], SPEC, "k INT, v INT, c STRING")

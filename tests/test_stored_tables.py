@@ -1,14 +1,17 @@
 """Versioned Parquet folders, keyed upserts and the shared working folder."""
 
+from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.sources import files, scratch
+from shelfpulse.sources.tables import loaded_between
 from shelfpulse.sources.upsert import UpsertTable
 from shelfpulse.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, plan_of, table
 
 
 def counts(spark, *rows):
@@ -53,6 +56,27 @@ def test_an_upsert_rewrites_only_its_slices_and_only_once(spark, tmp_path, stop_
         UpsertTable(spark, tmp_path, "k % 3").upsert(counts(spark, (1, 1)), 2, add_up)
 
 
+def test_a_stopped_attempt_is_neither_read_nor_removed(spark, tmp_path, stop_at_commit):
+    stored = VersionedTable(spark, tmp_path)
+    with stop_at_commit(1):
+        stored.commit(counts(spark, (1, 1)))
+    remains = set(tmp_path.rglob("*.parquet"))
+    stored.commit(counts(spark, (2, 2)))
+    assert_same_rows(stored.read(), [(2, 2)])
+    (expirable,) = stored.superseded()
+    assert remains and remains == set(Path(expirable).rglob("*.parquet"))
+
+
+def test_load_times_prune_a_source_partitioned_by_load_date(spark, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(hours=12 * step) for step in range(8)]
+    rows = table(spark, "loaded_at TIMESTAMP_NTZ, load_date DATE", [(t, t.date()) for t in times])
+    rows.write.partitionBy("load_date").parquet(str(tmp_path / "source"))
+    new = loaded_between(spark.read.parquet(str(tmp_path / "source")), times[3], times[5])
+    assert_same_rows(new.select("loaded_at"), [(times[3],), (times[4],)])
+    pruning = plan_of(new).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert ">= 2024-01-02" in pruning and "<= 2024-01-03" in pruning
+
+
 def test_a_marker_is_never_replaced(spark, tmp_path):
     path = files.join(tmp_path, "marker")
     files.create_text(spark, path, "≤ first")
