@@ -22,6 +22,7 @@ from shelfpulse.plans.history import CUSTOMERS
 from shelfpulse.plans.index import all_queries
 from shelfpulse.sources import files
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
+from shelfpulse.sources.upsert import DEFAULT_BUCKETS
 from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.customers import Cadence, LifetimeValues
 from shelfpulse.streaming.history import ExtractHistory
@@ -93,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_options(refresh)
     refresh.add_argument("--folder", required=True, help="where this job keeps its state")
     refresh.add_argument("--until", type=datetime.fromisoformat, help="leave later loads for later")
+    _add_buckets_option(refresh)
 
     merge = command("merge", _merge)
     merge.add_argument("--extracts", required=True, help="Parquet rows with an extract_ts column")
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="folder whose tables receive new files")
     stream.add_argument("--folder", required=True, help="holds this job's checkpoint and tables")
     stream.add_argument("--every", help="keep running, with batches at an interval like '1 hour'")
+    _add_buckets_option(stream)
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -130,6 +133,15 @@ def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
 
 
+def _add_buckets_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--buckets",
+        type=int,
+        default=DEFAULT_BUCKETS,
+        help="for tables keyed by customer: about one per gigabyte, and the same in every run",
+    )
+
+
 def _session() -> SparkSession:
     builder = SparkSession.builder.appName("shelfpulse")
     return builder.config("spark.ui.enabled", "false").getOrCreate()
@@ -197,7 +209,7 @@ def _refresh(options: Options) -> None:
         incremental.refresh_demand(demand, _sources(spark, options), options.until)
         label_counts(demand.demand(), "demand_class").show()
     else:
-        customers = CustomerState(spark, options.folder)
+        customers = CustomerState(spark, options.folder, options.buckets)
         incremental.refresh_customers(customers, _sources(spark, options), options.until)
         label_counts(customers.metrics(), "interval_bucket").show()
 
@@ -226,12 +238,13 @@ def _stream(options: Options) -> None:
             days = Calendar.of_orders(static.orders)
             query = DemandClasses(spark, folder).run(streams.lines, static.products, days, every)
         case "cadence":
-            query = Cadence(spark, folder).run(streams.orders, every)
+            query = Cadence(spark, folder, options.buckets).run(streams.orders, every)
         case "value":
-            job = LifetimeValues(spark, folder)
+            job = LifetimeValues(spark, folder, options.buckets)
             query = job.run(streams.orders, streams.lines, static.customers, every)
         case _:
-            query = ExtractHistory(spark, folder, CUSTOMERS).run(streams.customer_extracts, every)
+            history = ExtractHistory(spark, folder, CUSTOMERS, options.buckets)
+            query = history.run(streams.customer_extracts, every)
     query.awaitTermination()
 
 

@@ -71,7 +71,7 @@ class CustomerState:
                 if not self._waiting.has_applied(batch):
                     waiting = strays.join(late, "o_orderkey", "left_anti")
                     self._waiting.commit(waiting.hint("rebalance"), batch)
-            self._owners.commit(owners.hint("rebalance"), batch, replaces=())
+            self._owners.append(owners.hint("rebalance"), batch)
         return is_new
 
     def activity(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import instant
 from shelfpulse.functions.numbers import or_zero
-from shelfpulse.jobs.history import HistoryTable
+from shelfpulse.jobs.history import COMMIT_VERSION, HistoryTable
 from shelfpulse.operators import extracts as checks
 from shelfpulse.operators.extracts import ACCEPTED, CLASHING_KEY, EXTRACT_TS, NULL_KEY
 from shelfpulse.operators.scd2 import HistorySpec, open_versions
@@ -102,34 +102,40 @@ class FeedTotals:
         self._table = VersionedTable(history.spark, path)
 
     def catch_up(self) -> None:
-        """Apply every version that the stored totals lack, each exactly once."""
+        """Apply every version that the stored totals lack, each exactly once, in one write."""
         if self._table.latest() is None:
-            self._commit(self._weighted(self.history.current(version=0), F.lit(1)), 0)
+            opening = self.history.current(version=0).withColumn(COMMIT_VERSION, F.lit(0))
+            self._commit(self._movements(opening, F.lit(1)), range(1))
+        versions = range(self._table.version().batch + 1, self.history.version + 1)
+        if not versions:
+            return
+        changes = self.history.changes(versions[0], versions[-1]).where(self.history.spec.current)
         sign = F.when(F.col("_change_type") == "update_preimage", -1).otherwise(1)
-        for version in range(self._table.version().batch + 1, self.history.version + 1):
-            changes = self.history.changes(version, version).where(self.history.spec.current)
-            before = self._table.read([str(version - 1)]).drop("version", "run_time")
-            self._commit(before.unionByName(self._weighted(changes, sign)), version)
+        before = self._table.read([str(versions[0] - 1)]).select(
+            F.lit(versions[0]).alias(COMMIT_VERSION), self.group, "current_rows", "total"
+        )
+        self._commit(before.unionByName(self._movements(changes, sign)), versions)
 
     def read(self) -> DataFrame:
         """``version, run_time``, the group, ``current_rows`` and ``total``."""
         return self._table.read()
 
-    def _weighted(self, rows: DataFrame, sign: Column) -> DataFrame:
-        total = sign * or_zero(self.amount)
-        return rows.select(self.group, sign.alias("current_rows"), total.alias("total"))
+    def _movements(self, rows: DataFrame, sign: Column) -> DataFrame:
+        return rows.groupBy(COMMIT_VERSION, self.group).agg(
+            F.sum(sign).alias("current_rows"), F.sum(sign * or_zero(self.amount)).alias("total")
+        )
 
-    def _commit(self, parts: DataFrame, version: int) -> None:
-        at = self.history.run_time(version)
+    def _commit(self, movements: DataFrame, versions: range) -> None:
+        """A movement counts towards the totals of its own version and of all later ones."""
+        no_time = F.lit(None).cast("timestamp_ntz")
+        times = [instant(at) if at else no_time for at in map(self.history.run_time, versions)]
+        affected = F.sequence(F.col(COMMIT_VERSION).cast("int"), F.lit(versions[-1]))
+        run_time = F.get(F.array(*times), F.col("version") - versions[0])
         totals = (
-            parts.groupBy(self.group)
+            movements.withColumn("version", F.explode(affected))
+            .groupBy("version", run_time.alias("run_time"), self.group)
             .agg(F.sum("current_rows").alias("current_rows"), F.sum("total").alias("total"))
             .where(F.col("current_rows") > 0)
-            .select(
-                F.lit(version).alias("version"),
-                (instant(at) if at else F.lit(None).cast("timestamp_ntz")).alias("run_time"),
-                "*",
-                F.lit(str(version)).alias(SLICE),
-            )
+            .withColumn(SLICE, F.col("version").cast("string"))
         )
-        self._table.commit(totals, version, replaces=())
+        self._table.commit(totals, versions[-1], replaces=())

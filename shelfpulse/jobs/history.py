@@ -32,6 +32,7 @@ from shelfpulse.sources.versioned import ATTEMPT, PARTITIONS, SLICE, VERSION, Ve
 
 log = logging.getLogger(__name__)
 
+COMMIT_VERSION = "_commit_version"
 INHERITED = "inherited"
 _CURRENT, _PAST = (KEPT, INSERTED), (CLOSED, INHERITED)
 _BEFORE_ANY_RUN = ""
@@ -148,7 +149,7 @@ class HistoryTable:
         ]
         outcomes = self._store.read_folders(folders, self._store.version().schema)
         feed = scd2.change_rows(outcomes.withColumnRenamed(SLICE, OUTCOME), self.spec)
-        numbered = feed.withColumn("_commit_version", F.col(VERSION) - self._origin)
+        numbered = feed.withColumn(COMMIT_VERSION, F.col(VERSION) - self._origin)
         return numbered.drop(VERSION, ATTEMPT)
 
     def superseded(self) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,6 +19,9 @@ from shelfpulse.operators.customers import customer_activity
 from shelfpulse.operators.demand import demand_days, product_keys
 from shelfpulse.sources.scratch import staged
 
+# K-means has settled once no centre moves by more than this share of the points' whole spread.
+_SETTLED = 0.003
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -45,7 +49,8 @@ class Clusters:
         if not any(spreads):
             return model
         points = rows.select(array_to_vector(F.array(*model.scaled(measures))).alias("features"))
-        fitted = KMeans(k=count, seed=seed, maxIter=100, tol=1e-4).fit(points)
+        spread = math.sqrt(len(measures)) if standardize else math.hypot(*spreads)
+        fitted = KMeans(k=count, seed=seed, maxIter=100, tol=_SETTLED * spread).fit(points)
         return cls(model.means, model.spreads, sorted(c.tolist() for c in fitted.clusterCenters()))
 
     @classmethod

@@ -231,17 +231,17 @@ def spend_by_demand_class(
     buckets = of_known_customers(summaries, customers).select(
         "c_custkey", interval_bucket(mean_gap()).alias("interval_bucket")
     )
-    buyers = HotKeys.find(orders, "o_custkey").join(
-        orders.select("o_orderkey", "o_custkey"), buckets, "c_custkey"
+    hot_customers, hot_products, hot_orders = HotKeys.find_each(
+        o_custkey=orders, l_partkey=lines, l_orderkey=lines
     )
+    buyers = hot_customers.join(orders.select("o_orderkey", "o_custkey"), buckets, "c_custkey")
     # Staging tells Spark how small the classes are before it has shuffled the lines for them.
     classes = staged(demand.select("partkey", "demand_class"))
-    sales = HotKeys.find(lines, "l_partkey").join(
+    sales = hot_products.join(
         lines.select("l_orderkey", "l_partkey", line_net().alias("net")), classes, "partkey"
     )
     return (
-        HotKeys.find(lines, "l_orderkey")
-        .join(sales, buyers, "o_orderkey")
+        hot_orders.join(sales, buyers, "o_orderkey")
         .groupBy("interval_bucket", "demand_class")
         .agg(
             F.count("*").alias("line_count"),

@@ -19,6 +19,7 @@ from shelfpulse.functions.demand import (
 )
 from shelfpulse.functions.numbers import as_double, or_zero
 from shelfpulse.operators.calendar import Calendar
+from shelfpulse.operators.skew import spread_by
 
 DEMAND_COLUMNS = ("ADI", "cv2", "avg_qty", "demand_class")
 
@@ -66,7 +67,7 @@ def dense_series(lines: DataFrame, products: DataFrame, calendar: Calendar) -> D
     )
     eve = keys.select("partkey", F.lit(-1).alias("position"), F.lit(0.0).alias("qty"))
     in_time = Window.partitionBy("partkey").orderBy("position")
-    runs = shipped.unionByName(eve).withColumns(
+    runs = spread_by(shipped.unionByName(eve), "partkey").withColumns(
         {
             "next_position": F.lead("position", default=calendar.days).over(in_time),
             "listed": F.first("position").over(in_time) == -1,

@@ -30,7 +30,7 @@ from shelfpulse.operators.demand import (
     product_moments,
     shipped_within,
 )
-from shelfpulse.operators.skew import HotKeys
+from shelfpulse.operators.skew import HotKeys, spread_by
 
 
 def standard_classes(
@@ -134,15 +134,13 @@ def classes_by_segment(
     thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The demand class of each product within each market segment that was shipped it."""
-    buyers = HotKeys.find(orders, "o_custkey").join(
-        orders.select("o_orderkey", "o_custkey"), customers, "c_custkey"
-    )
+    hot_customers, hot_orders = HotKeys.find_each(o_custkey=orders, l_orderkey=lines)
+    buyers = hot_customers.join(orders.select("o_orderkey", "o_custkey"), customers, "c_custkey")
     shipped = shipped_within(lines, calendar).select(
         "l_orderkey", "l_partkey", "l_shipdate", "l_quantity"
     )
     series = (
-        HotKeys.find(lines, "l_orderkey")
-        .join(shipped, buyers, "o_orderkey")
+        hot_orders.join(shipped, buyers, "o_orderkey")
         .groupBy(F.col("l_partkey").alias("partkey"), "c_mktsegment", ship_day())
         .agg(F.sum("l_quantity").alias("qty"))
         .groupBy("partkey", "c_mktsegment")
@@ -166,7 +164,7 @@ def class_transitions(
     first = F.greatest(F.make_date(year, F.lit(1), F.lit(1)), calendar.first_day)
     last = F.least(F.make_date(year, F.lit(12), F.lit(31)), calendar.last_day)
     sold = (
-        daily_demand(lines, calendar)
+        spread_by(daily_demand(lines, calendar), "partkey")
         .groupBy("partkey", F.year("day").alias("year"))
         .agg(*moments(F.col("qty")))
         .withColumns(demand_measures(F.datediff(last, first) + 1))

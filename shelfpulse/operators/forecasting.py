@@ -21,6 +21,7 @@ from shelfpulse.operators.demand import (
     for_every_product,
     shipped_within,
 )
+from shelfpulse.operators.skew import spread_by
 
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 
@@ -84,11 +85,13 @@ def tuned_smoothing(
     months, weights = calendar.whole_months, sorted(map(float, weights))
     least = F.array_min("trials.squares")
     best = F.filter("trials", lambda fit: fit["squares"] <= least * (1 + 1e-9))[0]
-    # The trials run on the shuffled totals. After the join they would share the master's few tasks.
-    sold = (
+    monthly = (
         shipped_within(lines, calendar)
         .groupBy(F.col("l_partkey").alias("partkey"), month_number(ship_day()).alias("month"))
         .agg(F.sum("l_quantity").alias("qty"))
+    )
+    sold = (
+        spread_by(monthly, "partkey")
         .groupBy("partkey")
         .agg(month_series(month_map("qty"), months).alias("series"))
         .withColumn("trials", _smoothing_trials(F.col("series"), len(months), weights))
@@ -141,7 +144,7 @@ def backtest(lines: DataFrame, products: DataFrame, calendar: Calendar) -> DataF
     """
     months = calendar.whole_months
     sold = (
-        daily_demand(lines, calendar)
+        spread_by(daily_demand(lines, calendar), "partkey")
         .groupBy("partkey", month_number("day").alias("month"))
         .agg(*moments(F.col("qty")))
         .groupBy("partkey")

@@ -16,6 +16,7 @@ from shelfpulse.functions.numbers import as_double, line_net, or_zero, ratio
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.demand import classify, daily_demand, demand_days, for_every_product
 from shelfpulse.operators.ordering import SO_FAR, with_running_totals
+from shelfpulse.operators.skew import spread_by
 
 
 def dry_spells(lines: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
@@ -75,9 +76,7 @@ def lead_time_demand(
     total, weight = F.col("total"), F.col("weight")
     covers = F.col("covered") * 100 >= stretches * service_percent
     sold = (
-        daily_demand(lines, calendar)
-        .where(qty != 0)
-        .repartition("partkey")
+        spread_by(daily_demand(lines, calendar).where(qty != 0), "partkey")
         .select("partkey", F.inline(events))
         .withColumns({"total": running_total, "weight": lasts_until - F.col("start")})
         .where(weight > 0)
@@ -133,7 +132,7 @@ def trim_spikes(
     sums = F.col("demand_periods"), F.col("qty_sum"), F.col("qty_squares")
     untrimmed = state(*sums, F.lit(float("inf")), F.lit(0))
     sold = (
-        demand_days(lines, calendar)
+        spread_by(demand_days(lines, calendar), "partkey")
         .groupBy("partkey")
         .agg(F.sort_array(F.collect_list("qty"), asc=False).alias("sizes"), *moments(F.col("qty")))
         .withColumn("kept", F.aggregate("sizes", untrimmed, visit_until_settled))

@@ -22,12 +22,10 @@ def buyer_sketches(
 
     A sketch has ``2 ** precision`` registers; 14 gives a standard error of 0.8%.
     """
-    branded = HotKeys.find(lines, "l_partkey").join(
-        lines.select("l_orderkey", "l_partkey"), products, "p_partkey"
-    )
+    hot_products, hot_orders = HotKeys.find_each(l_partkey=lines, l_orderkey=lines)
+    branded = hot_products.join(lines.select("l_orderkey", "l_partkey"), products, "p_partkey")
     return (
-        HotKeys.find(lines, "l_orderkey")
-        .join(branded, dated_orders(orders), "o_orderkey")
+        hot_orders.join(branded, dated_orders(orders), "o_orderkey")
         .groupBy("p_brand", F.trunc(order_day(), "month").alias("month"))
         .agg(F.hll_sketch_agg("o_custkey", precision).alias("sketch"))
     )

@@ -1,14 +1,17 @@
-"""Many-to-one joins in which a few keys hold much of the table and cannot be aggregated first."""
+"""Spreading work evenly: joins with hot keys, and steps that cost more than their input weighs."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.parallel import side_by_side
+
 ROWS_PER_TASK = 250_000
 _PROBES_PER_TASK = 100
 # How many keys are salted, and how widely. Any further key holds under 0.5% of the rows.
@@ -16,6 +19,15 @@ _HOTTEST = 200
 _WIDEST = 50_000
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a ``key`` that has a bounded number of rows, onto all shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes. That leaves too few tasks for a step that
+    expands each row or computes much on it.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of ``column``, each with the number of tasks that share its rows.
@@ -43,6 +55,13 @@ class HotKeys:
         tasks = {key: min(math.ceil(seen / probes), _WIDEST) for key, seen in hottest.collect()}
         return cls(column, tasks)
 
+    @classmethod
+    def find_each(cls, **rows_by_column: DataFrame) -> list[HotKeys]:
+        """:meth:`find` the hot values of several columns side by side, in the order given."""
+        spark = next(iter(rows_by_column.values())).sparkSession
+        probes = [partial(cls.find, rows, column) for column, rows in rows_by_column.items()]
+        return side_by_side(spark, *probes)
+
     def join(self, facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         """Inner join ``facts`` to the ``lookup`` row whose ``key`` equals their ``column``.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
@@ -156,10 +157,22 @@ class VersionedTable:
         batch = number if batch is None else batch
         version = Version(number, batch, kept + written, schema.jsonValue(), notes or {})
         files.create_text(self.spark, self._marker(number), json.dumps(asdict(version)))
-        log.info("%s: committed batch %s to %d slices", self.path, batch, len(written))
+        log.info("%s: wrote %d slices as version %d", self.path, len(written), number)
         self._latest = version
         return version
 
+    def append(self, rows: DataFrame, batch: Batch, max_folders: int = 64) -> Version:
+        """Add ``rows``, and rewrite with them any slice that has come to lie in ``max_folders``.
+
+        That keeps a stream of small batches from leaving ever more files to list and open.
+        """
+        held = latest.folders if (latest := self.latest()) else []
+        counts = Counter(folder.slice for folder in held)
+        scattered = [folder for folder in held if counts[folder.slice] >= max_folders]
+        if scattered:
+            rows = rows.union(self.read_folders(scattered, latest.schema).select(*rows.columns))
+        return self.commit(rows, batch, replaces={folder.slice for folder in scattered})
+
     def superseded(self) -> list[str]:
         """Folders of earlier versions and stopped attempts, for a retention policy to expire."""
         latest = self.version()

@@ -99,8 +99,7 @@ class LineChecks:
             records = records.join(seen, list(self._IDENTITY), "left_anti")
         # Whole rows have just been shuffled, so they are written from where they are.
         verdict = F.coalesce(missing, F.lit(ACCEPTED))
-        judged = records.withColumns({"verdict": verdict, SLICE: place})
-        self.table.commit(judged, batch, replaces=())
+        self.table.append(records.withColumns({"verdict": verdict, SLICE: place}), batch)
 
 
 def _digest(columns: list[str]) -> Column:

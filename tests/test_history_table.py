@@ -158,6 +158,21 @@ def test_extract_merges_and_feed_totals_resume_after_a_stop(
     assert_same_rows(history.read(), list(replayed.elements()))
 
 
+def test_feed_totals_carry_on_from_the_stored_ones(spark, history, tmp_path):
+    def totals():
+        job = FeedTotals(history, str(tmp_path), "k", "v")
+        job.catch_up()
+        return job.read()
+
+    for at, rows in ((FEBRUARY, [(2, 21)]), (MARCH, [(2, None), (3, 30)])):
+        history.load(source(spark, *rows), at)
+        totals()
+    assert_same_rows(
+        totals().where("k > 1").drop("version"),
+        [(JANUARY, 2, 1, 20), (FEBRUARY, 2, 1, 21), (MARCH, 2, 1, 0), (MARCH, 3, 1, 30)],
+    )
+
+
 def test_validation_stores_accepted_rows_apart_from_the_quarantine(spark, tmp_path):
     rows = [(1, 10), (1, 10), (2, 20), (2, None), (None, 30)]
     delivered = [(*row, JANUARY) for row in rows] + [(2, 20, FEBRUARY)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpulse.sources import files, scratch
 from shelfpulse.sources.tables import loaded_between
 from shelfpulse.sources.upsert import UpsertTable
-from shelfpulse.sources.versioned import VersionedTable
+from shelfpulse.sources.versioned import VersionedTable, sliced
 from tests.support import assert_same_rows, plan_of, table
 
 
@@ -41,6 +41,15 @@ def test_appended_rows_must_have_the_stored_columns(spark, tmp_path):
         stored.commit(spark.range(1), 1, replaces=())
 
 
+def test_appending_gathers_a_scattered_slice(spark, tmp_path):
+    stored, rows = VersionedTable(spark, tmp_path), [(1, 0), (2, 1), (1, 2), (1, 3)]
+    for batch, row in enumerate(rows):
+        stored.append(sliced(counts(spark, row), F.col("k")), batch, max_folders=2)
+    assert_same_rows(stored.read(), rows)
+    in_force = [(folder.slice, folder.version) for folder in stored.version().folders]
+    assert sorted(in_force) == [("1", 3), ("2", 1)]
+
+
 def test_an_upsert_rewrites_only_its_slices_and_only_once(spark, tmp_path, stop_at_commit):
     totals = UpsertTable(spark, tmp_path, "k % 2")
     totals.upsert(counts(spark, (1, 1), (2, 1), (3, 1)), 0, add_up)
