@@ -15,6 +15,7 @@ from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
 from shelfpulse.sources.versioned import Batch, VersionedTable
 
 _LINE_SUMS = ("line_count", "net")
+_ORDER_FACTS = ("o_custkey", "o_orderdate", "placed", "fresh")
 
 
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,17 +56,21 @@ class CustomerState:
         is_new = not self._customers.has_applied(batch)
         if self._owners.has_applied(batch):
             return is_new
+        events = events.withColumn("fresh", F.lit(True))
         if self._waiting.latest() is not None:
             events = events.unionByName(self._waiting.read(), allowMissingColumns=True)
-        order_facts = [F.max(name).alias(name) for name in ("o_custkey", "o_orderdate", "placed")]
+        facts = [F.max(name).alias(name) for name in _ORDER_FACTS]
 
-        # One aggregate pairs the new orders with their lines. Only the lines left over, a small
-        # part, have to be looked up among the orders of earlier batches.
-        with cached(events.groupBy("o_orderkey").agg(*order_facts, *_line_sums())) as per_order:
+        # One aggregate pairs the new orders with their lines, new or waiting. Only the lines left
+        # over have to be looked up among the orders of earlier batches.
+        with cached(events.groupBy("o_orderkey").agg(*facts, *_line_sums())) as per_order:
             orders = per_order.where("placed")
-            owners = orders.select("o_orderkey", "o_custkey", "placed")
-            earlier = owners.limit(0) if self._owners.latest() is None else self._owners.read()
-            strays = per_order.where(F.col("placed").isNull()).select("o_orderkey", *_LINE_SUMS)
+            owners = orders.select("o_orderkey", "o_custkey")
+            unplaced = per_order.where(F.col("placed").isNull())
+            strays = unplaced.select("o_orderkey", *_LINE_SUMS)
+            earlier = owners.limit(0)
+            if self._owners.latest() is not None:
+                earlier = self._owners_around(unplaced.where("fresh"))
             with cached(strays.join(earlier, "o_orderkey")) as late:
                 self._customers.upsert(_customer_changes(orders, late, customers), batch, _add_up)
                 if not self._waiting.has_applied(batch):
@@ -82,6 +87,14 @@ class CustomerState:
         """The customer metrics as stored now; later batches leave the result be."""
         return metrics_from_activity(self.activity())
 
+    def _owners_around(self, wanted: DataFrame) -> DataFrame:
+        """The stored owners within the range of the ``wanted`` order keys.
+
+        Where keys rise with time, Parquet's statistics then skip all but the recent files.
+        """
+        lowest, highest = wanted.agg(F.min("o_orderkey"), F.max("o_orderkey")).collect()[0]
+        return self._owners.read().where(F.col("o_orderkey").between(lowest, highest))
+
 
 def _line_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _LINE_SUMS]

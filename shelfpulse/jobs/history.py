@@ -88,11 +88,15 @@ class HistoryTable:
         latest = self.run_time()
         return latest is not None and latest >= at
 
-    def seed(self, history: DataFrame) -> None:
-        """Start the table from a history kept elsewhere, row for row, unless it exists."""
+    def seed(self, history: DataFrame, as_of: datetime | None = None) -> None:
+        """Start the table from a history kept elsewhere, row for row, unless it exists.
+
+        Runs up to ``as_of`` count as applied.
+        """
         if not self.exists():
             outcome = F.when(F.col(self.spec.current), KEPT).otherwise(INHERITED)
-            self._create(scd2.with_outcome(history, self.spec, outcome), _BEFORE_ANY_RUN)
+            batch = _BEFORE_ANY_RUN if as_of is None else sortable(as_of)
+            self._create(scd2.with_outcome(history, self.spec, outcome), batch)
 
     def load(self, source: DataFrame, at: datetime | None = None, test_key: bool = True) -> bool:
         """Create the table from ``source`` or merge ``source`` into it, ``at`` a time or UTC now.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.operators import timeline
@@ -11,8 +12,13 @@ from shelfpulse.sources.versioned import VersionedTable
 
 
 def backfill_history(snapshots: DataFrame, table: HistoryTable) -> None:
-    """Start ``table`` from a series of full snapshots, retiring the keys that vanish from them."""
-    table.seed(timeline.from_snapshots(snapshots, table.spec, EXTRACT_TS))
+    """Start ``table`` from a series of full snapshots, retiring the keys that vanish from them.
+
+    Merging later snapshots in ``MergeMode.SNAPSHOT`` carries the history on by the same rule.
+    """
+    if not table.exists():
+        last_snapshot = snapshots.agg(F.max(EXTRACT_TS)).collect()[0][0]
+        table.seed(timeline.from_snapshots(snapshots, table.spec, EXTRACT_TS), last_snapshot)
 
 
 def repair_history(damaged: DataFrame, table: HistoryTable, quarantine: VersionedTable) -> None:

@@ -22,6 +22,9 @@ from shelfpulse.functions.dates import instant
 OUTCOME = "_outcome"
 KEPT, CLOSED, INSERTED = "kept", "closed", "inserted"
 END_BEFORE_CLOSING = "_end_before_closing"
+# A history may have this column, which then tells why each version was closed.
+END_REASON = "end_reason"
+CHANGED, MISSING = "changed", "missing"
 _FLOATING_POINT = (DoubleType, FloatType)
 
 
@@ -34,6 +37,9 @@ class MergeMode(Enum):
     CLOSE_ONLY = "close_only"
     """Close the current version and insert only keys never seen. Null is no change."""
 
+    SNAPSHOT = "snapshot"
+    """As ``FULL``, for a source that lists every key: a key that it lacks is closed too."""
+
 
 @dataclass(frozen=True)
 class HistorySpec:
@@ -75,37 +81,43 @@ def merge_outcomes(
 
     ``past``, the rows closed earlier, never changes; only a close-only merge needs it, for its
     keys. Closing is a left join, which adaptive execution splits if one key has very many current
-    rows, and inserting looks at distinct rows. One full outer join could do neither.
+    rows, and inserting looks at distinct rows. One full outer join could do neither. Stored
+    columns that the source lacks are null in the inserted rows.
     """
-    keys, closes = list(spec.keys), F.col("_closes")
+    keys, before, after = list(spec.keys), F.col("_values"), F.col("_offered")
     stored = current.withColumn("_values", compared_values(current, spec))
     offered = source.withColumn("_values", compared_values(source, spec))
 
     if spec.mode is MergeMode.CLOSE_ONLY:
-        before, after = F.col("_values"), F.col("_offered")
         differs = reduce(operator.or_, [before[name] != after[name] for name in spec.compare])
         seen = current.select(*keys).union(past.select(*keys)).distinct()
         arrivals = offered.join(seen, keys, "left_anti")
     else:
-        differs = F.col("_values") != F.col("_offered")
+        differs = before != after
         held = stored.select(*keys, "_values").distinct()
         arrivals = offered.join(held, [*keys, "_values"], "left_anti")
-
+    reason = F.when(differs, CHANGED)
+    if spec.mode is MergeMode.SNAPSHOT:
+        reason = reason.when(after.isNull(), MISSING)
+
+    closes = F.col("_reason").isNotNull()
+    updates = {
+        OUTCOME: F.when(closes, CLOSED).otherwise(KEPT),
+        END_BEFORE_CLOSING: F.when(closes, F.col(spec.end)),
+        spec.end: F.when(closes, instant(at)).otherwise(F.col(spec.end)),
+        spec.current: ~closes,
+    }
+    if END_REASON in current.columns:
+        updates[END_REASON] = F.col("_reason")
     reviewed = (
         stored.join(offered.select(*keys, F.col("_values").alias("_offered")), keys, "left")
-        .select(*current.columns, differs.eqNullSafe(True).alias("_closes"))
-        .withColumns(
-            {
-                OUTCOME: F.when(closes, CLOSED).otherwise(KEPT),
-                END_BEFORE_CLOSING: F.when(closes, F.col(spec.end)),
-                spec.end: F.when(closes, instant(at)).otherwise(F.col(spec.end)),
-                spec.current: ~closes,
-            }
-        )
-        .drop("_closes")
+        .select(*current.columns, reason.alias("_reason"))
+        .withColumns(updates)
+        .drop("_reason")
     )
-    inserted = open_versions(arrivals.drop("_values"), spec, at)
-    return reviewed.unionByName(with_outcome(inserted, spec, F.lit(INSERTED)))
+    opened = open_versions(arrivals.drop("_values"), spec, at)
+    inserted = with_outcome(opened, spec, F.lit(INSERTED))
+    return reviewed.unionByName(inserted, allowMissingColumns=True)
 
 
 def compared_values(rows: DataFrame, spec: HistorySpec) -> Column:
@@ -142,13 +154,11 @@ def change_rows(outcomes: DataFrame, spec: HistorySpec) -> DataFrame:
         F.col(OUTCOME) == INSERTED, F.lit(["insert"])
     )
     as_it_was = F.col("_change_type") == "update_preimage"
-    return (
-        outcomes.withColumn("_change_type", F.explode(kinds))
-        .withColumns(
-            {
-                spec.end: F.when(as_it_was, F.col(END_BEFORE_CLOSING)).otherwise(F.col(spec.end)),
-                spec.current: as_it_was | F.col(spec.current),
-            }
-        )
-        .drop(OUTCOME, END_BEFORE_CLOSING)
-    )
+    restored = {
+        spec.end: F.when(as_it_was, F.col(END_BEFORE_CLOSING)).otherwise(F.col(spec.end)),
+        spec.current: as_it_was | F.col(spec.current),
+    }
+    if END_REASON in outcomes.columns:
+        restored[END_REASON] = F.when(~as_it_was, F.col(END_REASON))
+    changes = outcomes.withColumn("_change_type", F.explode(kinds))
+    return changes.withColumns(restored).drop(OUTCOME, END_BEFORE_CLOSING)

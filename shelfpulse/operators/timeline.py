@@ -23,7 +23,7 @@ from shelfpulse.operators.ordering import (
     with_max_before,
     with_neighbours,
 )
-from shelfpulse.operators.scd2 import HistorySpec
+from shelfpulse.operators.scd2 import CHANGED, END_REASON, MISSING, HistorySpec
 from shelfpulse.sources.scratch import staged
 
 
@@ -202,20 +202,20 @@ def from_snapshots(snapshots: DataFrame, spec: HistorySpec, taken_at: str) -> Da
     in_time = Window.partitionBy(*spec.keys).orderBy(taken_at)
     successor = F.col("_next_snapshot")
     continues = (F.lag(successor).over(in_time) == time) & (F.lag(values).over(in_time) == values)
-    reason = F.when(~F.lead(time).over(in_time).eqNullSafe(successor), "missing").when(
-        F.lead(values).over(in_time) != values, "changed"
+    reason = F.when(~F.lead(time).over(in_time).eqNullSafe(successor), MISSING).when(
+        F.lead(values).over(in_time) != values, CHANGED
     )
     return (
         listed.join(successors, taken_at)
-        .withColumns({"_opened": F.when(continues, None).otherwise(time), "end_reason": reason})
+        .withColumns({"_opened": F.when(continues, None).otherwise(time), END_REASON: reason})
         .withColumn("_opened", F.max("_opened").over(in_time))
-        .where(F.col("end_reason").isNotNull() | successor.isNull())
+        .where(F.col(END_REASON).isNotNull() | successor.isNull())
         .select(
             *spec.keys,
             *spec.compare,
             F.col("_opened").alias(spec.start),
             successor.alias(spec.end),
             successor.isNull().alias(spec.current),
-            "end_reason",
+            END_REASON,
         )
     )

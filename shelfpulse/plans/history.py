@@ -92,7 +92,7 @@ def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_retire_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of supplier offers from full listings, closing the offers that vanish."""
-    table = _new_history(spark, "offers", OFFERS)
+    table = _new_history(spark, "offers", replace(OFFERS, mode=MergeMode.SNAPSHOT))
     rebuild.backfill_history(read_table(spark, data_dir, SUPPLY_EXTRACTS), table)
     return table.read()
 

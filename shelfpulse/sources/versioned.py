@@ -164,9 +164,13 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: Batch, max_folders: int = 64) -> Version:
         """Add ``rows``, and rewrite with them any slice that has come to lie in ``max_folders``.
 
-        That keeps a stream of small batches from leaving ever more files to list and open.
+        That keeps a stream of small batches from leaving ever more files to list and open. Rows
+        without a slice get one per ``max_folders`` versions, so each is rewritten once at most.
         """
-        held = latest.folders if (latest := self.latest()) else []
+        latest = self.latest()
+        held, number = (latest.folders, latest.number + 1) if latest else ([], 0)
+        if SLICE not in rows.columns:
+            rows = rows.withColumn(SLICE, F.lit(str(number // max_folders)))
         counts = Counter(folder.slice for folder in held)
         scattered = [folder for folder in held if counts[folder.slice] >= max_folders]
         if scattered:

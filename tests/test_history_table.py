@@ -1,6 +1,7 @@
 """Stored history tables: first load, merges, change feed, and stops at every point."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfpulse.jobs.extracts import FeedTotals, merge_extracts, validate_extracts
 from shelfpulse.jobs.history import HistoryTable
-from shelfpulse.jobs.rebuild import repair_history
+from shelfpulse.jobs.rebuild import backfill_history, repair_history
 from shelfpulse.operators.quality import DataQualityError
-from shelfpulse.operators.scd2 import HistorySpec
+from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.plans import history_sql
-from shelfpulse.plans.history import CUSTOMERS
+from shelfpulse.plans.history import CUSTOMERS, OFFERS
 from shelfpulse.sources.tables import read_table
 from shelfpulse.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, table
@@ -188,6 +189,16 @@ def test_validation_stores_accepted_rows_apart_from_the_quarantine(spark, tmp_pa
     )
 
 
+def test_snapshot_merges_carry_a_backfill_on(spark, awkward, database, tmp_path):
+    snapshots = read_table(spark, awkward, "supply_extracts").drop("ps_comment")
+    offers = HistoryTable(spark, f"{database}.offers", replace(OFFERS, mode=MergeMode.SNAPSHOT))
+    backfill_history(snapshots.where("month(extract_ts) < 10"), offers)
+    assert len(merge_extracts(offers, snapshots, str(tmp_path))) == 2
+    assert_matches_sql(offers.read(), history_sql.SCD2_RETIRE_MISSING_SQL, awkward)
+    with_reason = offers.changes(1).where("end_reason IS NOT NULL").select("_change_type")
+    assert_same_rows(with_reason.distinct(), [("update_postimage",)])
+
+
 def test_a_repair_quarantines_what_it_sets_aside_and_can_be_restarted(
     spark, database, tmp_path, stop_at_commit
 ):

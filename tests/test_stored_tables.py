@@ -50,6 +50,14 @@ def test_appending_gathers_a_scattered_slice(spark, tmp_path):
     assert sorted(in_force) == [("1", 3), ("2", 1)]
 
 
+def test_unsliced_appends_are_gathered_once(spark, tmp_path):
+    stored = VersionedTable(spark, tmp_path)
+    for batch in range(5):
+        stored.append(counts(spark, (batch, 1)), batch, max_folders=2)
+    assert_same_rows(stored.read(), [(batch, 1) for batch in range(5)])
+    assert sorted(folder.version for folder in stored.version().folders) == [2, 4, 4]
+
+
 def test_an_upsert_rewrites_only_its_slices_and_only_once(spark, tmp_path, stop_at_commit):
     totals = UpsertTable(spark, tmp_path, "k % 2")
     totals.upsert(counts(spark, (1, 1), (2, 1), (3, 1)), 0, add_up)
