@@ -20,6 +20,7 @@ from shelfpulse.operators.reports import label_counts
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.plans.history import CUSTOMERS
 from shelfpulse.plans.index import all_queries
+from shelfpulse.session import session_builder
 from shelfpulse.sources import files
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
 from shelfpulse.sources.upsert import DEFAULT_BUCKETS
@@ -143,8 +144,7 @@ def _add_buckets_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("shelfpulse")
-    return builder.config("spark.ui.enabled", "false").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _sources(spark: SparkSession, options: Options) -> Sources:

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from shelfpulse.session import session_builder
 from shelfpulse.sources import files
 from shelfpulse.sources.scratch import new_database
 from tests.datasets import awkward_tables, write_folder
@@ -17,12 +17,12 @@ from tests.datasets import awkward_tables, write_folder
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.sql.maxMetadataStringLength", "2000")

@@ -1,5 +1,6 @@
 """Every exact query against its SQL definition, on sample data and on made-up awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from importlib import import_module
 
@@ -25,38 +26,42 @@ CALENDARS = {
     "february": (date(1993, 2, 1), 28),
 }
 
+CASES = [
+    *[(data, name) for data in ("sample", "awkward") for name in EXACT],
+    *[("empty", name) for name in EXACT if name not in REPEATS],
+    *[(data, name) for data in CALENDARS for name in (*ON_A_CALENDAR, "demand_reconciliation")],
+]
+
 
 def check(spark, name, data_dir):
     query = EXACT[name]
-    result = query(spark, str(data_dir))
+    result = query(spark.newSession(), str(data_dir))
     sql = getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL")
     assert_matches_sql(result, sql, data_dir)
-    return result
-
-
-@pytest.fixture(scope="module", params=CALENDARS)
-def short_calendar(request, tmp_path_factory):
-    tables = awkward_tables(1, *CALENDARS[request.param])
-    return write_folder(tmp_path_factory.mktemp(request.param), tables)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, data_root, name):
-    plan = plan_of(check(spark, name, data_root / "sf0.001"))
+    plan = plan_of(result)
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_step not in plan
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_data(spark, awkward, name):
-    check(spark, name, awkward)
+@pytest.fixture(scope="module")
+def folders(data_root, awkward, empty, tmp_path_factory):
+    short = {
+        data: write_folder(tmp_path_factory.mktemp(data), awkward_tables(1, *calendar))
+        for data, calendar in CALENDARS.items()
+    }
+    return {"sample": data_root / "sf0.001", "awkward": awkward, "empty": empty} | short
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT if name not in REPEATS])
-def test_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The selected cases, run several at a time because each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(data, name): pool.submit(check, spark, name, folders[data]) for data, name in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [*ON_A_CALENDAR, "demand_reconciliation"])
-def test_short_calendars(spark, short_calendar, name):
-    check(spark, name, short_calendar)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_matches_its_sql(checks, data, name):
+    checks[data, name].result()

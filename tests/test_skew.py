@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators import ordering
 from shelfpulse.operators.skew import HotKeys
-from tests.support import assert_same_rows, plan_of, table
+from shelfpulse.plans import customers, customers_sql, demand, demand_sql
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, table
 
 
 def in_order():
@@ -81,3 +82,24 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, without_broadcasts):
     joined = hot.join(facts, lookup, "pk").withColumn("task", F.spark_partition_id())
     assert_same_rows(joined.drop("task"), facts.join(lookup, facts.fk == lookup.pk))
     assert joined.where("fk = 7").select("task").distinct().count() > 3
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (demand.demand_by_segment, demand_sql.DEMAND_BY_SEGMENT_SQL),
+        (customers.spend_by_demand_class, customers_sql.SPEND_BY_DEMAND_CLASS_SQL),
+    ],
+    ids=["demand", "spend"],
+)
+def test_salting_changes_no_result(spark, awkward, without_broadcasts, monkeypatch, query, sql):
+    find, found = HotKeys.find, []
+
+    def find_with_tiny_tasks(rows, column):
+        hot = find(rows, column, rows_per_task=3)
+        found.append(hot.tasks)
+        return hot
+
+    monkeypatch.setattr(HotKeys, "find", find_with_tiny_tasks)
+    assert_matches_sql(query(spark, awkward), sql, awkward)
+    assert found and all(found)
