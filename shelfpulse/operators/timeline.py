@@ -68,14 +68,15 @@ def join_as_of(
     """Add ``version_start`` and the ``attributes`` that were valid at 00:00 of each fact's day.
 
     Every fact comes back exactly once, with nulls if no version was valid. Overlaps are settled
-    as in :func:`as_of`. Each distinct key and day is looked up once, and only among the distinct
-    periods that touch its block of days, so the work does not grow as facts times versions.
+    as in :func:`as_of`. Periods are cut into blocks of days, where only the winner of equal pieces
+    stays, and each distinct key and day is looked up once in its block. So ``block_days`` alone
+    bounds what meets in a task, however many facts and versions a key has.
     """
     calendar = Calendar.spanning(facts, day)
     keys = [f"_key_{index}" for index in range(len(fact_keys))]
 
     def block(of: Column) -> Column:
-        return F.floor(calendar.position(of) / block_days)
+        return F.floor(calendar.position(of) / block_days).cast("int")
 
     precedence = [F.desc("version_start"), *ascending(*attributes)]
     periods = history.where(has_key(spec)).select(
@@ -85,10 +86,15 @@ def join_as_of(
         F.col(spec.start).alias("version_start"),
         *attributes,
     )
-    periods = first_per_group(periods.where("_from <= _to"), [*keys, "_from", "_to"], precedence)
     blocks = F.explode(F.sequence(block(F.col("_from")), block(F.col("_to"))))
+    block_start = F.date_add(calendar.first_day, F.col("_block") * block_days)
+    within_block = {
+        "_from": F.greatest("_from", block_start),
+        "_to": F.least("_to", F.date_add(block_start, block_days - 1)),
+    }
+    pieces = periods.where("_from <= _to").withColumn("_block", blocks).withColumns(within_block)
     # Spark's size estimate overlooks that periods repeat per block, so it must not broadcast them.
-    periods = periods.withColumn("_block", blocks).hint("merge")
+    pieces = first_per_group(pieces, [*keys, "_block", "_from", "_to"], precedence).hint("merge")
 
     lookup = {key: F.col(name) for key, name in zip(keys, fact_keys)} | {"_day": day}
     asking = facts.withColumns(lookup)
@@ -96,7 +102,7 @@ def join_as_of(
         asking.select(*lookup)
         .distinct()
         .withColumn("_block", block(F.col("_day")))
-        .join(periods, [*keys, "_block"])
+        .join(pieces, [*keys, "_block"])
         .where(F.col("_day").between(F.col("_from"), F.col("_to")))
     )
     answers = first_per_group(valid, [*keys, "_block", "_day"], precedence)
