@@ -55,9 +55,9 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
 
 
-def hour_number(moment: Column) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(moment.cast("date")) * 24 + F.hour(moment)
+def wall_clock_seconds(moment: Column) -> Column:
+    """Seconds from the start of 1970 to a ``timestamp_ntz``, with their fraction."""
+    return (moment - instant(datetime(1970, 1, 1))).cast("decimal(20,6)")
 
 
 def first_midnight(moment: Column) -> Column:

@@ -6,18 +6,26 @@ work inside the blocks, and let only a row or two per block meet again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from shelfpulse.functions.dates import wall_clock_seconds
 from shelfpulse.functions.numbers import or_zero
+from shelfpulse.operators.skew import shuffle_partitions
 from shelfpulse.sources.scratch import staged
 
 # Window frames: the rows up to the current one, with it and without it.
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 
+TIME_BLOCK = "_time_block"
+_MOST_TIME_BLOCKS = 2000
+
 
 def ascending(*columns: str) -> list[Column]:
     """Sort orders that put the smallest value first and nulls last."""
@@ -34,6 +42,22 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def with_time_block(rows: DataFrame, moment: str) -> DataFrame:
+    """Add :data:`TIME_BLOCK`, which cuts time into stretches of about equally many rows.
+
+    The borders are quantiles of ``moment``, from one pass over that column. Unlike fixed hours or
+    days, they split a hot key's rows however closely those follow each other.
+    """
+    count = min(4 * shuffle_partitions(rows), _MOST_TIME_BLOCKS)
+    has_zone = isinstance(rows.schema[moment].dataType, TimestampType)
+    seconds = F.col(moment) if has_zone else wall_clock_seconds(F.col(moment))
+    timed = rows.withColumn("_time", seconds.cast("double"))
+    borders = timed.approxQuantile("_time", [n / count for n in range(1, count)], 0.5 / count)
+    splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
+    blocks = Bucketizer(splits=splits, inputCol="_time", outputCol=TIME_BLOCK)
+    return blocks.transform(timed).drop("_time").withMetadata(TIME_BLOCK, {})
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],

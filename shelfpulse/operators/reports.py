@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfpulse.functions.dates import hour_number
 from shelfpulse.functions.rules import canonical
-from shelfpulse.operators.ordering import ascending, with_neighbours
+from shelfpulse.operators.ordering import TIME_BLOCK, ascending, with_neighbours
 from shelfpulse.operators.scd2 import HistorySpec, compared_values
 from shelfpulse.operators.timeline import has_key, usable_versions
 
@@ -64,7 +63,7 @@ def change_causes(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
     versions = usable_versions(history, spec).withColumn("_values", compared_values(history, spec))
     return (
-        with_neighbours(versions, spec.keys, spec.start, hour_number(start), {"_before": values})
+        with_neighbours(versions, spec.keys, spec.start, F.col(TIME_BLOCK), {"_before": values})
         .where(before.isNotNull())
         .select(
             F.year(start).alias("change_year"),

@@ -19,13 +19,18 @@ _HOTTEST = 200
 _WIDEST = 50_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions a shuffle of ``rows`` goes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(rows: DataFrame, key: str) -> DataFrame:
     """Shuffle by a ``key`` that has a bounded number of rows, onto all shuffle partitions.
 
     Adaptive execution merges partitions by their bytes. That leaves too few tasks for a step that
     expands each row or computes much on it.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(shuffle_partitions(rows), key)
 
 
 @dataclass(frozen=True)

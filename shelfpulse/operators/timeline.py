@@ -1,7 +1,7 @@
 """Reading, checking and rebuilding type 2 histories.
 
 A version is valid from its start up to, but not including, its end; a null end is open. Windows
-over one key's versions are split by hour, so a key that changes constantly stays parallel.
+over one key's versions are split into time blocks, so a key that changes constantly stays parallel.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import first_midnight, hour_number, instant
-from shelfpulse.functions.numbers import or_zero
+from shelfpulse.functions.dates import first_midnight, instant
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.ordering import (
+    TIME_BLOCK,
     ascending,
     first_per_group,
     with_max_before,
     with_neighbours,
+    with_time_block,
 )
 from shelfpulse.operators.scd2 import CHANGED, END_REASON, MISSING, HistorySpec
 from shelfpulse.sources.scratch import staged
@@ -117,30 +118,31 @@ def audit(history: DataFrame, spec: HistorySpec) -> DataFrame:
     if it starts after that. A ``sound`` key has one current row and none of these faults.
     """
     start, end, current = F.col(spec.start), F.col(spec.end), F.col(spec.current)
-    copies, void = F.col("copies"), F.col("void")
-    never = F.lit("+99999-01-01").cast("timestamp_ntz")
-    periods = (
-        history.where(has_key(spec))
-        .groupBy(*spec.keys, spec.start, spec.end)
+    void, never = is_void(spec), F.lit("+99999-01-01").cast("timestamp_ntz")
+    counts = {
+        "versions": F.count("*"),
+        "current_rows": F.count_if(current),
+        "flag_errors": F.count_if(current != end.isNull()),
+        "void_rows": F.count_if(void),
+    }
+    per_start = (
+        with_time_block(history.where(has_key(spec)), spec.start)
+        .groupBy(*spec.keys, TIME_BLOCK, spec.start)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_if(current).alias("current_rows"),
-            F.count_if(current != end.isNull()).alias("flag_errors"),
+            *[count.alias(name) for name, count in counts.items()],
+            F.max(F.when(~void, F.coalesce(end, never))).alias("until"),
         )
-        .withColumns({"void": is_void(spec), "until": F.coalesce(end, never)})
     )
     chained = with_max_before(
-        periods, [*spec.keys, "void"], [spec.start, "until"], hour_number(start), "until", "reached"
+        per_start, spec.keys, [spec.start], F.col(TIME_BLOCK), "until", "reached"
     )
-    # Each further copy of a period overlaps the first one.
-    overlaps = copies - F.when(start < F.col("reached"), 0).otherwise(1)
+    # Of the periods that share a start, all but one overlap that one.
+    periods, reached = F.col("versions") - F.col("void_rows"), F.col("reached")
+    overlaps = F.when(start < reached, periods).otherwise(F.greatest(periods - 1, F.lit(0)))
     report = chained.groupBy(*spec.keys).agg(
-        F.sum(copies).alias("versions"),
-        F.sum("current_rows").alias("current_rows"),
-        F.sum("flag_errors").alias("flag_errors"),
-        or_zero(F.sum(F.when(void, copies))).alias("void_rows"),
-        or_zero(F.sum(F.when(~void, overlaps))).alias("overlap_rows"),
-        F.count_if(~void & (start > F.col("reached"))).alias("gap_rows"),
+        *[F.sum(name).alias(name) for name in counts],
+        F.sum(overlaps).alias("overlap_rows"),
+        F.count_if((periods > 0) & (start > reached)).alias("gap_rows"),
     )
     faults = sum(F.col(name) for name in ("flag_errors", "void_rows", "overlap_rows", "gap_rows"))
     return report.withColumn("sound", (F.col("current_rows") == 1) & (faults == 0))
@@ -153,8 +155,8 @@ def beyond_repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def usable_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One row per key and start: the longest lasting, then the one with the smallest values."""
-    usable = history.where(has_key(spec) & ~is_void(spec))
+    """One row per key and start, with its time block: the longest lasting, then the smallest."""
+    usable = with_time_block(history.where(has_key(spec) & ~is_void(spec)), spec.start)
     precedence = [F.desc_nulls_first(spec.end), *ascending(*spec.compare)]
     return first_per_group(usable, [*spec.keys, spec.start], precedence)
 
@@ -167,26 +169,26 @@ def repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def chain(states: DataFrame, spec: HistorySpec) -> DataFrame:
     """Turn one row per key and start into versions: runs of equal values, joined end to start.
 
-    The last version of a key ends where its last row does, or stays open if ``states`` has no
-    end column.
+    ``states`` come :func:`with_time_block`. The last version of a key ends where its last row
+    does, or stays open if there is no end column.
     """
     if spec.end not in states.columns:
         states = states.withColumn(spec.end, F.lit(None).cast(states.schema[spec.start].dataType))
     start, end, values = F.col(spec.start), F.col(spec.end), F.struct(*spec.compare)
-    opens, hour = F.col("_opens"), hour_number(start)
+    opens, block = F.col("_opens"), F.col(TIME_BLOCK)
     marked = with_neighbours(
-        states, spec.keys, spec.start, hour, {"_before": values}, {"_next_start": start}
+        states, spec.keys, spec.start, block, {"_before": values}, {"_next_start": start}
     ).withColumn("_opens", ~values.eqNullSafe(F.col("_before")))
 
     # A key's last row stays for now, even if it opens nothing: it knows where the chain ends.
     borders = marked.where(opens | F.col("_next_start").isNull())
     border = F.when(opens, start).otherwise(end)
-    linked = with_neighbours(borders, spec.keys, spec.start, hour, following={"_border": border})
+    linked = with_neighbours(borders, spec.keys, spec.start, block, following={"_border": border})
     ends = F.when(F.col("_next_start").isNull(), end).otherwise(F.col("_border"))
     return (
         linked.where(opens)
         .withColumns({spec.end: ends, spec.current: ends.isNull()})
-        .drop("_before", "_next_start", "_opens", "_border")
+        .drop("_before", "_next_start", "_opens", "_border", TIME_BLOCK)
     )
 
 
@@ -201,7 +203,7 @@ def from_snapshots(snapshots: DataFrame, spec: HistorySpec, taken_at: str) -> Da
     times = snapshots.select(taken_at).distinct()
     # Staging tells Spark how few the times are, or it would shuffle all rows by their snapshot.
     successors = staged(
-        with_neighbours(times, [], taken_at, hour_number(time), following={"_next_snapshot": time})
+        with_neighbours(times, [], taken_at, time.cast("date"), following={"_next_snapshot": time})
     )
     listed = snapshots.select(*spec.keys, taken_at, *spec.compare).distinct()
 

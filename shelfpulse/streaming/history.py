@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.operators.extracts import EXTRACT_TS
-from shelfpulse.operators.ordering import ascending, first_per_group
+from shelfpulse.operators.ordering import ascending, first_per_group, with_time_block
 from shelfpulse.operators.scd2 import HistorySpec
 from shelfpulse.operators.timeline import chain, has_key
 from shelfpulse.sources import files
@@ -41,6 +41,8 @@ class ExtractHistory:
         return self.history.read()
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
+        if self.history.has_applied(batch):
+            return
         keys = list(self.spec.keys)
         precedence = [F.desc(LOADED_AT), *ascending(*self.spec.compare)]
         named = rows.select(*keys).distinct()
@@ -52,8 +54,9 @@ class ExtractHistory:
             return stored.join(named, keys, "left_anti").unionByName(rebuilt)
 
         self.observations.upsert(rows, batch, keep_latest)
+        observed = self.observations.read(self.observations.version().written())
         states = (
-            self.observations.read(self.observations.version().written())
+            with_time_block(observed, EXTRACT_TS)
             .join(named, keys)
             .withColumn(self.spec.start, F.col(EXTRACT_TS))
             .drop(EXTRACT_TS, LOADED_AT)

@@ -1,6 +1,7 @@
 """The steps that split hot groups give what the plain steps give, and do spread the work."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -58,6 +59,17 @@ def test_the_largest_earlier_value_is_carried_across_blocks(rows):
     )
 
 
+def test_time_blocks_split_a_burst_and_keep_time_order(spark):
+    # The clocks of the session's zone skip the hour after this midnight.
+    midnight = datetime(1994, 10, 16)
+    burst = [midnight + timedelta(microseconds=step) for step in range(600)]
+    trickle = [midnight + timedelta(minutes=step) for step in range(-200, 200)]
+    rows = table(spark, "at TIMESTAMP_NTZ", [(at,) for at in burst + trickle])
+    blocks = [block for _, block in sorted(ordering.with_time_block(rows, "at").collect())]
+    assert blocks == sorted(blocks)
+    assert max(map(blocks.count, blocks)) < 100
+
+
 def test_running_totals_are_carried_across_ranges(rows, without_broadcasts):
     before = F.sum("v").over(in_order().rowsBetween(*ordering.BEFORE))
     assert_same_rows(
