@@ -46,7 +46,7 @@ def _new_rows(
     until = until or _past_last_load(sources.loaded(since=reached), names)
     for mark in (begun, until):
         if mark is not None and (reached is None or mark > reached):
-            yield sortable(mark), sources.loaded(reached, mark)
+            yield sortable(mark), sources.loaded(reached, mark if mark < datetime.max else None)
             reached = mark
 
 
@@ -58,4 +58,6 @@ def _mark(table: VersionedTable) -> datetime | None:
 def _past_last_load(sources: Sources, names: Sequence[str]) -> datetime:
     times = reduce(DataFrame.union, [sources.table(name).select(LOADED_AT) for name in names])
     latest = times.agg(F.max(LOADED_AT)).collect()[0][0]
-    return datetime.min if latest is None else latest + timedelta(microseconds=1)
+    if latest is None:
+        return datetime.min
+    return latest + timedelta.resolution if latest < datetime.max else latest

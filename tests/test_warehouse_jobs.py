@@ -128,6 +128,14 @@ def test_refreshes_add_up_to_a_full_run_without_rereading_old_rows(
         assert_matches_sql(result_of(state), FROM_SCRATCH[job], awkward)
 
 
+def test_a_refresh_takes_rows_loaded_at_the_end_of_time(spark, awkward, sources, tmp_path):
+    lines = sources.lines.withColumn("loaded_at", instant(datetime.max))
+    stamped = Sources.of(spark, sources.tables() | {sources.names.lines: lines})
+    state = CustomerState(spark, str(tmp_path))
+    incremental.refresh_customers(state, stamped)
+    assert_matches_sql(state.metrics(), FROM_SCRATCH["customers"], awkward)
+
+
 def test_models_are_readable_from_sql_as_views(spark, awkward):
     quality.model_views_tested(spark, awkward)
     assert spark.catalog.getTable("product_demand").isTemporary
