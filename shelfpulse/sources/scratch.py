@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import ensure_database
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -48,10 +50,21 @@ def staged(rows: DataFrame) -> DataFrame:
     The result is computed once however often it is used, outlives lost executors, and has a
     known size from which Spark can choose a join strategy.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like :func:`staged` whose copies are removed when the block ends.
+
+    They all lie in one folder that is made for the block, and only that folder is removed.
+    """
+    folder = new_folder(spark, "stage")
+    try:
+        yield lambda rows: _stored(rows, files.join(folder, new_name("rows")))
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -64,3 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
