@@ -17,7 +17,7 @@ from pyspark.sql.types import TimestampType
 from shelfpulse.functions.dates import wall_clock_seconds
 from shelfpulse.functions.numbers import or_zero
 from shelfpulse.operators.skew import shuffle_partitions
-from shelfpulse.sources.scratch import staged
+from shelfpulse.sources.scratch import Stage, staged
 
 # Window frames: the rows up to the current one, with it and without it.
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -126,6 +126,7 @@ def with_running_totals(
     order: Sequence[Column],
     amounts: Mapping[str, Column],
     keys: Sequence[str] = (),
+    stage: Stage = staged,
 ) -> DataFrame:
     """Add ``<name>_before``, an amount summed over all earlier rows, and ``<name>_total``.
 
@@ -134,7 +135,7 @@ def with_running_totals(
     range, one row per shuffle partition and group, are accumulated in one place.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = staged(ranged)
+    ranged = stage(ranged)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     ranges = Window.partitionBy(*keys).orderBy("_range")
     earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(*BEFORE)
