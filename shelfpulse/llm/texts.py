@@ -64,7 +64,8 @@ def per_text(
 
 def filled(texts: pa.Array) -> pa.Array:
     """The texts with 64-bit offsets, as the functions here take them, and nulls as empty."""
-    return texts.cast(pa.large_string()).fill_null("")
+    # Concatenating starts the offsets at 0. Otherwise Arrow's ascii_lower misreads a cast slice.
+    return pa.concat_arrays([texts]).cast(pa.large_string()).fill_null("")
 
 
 def utf8_bytes(texts: pa.Array) -> Runs:
