@@ -23,6 +23,8 @@ from shelfpulse.sources.scratch import workspace
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _LENGTH_BITS = 8
+# The phrases per byte of a rival that stands for all languages that were not learned.
+_UNKNOWN_PHRASES = 0.75
 
 
 class Language(NamedTuple):
@@ -80,9 +82,10 @@ def fit_languages(
 def language_of(text: Column | str, languages: list[Language]) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``bits_per_byte``, from the whole text alone.
 
-    ``score`` is the winner's share when every further phrase divides a language's odds by e. Ties
-    go to the first name. A text that is null or has no letter, and any text if no language was
-    learned, is ``und`` with score 0 and no ``bits_per_byte``.
+    ``score`` is the winner's share when every further phrase divides a language's odds by e. It is
+    near 0 for a text that falls apart into single bytes in all languages, such as one in another
+    script. Ties go to the first name. A text that is null or has no letter, and any text if no
+    language was learned, is ``und`` with score 0 and no ``bits_per_byte``.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -93,7 +96,8 @@ def language_of(text: Column | str, languages: list[Language]) -> Column:
         phrases = np.array([stream.phrase_counts(language.automaton) for language in languages])
         bits = phrases * costs[:, None]
         fewest = bits.min(axis=0)
-        share = 1 / np.exp((fewest - bits) / costs.max()).sum(axis=0)
+        unknown = phrases.min(axis=0) - _UNKNOWN_PHRASES * stream.lengths
+        share = np.exp(-np.logaddexp.reduce([*(fewest - bits) / costs.max(), unknown]))
         names = np.array([language.name for language in languages], object)[bits.argmin(axis=0)]
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         return [
