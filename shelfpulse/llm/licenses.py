@@ -76,25 +76,25 @@ def license_matches(docs: DataFrame, templates: DataFrame, scan: Scan = Scan())
         known = stage(known)
         wanted = known.select("template", F.explode(F.array_distinct("shingles")).alias("shingle"))
         vocabulary = broadcast_if_few(wanted.select("shingle").distinct())
-        shingled = docs.select("doc_id", F.posexplode(hashes).alias("position", "shingle"))
+        shingled = docs.select(_document(), F.posexplode(hashes).alias("position", "shingle"))
         hits = stage(shingled.join(vocabulary, "shingle", "left_semi"))
 
         retrieved = (
             _window_bands(hits, scan)
             .join(broadcast_if_few(stage(_piece_bands(known, scan))), "band")
-            .select("doc_id", "template")
+            .select("document", "template")
             .distinct()
         )
         size = F.size(F.array_distinct("shingles")).alias("size")
         return staged(
             hits.join(broadcast_if_few(wanted), "shingle")
-            .groupBy("doc_id", "template")
+            .groupBy("document", "template")
             .agg(F.size(F.collect_set("shingle")).alias("held"))
-            .join(retrieved, ["doc_id", "template"], "left_semi")
+            .join(retrieved, ["document", "template"], "left_semi")
             .join(known.select("template", "license", "family", size), "template")
             .withColumn("containment", F.col("held") / F.col("size"))
             .where(F.col("containment") >= scan.containment)
-            .select("doc_id", "license", "family", "containment")
+            .select("document.doc_id", "license", "family", "containment")
         )
 
 
@@ -112,31 +112,35 @@ def document_licenses(docs: DataFrame, templates: DataFrame, scan: Scan = Scan()
             & (other.containment > own.containment),
         )
 
-    key = F.struct("doc_id").alias("key")
     matches = F.collect_list(F.struct("license", "family", "containment"))
     found = (
         license_matches(docs, templates, scan)
-        .groupBy(key)
+        .groupBy(_document())
         .agg(matches.alias("matches"), F.max("containment").alias("containment"))
     )
     names = F.sort_array(F.array_distinct(F.filter("matches", is_unbeaten)["license"]))
     return (
-        docs.select(key)
-        .join(found, "key", "left")
+        docs.select(_document())
+        .join(found, "document", "left")
         .select(
-            "key.doc_id",
+            "document.doc_id",
             F.coalesce(names, F.array()).alias("licenses"),
             F.coalesce("containment", F.lit(0.0)).alias("containment"),
         )
     )
 
 
+def _document() -> Column:
+    """The id in a struct, which is never null and so joins like any other value."""
+    return F.struct("doc_id").alias("document")
+
+
 def _window_bands(hits: DataFrame, scan: Scan) -> DataFrame:
     """Every window's bands, in each width that some piece may use."""
     latest = F.floor(F.col("position") / scan.stride)
     windows = (
         hits.withColumn("window", F.explode(F.array(latest - 1, latest)))
-        .groupBy("doc_id", "window")
+        .groupBy("document", "window")
         .agg(F.sort_array(F.collect_set("shingle")).alias("shingles"))
     )
     bands = computed_once(
@@ -145,7 +149,7 @@ def _window_bands(hits: DataFrame, scan: Scan) -> DataFrame:
             *[_bands(signature, width, scan) for width in sorted(set(scan.band_widths()))]
         ),
     )
-    return windows.select("doc_id", F.explode(bands).alias("band"))
+    return windows.select("document", F.explode(bands).alias("band"))
 
 
 def _piece_bands(known: DataFrame, scan: Scan) -> DataFrame:
