@@ -99,7 +99,8 @@ class _Element:
     def tag_kind(self) -> str:
         if self.is_furniture:
             return "furniture"
-        if self.name in _PROSE or self.name in _LISTS:
+        is_layout_cell = self.name == "td" and self.holds_blocks
+        if self.name in _PROSE or self.name in _LISTS and not is_layout_cell:
             return "paragraph" if self.name in _PROSE else "list"
         return "container" if self.holds_blocks else "box"
 
