@@ -36,7 +36,7 @@ PATTERNS = {
 _SENSITIVE_ENDINGS = (
     (r"(password|passwd|passphrase|secret|credentials?)( (value|string|hex|b64|base64))?", 1.0),
     (r"(api|access|private|secret|signing|encryption|master|account|license) ?key( base)?", 1.0),
-    (r"token|\b(pass|pwd|pw|psk|authorization|bearer)", 0.9),
+    (r"token|\b(pass|pwd|pw|psk|authorization|bearer)", 0.85),
     (r"\b(auth|key|salt|pin)", 0.55),
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+(?:64)?")
