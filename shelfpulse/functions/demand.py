@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.numbers import as_double, or_zero, ratio
+from shelfpulse.functions.numbers import as_double, as_fraction, or_zero, ratio
 
 MOMENTS = ("demand_periods", "qty_sum", "qty_squares")
 
@@ -80,25 +80,36 @@ def demand_measures(periods: Column) -> dict[str, Column]:
     }
 
 
-def demand_class(thresholds: DemandThresholds = DEFAULT_THRESHOLDS) -> Column:
-    """The class of a daily series from its ``ADI`` and ``cv2``; lumpy where they are undefined."""
-    # Dropping the last bits keeps a series that lies exactly on a border on its proper side.
-    adi, cv2 = F.col("ADI"), F.round("cv2", 12)
-    quadrant = _quadrant(adi, cv2, thresholds)
+def demand_class(periods: Column, thresholds: DemandThresholds = DEFAULT_THRESHOLDS) -> Column:
+    """The class of a daily series from its moments and measures; lumpy where those are undefined."""
+    adi = F.col("ADI")
+    quadrant = _quadrant(adi < thresholds.adi, _cv2_beyond(thresholds.cv2, periods) < 0)
+    is_smooth = (adi < thresholds.smooth_adi) & (_cv2_beyond(thresholds.smooth_cv2, periods) <= 0)
     return (
-        F.when((adi < thresholds.smooth_adi) & (cv2 <= thresholds.smooth_cv2), SMOOTH)
-        .when(quadrant != SMOOTH, quadrant)
-        .otherwise(LUMPY)
+        F.when(F.col("cv2").isNull(), LUMPY)
+        .when(is_smooth, SMOOTH)
+        .otherwise(F.coalesce(F.nullif(quadrant, F.lit(SMOOTH)), F.lit(LUMPY)))
     )
 
 
 def quadrant_class(thresholds: DemandThresholds = DEFAULT_THRESHOLDS) -> Column:
     """The textbook quadrant from ``ADI`` and ``cv2``; null where they are undefined."""
-    return _quadrant(F.col("ADI"), F.round("cv2", 9), thresholds)
+    return _quadrant(F.col("ADI") < thresholds.adi, F.round("cv2", 9) < thresholds.cv2)
 
 
-def _quadrant(adi: Column, cv2: Column, thresholds: DemandThresholds) -> Column:
-    frequent, steady = adi < thresholds.adi, cv2 < thresholds.cv2
-    return F.when(frequent, F.when(steady, SMOOTH).when(~steady, ERRATIC)).when(
-        ~frequent, F.when(steady, INTERMITTENT).when(~steady, LUMPY)
+def _cv2_beyond(border: float, periods: Column) -> Column:
+    """The sign of ``cv2 - border``, from the moments without a division and so without rounding.
+
+    Only a series with quantities near the limit of their type falls back on the double.
+    """
+    (top, bottom), count, total = as_fraction(border), periods.cast("long"), F.col("qty_sum")
+    excess = F.try_subtract(
+        F.try_multiply(F.col("qty_squares"), count * count * bottom),
+        F.try_multiply(F.try_multiply(total, total), (count - 1) * top + count * bottom),
     )
+    return F.coalesce(F.sign(excess), F.sign(F.col("cv2") - border))
+
+
+def _quadrant(frequent: Column, steady: Column) -> Column:
+    classes = F.lit([LUMPY, INTERMITTENT, ERRATIC, SMOOTH])
+    return F.get(classes, 2 * frequent.cast("int") + steady.cast("int"))

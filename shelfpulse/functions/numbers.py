@@ -7,6 +7,7 @@ They become doubles only in ratios and in final results.
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def as_double(value: Column | str | float) -> Column:
     return (F.col(value) if isinstance(value, str) else F.lit(value)).cast("double")
 
 
+def as_fraction(number: float) -> tuple[int, int]:
+    """The numerator and denominator of a number as it is written: 49 and 100 for 0.49."""
+    return Fraction(number).limit_denominator().as_integer_ratio()
+
+
 def ratio(dividend: Column | str | float, divisor: Column | str | float) -> Column:
     """The quotient as a double; null where the divisor is 0."""
     return F.try_divide(as_double(dividend), as_double(divisor))

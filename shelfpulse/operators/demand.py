@@ -111,8 +111,9 @@ def classify(
     series: DataFrame, calendar: Calendar, thresholds: DemandThresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Add the :data:`DEMAND_COLUMNS` to rows that hold the moments of a daily series."""
-    measured = series.withColumns(demand_measures(F.lit(calendar.days)))
-    return measured.withColumn("demand_class", demand_class(thresholds))
+    days = F.lit(calendar.days)
+    measured = series.withColumns(demand_measures(days))
+    return measured.withColumn("demand_class", demand_class(days, thresholds))
 
 
 def product_demand(

@@ -163,12 +163,13 @@ def class_transitions(
     year = F.col("year")
     first = F.greatest(F.make_date(year, F.lit(1), F.lit(1)), calendar.first_day)
     last = F.least(F.make_date(year, F.lit(12), F.lit(31)), calendar.last_day)
+    days = F.datediff(last, first) + 1
     sold = (
         spread_by(daily_demand(lines, calendar), "partkey")
         .groupBy("partkey", F.year("day").alias("year"))
         .agg(*moments(F.col("qty")))
-        .withColumns(demand_measures(F.datediff(last, first) + 1))
-        .select("partkey", F.struct(year, demand_class(thresholds)).alias("entry"))
+        .withColumns(demand_measures(days))
+        .select("partkey", F.struct(year, demand_class(days, thresholds)).alias("entry"))
         .groupBy("partkey")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("classes"))
     )
@@ -202,7 +203,7 @@ def classes_by_thresholds(
     verdicts = [
         F.struct(
             *[as_double(border).alias(name) for name, border in asdict(thresholds).items()],
-            demand_class(thresholds).alias("demand_class"),
+            demand_class(F.lit(calendar.days), thresholds).alias("demand_class"),
         )
         for thresholds in dict.fromkeys(candidates)
     ]

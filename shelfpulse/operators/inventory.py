@@ -157,7 +157,8 @@ def revenue_tiers(
     """Every product's revenue rank and A, B or C tier beside its demand class.
 
     A product is in tier A while the revenue ranked ahead of it is under ``a_share`` of all
-    positive revenue, then in B up to ``b_share``. Revenue counts lines of any date.
+    positive revenue, then in B up to ``b_share``. Revenue counts lines of any date, so it needs no
+    calendar; without one, every product is lumpy.
     """
     calendar_day = F.when(calendar.contains(ship_day()), ship_day())
     sold = (
@@ -166,7 +167,8 @@ def revenue_tiers(
         .groupBy("partkey")
         .agg(*moments(F.when(F.col("day").isNotNull(), F.col("qty"))), F.sum("net").alias("net"))
     )
-    classified = classify(for_every_product(sold, products, calendar), calendar)
+    listed = products.select(F.col("p_partkey").alias("partkey"))
+    classified = classify(listed.join(sold, "partkey", "left"), calendar)
     revenue, before, total = F.col("revenue"), F.col("earned_before"), F.col("earned_total")
     ranked = with_running_totals(
         classified.select("partkey", or_zero("net").alias("revenue"), "demand_class"),
