@@ -24,7 +24,6 @@ SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 
 TIME_BLOCK = "_time_block"
-_MOST_TIME_BLOCKS = 2000
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -42,13 +41,14 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def with_time_block(rows: DataFrame, moment: str) -> DataFrame:
+def with_time_block(rows: DataFrame, moment: str, blocks: int | None = None) -> DataFrame:
     """Add :data:`TIME_BLOCK`, which cuts time into stretches of about equally many rows.
 
     The borders are quantiles of ``moment``, from one pass over that column. Unlike fixed hours or
-    days, they split a hot key's rows however closely those follow each other.
+    days, they split a hot key's rows however closely those follow each other. By default there
+    are four ``blocks`` per shuffle partition.
     """
-    count = min(4 * shuffle_partitions(rows), _MOST_TIME_BLOCKS)
+    count = blocks or 4 * shuffle_partitions(rows)
     has_zone = isinstance(rows.schema[moment].dataType, TimestampType)
     seconds = F.col(moment) if has_zone else wall_clock_seconds(F.col(moment))
     timed = rows.withColumn("_time", seconds.cast("double"))

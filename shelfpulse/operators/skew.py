@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.parallel import side_by_side
 
-ROWS_PER_TASK = 250_000
-_PROBES_PER_TASK = 100
-# How many keys are salted, and how widely. Any further key holds under 0.5% of the rows.
-_HOTTEST = 200
-_WIDEST = 50_000
+_PROBES_PER_TASK = 200
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -44,21 +40,18 @@ class HotKeys:
     tasks: dict[Any, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str, rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
-        """Estimate from a thin probe of one column which values exceed ``rows_per_task``."""
-        probes = min(_PROBES_PER_TASK, rows_per_task)
-        hottest = (
-            rows.select(column)
-            .dropna()
-            .sample(probes / rows_per_task, seed=0)
-            .groupBy(column)
-            .count()
-            .where(F.col("count") > probes)
-            .orderBy(F.desc("count"))
-            .limit(_HOTTEST)
-        )
-        tasks = {key: min(math.ceil(seen / probes), _WIDEST) for key, seen in hottest.collect()}
-        return cls(column, tasks)
+    def find(cls, rows: DataFrame, column: str, tasks: int | None = None) -> HotKeys:
+        """Estimate from a thin probe which values hold more than one of ``tasks`` equal shares.
+
+        By default there is a share per shuffle partition. Fewer values than shares can be that
+        large, which bounds the list and the salts at any size of table.
+        """
+        probes = (tasks or shuffle_partitions(rows)) * _PROBES_PER_TASK
+        total = max(rows.count(), 1)
+        share = min(total, probes) * _PROBES_PER_TASK / probes
+        probed = rows.select(column).dropna().sample(min(probes / total, 1.0), seed=0)
+        hottest = probed.groupBy(column).count().where(F.col("count") > share)
+        return cls(column, {key: math.ceil(seen / share) for key, seen in hottest.collect()})
 
     @classmethod
     def find_each(cls, **rows_by_column: DataFrame) -> list[HotKeys]:

@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,21 +59,38 @@ def database(spark):
     return new_database(spark, "test")
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan as for tables that are too large to broadcast or to fit in one partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Within ``with stop_at_commit(n)``, the n-th write dies after its data, before its marker."""
+    """Within ``with stop_at_commit(n)``, the n-th write dies after its data, before its marker.
+
+    With ``"move"`` as the step, the n-th move of a folder dies instead.
+    """
 
     @contextmanager
-    def stopping(number):
-        calls, create_text = itertools.count(1), files.create_text
+    def stopping(number, step="create_text"):
+        calls, carry_out = itertools.count(1), getattr(files, step)
 
-        def create_or_stop(*arguments):
+        def carry_out_or_stop(*arguments):
             if next(calls) == number:
                 raise RuntimeError("stopped by the test")
-            create_text(*arguments)
+            carry_out(*arguments)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(files, "create_text", create_or_stop)
+            patch.setattr(files, step, carry_out_or_stop)
             yield
 
     return stopping

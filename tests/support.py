@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,11 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_rows(folder):
+    """The rows in all Parquet files under a folder, whether they are in force or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def sql_rows(sql, data_dir):
     """The rows that DuckDB gives for ``sql`` on the tables of a data folder."""
     with connect(data_dir) as connection:

@@ -31,19 +31,6 @@ def rows(spark):
     return table(spark, "k INT, t INT, v INT", made_up)
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_neighbours_are_found_across_blocks(rows):
     v = F.col("v")
     assert_same_rows(
@@ -88,7 +75,7 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, without_broadcasts):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 1000)
     facts = spark.range(30_000, numPartitions=12).select("id", key.alias("fk"))
     lookup = spark.range(900).select(F.col("id").alias("pk"))
-    hot = HotKeys.find(facts, "fk", rows_per_task=1000)
+    hot = HotKeys.find(facts, "fk", tasks=30)
     assert list(hot.tasks) == [7]
 
     joined = hot.join(facts, lookup, "pk").withColumn("task", F.spark_partition_id())
@@ -96,6 +83,12 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, without_broadcasts):
     assert joined.where("fk = 7").select("task").distinct().count() > 3
 
 
+def test_any_number_of_hot_keys_is_split(spark):
+    key = F.when(F.col("id") % 4 == 0, -F.col("id")).otherwise(F.col("id") % 301)
+    hot = HotKeys.find(spark.range(60_000).select(key.alias("fk")), "fk", tasks=1000)
+    assert hot.tasks == dict.fromkeys(range(301), 3)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -108,7 +101,7 @@ def test_salting_changes_no_result(spark, awkward, without_broadcasts, monkeypat
     find, found = HotKeys.find, []
 
     def find_with_tiny_tasks(rows, column):
-        hot = find(rows, column, rows_per_task=3)
+        hot = find(rows, column, tasks=300)
         found.append(hot.tasks)
         return hot
 
