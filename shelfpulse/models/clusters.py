@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -19,6 +20,8 @@ from shelfpulse.operators.customers import customer_activity
 from shelfpulse.operators.demand import demand_days, product_keys
 from shelfpulse.sources.scratch import staged
 
+log = logging.getLogger(__name__)
+
 # K-means has settled once no centre moves by more than this share of the points' whole spread.
 _SETTLED = 0.003
 
@@ -39,8 +42,12 @@ class Clusters:
         count: int,
         standardize: bool = False,
         seed: int = 0,
+        passes: int = 100,
     ) -> Clusters:
-        """Learn ``count`` centres from all rows; fewer if there are not that many distinct ones."""
+        """Learn ``count`` centres from all rows; fewer if there are not that many distinct ones.
+
+        If they have not settled within ``passes``, a warning is logged.
+        """
         spreads = [or_zero(F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in measures]
         means = [or_zero(F.avg(x)) for x in measures]
         means, spreads = rows.agg(F.array(*means), F.array(*spreads)).collect()[0]
@@ -50,7 +57,9 @@ class Clusters:
             return model
         points = rows.select(array_to_vector(F.array(*model.scaled(measures))).alias("features"))
         spread = math.sqrt(len(measures)) if standardize else math.hypot(*spreads)
-        fitted = KMeans(k=count, seed=seed, maxIter=100, tol=_SETTLED * spread).fit(points)
+        fitted = KMeans(k=count, seed=seed, maxIter=passes, tol=_SETTLED * spread).fit(points)
+        if fitted.summary.numIter >= passes:
+            log.warning("the clusters have not converged after %d passes", passes)
         return cls(model.means, model.spreads, sorted(c.tolist() for c in fitted.clusterCenters()))
 
     @classmethod

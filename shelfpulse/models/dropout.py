@@ -6,6 +6,7 @@ After each repeat order they drop out with a chance that is beta(a, b) distribut
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass, fields
 from itertools import combinations_with_replacement
 
@@ -19,7 +20,8 @@ from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.customers import dated_orders
 from shelfpulse.sources.scratch import staged
 
-_MAX_PASSES = 200
+log = logging.getLogger(__name__)
+
 _LOG_BOUND = 20.0
 
 
@@ -33,12 +35,13 @@ class DropoutModel:
     b: float = 1.0
 
     @classmethod
-    def fit(cls, histories: DataFrame, tolerance: float = 1e-6) -> DropoutModel:
+    def fit(cls, histories: DataFrame, tolerance: float = 1e-6, passes: int = 200) -> DropoutModel:
         """Maximize the likelihood of all :func:`purchase_histories` by Newton's method.
 
         Each step is one aggregate, which returns the value, gradient and Hessian together. Steps
         are taken on the logarithms of the parameters, so those stay positive, until less than
-        ``tolerance`` of log-likelihood per customer is left to gain.
+        ``tolerance`` of log-likelihood per customer is left to gain. If ``passes`` steps do not
+        get there, a warning is logged.
         """
         likelihood = _Likelihood(histories)
         if not likelihood.customers:
@@ -46,7 +49,7 @@ class DropoutModel:
         point = np.log([1.0, likelihood.days_per_repeat, 1.0, 4.0])
         value, gradient, hessian = likelihood.at(point)
         reach = 1.0
-        for _ in range(_MAX_PASSES):
+        for _ in range(passes):
             # Curvatures count by their size alone, so the step leads uphill even near a saddle.
             curvatures, axes = np.linalg.eigh(hessian)
             step = axes @ (axes.T @ gradient / np.maximum(np.abs(curvatures), 1e-9))
@@ -59,6 +62,8 @@ class DropoutModel:
                 point, (value, gradient, hessian), reach = candidate, reached, min(2 * reach, 2.0)
             else:
                 reach = np.abs(step).max() / 4
+        else:
+            log.warning("the dropout model has not converged after %d passes", passes)
         return cls(*np.exp(point).tolist())
 
     @classmethod

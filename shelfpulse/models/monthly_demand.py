@@ -8,6 +8,7 @@ the chance of no sale at all. The weights minimize absolute error on earlier for
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -20,7 +21,9 @@ from shelfpulse.functions.dates import month_number, month_number_of, month_star
 from shelfpulse.functions.numbers import as_double, integers, or_zero
 from shelfpulse.models.storage import load_parameters, save_parameters
 from shelfpulse.operators.forecasting import month_map
-from shelfpulse.sources.scratch import staged
+from shelfpulse.sources.scratch import Stage, staged, workspace
+
+log = logging.getLogger(__name__)
 
 _SPANS = {"last_month": 1, "last_quarter": 3, "last_year": 12}
 _FEATURES = (*_SPANS, "doubtful")
@@ -37,29 +40,41 @@ class MonthlyDemandModel:
 
     @classmethod
     def fit(
-        cls, sales: DataFrame, cutoff: date, horizon: int = 3, origins: int = 4, passes: int = 8
+        cls,
+        sales: DataFrame,
+        cutoff: date,
+        horizon: int = 3,
+        origins: int = 4,
+        tolerance: float = 1e-3,
+        passes: int = 50,
     ) -> MonthlyDemandModel:
         """Learn from ``origins`` earlier forecasts of :func:`monthly_sales` that end by ``cutoff``.
 
         This is median regression by reweighted least squares. Each pass is one aggregate over
-        all products that returns a four by four system.
+        all products that returns a four by four system. Passes end once the error changes by
+        less than the share ``tolerance``; if ``passes`` do not get there, a warning is logged.
         """
         if not 1 <= horizon <= 12:
             raise ValueError("the horizon is between 1 and 12 months")
         starts = [month_number_of(cutoff) - horizon * back for back in range(1, origins + 1)]
-        examples = staged(_examples(sales, starts, horizon).select(*_FEATURES, "actual"))
         features, actual = [F.col(name) for name in _FEATURES], F.col("actual")
         system = [
             F.array(*[F.sum(row * column / F.col("error")) for column in (*features, actual)])
             for row in features
         ]
-        model, error = cls([0.0] * len(features), horizon), 1 + F.abs("last_year")
-        for _ in range(passes):
-            sums = examples.withColumn("error", error).agg(*system).collect()[0]
-            sums = np.nan_to_num(np.array(sums, dtype=float))
-            weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)
-            model = cls(weights.tolist(), horizon)
-            error = F.greatest(F.abs(actual - model._prediction()), F.lit(_SMALLEST_ERROR))
+        model, error, before = cls([0.0] * len(features), horizon), 1 + F.abs("last_year"), 0.0
+        with workspace(sales.sparkSession) as stage:
+            examples = stage(_examples(sales, starts, horizon, stage).select(*_FEATURES, "actual"))
+            for _ in range(passes):
+                weighted = examples.withColumn("error", error)
+                loss, *sums = weighted.agg(or_zero(F.sum("error")), *system).first()
+                if abs(loss - before) <= tolerance * loss:
+                    return model
+                sums = np.nan_to_num(np.array(sums, dtype=float))
+                weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)
+                model, before = cls(weights.tolist(), horizon), loss
+                error = F.greatest(F.abs(actual - model._prediction()), F.lit(_SMALLEST_ERROR))
+        log.warning("the demand model has not converged after %d passes", passes)
         return model
 
     @classmethod
@@ -119,7 +134,9 @@ def _seasons(sales: DataFrame, origins: Sequence[int]) -> DataFrame:
     )
 
 
-def _examples(sales: DataFrame, origins: Sequence[int], horizon: int) -> DataFrame:
+def _examples(
+    sales: DataFrame, origins: Sequence[int], horizon: int, stage: Stage = staged
+) -> DataFrame:
     """Features from only the year before an origin, and the ``actual`` of each month after."""
     ahead, qty = F.col("month") - F.col("origin"), F.col("qty")
     recent = [F.sum(F.when(ahead.between(-n, -1), qty)).alias(name) for name, n in _SPANS.items()]
@@ -133,7 +150,8 @@ def _examples(sales: DataFrame, origins: Sequence[int], horizon: int) -> DataFra
             F.array(*[F.sum(F.when(ahead == step, qty)) for step in range(horizon)]).alias("next"),
         )
     )
-    seasons = _seasons(sales, origins).toDF("season_family", "season_origin", "season")
+    # Staging tells Spark how few the seasons are, or it would shuffle all products by family.
+    seasons = stage(_seasons(sales, origins).toDF("season_family", "season_origin", "season"))
     same_season = F.col("family").eqNullSafe(F.col("season_family")) & (
         F.col("origin") == F.col("season_origin")
     )

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import order_day
 from shelfpulse.functions.numbers import as_double, damped, or_zero, ratio
+from shelfpulse.models.storage import load_parameters, save_parameters
 from shelfpulse.operators.customers import dated_orders, of_known_customers, valued_orders
-from shelfpulse.sources.scratch import staged
+from shelfpulse.sources import files
+from shelfpulse.sources.scratch import workspace
 
 HORIZON_DAYS = 180
 # A gap that every customer is credited with, so that one order already gives a usual gap.
 _PRIOR_GAP_DAYS = 90
 # How many orders of average worth are mixed into a customer's own order value.
 _PRIOR_ORDERS = 3
+# The two parts of a stored value model.
+_ORDER_COUNT, _ORDER_VALUE = "order_count", "order_value"
 
 
 def fit_repeat_model(
@@ -48,10 +52,21 @@ def score_repeat_model(
 
 
 def fit_value_model(
-    orders: DataFrame, cutoff: date, path: str, horizon_days: int = HORIZON_DAYS
+    orders: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    cutoff: date,
+    path: str,
+    horizon_days: int = HORIZON_DAYS,
 ) -> None:
-    """Store a Poisson model of the number of orders within the horizon."""
-    _fit(orders, cutoff, horizon_days, "poisson", F.col("orders_after")).save(path)
+    """Store a Poisson model of the orders within the horizon, and what an order is worth."""
+    earlier = valued_orders(orders.where(order_day() < cutoff), lines).groupBy("o_custkey")
+    spends = earlier.agg(F.sum("net").alias("spent"), F.count("*").alias("orders"))
+    worth = or_zero(ratio(F.sum("spent"), F.sum("orders")))
+    typical = of_known_customers(spends, customers).agg(worth).first()[0]
+    save_parameters(orders.sparkSession, files.join(path, _ORDER_VALUE), {"typical": typical})
+    counts = _fit(orders, cutoff, horizon_days, "poisson", F.col("orders_after"))
+    counts.save(files.join(path, _ORDER_COUNT))
 
 
 def score_value_model(
@@ -65,7 +80,8 @@ def score_value_model(
     """Each earlier customer's ``predicted_value`` for the horizon, beside the ``actual_value``.
 
     The prediction is the expected number of orders times the customer's order value, which is
-    drawn towards everyone's when it rests on few orders.
+    drawn towards the stored typical one when it rests on few orders. It does not depend on who
+    else is scored.
     """
     before, after = _periods(cutoff, horizon_days)
     spends = [
@@ -73,11 +89,10 @@ def score_value_model(
         for name, period in (("spent", before), ("actual_value", after))
     ]
     everyone = _customers_at(valued_orders(orders, lines), cutoff, horizon_days, *spends)
-    model = GeneralizedLinearRegressionModel.load(path)
+    model = GeneralizedLinearRegressionModel.load(files.join(path, _ORDER_COUNT))
     scored = model.transform(of_known_customers(everyone, customers))
-    scored = staged(scored.select("c_custkey", "orders", "spent", "prediction", "actual_value"))
 
-    typical = scored.agg(ratio(F.sum("spent"), F.sum("orders"))).scalar()
+    typical = load_parameters(orders.sparkSession, files.join(path, _ORDER_VALUE))["typical"]
     order_value = (F.col("spent") + _PRIOR_ORDERS * typical) / (F.col("orders") + _PRIOR_ORDERS)
     return scored.select(
         "c_custkey",
@@ -133,4 +148,5 @@ def _fit(
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=1e-4, tol=1e-3
     )
-    return regression.fit(staged(examples.union(prior)))
+    with workspace(orders.sparkSession) as stage:
+        return regression.fit(stage(examples.union(prior)))

@@ -63,7 +63,7 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted and actual spend in the 180 days from the cut-off."""
     sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "value_model")
-    purchases.fit_value_model(sources.orders, CUSTOMER_CUTOFF, path)
+    purchases.fit_value_model(*sources.for_customers(), CUSTOMER_CUTOFF, path)
     return purchases.score_value_model(*sources.for_customers(), CUSTOMER_CUTOFF, path)
 
 

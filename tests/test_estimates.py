@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfpulse.models import purchases
 from shelfpulse.models.clusters import Clusters, cluster_customers, cluster_seasons
 from shelfpulse.models.dropout import DropoutModel, purchase_histories
+from shelfpulse.models.monthly_demand import MonthlyDemandModel, monthly_sales
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.sketches import PERCENTS
 from shelfpulse.plans import estimates
@@ -17,7 +19,7 @@ from shelfpulse.plans.customers_sql import NET, ORDER_INTERVALS_SQL, spend_sql
 from shelfpulse.plans.index import all_queries
 from shelfpulse.sources.tables import Sources
 from tests.datasets import awkward_tables, write_folder
-from tests.support import assert_same_rows, sql_rows, table
+from tests.support import assert_same_rows, plan_of, sql_rows, table
 
 QUERIES = [query for query in all_queries().values() if query.__module__ == estimates.__name__]
 
@@ -246,3 +248,30 @@ def test_a_daily_buyer_long_gone_does_not_overflow(spark, tmp_path):
     DropoutModel(1.0, 20.0, 0.5, 3.0).save(spark, str(tmp_path / "model"))
     scored = DropoutModel.load(spark, str(tmp_path / "model")).score(histories)
     assert_same_rows(scored.select("o_custkey", "p_alive"), [(1, 0.0), (2, 1.0)])
+
+
+def test_a_predicted_value_does_not_depend_on_who_else_is_scored(spark, sample, tmp_path):
+    orders, lines, customers = Sources.in_folder(spark, sample).for_customers()
+    stored = estimates.CUSTOMER_CUTOFF, str(tmp_path / "model")
+    purchases.fit_value_model(orders, lines, customers, *stored)
+    everyone = purchases.score_value_model(orders, lines, customers, *stored).collect()
+    alone = customers.where(customers.c_custkey == everyone[0].c_custkey)
+    assert_same_rows(purchases.score_value_model(orders, lines, alone, *stored), everyone[:1])
+
+
+def test_fits_that_run_out_of_passes_say_so(spark, awkward, caplog):
+    orders, lines, products = Sources.in_folder(spark, awkward).for_demand()
+    DropoutModel.fit(purchase_histories(orders), passes=1)
+    Clusters.fit(orders, [orders.o_orderkey.cast("double")], 3, passes=1)
+    MonthlyDemandModel.fit(monthly_sales(lines, products), estimates.DEMAND_CUTOFF, passes=1)
+    assert caplog.text.count("not converged after 1 passes") == 3
+
+
+def test_seasons_are_broadcast_although_the_sales_are_too_large_for_that(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    _, lines, products = Sources.in_folder(session, str(data_root / "sf0.1")).for_demand()
+    model, sales = MonthlyDemandModel([0.25] * 4, 3), monthly_sales(lines, products)
+    plan = plan_of(model.forecast(sales, products, estimates.DEMAND_CUTOFF)).splitlines()
+    (join,) = [step for step in plan if "Join" in step and "season_family" in step]
+    assert "BroadcastHashJoin" in join
