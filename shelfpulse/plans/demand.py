@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.functions.dates import order_day, ship_day
 from shelfpulse.functions.demand import DemandThresholds
 from shelfpulse.functions.numbers import as_double
-from shelfpulse.operators import calendar, demand, demand_views, forecasting, inventory
+from shelfpulse.operators import calendar, demand, demand_views, forecasting, inventory, restocking
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources, TableNames
 
@@ -115,6 +115,11 @@ def abc_demand_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.revenue_tiers(*_inputs(spark, data_dir))
 
 
+def restock_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What weekly restocking would have cost each product in lost sales and stock held."""
+    return restocking.backtest_restocking(*_inputs(spark, data_dir))
+
+
 def croston_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily demand rate by Croston's method."""
     return forecasting.croston(*_inputs(spark, data_dir))

@@ -14,12 +14,17 @@ _POSITIVE_MEASURES = """
     count(*) / nullif(count(*) FILTER (qty > 0), 0) AS ADI,
     var_samp(qty) FILTER (qty > 0) / pow(avg(qty) FILTER (qty > 0), 2) AS cv2"""
 
+# cv2 as an exact fraction, for the comparisons with the class borders.
+_CV2_PARTS = """
+    count(*) * (count(*) * sum(qty * qty) - sum(qty) * sum(qty)) AS cv2_top,
+    nullif((count(*) - 1) * sum(qty) * sum(qty), 0) AS cv2_bottom"""
+
 
 def _daily_class(smooth_adi: str = "51", smooth_cv2: str = "50") -> str:
     return f"""
-        CASE WHEN ADI < {smooth_adi} AND round(cv2, 11) <= {smooth_cv2} THEN 'Smooth'
-             WHEN ADI >= 1.32 AND round(cv2, 11) < 0.49 THEN 'Intermittent'
-             WHEN ADI < 1.32 AND round(cv2, 11) >= 0.49 THEN 'Erratic'
+        CASE WHEN ADI < {smooth_adi} AND cv2_top <= {smooth_cv2} * cv2_bottom THEN 'Smooth'
+             WHEN ADI >= 1.32 AND 100 * cv2_top < 49 * cv2_bottom THEN 'Intermittent'
+             WHEN ADI < 1.32 AND 100 * cv2_top >= 49 * cv2_bottom THEN 'Erratic'
              ELSE 'Lumpy' END"""
 
 
@@ -44,8 +49,8 @@ def series_sql(
 def classified_sql(series: str, keys: str = "partkey") -> str:
     """The measures and class of each dense series."""
     return f"""
-        SELECT *, {_daily_class()} AS demand_class
-        FROM (SELECT {keys}, {_MEASURES} FROM {series} GROUP BY ALL)"""
+        SELECT * EXCLUDE (cv2_top, cv2_bottom), {_daily_class()} AS demand_class
+        FROM (SELECT {keys}, {_MEASURES}, {_CV2_PARTS} FROM {series} GROUP BY ALL)"""
 
 
 _SERIES = series_sql()
@@ -129,10 +134,11 @@ DEMAND_CLASS_TRANSITIONS_SQL = f"""
 
 DEMAND_BORDER_SWEEP_SQL = f"""
     WITH measured AS (
-        SELECT partkey, sum(qty) AS total, {_MEASURES} FROM {_SERIES} GROUP BY partkey),
+        SELECT partkey, sum(qty) AS total, {_MEASURES}, {_CV2_PARTS}
+        FROM {_SERIES} GROUP BY partkey),
     tried AS (SELECT *, unnest([7, 14, 30, 50, 90, 180]::DOUBLE[]) AS border FROM measured)
     SELECT border + 1 AS smooth_adi, border AS smooth_cv2,
-           {_daily_class("border + 1", "border")} AS demand_class,
+           {_daily_class("border + 1", "border::INT")} AS demand_class,
            count(*) AS products, sum(total)::DOUBLE AS qty
     FROM tried GROUP BY ALL"""
 
@@ -188,8 +194,10 @@ DEMAND_SPIKE_TRIMMING_SQL = f"""
 
 ABC_DEMAND_CLASS_SQL = f"""
     WITH earned AS (
-        SELECT partkey, demand_class, coalesce(sum(l_extendedprice * (1 - l_discount)), 0) AS net
-        FROM ({PRODUCT_DEMAND_SQL}) LEFT JOIN src_lineitem ON l_partkey = partkey GROUP BY ALL),
+        SELECT p_partkey AS partkey, coalesce(any_value(demand_class), 'Lumpy') AS demand_class,
+               coalesce(sum(l_extendedprice * (1 - l_discount)), 0) AS net
+        FROM src_products LEFT JOIN ({PRODUCT_DEMAND_SQL}) classed ON classed.partkey = p_partkey
+        LEFT JOIN src_lineitem ON l_partkey = p_partkey GROUP BY p_partkey),
     ranked AS (
         SELECT *, row_number() OVER best AS revenue_rank,
                if(net > 0, (sum(net) OVER best - net) / sum(greatest(net, 0)) OVER (), NULL)
@@ -245,3 +253,23 @@ FORECAST_BACKTEST_SQL = f"""
     SELECT demand_class, method, count(*) AS forecasts, avg(miss) AS mae,
            sqrt(avg(miss * miss)) AS rmse, sum(miss) / nullif(sum(abs(qty)), 0) AS wape
     FROM errors JOIN ({PRODUCT_DEMAND_SQL}) USING (partkey) GROUP BY ALL"""
+
+RESTOCK_BACKTEST_SQL = f"""
+    WITH RECURSIVE days AS MATERIALIZED (
+        SELECT partkey, row_number() OVER own AS step, isodow(day) = 1 AS monday,
+               greatest(qty, 0) AS wanted, sum(greatest(qty, 0)) OVER (own ROWS 55 PRECEDING) AS recent
+        FROM {_SERIES} WINDOW own AS (PARTITION BY partkey ORDER BY day)),
+    shelf AS (
+        SELECT partkey, 0::BIGINT AS step, 0::DECIMAL(38, 2) AS stock, stock AS lost,
+               list_resize([stock], 28, stock) AS ordered
+        FROM days WHERE days.step = 1
+        UNION ALL
+        SELECT partkey, days.step, greatest(stock + ordered[1] - wanted, 0) AS left_over,
+               greatest(wanted - stock - ordered[1], 0),
+               ordered[2:] || [if(monday, greatest(recent - left_over - list_sum(ordered[2:]), 0), 0)]
+        FROM shelf JOIN days USING (partkey) WHERE days.step = shelf.step + 1)
+    SELECT partkey, sum(wanted)::DOUBLE AS demand_qty, sum(lost)::DOUBLE AS lost_qty,
+           sum(wanted - lost) / nullif(demand_qty, 0) AS fill_rate,
+           count(*) FILTER (lost > 0) AS short_days, count(*) FILTER (ordered[28] > 0) AS restocks,
+           avg(stock) AS avg_stock, arg_max(stock, step)::DOUBLE AS closing_stock
+    FROM shelf JOIN days USING (partkey, step) GROUP BY partkey"""

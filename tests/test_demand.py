@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.demand import DemandThresholds
-from shelfpulse.operators import demand, forecasting, inventory
-from shelfpulse.operators.calendar import Calendar, calendar_days
+from shelfpulse.operators import demand, forecasting, inventory, restocking
+from shelfpulse.operators.calendar import NO_DAYS, Calendar, calendar_days
 from shelfpulse.plans import demand as queries
 from tests.support import assert_same_rows, plan_of, table
 
@@ -35,6 +35,7 @@ def one_product(spark, quantities):
         pytest.param([10] * 100, 1.0, 0.0, "Smooth", id="constant"),
         pytest.param([10, 10] + [0] * 98, 50.0, 4900 / 99, "Smooth", id="two sales"),
         pytest.param([7] + [0] * 49, 50.0, 50.0, "Smooth", id="on the cv2 border"),
+        pytest.param([3 * 10**12, "-0.01"] + [0] * 48, 50.0, 50.0, "Lumpy", id="a hair beyond it"),
         pytest.param([7] + [0] * 50, 51.0, 51.0, "Lumpy", id="on the ADI border"),
         pytest.param([1] * 199 + [10**6], 1.0, 199.9200239, "Erratic", id="spike"),
         pytest.param([-1] * 99 + [1], 100.0, 0.04164931279, "Intermittent", id="mostly credits"),
@@ -142,3 +143,18 @@ def test_the_scan_reads_three_columns_within_the_calendar(spark, awkward):
     ]
     assert "GreaterThanOrEqual(l_shipdate,1992-01-02)" in scan
     assert scan.endswith("struct<l_partkey:bigint,l_quantity:decimal(18,2),l_shipdate:date>")
+
+
+def test_revenue_is_ranked_without_a_calendar(spark):
+    lines, products, _ = one_product(spark, [2, 3])
+    priced = lines.withColumns({"l_extendedprice": F.lit(10), "l_discount": F.lit(0.5)})
+    tiers = inventory.revenue_tiers(priced, products, NO_DAYS)
+    assert_same_rows(tiers, [(1, 10.0, 1, 0.0, "A", "Lumpy")])
+
+
+def test_restocks_serve_only_what_comes_after_their_lead_time(spark):
+    # From a Monday: 5 are lost and ordered, and arrive on day 2. They serve 3 on day 3 and 2 of
+    # the 4 on day 7, a Monday again, when the last week's 7 are ordered. Those arrive on day 9.
+    series = one_product(spark, [5, 0, 0, 3, -1, 0, 0, 4, 0, 0])
+    replayed = restocking.backtest_restocking(*series, lead_days=2, cover_days=7)
+    assert_same_rows(replayed, [(1, 12.0, 7.0, 5 / 12, 2, 2, (5 + 4 * 2 + 7) / 10, 7.0)])
