@@ -9,13 +9,15 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from shelfpulse.jobs import bronze, curation, incremental, views
+from shelfpulse.jobs import bronze, curation, gold, incremental, rebuild, views
 from shelfpulse.jobs.customer_state import CustomerState
 from shelfpulse.jobs.demand_state import DemandState
-from shelfpulse.jobs.extracts import merge_extracts
+from shelfpulse.jobs.extracts import ExtractMerger
 from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.jobs.medallion import run_medallion, silver_database
+from shelfpulse.jobs.restatement import SalesRestatement
 from shelfpulse.operators.calendar import Calendar
+from shelfpulse.operators.extracts import EXTRACT_TS, last_delivered
 from shelfpulse.operators.reports import label_counts
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.plans.history import CUSTOMERS
@@ -23,7 +25,7 @@ from shelfpulse.plans.index import all_queries
 from shelfpulse.session import session_builder
 from shelfpulse.sources import files
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
-from shelfpulse.sources.upsert import DEFAULT_BUCKETS
+from shelfpulse.sources.upsert import FOLD_EVERY
 from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.customers import Cadence, LifetimeValues
 from shelfpulse.streaming.history import ExtractHistory
@@ -85,6 +87,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_options(test)
     models = [model.name for model in views.VIEW_MODELS]
     test.add_argument("--models", nargs="+", choices=models, default=models)
+    test.add_argument("--database", default="default", help="where the views are published")
+
+    star = command("star", _star)
+    _add_source_options(star)
+    star.add_argument("--database", required=True, help="gets the fact and its dimensions")
+    star.add_argument("--location", help="folder for that database (default: the warehouse)")
+
+    restate = command("restate", _restate)
+    _add_source_options(restate)
+    restate.add_argument("--folder", required=True, help="holds the totals and their adjustments")
+    restate.add_argument("--until", type=datetime.fromisoformat, help="start of the open month")
 
     upsert = command("upsert", _upsert)
     _add_source_options(upsert)
@@ -95,22 +108,34 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_options(refresh)
     refresh.add_argument("--folder", required=True, help="where this job keeps its state")
     refresh.add_argument("--until", type=datetime.fromisoformat, help="leave later loads for later")
-    _add_buckets_option(refresh)
+    _add_fold_option(refresh)
 
     merge = command("merge", _merge)
     merge.add_argument("--extracts", required=True, help="Parquet rows with an extract_ts column")
-    merge.add_argument("--table", required=True, help="catalog name of the history")
-    merge.add_argument("--keys", required=True, nargs="+", help="columns of the business key")
-    merge.add_argument("--compare", required=True, nargs="+", help="columns whose changes count")
+    _add_history_options(merge)
     merge.add_argument("--folder", required=True, help="holds the history and the quarantine")
-    merge.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
+    merge.add_argument("--seed", help="catalog table whose rows a new history starts from")
+
+    merge_into = command("merge-into", _merge_into)
+    merge_into.add_argument(
+        "--source",
+        required=True,
+        help="Parquet rows, one per key; of rows with an extract_ts, the last delivered counts",
+    )
+    _add_history_options(merge_into)
+    merge_into.add_argument("--run-time", required=True, type=datetime.fromisoformat)
+
+    narrow = command("rebuild", _rebuild)
+    _add_history_options(narrow, modes=False)
+    narrow.add_argument("--path", required=True, help="Parquet folder of the history")
+    narrow.add_argument("--quarantine", required=True, help="folder for the rows set aside")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMING_JOBS)
     stream.add_argument("--source", required=True, help="folder whose tables receive new files")
     stream.add_argument("--folder", required=True, help="holds this job's checkpoint and tables")
     stream.add_argument("--every", help="keep running, with batches at an interval like '1 hour'")
-    _add_buckets_option(stream)
+    _add_fold_option(stream)
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -134,15 +159,32 @@ def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
 
 
-def _add_buckets_option(parser: argparse.ArgumentParser) -> None:
+def _add_fold_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--buckets",
+        "--fold-every",
         type=int,
-        default=DEFAULT_BUCKETS,
-        help="for tables keyed by customer: about one per gigabyte, and the same in every run",
+        default=FOLD_EVERY,
+        help="batches that write only changed keys before a keyed table is written anew",
     )
 
 
+def _add_history_options(parser: argparse.ArgumentParser, modes: bool = True) -> None:
+    parser.add_argument("--table", required=True, help="catalog name of the history")
+    parser.add_argument("--keys", required=True, nargs="+", help="columns of the business key")
+    parser.add_argument("--compare", required=True, nargs="+", help="columns whose changes count")
+    parser.add_argument("--start-column", default=HistorySpec.start, help="when a version begins")
+    parser.add_argument("--end-column", default=HistorySpec.end, help="when it ends")
+    parser.add_argument("--current-column", default=HistorySpec.current, help="whether it is open")
+    parser.set_defaults(mode=MergeMode.FULL.value)
+    if modes:
+        parser.add_argument("--mode", choices=_MODES)
+
+
+def _history_spec(options: Options) -> HistorySpec:
+    names = options.start_column, options.end_column, options.current_column
+    return HistorySpec(options.keys, options.compare, MergeMode(options.mode), *names)
+
+
 def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
@@ -184,8 +226,8 @@ def _test(options: Options) -> None:
     """Publish the models as views and test their keys; the exit status is 1 if a test fails."""
     spark = _session()
     models = [model for model in views.VIEW_MODELS if model.name in options.models]
-    views.publish_views(_sources(spark, options), models)
-    results = views.view_tests(spark, models).collect()
+    views.publish_views(_sources(spark, options), options.database, models)
+    results = views.view_tests(spark, options.database, models).collect()
     for result in results:
         verdict = "passed" if result.passed else f"{result.failures} failures"
         print(f"{result.model:20}{result.test:10}{verdict}")
@@ -209,20 +251,53 @@ def _refresh(options: Options) -> None:
         incremental.refresh_demand(demand, _sources(spark, options), options.until)
         label_counts(demand.demand(), "demand_class").show()
     else:
-        customers = CustomerState(spark, options.folder, options.buckets)
+        customers = CustomerState(spark, options.folder, options.fold_every)
         incremental.refresh_customers(customers, _sources(spark, options), options.until)
         label_counts(customers.metrics(), "interval_bucket").show()
 
 
-def _merge(options: Options) -> None:
-    """Validate new extracts and merge them into a history table, oldest first."""
+def _star(options: Options) -> None:
+    """Load the sales fact and its dimensions, and test their keys and references."""
+    gold.load_star(_sources(_session(), options), options.database, options.location)
+    print(f"loaded {', '.join([gold.FACT, *gold.DIMENSIONS.values()])} in {options.database}")
+
+
+def _restate(options: Options) -> None:
+    """Bring monthly product sales up to date, and store the adjustments that new loads make."""
     spark = _session()
-    spec = HistorySpec(options.keys, options.compare, MergeMode(options.mode))
-    table = HistoryTable(spark, options.table, spec, files.join(options.folder, "history"))
-    merged = merge_extracts(table, spark.read.parquet(options.extracts), options.folder)
+    sales = SalesRestatement(spark, options.folder)
+    sales.refresh(_sources(spark, options), options.until)
+    label_counts(sales.adjustments(), "load_month").orderBy("load_month", ascending=False).show()
+
+
+def _merge(options: Options) -> None:
+    """Validate the extract rows that are new, late ones too, and merge them into a history."""
+    spark, path = _session(), files.join(options.folder, "history")
+    table = HistoryTable(spark, options.table, _history_spec(options), path)
+    if options.seed:
+        table.seed(spark.table(options.seed))
+    merger = ExtractMerger(table, options.folder)
+    merged = merger.run(spark.read.parquet(options.extracts))
+    merger.report().orderBy("run", ascending=False).show()
     print(f"merged {len(merged)} extracts; {options.table} is at version {table.version}")
 
 
+def _merge_into(options: Options) -> None:
+    """Merge a source into a history table that another tool has made."""
+    spec, source = _history_spec(options), _session().read.parquet(options.source)
+    if EXTRACT_TS in source.columns:
+        source = last_delivered(source, spec)
+    rebuild.merge_into(options.table, source, spec, options.run_time)
+    print(f"merged {options.source} into {options.table}")
+
+
+def _rebuild(options: Options) -> None:
+    """Rebuild a history in its place, keeping only the compared columns as attributes."""
+    spec = _history_spec(options)
+    rebuild.narrow_history(_session(), options.table, options.path, spec, options.quarantine)
+    print(f"rebuilt {options.table} with {', '.join(options.compare)}")
+
+
 def _stream(options: Options) -> None:
     """Work off the files that have arrived with one of the streaming jobs, or keep doing so."""
     spark, folder, every = _session(), options.folder, options.every
@@ -238,12 +313,12 @@ def _stream(options: Options) -> None:
             days = Calendar.of_orders(static.orders)
             query = DemandClasses(spark, folder).run(streams.lines, static.products, days, every)
         case "cadence":
-            query = Cadence(spark, folder, options.buckets).run(streams.orders, every)
+            query = Cadence(spark, folder, options.fold_every).run(streams.orders, every)
         case "value":
-            job = LifetimeValues(spark, folder, options.buckets)
+            job = LifetimeValues(spark, folder, options.fold_every)
             query = job.run(streams.orders, streams.lines, static.customers, every)
         case _:
-            history = ExtractHistory(spark, folder, CUSTOMERS, options.buckets)
+            history = ExtractHistory(spark, folder, CUSTOMERS, options.fold_every)
             query = history.run(streams.customer_extracts, every)
     query.awaitTermination()
 

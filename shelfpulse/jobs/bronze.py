@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import day_of, month_number, sortable
+from shelfpulse.functions.dates import sortable
+from shelfpulse.functions.digests import fingerprint
 from shelfpulse.operators.ordering import first_per_group
 from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import default_location, ensure_database
-from shelfpulse.sources.tables import LINE_KEY, LOADED_AT, loaded_between
-from shelfpulse.sources.versioned import SLICE, VersionedTable, slices_of
+from shelfpulse.sources.scratch import workspace
+from shelfpulse.sources.swap import store_table
+from shelfpulse.sources.tables import LINE_KEY, LOADED_AT
+from shelfpulse.sources.versioned import VersionedTable, sliced, slices_of
 
 log = logging.getLogger(__name__)
 
+LOADS_PER_COMMIT = 12
 _LANDED = "_LANDED"
-_COMMIT_ROWS_PER_CORE = 4_000_000
 
 
 def land_tables(
@@ -51,7 +54,7 @@ def _land(rows: DataFrame, table: str, run_time: datetime | None) -> DataFrame:
             spark.catalog.createTable(table, path, "parquet")
         log.info("%s is already landed for the run of %s", table, run_time)
     else:
-        rows.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(table)
+        store_table(rows, table, path)
         if run:
             files.create_text(spark, marker, run)
         log.info("landed %s in %s", table, path)
@@ -59,54 +62,59 @@ def _land(rows: DataFrame, table: str, run_time: datetime | None) -> DataFrame:
 
 
 def upsert_line_loads(
-    lines: DataFrame, table: VersionedTable, loads_per_commit: int | None = None
+    lines: DataFrame, table: VersionedTable, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> None:
     """Bring ``table`` to the newest state of every order line, load by load.
 
-    A load is the rows of one calendar month of ``loaded_at``. The table records each applied load
-    with its row count, so a restart takes up the missing loads, and a month that has grown since
-    is applied again. The newest row wins whatever the order of loads, so a backlog is applied in
-    groups of ``loads_per_commit``, by default as many as the cluster gets through in minutes:
-    fewer rewrites against more work lost to a stop.
+    A load is the rows of one calendar month of ``loaded_at``. The table records a fingerprint of
+    each applied load, so a restart takes up the missing loads, and a month that comes with any
+    other rows is applied again. The newest row wins whatever the order of loads, so a backlog is
+    applied in groups of ``loads_per_commit``: fewer rewrites against more work lost to a stop.
     """
-    month = F.trunc(F.col(LOADED_AT).cast("date"), "month")
-    sizes: dict[date, int] = dict(lines.groupBy(month).count().collect())
+    keys = F.min("l_orderkey").alias("lowest"), F.max("l_orderkey").alias("highest")
+    content = fingerprint(*LINE_KEY, LOADED_AT).alias("content")
+    loads = sorted(lines.groupBy(_load().alias("month")).agg(content, *keys).collect())
     applied = applied_loads(table)
-    pending = sorted(load for load, size in sizes.items() if applied.get(f"{load:%Y-%m}") != size)
-    if loads_per_commit is None:
-        capacity = lines.sparkSession.sparkContext.defaultParallelism * _COMMIT_ROWS_PER_CORE
-        loads_per_commit = max(capacity // max(sizes.values(), default=1), 1)
-
-    for offset in range(0, len(pending), loads_per_commit):
-        group = pending[offset : offset + loads_per_commit]
-        first, last = (datetime(load.year, load.month, 1) for load in (group[0], group[-1]))
-        before = last + timedelta(days=31) if group[-1] < max(sizes) else None
-        arriving = loaded_between(lines, first, before).where(month.isin(*map(day_of, group)))
-        applied = applied | {f"{load:%Y-%m}": sizes[load] for load in group}
-        _upsert_lines(arriving, table, applied)
-        log.info("%s: applied %d loads up to %s", table.path, len(group), f"{last:%Y-%m}")
+    pending = [load for load in loads if applied.get(load.month) != load.content]
+    groups = [pending[at : at + loads_per_commit] for at in range(0, len(pending), loads_per_commit)]
+
+    with workspace(lines.sparkSession) as stage:
+        numbers = [F.when(_load().isin([own.month for own in g]), n) for n, g in enumerate(groups)]
+        backlog = lines.withColumn("_group", F.coalesce(*numbers, F.lit(-1))).where("_group >= 0")
+        backlog = stage(backlog, "_group") if len(groups) > 1 else backlog
+        for number, group in enumerate(groups):
+            applied = applied | {load.month: load.content for load in group}
+            span = min(load.lowest for load in group), max(load.highest for load in group)
+            arriving = backlog.where(F.col("_group") == number).drop("_group")
+            _upsert_lines(arriving, span, table, applied)
+            log.info("%s: applied %d loads up to %s", table.path, len(group), group[-1].month)
     if table.latest() is None:
-        _upsert_lines(lines.limit(0), table, {})
+        table.commit(lines.limit(0), notes={"loads": {}})
 
 
-def applied_loads(table: VersionedTable) -> dict[str, int]:
-    """The loads in a bronze line table, as ``yyyy-MM``, with the rows each delivered."""
+def applied_loads(table: VersionedTable) -> dict[str, str]:
+    """The loads in a bronze line table, as ``yyyy-MM``, with the fingerprint of their rows."""
     latest = table.latest()
     return dict(latest.notes["loads"]) if latest else {}
 
 
-def _upsert_lines(arriving: DataFrame, table: VersionedTable, loads: dict[str, int]) -> None:
+def _load() -> Column:
+    return F.substring_index(F.col(LOADED_AT).cast("date").cast("string"), "-", 2)
+
+
+def _upsert_lines(
+    arriving: DataFrame, order_keys: tuple[int, int], table: VersionedTable, loads: dict[str, str]
+) -> None:
     """Rows are sliced by load month, and only months that hold an arriving line are rewritten.
 
-    Those months are found from the stored keys alone. A line comes again within months of its
-    first load, if at all, so most of a long history stays as it is.
+    Those months are found from the stored keys alone, within the range of the arriving ones.
+    Where keys rise with time, Parquet's statistics then skip most of a long history.
     """
-    load_month = month_number(LOADED_AT).cast("string")
     rows, touched = arriving, set()
     if table.latest() is not None:
+        stored = table.read().where(F.col("l_orderkey").between(*order_keys))
         arriving_keys = arriving.select(*LINE_KEY).distinct()
-        delivered_before = table.read().join(arriving_keys, list(LINE_KEY), "left_semi")
-        touched = slices_of(delivered_before, load_month)
+        touched = slices_of(stored.join(arriving_keys, list(LINE_KEY), "left_semi"), _load())
         rows = arriving.unionByName(table.read(touched))
     newest = first_per_group(rows, LINE_KEY, [F.desc(LOADED_AT)])
-    table.commit(newest.withColumn(SLICE, load_month), replaces=touched, notes={"loads": loads})
+    table.commit(sliced(newest, _load()), replaces=touched, notes={"loads": loads})

@@ -11,7 +11,7 @@ from shelfpulse.functions.numbers import line_net
 from shelfpulse.operators.customers import metrics_from_activity
 from shelfpulse.sources import files
 from shelfpulse.sources.scratch import cached
-from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
+from shelfpulse.sources.upsert import FOLD_EVERY, KeyedTable
 from shelfpulse.sources.versioned import Batch, VersionedTable
 
 _LINE_SUMS = ("line_count", "net")
@@ -34,22 +34,22 @@ class CustomerState:
 
     ``customers`` has the running figures of every customer key seen, and whether the master lists
     it yet. ``owners`` remembers whose each order is and only grows. ``waiting`` has the totals of
-    lines whose order has not come. Lines are never kept once they are counted.
+    lines whose order has not come. Lines are never kept once they are counted. A batch writes each
+    table before those that it is computed from, so one that stopped midway can be run again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        slicing = by_hash("c_custkey", buckets=buckets)
-        self._customers = UpsertTable(spark, files.join(folder, "customers"), slicing)
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
+        self.folder = folder
+        path = files.join(folder, "customers")
+        self._customers = KeyedTable(spark, path, ["c_custkey"], fold_every)
         self._waiting = VersionedTable(spark, files.join(folder, "waiting"))
         self._owners = VersionedTable(spark, files.join(folder, "owners"))
 
     @property
-    def tables(self) -> list[VersionedTable]:
-        """The stored tables, in the order in which a batch reaches them.
-
-        Each is computed from those after it, so a batch that stopped midway can be run again.
-        """
-        return [self._customers, self._waiting, self._owners]
+    def last_batch(self) -> Batch | None:
+        """The newest batch that has reached all three tables."""
+        latest = self._owners.latest()
+        return latest and latest.batch
 
     def add(self, batch: Batch, events: DataFrame, customers: DataFrame) -> bool:
         """Take in new :func:`order_events` and master rows; ``False`` for a batch seen before."""
@@ -79,6 +79,12 @@ class CustomerState:
             self._owners.append(owners.hint("rebalance"), batch)
         return is_new
 
+    def unlisted(self, customers: DataFrame) -> DataFrame:
+        """The master rows that no batch has brought yet."""
+        if self._customers.store.latest() is None:
+            return customers
+        return customers.join(self.activity(), "c_custkey", "left_anti")
+
     def activity(self) -> DataFrame:
         """The order summary, ``line_count`` and exact ``net`` of the listed customers."""
         return self._customers.read().where("listed").drop("listed")

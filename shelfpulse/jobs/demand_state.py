@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.dates import month_number
 from shelfpulse.functions.demand import (
     DEFAULT_THRESHOLDS,
     MOMENTS,
@@ -15,80 +15,110 @@ from shelfpulse.functions.demand import (
     moments,
     summed_moments,
 )
+from shelfpulse.functions.numbers import or_zero
 from shelfpulse.operators.calendar import NO_DAYS, Calendar
 from shelfpulse.operators.demand import DEMAND_COLUMNS, classify, daily_quantity
 from shelfpulse.sources import files
-from shelfpulse.sources.upsert import UpsertTable, by_month
-from shelfpulse.sources.versioned import Batch, Version, VersionedTable
+from shelfpulse.sources.scratch import cached
+from shelfpulse.sources.upsert import FOLD_EVERY, KeyedTable
+from shelfpulse.sources.versioned import Batch, VersionedTable, sliced, slices_of
 
 
 class DemandState:
-    """Two tables in ``folder``: daily totals by ship month, and every product's moments and class.
+    """Two tables in ``folder``: every product's moments and class, and each batch's daily totals.
 
     A late line can turn a day positive or undo one, so the days have to be kept. But only the
-    months that a batch changes are read: their old moments are taken off each product and their
-    new ones added, which is exact for decimal quantities. Days outside the calendar and products
-    outside the master are kept too, because both may be let in later.
+    days that a batch changes are looked up: their old moments are taken off each product and their
+    new ones added, which is exact for decimal quantities. Only those days and products are written,
+    unless the calendar grows, which changes the measures of all. Days outside the calendar and
+    products outside the master are kept too, because both may be let in later.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, thresholds: DemandThresholds = DEFAULT_THRESHOLDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
+        fold_every: int = FOLD_EVERY,
     ):
-        self.thresholds = thresholds
-        self._days = UpsertTable(spark, files.join(folder, "days"), by_month("day"))
-        self._products = VersionedTable(spark, files.join(folder, "products"))
+        self.folder, self.thresholds = folder, thresholds
+        self._products = KeyedTable(spark, files.join(folder, "products"), ["partkey"], fold_every)
+        self._days = VersionedTable(spark, files.join(folder, "days"))
 
     @property
-    def tables(self) -> list[VersionedTable]:
-        """The stored tables, in the order in which a batch reaches them."""
-        return [self._days, self._products]
-
-    def add(self, batch: Batch, lines: DataFrame, products: DataFrame, calendar: Calendar) -> None:
-        """Take in new lines and products, and widen the calendar. A repeated batch is skipped."""
-        self._days.upsert(daily_quantity(lines).dropna(), batch, _add_days)
-        if self._products.has_applied(batch):
-            return
-        days, previous = self._days.version(), self._products.latest()
-        counted_on = _calendar_of(previous) if previous else NO_DAYS
-        counted_up_to = previous.notes["days_version"] if previous else -1
-        calendar = calendar.widened(counted_on)
-
-        months = days.slices(since=counted_up_to + 1)
-        if calendar != counted_on:
-            months |= set(map(str, set(calendar.months) - set(counted_on.whole_months)))
-        parts = [
-            products.select(F.col("p_partkey").alias("partkey"), F.lit(True).alias("listed")),
-            _moments(self._days.read(months), calendar),
-        ]
-        if previous:
-            outdated = _moments(self._days.read(months, counted_up_to), counted_on)
-            parts += [
-                outdated.withColumns({name: -F.col(name) for name in MOMENTS}),
-                self._products.read().drop(*DEMAND_COLUMNS),
-            ]
-        series = (
-            reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-            .groupBy("partkey")
-            .agg(F.bool_or("listed").alias("listed"), *summed_moments())
-        )
-        notes = {"days_version": days.number, "calendar": [str(calendar.first), str(calendar.last)]}
-        self._products.commit(classify(series, calendar, self.thresholds), batch, notes=notes)
+    def last_batch(self) -> Batch | None:
+        """The newest batch that has reached both tables."""
+        latest = self._days.latest()
+        return latest and latest.batch
+
+    @property
+    def calendar(self) -> Calendar:
+        """The days on which the stored measures are taken."""
+        latest = self._products.store.latest()
+        return Calendar(*map(date.fromisoformat, latest.notes["calendar"])) if latest else NO_DAYS
+
+    def add(self, batch: Batch, lines: DataFrame, products: DataFrame, calendar: Calendar) -> bool:
+        """Take in new lines and products, and widen the calendar; ``False`` if seen before.
+
+        The products are computed from the days and written first, so a stopped batch can be rerun.
+        """
+        is_new = not self._products.has_applied(batch)
+        if not self._days.has_applied(batch):
+            with cached(daily_quantity(lines).dropna()) as arriving:
+                if is_new:
+                    self._update_products(batch, arriving, products, calendar.widened(self.calendar))
+                self._days.append(sliced(arriving, month_number("day")), batch)
+        return is_new
+
+    def unlisted(self, products: DataFrame) -> DataFrame:
+        """The master rows that no batch has brought yet."""
+        if self._products.store.latest() is None:
+            return products
+        listed = self._products.read().where("listed")
+        return products.join(listed, F.col("p_partkey") == F.col("partkey"), "left_anti")
 
     def demand(self) -> DataFrame:
         """``partkey, ADI, cv2, avg_qty, demand_class`` as stored now; later batches leave it be."""
-        has_days = _calendar_of(self._products.version()).days > 0
-        listed = self._products.read().where(F.col("listed") & F.lit(has_days))
+        listed = self._products.read().where(F.col("listed") & F.lit(self.calendar.days > 0))
         return listed.select("partkey", *DEMAND_COLUMNS)
 
-
-def _add_days(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    return stored.unionByName(arriving).groupBy("partkey", "day").agg(F.sum("qty").alias("qty"))
-
-
-def _moments(days: DataFrame, calendar: Calendar) -> DataFrame:
-    counted = days.where(calendar.contains(F.col("day")))
-    return counted.groupBy("partkey").agg(*moments(F.col("qty")))
-
-
-def _calendar_of(version: Version) -> Calendar:
-    return Calendar(*map(date.fromisoformat, version.notes["calendar"]))
+    def _update_products(
+        self, batch: Batch, arriving: DataFrame, products: DataFrame, calendar: Calendar
+    ) -> None:
+        def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            parts = stored.select(*changes.columns).union(changes).groupBy("partkey")
+            series = parts.agg(F.bool_or("listed").alias("listed"), *summed_moments())
+            return classify(series, calendar, self.thresholds)
+
+        listings = products.select(F.col("p_partkey").alias("partkey"), F.lit(True).alias("listed"))
+        changes = self._moment_changes(arriving, calendar)
+        changes = changes.unionByName(listings, allowMissingColumns=True)
+        bounds = [str(calendar.first), str(calendar.last)]
+        if self._products.store.latest() is None or calendar == self.calendar:
+            self._products.upsert(changes, batch, add_up, calendar=bounds)
+        else:
+            self._products.rewrite(add_up(self._products.read(), changes), batch, calendar=bounds)
+
+    def _moment_changes(self, arriving: DataFrame, calendar: Calendar) -> DataFrame:
+        """Per product, its moments with the arriving days on ``calendar``, less those so far."""
+        day, counted_on = F.col("day"), self.calendar
+        if self._days.latest() is None:
+            counted = arriving.where(calendar.contains(day))
+            return counted.groupBy("partkey").agg(*moments(F.col("qty")))
+
+        months = slices_of(arriving, month_number("day"))
+        if calendar == counted_on:
+            stored = self._days.read(months).join(arriving, ["partkey", "day"], "left_semi")
+        else:
+            let_in = set(calendar.months) - set(counted_on.whole_months)
+            stored = self._days.read(months | set(map(str, let_in)))
+        days = (
+            stored.withColumn("before", F.col("qty"))
+            .unionByName(arriving, allowMissingColumns=True)
+            .groupBy("partkey", "day")
+            .agg(F.sum("before").alias("before"), F.sum("qty").alias("after"))
+        )
+        after = moments(F.when(calendar.contains(day), F.col("after")))
+        before = moments(F.when(counted_on.contains(day), F.col("before")))
+        changes = [or_zero(new) - or_zero(old) for new, old in zip(after, before)]
+        return days.groupBy("partkey").agg(*changes).toDF("partkey", *MOMENTS)

@@ -1,141 +1,191 @@
-"""Merging periodic extracts into a history table, and keeping totals from its change feed."""
+"""Validating periodic extracts, and merging them into a history table as their rows arrive."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import logging
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import instant
-from shelfpulse.functions.numbers import or_zero
-from shelfpulse.jobs.history import COMMIT_VERSION, HistoryTable
-from shelfpulse.operators import extracts as checks
-from shelfpulse.operators.extracts import ACCEPTED, CLASHING_KEY, EXTRACT_TS, NULL_KEY
-from shelfpulse.operators.scd2 import HistorySpec, open_versions
+from shelfpulse.functions.dates import instant, sortable
+from shelfpulse.functions.digests import digest, fingerprint
+from shelfpulse.jobs.history import HistoryTable
+from shelfpulse.operators.extracts import EXTRACT_TS, REASON, one_per_key, with_reason
+from shelfpulse.operators.scd2 import HistorySpec, MergeMode, open_versions
+from shelfpulse.parallel import side_by_side
 from shelfpulse.sources import files
+from shelfpulse.sources.scratch import Stage, workspace
 from shelfpulse.sources.tables import LOADED_AT
-from shelfpulse.sources.versioned import SLICE, VersionedTable, sliced
+from shelfpulse.sources.versioned import (
+    PARTITIONS,
+    Folder,
+    Version,
+    VersionedTable,
+    sliced,
+    slices_of,
+)
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class ValidatedExtracts:
-    """The two stored tables of a validation, and the slice name of each extract that it saw."""
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+_DIGEST = "_digest"
 
-    keys: VersionedTable
-    rejected: VersionedTable
-    stamps: dict[datetime, str]
 
-    @property
-    def times(self) -> list[datetime]:
-        """When the extracts were taken, oldest first."""
-        return sorted(self.stamps)
+def validate_extracts(
+    extracts: DataFrame, spec: HistorySpec, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return the accepted rows, one per extract and key, and the quarantined ones.
 
-    @property
-    def accepted(self) -> DataFrame:
-        """One row per extract and sound key, with the number of its ``copies``."""
-        return self.keys.read(self.slices(ACCEPTED)).drop("verdict")
-
-    @property
-    def quarantine(self) -> DataFrame:
-        """Every row of the other keys, with its ``reason``."""
-        return self.rejected.read(set(self.stamps.values()))
+    They go to ``<folder>/accepted`` and ``<folder>/quarantined``. Validating an extract again
+    supersedes only its own rows there.
+    """
+    spark, stamps = extracts.sparkSession, slices_of(extracts, _stamp())
 
-    def source(self, time: datetime) -> DataFrame:
-        """One extract as a merge source, read from its own folder; empty if there is none."""
-        rows = self.keys.read([f"{ACCEPTED}-{self.stamps[time]}"] if time in self.stamps else [])
-        return rows.drop(EXTRACT_TS, LOADED_AT, "copies", "verdict")
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = VersionedTable(spark, files.join(folder, name))
+        table.commit(sliced(rows, _stamp()), replaces=stamps)
+        return table.read(stamps)
 
-    def slices(self, *verdicts: str) -> set[str]:
-        """The slices of ``keys`` that hold the given verdicts on these extracts."""
-        return {f"{verdict}-{stamp}" for verdict in verdicts for stamp in self.stamps.values()}
+    with workspace(spark) as stage:
+        judged, is_sound = with_reason(extracts, spec, stage=stage), F.col(REASON).isNull()
+        accepted = one_per_key(judged.where(is_sound).drop(REASON), spec)
+        return store(ACCEPTED, accepted), store(QUARANTINED, judged.where(~is_sound))
 
 
-def validate_extracts(extracts: DataFrame, spec: HistorySpec, folder: str) -> ValidatedExtracts:
-    """Judge every key of every extract, and store what may be merged apart from what may not.
+class ExtractMerger:
+    """Merges extract rows into ``table`` whenever they come, and loses none.
 
-    ``<folder>/keys`` gets one row per extract and key, sliced by verdict and extract, and
-    ``<folder>/quarantine`` all rows of the rejected keys. Validating an extract again supersedes
-    only its own slices.
-    """
-    spark = extracts.sparkSession
-    keys = VersionedTable(spark, files.join(folder, "keys"))
-    quarantine = VersionedTable(spark, files.join(folder, "quarantine"))
-    stamp = F.translate(F.col(EXTRACT_TS).cast("string"), " -:", "T")
-    stamps = dict(extracts.select(EXTRACT_TS).distinct().withColumn("stamp", stamp).collect())
-    validated = ValidatedExtracts(keys, quarantine, stamps)
-
-    judged = checks.verdicts(extracts, spec).withColumn(SLICE, F.concat_ws("-", "verdict", stamp))
-    keys.commit(judged, replaces=validated.slices(ACCEPTED, CLASHING_KEY, NULL_KEY))
-    rejected = checks.rejected_rows(extracts, keys.read(validated.slices(CLASHING_KEY)), spec)
-    quarantine.commit(sliced(rejected, stamp), replaces=set(stamps.values()))
-    return validated
-
-
-def merge_extracts(table: HistoryTable, extracts: DataFrame, folder: str) -> list[datetime]:
-    """Validate the extracts that ``table`` has not seen, and merge them oldest first.
-
-    Each extract becomes one version, even if all its rows are rejected; without any extract a
-    missing table is created empty. After a stop, the same call resumes at the first extract not
-    yet applied. Returns the times of those it merged.
+    A run first enters the rows that no run has seen in a ledger under ``folder``, each accepted or
+    with a reason, and then merges the accepted ones: one version per extract, oldest first. So a
+    late row of an applied extract is merged at its own time, unless its key has been accepted at
+    that time or later; then it is ``superseded``. So are all rows up to a time that the table has
+    reached in another way, and late rows of snapshots, where no key can be judged alone.
     """
-    if (applied := table.run_time()) is not None:
-        extracts = extracts.where(F.col(EXTRACT_TS) > instant(applied))
-    validated = validate_extracts(extracts, table.spec, folder)
-    for time in validated.times:
-        table.load(validated.source(time), time, test_key=False)
-    if not table.exists():
-        table.seed(open_versions(validated.source(datetime.min), table.spec, datetime.min))
-    return validated.times
 
+    def __init__(self, table: HistoryTable, folder: str):
+        self.table, self.spark = table, table.spark
+        self._ledger = VersionedTable(self.spark, files.join(folder, "ledger"))
+        self._reports = files.join(folder, "runs")
 
-class FeedTotals:
-    """Count and summed ``amount`` of a history's current rows per ``group``, for every version.
+    def run(self, extracts: DataFrame) -> list[datetime]:
+        """Finish a stopped run, then take in what is new; return the extract times merged.
 
-    The history itself is read once, for the opening totals. Every later version costs only as
-    much as it changed.
-    """
+        ``extracts`` may hold the earlier rows too. A new extract becomes a version even if all its
+        rows are rejected, and without any extract a missing table is created empty.
+        """
+        merged = self._finish(self._ledger.latest()) + self._finish(self._admit(extracts))
+        if not self.table.exists():
+            self.table.seed(open_versions(self._sources([], []), self.table.spec, datetime.min))
+        return merged
 
-    def __init__(self, history: HistoryTable, path: str, group: str, amount: str):
-        self.history, self.group, self.amount = history, group, amount
-        self._table = VersionedTable(history.spark, path)
-
-    def catch_up(self) -> None:
-        """Apply every version that the stored totals lack, each exactly once, in one write."""
-        if self._table.latest() is None:
-            opening = self.history.current(version=0).withColumn(COMMIT_VERSION, F.lit(0))
-            self._commit(self._movements(opening, F.lit(1)), range(1))
-        versions = range(self._table.version().batch + 1, self.history.version + 1)
-        if not versions:
-            return
-        changes = self.history.changes(versions[0], versions[-1]).where(self.history.spec.current)
-        sign = F.when(F.col("_change_type") == "update_preimage", -1).otherwise(1)
-        before = self._table.read([str(versions[0] - 1)]).select(
-            F.lit(versions[0]).alias(COMMIT_VERSION), self.group, "current_rows", "total"
+    def quarantine(self) -> DataFrame:
+        """Every rejected row, with its ``reason``."""
+        slices = {name for name in self._ledger.version().slices() if name.startswith(QUARANTINED)}
+        return self._ledger.read(slices).drop(_DIGEST)
+
+    def report(self) -> DataFrame:
+        """How many rows each finished ``run`` has ``received``, ``accepted`` and ``quarantined``."""
+        counts = f"run long, received long, {ACCEPTED} long, {QUARANTINED} long"
+        return self.spark.read.json(self._reports, counts, pathGlobFilter="*.json")
+
+    def _admit(self, extracts: DataFrame) -> Version | None:
+        """Enter the unseen rows. Only extracts whose content has changed are searched for them."""
+        latest, table = self._ledger.latest(), self.table
+        known = latest.notes["contents"] if latest else {}
+        columns = sorted(extracts.columns)
+        contents = extracts.groupBy(_time()).agg(fingerprint(*columns)).collect()
+        contents = {sortable(time): content for time, content in contents}
+        changed = sorted(time for time, content in contents.items() if known.get(time) != content)
+        if latest and not changed:
+            return None
+
+        reached = table.run_time() and sortable(table.run_time())
+        in_step = latest and table.version == latest.notes["version"] + len(latest.notes["times"])
+        is_by_key = in_step and table.spec.mode is not MergeMode.SNAPSHOT
+        floor = latest.notes["floor"] if is_by_key else reached
+
+        rows = extracts.where(F.col(EXTRACT_TS).isin([_instant(time) for time in changed]))
+        with workspace(self.spark) as stage:
+            rows, times = self._unseen(rows.withColumn(_DIGEST, digest(*columns)), changed, stage)
+            later = [time for time in known if times and time >= times[0]]
+            judged = self._judged(rows, floor, later, stage)
+            fate = F.when(F.col(REASON).isNull(), ACCEPTED).otherwise(QUARANTINED)
+            notes = {
+                "contents": known | contents,
+                "floor": floor,
+                "version": table.version,
+                "times": [time for time in times if floor is None or time > floor],
+            }
+            entries = sliced(judged, F.concat_ws("-", fate, _stamp()))
+            return self._ledger.commit(entries, replaces=(), notes=notes)
+
+    def _unseen(
+        self, rows: DataFrame, times: list[str], stage: Stage
+    ) -> tuple[DataFrame, list[str]]:
+        """The rows of these extracts that the ledger lacks, and the extracts that have any."""
+        latest = self._ledger.latest()
+        entered = latest and latest.slices() & _slices(times, ACCEPTED, QUARANTINED)
+        if not entered:
+            return rows, times
+        seen = self._ledger.read(entered).select(_DIGEST).distinct()
+        rows = stage(rows.join(seen, _DIGEST, "left_anti"))
+        return rows, sorted(sortable(row[0]) for row in rows.select(_time()).distinct().collect())
+
+    def _judged(
+        self, rows: DataFrame, floor: str | None, later: list[str], stage: Stage
+    ) -> DataFrame:
+        """Add each row's reason, given the keys accepted in the ``later`` extracts of the ledger."""
+        spec, newest = self.table.spec, _instant(floor)
+        if later:
+            accepted = self._ledger.read(_slices(later, ACCEPTED)).groupBy(*spec.keys)
+            accepted = stage(accepted.agg(F.max(EXTRACT_TS).alias("_newest")))
+            rows, newest = rows.join(accepted, list(spec.keys), "left"), F.greatest("_newest", newest)
+        return with_reason(rows, spec, F.col(EXTRACT_TS) <= newest, stage).drop("_newest")
+
+    def _finish(self, run: Version | None) -> list[datetime]:
+        """Merge what the table still lacks of a run. Its report marks the run as finished."""
+        report = run and files.join(self._reports, f"{run.number}.json")
+        if not report or files.exists(self.spark, report):
+            return []
+        done = self.table.version - run.notes["version"]
+        times = [datetime.fromisoformat(time) for time in run.notes["times"][done:]]
+        own = [folder for folder in run.folders if folder.version == run.number]
+        tally = self._ledger.read_folders(own, run.schema).agg(
+            F.count("*").alias("received"),
+            F.count_if(F.col(REASON).isNull()).alias(ACCEPTED),
+            F.count(REASON).alias(QUARANTINED),
         )
-        self._commit(before.unionByName(self._movements(changes, sign)), versions)
+        merge = partial(self.table.add_versions, times, partial(self._sources, own))
+        counts, _ = side_by_side(self.spark, tally.first, merge)
+        files.create_text(self.spark, report, json.dumps({"run": run.number} | counts.asDict()))
+        log.info("%s: run %d counted %s", self.table.name, run.number, counts.asDict())
+        return times
 
-    def read(self) -> DataFrame:
-        """``version, run_time``, the group, ``current_rows`` and ``total``."""
-        return self._table.read()
+    def _sources(self, folders: list[Folder], times: Sequence[datetime]) -> DataFrame:
+        """What one run's ``folders`` hold of some extracts, as merge sources."""
+        spec, wanted = self.table.spec, _slices(map(sortable, times), ACCEPTED)
+        folders = [folder for folder in folders if folder.slice in wanted]
+        rows = self._ledger.read_folders(folders, self._ledger.version().schema)
+        rows = one_per_key(rows.drop(LOADED_AT, REASON, _DIGEST, *PARTITIONS.names), spec)
+        return rows.withColumn(spec.start, _time()).drop(EXTRACT_TS)
 
-    def _movements(self, rows: DataFrame, sign: Column) -> DataFrame:
-        return rows.groupBy(COMMIT_VERSION, self.group).agg(
-            F.sum(sign).alias("current_rows"), F.sum(sign * or_zero(self.amount)).alias("total")
-        )
 
-    def _commit(self, movements: DataFrame, versions: range) -> None:
-        """A movement counts towards the totals of its own version and of all later ones."""
-        no_time = F.lit(None).cast("timestamp_ntz")
-        times = [instant(at) if at else no_time for at in map(self.history.run_time, versions)]
-        affected = F.sequence(F.col(COMMIT_VERSION).cast("int"), F.lit(versions[-1]))
-        run_time = F.get(F.array(*times), F.col("version") - versions[0])
-        totals = (
-            movements.withColumn("version", F.explode(affected))
-            .groupBy("version", run_time.alias("run_time"), self.group)
-            .agg(F.sum("current_rows").alias("current_rows"), F.sum("total").alias("total"))
-            .where(F.col("current_rows") > 0)
-            .withColumn(SLICE, F.col("version").cast("string"))
-        )
-        self._table.commit(totals, versions[-1], replaces=())
+def _time() -> Column:
+    return F.col(EXTRACT_TS).cast("timestamp_ntz")
+
+
+def _instant(time: str | None) -> Column:
+    return instant(datetime.fromisoformat(time)) if time else F.lit(None).cast("timestamp_ntz")
+
+
+def _stamp() -> Column:
+    """An extract's time in digits, fit for the name of a folder."""
+    return F.rpad(F.translate(_time().cast("string"), " -:.", ""), 20, "0")
+
+
+def _slices(times: Iterable[str], *fates: str) -> set[str]:
+    return {f"{fate}-{''.join(filter(str.isdigit, time))}" for time in times for fate in fates}

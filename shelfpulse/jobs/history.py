@@ -1,49 +1,50 @@
 """A stored type 2 history table with a change feed.
 
 A merge is one write of three slices: the current rows it ``kept``, those it ``closed`` and those
-it ``inserted``. The next merge replaces the kept and inserted rows. Closed rows are never touched
-again, so a merge costs the same however long the history has become, and the closed and inserted
-slices of a version are its change feed at no further cost.
+it ``inserted``. The next merge replaces the kept and inserted rows. Closed rows are never written
+again, and only a close-only merge reads them, for their keys. A backlog of runs shares one write
+and still gets a version per run, because each row notes the versions that opened and closed it.
+Those notes are the change feed.
 
-The catalog holds the files as the table ``<name>_store``. Users query ``<name>``, a view of the
-folders in force, which is redefined in one statement after each merge.
+The catalog holds the folders in force as the table ``<name>_store``. Users query ``<name>``, a view
+without the notes, which moves on to the next write in one statement.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.functions.dates import sortable
+from shelfpulse.functions.dates import instant, sortable
 from shelfpulse.operators import scd2
 from shelfpulse.operators.quality import require_key
-from shelfpulse.operators.scd2 import CLOSED, END_BEFORE_CLOSING, INSERTED, KEPT, OUTCOME
+from shelfpulse.operators.scd2 import CLOSED, INSERTED, KEPT, OUTCOME, ROW_NOTES
 from shelfpulse.parallel import side_by_side
-from shelfpulse.sources import files
-from shelfpulse.sources.catalog import sql_text, suffixed, table_location
-from shelfpulse.sources.scratch import staged
-from shelfpulse.sources.versioned import ATTEMPT, PARTITIONS, SLICE, VERSION, VersionedTable
+from shelfpulse.sources import catalog, files
+from shelfpulse.sources.scratch import workspace
+from shelfpulse.sources.swap import set_aside
+from shelfpulse.sources.versioned import PARTITIONS, SLICE, VERSION, Folder, VersionedTable
 
 log = logging.getLogger(__name__)
 
-COMMIT_VERSION = "_commit_version"
 INHERITED = "inherited"
+# How many runs of a backlog share a write: fewer rewrites against more work lost to a stop.
+RUNS_PER_WRITE = 12
 _CURRENT, _PAST = (KEPT, INSERTED), (CLOSED, INHERITED)
-_BEFORE_ANY_RUN = ""
 
 
 class HistoryTable:
     """The history called ``name`` in the catalog, at ``path`` or else managed by its database.
 
     If the catalog lacks the table but a history lies in its place, as after a restart without a
-    metastore, that history is taken up again. With ``adopt_files=False`` it counts as left over,
-    and the first load replaces it like any other files found there.
+    metastore, that history is taken up again. With ``adopt_files=False`` the first load replaces
+    whatever files and schema it finds; the old files are kept beside the path.
     """
 
     def __init__(
@@ -53,18 +54,21 @@ class HistoryTable:
         spec: scd2.HistorySpec,
         path: str | None = None,
         adopt_files: bool = True,
+        runs_per_write: int = RUNS_PER_WRITE,
     ):
         self.spark, self.name, self.spec = spark, name, spec
-        self._store_name = suffixed(name, "_store")
-        self._managed = path is None
-        path = path or table_location(spark, self._store_name)
+        self.runs_per_write = runs_per_write
+        self._store_name = catalog.suffixed(name, "_store")
+        self._managed, self._adopts = path is None, adopt_files
+        path = path or catalog.table_location(spark, self._store_name)
         self._store = VersionedTable(spark, path)
-        self._published = -1
+        self._registered: set[str] = set()
         found = self._store.latest()
         if found is None and self.exists():
-            raise ValueError(f"{name} is not stored at {path}; seed a new history table from it")
+            raise ValueError(f"{name} is not stored at {path}; use merge_into, or seed from it")
         if found is not None and (adopt_files or self.exists()):
             self._register(found.schema)
+            self._registered = catalog.partitions_of(spark, self._store_name)
             self._publish()
 
     def exists(self) -> bool:
@@ -73,15 +77,14 @@ class HistoryTable:
 
     @property
     def version(self) -> int:
-        """The latest version: 0 after the first load, and one more for every merge."""
-        return self._store.version().number - self._origin
+        """The latest version: 0 after the first load, one more for every merge, -1 before."""
+        return len(self._runs) - 1
 
     def run_time(self, version: int | None = None) -> datetime | None:
-        """The time of a version, by default the latest; ``None`` before any run."""
-        if not self.exists():
-            return None
-        batch = self._store.version(self._stored_number(version)).batch
-        return None if batch == _BEFORE_ANY_RUN else datetime.fromisoformat(batch)
+        """The time of a version, by default the latest time of any; ``None`` before any run."""
+        runs = self._runs if version is None else [self._run(version)]
+        latest = max((run["time"] for run in runs if run["time"]), default=None)
+        return latest and datetime.fromisoformat(latest)
 
     def has_applied(self, at: datetime) -> bool:
         """Whether the run at this time, or a later one, is in the table."""
@@ -95,22 +98,16 @@ class HistoryTable:
         """
         if not self.exists():
             outcome = F.when(F.col(self.spec.current), KEPT).otherwise(INHERITED)
-            batch = _BEFORE_ANY_RUN if as_of is None else sortable(as_of)
-            self._create(scd2.with_outcome(history, self.spec, outcome), batch)
+            self._create(scd2.with_outcome(history, self.spec, outcome), as_of)
 
-    def load(self, source: DataFrame, at: datetime | None = None, test_key: bool = True) -> bool:
+    def load(self, source: DataFrame, at: datetime | None = None) -> bool:
         """Create the table from ``source`` or merge ``source`` into it, ``at`` a time or UTC now.
 
         Returns whether anything was done: a run that is already applied is skipped. A source with
-        a null or repeated key is refused before any write; pass ``test_key=False`` only for one
-        that cannot have either.
+        a null or repeated key is refused before any write.
         """
         at = at or datetime.now(timezone.utc).replace(tzinfo=None)
-        if self.has_applied(at):
-            log.info("%s already holds the run of %s or a later one", self.name, at)
-            return False
-        self._apply(self._tested(source) if test_key else source, at)
-        return True
+        return bool(self.catch_up([at], lambda _: source))
 
     def catch_up(
         self, runs: Iterable[datetime], source_at: Callable[[datetime], DataFrame]
@@ -118,115 +115,135 @@ class HistoryTable:
         """:meth:`load` those ``runs`` that are still to be applied, and return their times.
 
         The sources do not depend on each other or on the table, so they are computed and tested
-        side by side. Only the merges take turns, oldest first.
+        side by side.
         """
+        runs, applied = sorted(set(runs)), self.run_time()
+        pending = [at for at in runs if applied is None or at > applied]
+        if pending != runs:
+            log.info("%s already holds the runs up to %s", self.name, applied)
+
+        with workspace(self.spark) as stage:
 
-        def prepare(at: datetime) -> DataFrame:
-            return self._tested(source_at(at))
+            def tested(at: datetime) -> DataFrame:
+                # The test and the merge both read the source, which may be a long computation.
+                source = stage(source_at(at))
+                require_key(source, self.spec.keys)
+                return source.withColumn(self.spec.start, instant(at))
 
-        applied = self.run_time()
-        pending = sorted({at for at in runs if applied is None or at > applied})
-        sources = side_by_side(self.spark, *[partial(prepare, at) for at in pending])
-        for at, source in zip(pending, sources):
-            self._apply(source, at)
+            def rows_at(times: Sequence[datetime]) -> DataFrame:
+                steps = [partial(tested, at) for at in times]
+                return reduce(DataFrame.unionByName, side_by_side(self.spark, *steps))
+
+            self.add_versions(pending, rows_at)
         return pending
 
+    def add_versions(
+        self, times: Sequence[datetime], rows_at: Callable[[Sequence[datetime]], DataFrame]
+    ) -> None:
+        """Make one version for each of the ascending ``times``, without any test.
+
+        ``rows_at`` gives the sources of some of them, with each row's time in the start column.
+        """
+        if times and not self.exists():
+            first, *times = times
+            opened = scd2.open_versions(rows_at([first]), self.spec, first)
+            self._create(scd2.with_outcome(opened, self.spec, F.lit(INSERTED), opened_in=0), first)
+        for offset in range(0, len(times), self.runs_per_write):
+            group = times[offset : offset + self.runs_per_write]
+            self._merge(rows_at(group), group)
+
     def read(self, version: int | None = None) -> DataFrame:
         """All stored rows, closed and current, now or as an earlier version left them."""
         if version is None:
             return self.spark.table(self.name)
-        return self._read(_CURRENT + _PAST, version)
+        self._run(version)
+        return scd2.as_of_version(self._store.read(), self.spec, version)
 
     def current(self, version: int | None = None) -> DataFrame:
-        """The current rows alone, without reading any closed one."""
-        return self._read(_CURRENT, version)
+        """The current rows alone. For the latest version, no closed row is read."""
+        if version is None:
+            return self._store.read(_CURRENT).drop(*ROW_NOTES)
+        return self.read(version).where(F.col(self.spec.current))
 
     def changes(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The change feed of versions ``first`` to ``last``, numbered by ``_commit_version``."""
-        last = self.version if last is None else last
-        versions = [self._store.version(self._stored_number(n)) for n in range(first, last + 1)]
+        """The change feed of versions ``first`` to ``last``, numbered by ``_commit_version``.
+
+        Rows closed before ``first`` are not read, nor any kept ones if it is in the latest write.
+        """
+        stored = self._store.version()
+        since = self._run(first)["write"] if first <= self.version else stored.number
         folders = [
             folder
-            for version in versions
-            for folder in version.folders
-            if folder.version == version.number and folder.slice in (CLOSED, INSERTED)
+            for folder in stored.folders
+            if folder.version > since or folder.version == since and folder.slice != KEPT
         ]
-        outcomes = self._store.read_folders(folders, self._store.version().schema)
-        feed = scd2.change_rows(outcomes.withColumnRenamed(SLICE, OUTCOME), self.spec)
-        numbered = feed.withColumn(COMMIT_VERSION, F.col(VERSION) - self._origin)
-        return numbered.drop(VERSION, ATTEMPT)
+        rows = self._store.read_folders(folders, stored.schema).drop(*PARTITIONS.names)
+        return scd2.change_rows(rows, self.spec, first, self.version if last is None else last)
 
     def superseded(self) -> list[str]:
-        """Folders that only the change feed and reads of earlier versions still use."""
+        """Folders that nothing needs any more, neither the feed nor reads of earlier versions."""
         return self._store.superseded()
 
     @property
-    def _origin(self) -> int:
-        return self._store.version().notes["origin"]
-
-    def _stored_number(self, version: int | None) -> int | None:
-        if version is not None and version < 0:
-            raise ValueError("versions count from 0")
-        return None if version is None else self._origin + version
-
-    def _read(self, slices: tuple[str, ...], version: int | None = None) -> DataFrame:
-        return self._store.read(slices, self._stored_number(version)).drop(END_BEFORE_CLOSING)
-
-    def _tested(self, source: DataFrame) -> DataFrame:
-        # The test and the merge both read the source, which may stand for a long computation.
-        source = staged(source)
-        require_key(source, self.spec.keys)
-        return source
-
-    def _apply(self, source: DataFrame, at: datetime) -> None:
-        if self.exists():
-            past = self._read(_PAST) if self.spec.mode is scd2.MergeMode.CLOSE_ONLY else None
-            outcomes = scd2.merge_outcomes(self.current(), past, source, self.spec, at)
-            rows, notes = outcomes.withColumnRenamed(OUTCOME, SLICE), {"origin": self._origin}
-            self._store.commit(rows, sortable(at), replaces=_CURRENT, notes=notes)
-            self._publish()
-        else:
-            opened = scd2.open_versions(source, self.spec, at)
-            self._create(scd2.with_outcome(opened, self.spec, F.lit(INSERTED)), sortable(at))
-        log.info("%s: the run of %s is version %d", self.name, at, self.version)
-
-    def _create(self, outcomes: DataFrame, batch: str) -> None:
+    def _runs(self) -> list[dict]:
+        """Per version, its ``time`` and the number of the ``write`` that stored it."""
+        return self._store.version().notes["runs"] if self.exists() else []
+
+    def _run(self, version: int) -> dict:
+        runs = self._runs
+        if not 0 <= version < len(runs):
+            raise ValueError(f"{self.name} has no version {version}")
+        return runs[version]
+
+    def _create(self, outcomes: DataFrame, at: datetime | None) -> None:
+        if not self._adopts:
+            catalog.forget_table(self.spark, self._store_name)
+            set_aside(self.spark, self._store.path)
+            self._store = VersionedTable(self.spark, self._store.path)
         self._register(outcomes.drop(OUTCOME).schema.toNullable())
-        leftover = self._store.latest()
-        notes = {"origin": leftover.number + 1 if leftover else 0}
-        self._store.commit(outcomes.withColumnRenamed(OUTCOME, SLICE), batch, notes=notes)
+        self._commit(outcomes, [at])
+
+    def _merge(self, rows: DataFrame, times: Sequence[datetime]) -> None:
+        current, runs = self._store.read(_CURRENT), dict(enumerate(times, self.version + 1))
+        past = self._store.read(_PAST) if self.spec.mode is scd2.MergeMode.CLOSE_ONLY else None
+        with workspace(self.spark) as stage:
+            self._commit(scd2.merge_outcomes(current, past, rows, self.spec, runs, stage), times)
+
+    def _commit(self, outcomes: DataFrame, times: Sequence[datetime | None]) -> None:
+        runs = self._runs
+        write = runs[-1]["write"] + 1 if runs else 0
+        runs = runs + [{"time": at and sortable(at), "write": write} for at in times]
+        rows = outcomes.withColumnRenamed(OUTCOME, SLICE)
+        self._store.commit(rows, replaces=_CURRENT, notes={"runs": runs})
         self._publish()
+        log.info("%s: the run of %s is version %d", self.name, times[-1], len(runs) - 1)
 
     def _register(self, schema: StructType) -> None:
         # The catalog manages only a folder that it finds empty.
         managed = self._managed and not files.list_names(self.spark, self._store.path)
-        location = "" if managed else f"LOCATION {sql_text(self._store.path)}"
+        location = "" if managed else f"LOCATION {catalog.sql_text(self._store.path)}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._store_name} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({PARTITIONS.toDDL()}) {location}"
         )
         registered = self.spark.table(self._store_name).drop(*PARTITIONS.names).schema
         if registered.simpleString() != schema.simpleString():
-            raise ValueError(f"{self._store_name} has other columns; drop it to start afresh")
+            raise ValueError(f"{self._store_name} has other columns; load with adopt_files=False")
 
     def _publish(self) -> None:
+        """Register the new folders, switch the view to them, and unregister those they replace."""
         version = self._store.version()
-        partitions = " ".join(
-            f"PARTITION ({VERSION}={number}, {ATTEMPT}='{attempt}', {SLICE}='{name}')"
-            for number, attempt, name in version.folders
-            if number > self._published
+        in_force = set(map(_partition_of, version.folders))
+        catalog.add_partitions(self.spark, self._store_name, in_force - self._registered)
+        columns = [f"`{name}`" for name in version.schema.names if name not in ROW_NOTES]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(columns)} "
+            f"FROM {self._store_name} WHERE {VERSION} = {version.number} "
+            f"OR {VERSION} < {version.number} AND {SLICE} IN {_PAST}"
         )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self._store_name} ADD IF NOT EXISTS {partitions}")
+        catalog.forget_partitions(self.spark, self._store_name, self._registered - in_force)
+        self._registered = in_force
 
-        def in_force(name: str) -> str:
-            attempts = [f"'{folder.attempt}'" for folder in version.folders if folder.slice == name]
-            return f"({SLICE} = '{name}' AND {ATTEMPT} IN ({', '.join(attempts)}))"
 
-        columns = [f"`{name}`" for name in version.schema.names if name != END_BEFORE_CLOSING]
-        condition = " OR ".join(map(in_force, sorted(version.slices()))) or "false"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS "
-            f"SELECT {', '.join(columns)} FROM {self._store_name} WHERE {condition}"
-        )
-        self._published = version.number
+def _partition_of(folder: Folder) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(PARTITIONS.names, folder))

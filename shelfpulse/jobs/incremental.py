@@ -1,63 +1,41 @@
-"""Batch refreshes that read only the source rows loaded since the last one.
-
-A refresh is named by its high-water mark: the state holds every row loaded before that time.
-"""
+"""Batch refreshes that open only the source files added since the last one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
-from functools import reduce
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from datetime import datetime
 
-from shelfpulse.functions.dates import sortable
 from shelfpulse.jobs.customer_state import CustomerState, order_events
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.operators.calendar import Calendar
-from shelfpulse.sources.tables import LOADED_AT, Sources
-from shelfpulse.sources.versioned import VersionedTable
+from shelfpulse.sources import files
+from shelfpulse.sources.intake import Intake
+from shelfpulse.sources.tables import Sources
 
 
 def refresh_demand(state: DemandState, sources: Sources, until: datetime | None = None) -> None:
-    """Add the rows loaded since the last refresh and before ``until``, or all there are."""
+    """Add the rows that no refresh has counted and that were loaded before ``until``, if given."""
     names = sources.names
-    read = (names.orders, names.lines, names.products)
-    for mark, new in _new_rows(state.tables, sources, read, until):
-        state.add(mark, new.lines, new.products, Calendar.of_orders(new.orders))
+    columns = {
+        names.orders: ["o_orderdate"],
+        names.lines: ["l_partkey", "l_shipdate", "l_quantity"],
+        names.products: ["p_partkey"],
+    }
+    intake = Intake(sources, columns, files.join(state.folder, "intake"))
+    for batch, new in intake.batches(state.last_batch, until):
+        calendar = Calendar.of_orders(new[names.orders])
+        state.add(batch, new[names.lines], new[names.products], calendar)
 
 
 def refresh_customers(
     state: CustomerState, sources: Sources, until: datetime | None = None
 ) -> None:
-    """Add the rows loaded since the last refresh and before ``until``, or all there are."""
+    """Add the rows that no refresh has counted and that were loaded before ``until``, if given."""
     names = sources.names
-    read = (names.orders, names.lines, names.customers)
-    for mark, new in _new_rows(state.tables, sources, read, until):
-        state.add(mark, order_events(new.orders, new.lines), new.customers)
-
-
-def _new_rows(
-    tables: Sequence[VersionedTable], sources: Sources, names: Sequence[str], until: datetime | None
-) -> Iterator[tuple[str, Sources]]:
-    """The marks still to reach and their rows: first a refresh that was stopped, then this one."""
-    begun, reached = _mark(tables[0]), _mark(tables[-1])
-    until = until or _past_last_load(sources.loaded(since=reached), names)
-    for mark in (begun, until):
-        if mark is not None and (reached is None or mark > reached):
-            yield sortable(mark), sources.loaded(reached, mark if mark < datetime.max else None)
-            reached = mark
-
-
-def _mark(table: VersionedTable) -> datetime | None:
-    latest = table.latest()
-    return latest and datetime.fromisoformat(latest.batch)
-
-
-def _past_last_load(sources: Sources, names: Sequence[str]) -> datetime:
-    times = reduce(DataFrame.union, [sources.table(name).select(LOADED_AT) for name in names])
-    latest = times.agg(F.max(LOADED_AT)).collect()[0][0]
-    if latest is None:
-        return datetime.min
-    return latest + timedelta.resolution if latest < datetime.max else latest
+    columns = {
+        names.orders: ["o_orderkey", "o_custkey", "o_orderdate"],
+        names.lines: ["l_orderkey", "l_extendedprice", "l_discount"],
+        names.customers: ["c_custkey"],
+    }
+    intake = Intake(sources, columns, files.join(state.folder, "intake"))
+    for batch, new in intake.batches(state.last_batch, until):
+        state.add(batch, order_events(new[names.orders], new[names.lines]), new[names.customers])

@@ -1,13 +1,20 @@
-"""One-off jobs that write a whole history table, ready to take merges afterwards."""
+"""Jobs that write a whole history table at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.history import HistoryTable
-from shelfpulse.operators import timeline
+from shelfpulse.operators import scd2, timeline
 from shelfpulse.operators.extracts import EXTRACT_TS
+from shelfpulse.operators.quality import require_key
+from shelfpulse.operators.scd2 import HistorySpec
+from shelfpulse.sources import files, swap
+from shelfpulse.sources.scratch import workspace
 from shelfpulse.sources.versioned import VersionedTable
 
 
@@ -18,7 +25,9 @@ def backfill_history(snapshots: DataFrame, table: HistoryTable) -> None:
     """
     if not table.exists():
         last_snapshot = snapshots.agg(F.max(EXTRACT_TS)).collect()[0][0]
-        table.seed(timeline.from_snapshots(snapshots, table.spec, EXTRACT_TS), last_snapshot)
+        with workspace(table.spark) as stage:
+            versions = timeline.from_snapshots(snapshots, table.spec, EXTRACT_TS, stage)
+            table.seed(versions, last_snapshot)
 
 
 def repair_history(damaged: DataFrame, table: HistoryTable, quarantine: VersionedTable) -> None:
@@ -29,3 +38,36 @@ def repair_history(damaged: DataFrame, table: HistoryTable, quarantine: Versione
     if quarantine.latest() is None:
         quarantine.commit(timeline.beyond_repair(damaged, table.spec))
     table.seed(timeline.repair(damaged, table.spec))
+
+
+def merge_into(table: str, source: DataFrame, spec: HistorySpec, at: datetime) -> None:
+    """Merge ``source`` into an ordinary catalog table, whichever tool has made it.
+
+    The table keeps its name, columns and types, and is written anew as a whole. A source with a
+    null or repeated key is refused. Merging again changes nothing, so a stop needs only a restart.
+    """
+    with workspace(source.sparkSession) as stage:
+        source = stage(source)
+        require_key(source, spec.keys)
+        swap.rewrite_table(source.sparkSession, table, lambda old: scd2.merge(old, source, spec, at))
+
+
+def narrow_history(
+    spark: SparkSession, table: str, path: str, spec: HistorySpec, quarantine: str
+) -> None:
+    """Rebuild the Parquet history at ``path`` with only ``spec.compare`` as its attributes.
+
+    Versions that no longer differ are joined, and ``table`` gets the new schema. Rows without a key
+    or without any duration go to a folder under ``quarantine``, one per rebuild. After a stop, the
+    same call finishes the work, and a rebuilt history stays as it is.
+    """
+    if files.join(quarantine, "").startswith(files.join(path, "")):
+        raise ValueError("the quarantine must lie outside the history's path")
+    swap.finish_swap(spark, path)
+    stored = spark.read.parquet(path)
+    origin = hashlib.sha256(repr(sorted(stored.inputFiles())).encode()).hexdigest()[:16]
+    set_apart = VersionedTable(spark, files.join(quarantine, f"rebuild={origin}"))
+    unusable = timeline.beyond_repair(stored, spec)
+    if set_apart.latest() is None and not unusable.isEmpty():
+        set_apart.commit(unusable)
+    swap.store_table(timeline.joined_periods(stored, spec), table, path)

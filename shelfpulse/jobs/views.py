@@ -1,4 +1,8 @@
-"""The models that analysts query: published as SQL views, each with a key that is tested."""
+"""The models that analysts query: catalog views that follow their sources, with tested keys.
+
+A catalog keeps a view as SQL text, so the two results are stated here once more in Spark SQL. They
+have the operators' plans, and the calendar is a subquery that every read evaluates anew.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.jobs.curation import customer_result, product_result
+from shelfpulse.functions.cadence import DAYS_PER_YEAR, INTERVAL_BUCKETS, SLOWEST_BUCKET
+from shelfpulse.functions.demand import (
+    DEFAULT_THRESHOLDS,
+    ERRATIC,
+    INTERMITTENT,
+    LUMPY,
+    SMOOTH,
+    DemandThresholds,
+)
+from shelfpulse.functions.numbers import as_fraction
 from shelfpulse.operators.quality import key_tests, labelled
 from shelfpulse.parallel import side_by_side
+from shelfpulse.sources.catalog import ensure_database
 from shelfpulse.sources.tables import CUSTOMER_VERSIONS, Sources
 
 
@@ -20,31 +34,108 @@ class ViewModel:
 
     name: str
     key: Sequence[str]
-    define: Callable[[Sources], DataFrame]
-
-    def publish(self, sources: Sources) -> None:
-        """Create or replace the view in the session of ``sources``. No rows are stored."""
-        self.define(sources).createOrReplaceTempView(self.name)
-
-
-def current_customers(sources: Sources) -> DataFrame:
+    define: Callable[[Sources], str]
+
+    def publish(self, sources: Sources, database: str) -> None:
+        """Create or replace the view in ``database``. No rows are stored."""
+        sources.spark.sql(f"CREATE OR REPLACE VIEW {database}.{self.name} AS {self.define(sources)}")
+
+
+def product_demand(sources: Sources, borders: DemandThresholds = DEFAULT_THRESHOLDS) -> str:
+    """The demand measures and class of every product, on the calendar of the orders."""
+
+    def cv2_beyond(border: float) -> str:
+        top, bottom = as_fraction(border)
+        return f"""coalesce(
+            sign(try_subtract(
+                try_multiply(squares, days * days * {bottom}),
+                try_multiply(try_multiply(total, total), (days - 1) * {top} + days * {bottom}))),
+            sign(cv2 - {border}))"""
+
+    return f"""
+        WITH calendar AS (
+            SELECT min(date(o_orderdate)) AS first_day, max(date(o_orderdate)) AS last_day,
+                   bigint(datediff(last_day, first_day) + 1) AS days
+            FROM {sources.sql_name(sources.names.orders)}),
+        daily AS (
+            SELECT l_partkey, sum(l_quantity) AS qty
+            FROM {sources.sql_name(sources.names.lines)}
+            WHERE date(l_shipdate) >= (SELECT first_day FROM calendar)
+              AND date(l_shipdate) <= (SELECT last_day FROM calendar)
+            GROUP BY l_partkey, date(l_shipdate)),
+        sold AS (
+            SELECT l_partkey, count_if(qty > 0) AS demand_days, sum(qty) AS total,
+                   sum(qty * qty) AS squares
+            FROM daily GROUP BY l_partkey),
+        series AS (
+            SELECT p_partkey AS partkey, sold.*, (SELECT days FROM calendar) AS days
+            FROM {sources.sql_name(sources.names.products)} LEFT JOIN sold ON l_partkey = p_partkey),
+        measured AS (
+            SELECT *, try_divide(days, demand_days) AS ADI,
+                   coalesce(double(try_multiply(days, squares) - try_multiply(total, total)),
+                            days * double(squares) - pow(total, 2)) AS scatter,
+                   try_divide(greatest(scatter, 0) * days, pow(total, 2) * (days - 1)) AS cv2
+            FROM series WHERE days > 0)
+        SELECT partkey, ADI, cv2, double(coalesce(total, 0)) / days AS avg_qty,
+               CASE WHEN cv2 IS NULL THEN '{LUMPY}'
+                    WHEN ADI < {borders.smooth_adi} AND {cv2_beyond(borders.smooth_cv2)} <= 0
+                        THEN '{SMOOTH}'
+                    WHEN ADI >= {borders.adi} AND {cv2_beyond(borders.cv2)} < 0 THEN '{INTERMITTENT}'
+                    WHEN ADI < {borders.adi} AND {cv2_beyond(borders.cv2)} >= 0 THEN '{ERRATIC}'
+                    ELSE '{LUMPY}' END AS demand_class
+        FROM measured"""
+
+
+def customer_metrics(sources: Sources) -> str:
+    """The order gap, frequency, lifetime value and bucket of every customer with a line."""
+    buckets = " ".join(f"WHEN gap <= {days} THEN '{label}'" for days, label in INTERVAL_BUCKETS)
+    hundredths = f"order_count * {round(DAYS_PER_YEAR * 100)}"
+    return f"""
+        WITH totals AS (
+            SELECT l_orderkey, sum(l_extendedprice * (1 - l_discount)) AS net
+            FROM {sources.sql_name(sources.names.lines)} GROUP BY l_orderkey),
+        activity AS (
+            SELECT o_custkey, count(*) AS order_count, count(l_orderkey) AS filled, sum(net) AS net,
+                   datediff(max(date(o_orderdate)), min(date(o_orderdate))) AS span,
+                   try_divide(span, count(o_orderdate) - 1) AS gap
+            FROM {sources.sql_name(sources.names.orders)} LEFT JOIN totals ON l_orderkey = o_orderkey
+            GROUP BY o_custkey)
+        SELECT c_custkey, gap AS avg_days_between_orders,
+               if(span > 0, ((2 * {hundredths} + span) DIV (2 * span)) / 100, 0)
+                   AS purchase_freq_per_year,
+               double(net) AS lifetime_value,
+               CASE {buckets} ELSE '{SLOWEST_BUCKET}' END AS interval_bucket
+        FROM activity JOIN {sources.sql_name(sources.names.customers)} ON c_custkey = o_custkey
+        WHERE filled > 0"""
+
+
+def current_customers(sources: Sources) -> str:
     """The rows of the stored customer history that are flagged as current."""
-    return sources.table(CUSTOMER_VERSIONS).where("is_current")
+    return f"SELECT * FROM {sources.sql_name(CUSTOMER_VERSIONS)} WHERE is_current"
 
 
-VIEW_MODELS = (
-    ViewModel("product_demand", ["partkey"], product_result),
-    ViewModel("customer_metrics", ["c_custkey"], customer_result),
-    ViewModel("current_customers", ["c_custkey"], current_customers),
+METRIC_MODELS = (
+    ViewModel("product_demand", ["partkey"], product_demand),
+    ViewModel("customer_metrics", ["c_custkey"], customer_metrics),
 )
+VIEW_MODELS = (*METRIC_MODELS, ViewModel("current_customers", ["c_custkey"], current_customers))
 
 
-def publish_views(sources: Sources, models: Sequence[ViewModel] = VIEW_MODELS) -> None:
-    """Make every model readable by name from SQL."""
-    side_by_side(sources.spark, *[partial(model.publish, sources) for model in models])
+def publish_views(
+    sources: Sources, database: str, models: Sequence[ViewModel] = VIEW_MODELS
+) -> None:
+    """Make every model readable by name, for all sessions of the catalog."""
+    ensure_database(sources.spark, database)
+    side_by_side(sources.spark, *[partial(model.publish, sources, database) for model in models])
 
 
-def view_tests(spark: SparkSession, models: Sequence[ViewModel] = VIEW_MODELS) -> DataFrame:
+def view_tests(
+    spark: SparkSession, database: str, models: Sequence[ViewModel] = VIEW_MODELS
+) -> DataFrame:
     """The ``unique`` and ``not_null`` test of each published view. A failure stops no other."""
-    results = {model.name: key_tests(spark.table(model.name), model.key) for model in models}
-    return labelled("model", results)
+
+    def tests_of(model: ViewModel) -> tuple[str, DataFrame]:
+        return model.name, key_tests(spark.table(f"{database}.{model.name}"), model.key)
+
+    results = side_by_side(spark, *[partial(tests_of, model) for model in models])
+    return labelled("model", dict(results))

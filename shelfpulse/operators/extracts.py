@@ -6,59 +6,73 @@ null or if its rows disagree in a compared column; rows that agree count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.ordering import first_per_group
-from shelfpulse.operators.scd2 import HistorySpec
-from shelfpulse.operators.timeline import has_key
+from shelfpulse.functions.digests import HALVES, digest
+from shelfpulse.operators.ordering import ascending, first_per_group
+from shelfpulse.operators.scd2 import HistorySpec, has_key
+from shelfpulse.sources.scratch import Stage, staged
+from shelfpulse.sources.tables import LOADED_AT
 
-EXTRACT_TS = "extract_ts"
-ACCEPTED, NULL_KEY, CLASHING_KEY = "accepted", "null_key", "clashing_key"
+EXTRACT_TS, REASON = "extract_ts", "reason"
+NULL_KEY, SUPERSEDED, CLASH = "null_key", "superseded", "clash"
 
 
-def verdicts(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One row per extract and key: a representative row, its ``copies`` and its ``verdict``.
+def with_reason(
+    extracts: DataFrame,
+    spec: HistorySpec,
+    is_superseded: Column | None = None,
+    stage: Stage = staged,
+) -> DataFrame:
+    """Add the ``reason`` for which a row is rejected, null if it is accepted.
 
-    Rows agree if their smallest and largest values are equal, which aggregates partially and so
-    copes with a key, or a null, that fills much of an extract.
+    Rows agree if their smallest and largest digests are equal. That aggregates partially and
+    moves no text, so it copes with a key that fills much of an extract.
     """
+    group, values = [EXTRACT_TS, *spec.keys], digest(*spec.compare)
+    high, low = (F.min(values[half]) < F.max(values[half]) for half in HALVES)
+    judged = extracts.where(has_key(spec)).groupBy(*group).agg((high | low).alias("_clashes"))
+    reason = F.when(~has_key(spec), NULL_KEY)
+    if is_superseded is not None:
+        reason = reason.when(is_superseded, SUPERSEDED)
+    reason = reason.when(F.col("_clashes"), CLASH).alias(REASON)
+    marked = extracts.join(stage(judged.where("_clashes")), group, "left")
+    return marked.select(*extracts.columns, reason)
+
+
+def one_per_key(accepted: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Of the rows that agree for an extract and key, the one that is smallest in the rest."""
     group = [EXTRACT_TS, *spec.keys]
-    others = [name for name in extracts.columns if name not in (*group, *spec.compare)]
-    keyed = extracts.groupBy(*group).agg(
-        F.count("*").alias("copies"),
-        F.min(F.struct(*spec.compare, *others)).alias("_smallest"),
-        F.max(F.struct(*spec.compare)).alias("_largest"),
-    )
-    agree = F.struct(*[F.col("_smallest")[name] for name in spec.compare]) == F.col("_largest")
-    verdict = F.when(~has_key(spec), NULL_KEY).when(agree, ACCEPTED).otherwise(CLASHING_KEY)
-    return keyed.select(*group, "_smallest.*", "copies", verdict.alias("verdict"))
+    others = [name for name in accepted.columns if name not in (*spec.keys, *spec.compare)]
+    return first_per_group(accepted, group, ascending(*others))
 
 
 def newest_accepted(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each key's row in the latest extract that does not reject it."""
-    accepted = verdicts(extracts, spec).where(F.col("verdict") == ACCEPTED)
-    return first_per_group(accepted, spec.keys, [F.desc(EXTRACT_TS)]).drop("copies", "verdict")
+    accepted = with_reason(extracts, spec).where(F.col(REASON).isNull()).drop(REASON)
+    return first_per_group(accepted, spec.keys, [F.desc(EXTRACT_TS)])
 
 
-def rejected_rows(extracts: DataFrame, judged: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Every raw row of a rejected key, with its ``reason``."""
-    clashing = judged.where(F.col("verdict") == CLASHING_KEY)
-    keyless = extracts.where(~has_key(spec)).withColumn("reason", F.lit(NULL_KEY))
-    clashes = extracts.join(clashing, [EXTRACT_TS, *spec.keys], "left_semi")
-    return keyless.unionByName(clashes.withColumn("reason", F.lit(CLASHING_KEY)))
+def last_delivered(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Each key's row of the latest extract and load; among several, the smallest."""
+    latest = [F.desc(name) for name in (EXTRACT_TS, LOADED_AT) if name in extracts.columns]
+    precedence = [*latest, *ascending(*spec.compare)]
+    return first_per_group(extracts.where(has_key(spec)), spec.keys, precedence)
 
 
-def validation_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+def validation_report(received: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """What became of the rows that each extract delivered."""
-    rows = accepted.select(EXTRACT_TS, "copies", F.lit(ACCEPTED).alias("verdict")).union(
-        rejected.select(EXTRACT_TS, F.lit(1), "reason")
+    rows = (
+        rejected.select(EXTRACT_TS, F.col(REASON).alias("fate"))
+        .union(received.select(EXTRACT_TS, F.lit("received")))
+        .union(accepted.select(EXTRACT_TS, F.lit("accepted")))
     )
-    verdict = F.col("verdict")
+    fate = F.col("fate")
     return rows.groupBy(EXTRACT_TS).agg(
-        F.sum("copies").alias("received"),
-        F.count_if(verdict == NULL_KEY).alias("null_key_rows"),
-        F.count_if(verdict == CLASHING_KEY).alias("clashing_rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.count_if(verdict == ACCEPTED).alias("accepted"),
+        F.count_if(fate == "received").alias("received"),
+        F.count_if(fate == NULL_KEY).alias("null_key_rows"),
+        F.count_if(fate == CLASH).alias("clashing_rows"),
+        F.sum(F.when(fate == "received", 1).otherwise(-1)).alias("repeated_rows"),
+        F.count_if(fate == "accepted").alias("accepted"),
     )

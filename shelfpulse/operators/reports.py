@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType
 
 from shelfpulse.functions.rules import canonical
 from shelfpulse.operators.ordering import TIME_BLOCK, ascending, with_neighbours
-from shelfpulse.operators.scd2 import HistorySpec, compared_values
-from shelfpulse.operators.timeline import has_key, usable_versions
+from shelfpulse.operators.scd2 import HistorySpec, compared_values, has_key
+from shelfpulse.operators.timeline import usable_versions
 
 
 def label_counts(rows: DataFrame, label: str) -> DataFrame:

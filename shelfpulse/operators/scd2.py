@@ -7,7 +7,7 @@ with several current rows or none, repeated rows, rows without a key.
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from shelfpulse.functions.dates import instant
+from shelfpulse.functions.digests import digest
+from shelfpulse.sources.scratch import Stage, staged
 
 OUTCOME = "_outcome"
 KEPT, CLOSED, INSERTED = "kept", "closed", "inserted"
-END_BEFORE_CLOSING = "_end_before_closing"
+# What a stored row notes of its past: the merges that opened and closed it, and its earlier end.
+ROW_NOTES = OPENED_IN, CLOSED_IN, END_BEFORE_CLOSING = "_opened_in", "_closed_in", "_end_before"
+COMMIT_VERSION = "_commit_version"
 # A history may have this column, which then tells why each version was closed.
 END_REASON = "end_reason"
 CHANGED, MISSING = "changed", "missing"
@@ -64,6 +68,11 @@ class HistorySpec:
                 raise ValueError("keys and compare each take a non-empty list of column names")
 
 
+def has_key(spec: HistorySpec) -> Column:
+    """Whether no part of the business key is null."""
+    return reduce(operator.and_, [F.col(key).isNotNull() for key in spec.keys])
+
+
 def open_versions(source: DataFrame, spec: HistorySpec, at: datetime) -> DataFrame:
     """Every source row as a current version that starts ``at``: the first load of a history."""
     stamps = {
@@ -75,90 +84,184 @@ def open_versions(source: DataFrame, spec: HistorySpec, at: datetime) -> DataFra
 
 
 def merge_outcomes(
-    current: DataFrame, past: DataFrame | None, source: DataFrame, spec: HistorySpec, at: datetime
+    current: DataFrame,
+    past: DataFrame | None,
+    sources: DataFrame,
+    spec: HistorySpec,
+    runs: Mapping[int, datetime],
+    stage: Stage = staged,
 ) -> DataFrame:
-    """The current rows after a merge and the rows it inserts, told apart by ``_outcome``.
+    """The current rows after a series of merges and the rows these insert, with their notes.
+
+    ``runs`` has the ascending times of the merges under consecutive numbers, and each source row
+    has its time in the start column. A key's source rows, one per run at most, travel together,
+    so the current rows are shuffled once for the whole series, and those without a key not at all.
+    That is a left join, which adaptive execution splits if one key has very many current rows.
 
     ``past``, the rows closed earlier, never changes; only a close-only merge needs it, for its
-    keys. Closing is a left join, which adaptive execution splits if one key has very many current
-    rows, and inserting looks at distinct rows. One full outer join could do neither. Stored
-    columns that the source lacks are null in the inserted rows.
+    keys. Stored columns that the sources lack are null in the inserted rows.
     """
-    keys, before, after = list(spec.keys), F.col("_values"), F.col("_offered")
-    stored = current.withColumn("_values", compared_values(current, spec))
-    offered = source.withColumn("_values", compared_values(source, spec))
+    offers = _offers_by_key(sources, current, spec, runs, stage)
+    keyed = current.where(has_key(spec)).join(offers, list(spec.keys), "left")
+    stored = current.where(~has_key(spec)).unionByName(keyed, allowMissingColumns=True)
+    rows = stored.withColumn(OUTCOME, F.lit(KEPT)).unionByName(
+        _arrivals(offers, current, past, spec, min(runs)), allowMissingColumns=True
+    )
 
-    if spec.mode is MergeMode.CLOSE_ONLY:
-        differs = reduce(operator.or_, [before[name] != after[name] for name in spec.compare])
-        seen = current.select(*keys).union(past.select(*keys)).distinct()
-        arrivals = offered.join(seen, keys, "left_anti")
-    else:
-        differs = before != after
-        held = stored.select(*keys, "_values").distinct()
-        arrivals = offered.join(held, [*keys, "_values"], "left_anti")
-    reason = F.when(differs, CHANGED)
+    since = F.when(F.col(OUTCOME) == INSERTED, F.col(OPENED_IN) + 1).otherwise(min(runs))
+    own = compared_values(current, spec)
+
+    def contradicts(offer: Column) -> Column:
+        return (offer[OPENED_IN] >= since) & _differs(own, compared_values(current, spec, offer), spec)
+
+    closed_in = changed_in = F.get(F.filter("_offers", contradicts), 0)[OPENED_IN]
     if spec.mode is MergeMode.SNAPSHOT:
-        reason = reason.when(after.isNull(), MISSING)
+        listed = F.coalesce(F.col("_offers")[OPENED_IN], F.array())
+        unlisted = F.filter(F.array_except(F.lit(list(runs)), listed), lambda run: run >= since)
+        closed_in = F.least(changed_in, F.array_min(unlisted))
 
-    closes = F.col("_reason").isNotNull()
+    closes = F.col(CLOSED_IN).isNotNull()
+    closing_time = F.get(_times(runs), (F.col(CLOSED_IN) - min(runs)).cast("int"))
     updates = {
-        OUTCOME: F.when(closes, CLOSED).otherwise(KEPT),
+        OUTCOME: F.when(closes, CLOSED).otherwise(F.col(OUTCOME)),
         END_BEFORE_CLOSING: F.when(closes, F.col(spec.end)),
-        spec.end: F.when(closes, instant(at)).otherwise(F.col(spec.end)),
+        spec.end: F.coalesce(closing_time, spec.end),
         spec.current: ~closes,
     }
     if END_REASON in current.columns:
-        updates[END_REASON] = F.col("_reason")
-    reviewed = (
-        stored.join(offered.select(*keys, F.col("_values").alias("_offered")), keys, "left")
-        .select(*current.columns, reason.alias("_reason"))
-        .withColumns(updates)
-        .drop("_reason")
-    )
-    opened = open_versions(arrivals.drop("_values"), spec, at)
-    inserted = with_outcome(opened, spec, F.lit(INSERTED))
-    return reviewed.unionByName(inserted, allowMissingColumns=True)
+        updates[END_REASON] = F.when(F.col(CLOSED_IN) == changed_in, CHANGED).when(closes, MISSING)
+    return rows.withColumn(CLOSED_IN, closed_in).withColumns(updates).drop("_offers")
+
 
+def compared_values(rows: DataFrame, spec: HistorySpec, of: Column | None = None) -> Column:
+    """The compared columns of ``rows``, or ``of`` a struct like them, as one struct.
 
-def compared_values(rows: DataFrame, spec: HistorySpec) -> Column:
-    """The compared columns as one struct. Within a struct, null equals null and nothing else."""
+    Within a struct, null equals null and nothing else.
+    """
     inexact = {field.name for field in rows.schema if isinstance(field.dataType, _FLOATING_POINT)}
-    values = [
-        F.round(name, spec.compare_scale).alias(name) if name in inexact else name
-        for name in spec.compare
-    ]
-    return F.struct(*values)
 
+    def value(name: str) -> Column:
+        exact = F.col(name) if of is None else of[name]
+        return (F.round(exact, spec.compare_scale) if name in inexact else exact).alias(name)
+
+    return F.struct(*map(value, spec.compare))
 
-def with_outcome(versions: DataFrame, spec: HistorySpec, outcome: Column) -> DataFrame:
-    """Give rows that are not being closed the columns of :func:`merge_outcomes`."""
-    no_end = F.lit(None).cast(versions.schema[spec.end].dataType)
-    return versions.withColumns({OUTCOME: outcome, END_BEFORE_CLOSING: no_end})
+
+def with_outcome(
+    versions: DataFrame, spec: HistorySpec, outcome: Column, opened_in: int | None = None
+) -> DataFrame:
+    """Give rows that no merge has closed the columns of :func:`merge_outcomes`."""
+    notes = {
+        OPENED_IN: F.lit(opened_in).cast("long"),
+        CLOSED_IN: F.lit(None).cast("long"),
+        END_BEFORE_CLOSING: F.lit(None).cast(versions.schema[spec.end].dataType),
+    }
+    return versions.withColumns({OUTCOME: outcome} | notes)
 
 
 def merge(history: DataFrame, source: DataFrame, spec: HistorySpec, at: datetime) -> DataFrame:
     """The whole history after merging ``source`` into it ``at`` the given time."""
     is_current = F.col(spec.current).eqNullSafe(True)
-    past = history.where(~is_current)
-    outcomes = merge_outcomes(history.where(is_current), past, source, spec, at)
+    past, timed = history.where(~is_current), source.withColumn(spec.start, instant(at))
+    outcomes = merge_outcomes(history.where(is_current), past, timed, spec, {1: at})
     return past.unionByName(outcomes.select(*history.columns))
 
 
-def change_rows(outcomes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The change feed of merge outcomes, typed by ``_change_type``.
+def change_rows(noted: DataFrame, spec: HistorySpec, first: int, last: int) -> DataFrame:
+    """What the merges ``first`` to ``last`` did, by ``_change_type`` and ``_commit_version``.
 
-    A closed row appears twice, as ``update_preimage`` and ``update_postimage``, an inserted row
-    once, as ``insert``, and a kept row not at all.
+    Closing a row gives an ``update_preimage`` and an ``update_postimage``, and inserting one an
+    ``insert``, as the row was then.
     """
-    kinds = F.when(F.col(OUTCOME) == CLOSED, F.lit(["update_preimage", "update_postimage"])).when(
-        F.col(OUTCOME) == INSERTED, F.lit(["insert"])
+    merges = {"insert": OPENED_IN, "update_preimage": CLOSED_IN, "update_postimage": CLOSED_IN}
+    by_kind = F.map_from_arrays(F.lit(list(merges)), F.array(*merges.values()))
+    touched = F.col(OPENED_IN).between(first, last) | F.col(CLOSED_IN).between(first, last)
+    changes = (
+        noted.where(touched)
+        .select("*", F.explode(by_kind).alias("_change_type", COMMIT_VERSION))
+        .where(F.col(COMMIT_VERSION).between(first, last))
     )
-    as_it_was = F.col("_change_type") == "update_preimage"
+    return _reopened(changes, spec, F.col("_change_type") != "update_postimage")
+
+
+def as_of_version(noted: DataFrame, spec: HistorySpec, version: int) -> DataFrame:
+    """The history as the merge numbered ``version`` left it."""
+    existing = noted.where(F.col(OPENED_IN).isNull() | (F.col(OPENED_IN) <= version))
+    return _reopened(existing, spec, F.col(CLOSED_IN) > version)
+
+
+def _reopened(noted: DataFrame, spec: HistorySpec, chosen: Column) -> DataFrame:
+    """The rows without their notes, the ``chosen`` ones as they were before they were closed."""
+    earlier = {spec.end: F.col(END_BEFORE_CLOSING), spec.current: True, END_REASON: None}
     restored = {
-        spec.end: F.when(as_it_was, F.col(END_BEFORE_CLOSING)).otherwise(F.col(spec.end)),
-        spec.current: as_it_was | F.col(spec.current),
+        name: F.when(chosen, value).otherwise(F.col(name))
+        for name, value in earlier.items()
+        if name in noted.columns
     }
-    if END_REASON in outcomes.columns:
-        restored[END_REASON] = F.when(~as_it_was, F.col(END_REASON))
-    changes = outcomes.withColumn("_change_type", F.explode(kinds))
-    return changes.withColumns(restored).drop(OUTCOME, END_BEFORE_CLOSING)
+    return noted.withColumns(restored).drop(*ROW_NOTES)
+
+
+def _times(runs: Mapping[int, datetime]) -> Column:
+    return F.array(*map(instant, runs.values()))
+
+
+def _differs(before: Column, after: Column, spec: HistorySpec) -> Column:
+    if spec.mode is MergeMode.CLOSE_ONLY:
+        return reduce(operator.or_, [before[name] != after[name] for name in spec.compare])
+    return before != after
+
+
+def _offers_by_key(
+    sources: DataFrame,
+    current: DataFrame,
+    spec: HistorySpec,
+    runs: Mapping[int, datetime],
+    stage: Stage,
+) -> DataFrame:
+    """Per key, ``_offers``: its source rows in the stored types, in the order of their runs."""
+    run = (F.array_position(_times(runs), F.col(spec.start)) + min(runs) - 1).alias(OPENED_IN)
+    carried = [
+        F.col(field.name).cast(field.dataType).alias(field.name)
+        for field in current.schema
+        if field.name in sources.columns and field.name not in (*spec.keys, spec.end, spec.current)
+    ]
+    offer = F.struct(run, *carried)
+    if len(runs) == 1:
+        return sources.select(*spec.keys, F.array(offer).alias("_offers"))
+    in_order = F.array_sort(
+        F.collect_list(offer), lambda one, other: (one[OPENED_IN] - other[OPENED_IN]).cast("int")
+    )
+    return stage(sources.groupBy(*spec.keys).agg(in_order.alias("_offers")))
+
+
+def _arrivals(
+    offers: DataFrame, current: DataFrame, past: DataFrame | None, spec: HistorySpec, first: int
+) -> DataFrame:
+    """The offers that open a version.
+
+    After a key's first offer, all its current rows equal the latest offer. So only the first one
+    has to be looked up among the stored rows, by a digest of its values.
+    """
+    keys, offer, is_first = list(spec.keys), F.col("_offer"), F.col("_place") == 0
+
+    def digest_of(row: Column | None) -> Column:
+        values = compared_values(current, spec, row)
+        return digest(*[values[name] for name in spec.compare]).alias("_digest")
+
+    if spec.mode is MergeMode.CLOSE_ONLY:
+        known = current.select(*keys).union(past.select(*keys))
+        opens = is_first & F.col("_known").isNull()
+    else:
+        known = current.select(*keys, digest_of(None))
+        offers = offers.select("*", digest_of(F.col("_offers")[0]))
+        previous = F.get("_offers", F.col("_place") - 1)
+        changes = compared_values(current, spec, previous) != compared_values(current, spec, offer)
+        opens = F.when(is_first, F.col("_known").isNull()).otherwise(changes)
+        if spec.mode is MergeMode.SNAPSHOT:
+            opens |= offer[OPENED_IN] > F.coalesce(previous[OPENED_IN] + 1, F.lit(first))
+    return (
+        offers.join(known.distinct().withColumn("_known", F.lit(True)), known.columns, "left")
+        .select("*", F.posexplode("_offers").alias("_place", "_offer"))
+        .where(opens)
+        .select(*keys, "_offer.*", "_offers", F.lit(INSERTED).alias(OUTCOME))
+    )

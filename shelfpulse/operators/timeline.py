@@ -6,10 +6,8 @@ over one key's versions are split into time blocks, so a key that changes consta
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +22,8 @@ from shelfpulse.operators.ordering import (
     with_neighbours,
     with_time_block,
 )
-from shelfpulse.operators.scd2 import CHANGED, END_REASON, MISSING, HistorySpec
-from shelfpulse.sources.scratch import staged
-
-
-def has_key(spec: HistorySpec) -> Column:
-    """Whether no part of the business key is null."""
-    return reduce(operator.and_, [F.col(key).isNotNull() for key in spec.keys])
+from shelfpulse.operators.scd2 import CHANGED, END_REASON, MISSING, HistorySpec, has_key
+from shelfpulse.sources.scratch import Stage, staged
 
 
 def is_void(spec: HistorySpec) -> Column:
@@ -118,7 +111,7 @@ def audit(history: DataFrame, spec: HistorySpec) -> DataFrame:
     if it starts after that. A ``sound`` key has one current row and none of these faults.
     """
     start, end, current = F.col(spec.start), F.col(spec.end), F.col(spec.current)
-    void, never = is_void(spec), F.lit("+99999-01-01").cast("timestamp_ntz")
+    void, never = is_void(spec), _end_of_time()
     counts = {
         "versions": F.count("*"),
         "current_rows": F.count_if(current),
@@ -192,7 +185,34 @@ def chain(states: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
-def from_snapshots(snapshots: DataFrame, spec: HistorySpec, taken_at: str) -> DataFrame:
+def joined_periods(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history with only its compared columns, and one version for equal rows that connect.
+
+    Rows of equal key and values connect if their periods overlap or touch. Gaps stay, and so do
+    overlaps between different values. The rows :func:`beyond_repair` are left out.
+    """
+    start, never, block = F.col(spec.start), _end_of_time(), F.col(TIME_BLOCK)
+    same = F.struct(*spec.keys, *spec.compare).alias("_same")
+    periods = (
+        with_time_block(history.where(has_key(spec) & ~is_void(spec)), spec.start)
+        .groupBy(same, TIME_BLOCK, spec.start)
+        .agg(F.max(F.coalesce(spec.end, never)).alias("_until"))
+    )
+    chained = with_max_before(periods, ["_same"], [spec.start], block, "_until", "_reached")
+    openers = chained.where(F.col("_reached").isNull() | (start > F.col("_reached")))
+
+    # A version ends where the rows before the next one reach, and the last where any row does.
+    linked = with_neighbours(openers, ["_same"], spec.start, block, None, {"_end": F.col("_reached")})
+    last_ends = periods.groupBy("_same").agg(F.max("_until").alias("_last_end"))
+    end = F.nullif(F.coalesce("_end", "_last_end"), never)
+    return linked.join(last_ends, "_same").select(
+        "_same.*", spec.start, end.alias(spec.end), end.isNull().alias(spec.current)
+    )
+
+
+def from_snapshots(
+    snapshots: DataFrame, spec: HistorySpec, taken_at: str, stage: Stage = staged
+) -> DataFrame:
     """A whole history from full snapshots in one pass, with the ``end_reason`` of each version.
 
     A version lasts while consecutive snapshots list its key with the same compared values. It
@@ -202,7 +222,7 @@ def from_snapshots(snapshots: DataFrame, spec: HistorySpec, taken_at: str) -> Da
     time, values = F.col(taken_at), F.struct(*spec.compare)
     times = snapshots.select(taken_at).distinct()
     # Staging tells Spark how few the times are, or it would shuffle all rows by their snapshot.
-    successors = staged(
+    successors = stage(
         with_neighbours(times, [], taken_at, time.cast("date"), following={"_next_snapshot": time})
     )
     listed = snapshots.select(*spec.keys, taken_at, *spec.compare).distinct()
@@ -227,3 +247,8 @@ def from_snapshots(snapshots: DataFrame, spec: HistorySpec, taken_at: str) -> Da
             END_REASON,
         )
     )
+
+
+def _end_of_time() -> Column:
+    """What stands for an open end where ends are compared."""
+    return F.lit("+99999-01-01").cast("timestamp_ntz")

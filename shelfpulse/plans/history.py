@@ -11,17 +11,27 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import order_day
 from shelfpulse.functions.numbers import as_double
 from shelfpulse.jobs import rebuild
-from shelfpulse.jobs.extracts import FeedTotals, merge_extracts, validate_extracts
+from shelfpulse.jobs.extracts import ExtractMerger, validate_extracts
+from shelfpulse.jobs.feed_totals import FeedTotals
 from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.operators import reports, timeline
-from shelfpulse.operators.extracts import newest_accepted, validation_report
+from shelfpulse.operators.extracts import (
+    EXTRACT_TS,
+    last_delivered,
+    newest_accepted,
+    validation_report,
+)
 from shelfpulse.operators.scd2 import HistorySpec, MergeMode
+from shelfpulse.plans.warehouse import FINAL_RUN
 from shelfpulse.sources.scratch import new_database, new_folder
+from shelfpulse.sources.swap import store_table
 from shelfpulse.sources.tables import (
     CUSTOMER_EXTRACTS,
     CUSTOMER_VERSIONS,
+    LOADED_AT,
     SUPPLY_EXTRACTS,
     Sources,
+    loaded_between,
     read_table,
 )
 from shelfpulse.sources.versioned import VersionedTable
@@ -29,6 +39,8 @@ from shelfpulse.sources.versioned import VersionedTable
 CUSTOMERS = HistorySpec(["c_custkey"], ["c_name", "c_address", "c_acctbal", "c_mktsegment"])
 OFFERS = HistorySpec(["ps_partkey", "ps_suppkey"], ["ps_availqty", "ps_supplycost"])
 YEAR_OPENINGS = (datetime(1993, 1, 1), datetime(1994, 1, 1))
+DELIVERY_RUNS = (datetime(1994, 9, 15), datetime(1994, 12, 2))
+OTHER_NAMES = {"start": "valid_from", "end": "valid_to", "current": "is_active"}
 
 
 def _new_history(spark: SparkSession, name: str, spec: HistorySpec) -> HistoryTable:
@@ -45,7 +57,7 @@ def _merged_customers(
     table = _new_history(spark, "customers", replace(CUSTOMERS, mode=mode))
     table.seed(_versions(spark, data_dir))
     extracts = read_table(spark, data_dir, CUSTOMER_EXTRACTS)
-    merge_extracts(table, extracts, new_folder(spark, "extracts"))
+    ExtractMerger(table, new_folder(spark, "extracts")).run(extracts)
     return table
 
 
@@ -83,10 +95,9 @@ def change_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of supplier offers, with a two-column key and its own version column names."""
-    spec = replace(OFFERS, start="valid_from", end="valid_to", current="is_active")
-    table = _new_history(spark, "offers", spec)
+    table = _new_history(spark, "offers", replace(OFFERS, **OTHER_NAMES))
     extracts = read_table(spark, data_dir, SUPPLY_EXTRACTS)
-    merge_extracts(table, extracts, new_folder(spark, "extracts"))
+    ExtractMerger(table, new_folder(spark, "extracts")).run(extracts)
     return table.read()
 
 
@@ -101,7 +112,7 @@ def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every customer extract, and report how many rows passed and why others did not."""
     extracts = read_table(spark, data_dir, CUSTOMER_EXTRACTS)
     validated = validate_extracts(extracts, CUSTOMERS, new_folder(spark, "extracts"))
-    return validation_report(validated.accepted, validated.quarantine)
+    return validation_report(extracts, *validated)
 
 
 def history_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +160,35 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = VersionedTable(spark, new_folder(spark, "quarantine"))
     rebuild.repair_history(_versions(spark, data_dir), table, quarantine)
     return table.read()
+
+
+def late_extract_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer history and its quarantine after three runs, between which rows came late."""
+    table = _new_history(spark, "customers", CUSTOMERS)
+    table.seed(_versions(spark, data_dir))
+    merger = ExtractMerger(table, new_folder(spark, "extracts"))
+    extracts = read_table(spark, data_dir, CUSTOMER_EXTRACTS)
+    for run_time in (*DELIVERY_RUNS, None):
+        merger.run(loaded_between(extracts, before=run_time))
+    rejected = merger.quarantine().drop(LOADED_AT).withColumnRenamed(EXTRACT_TS, CUSTOMERS.start)
+    return table.read().unionByName(rejected, allowMissingColumns=True)
+
+
+def history_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain catalog table with its own version column names, after a close-only merge."""
+    spec = replace(CUSTOMERS, mode=MergeMode.CLOSE_ONLY, **OTHER_NAMES)
+    names = {getattr(CUSTOMERS, role): name for role, name in OTHER_NAMES.items()}
+    table = f"{new_database(spark, 'history')}.customers"
+    _versions(spark, data_dir).withColumnsRenamed(names).write.saveAsTable(table, "parquet")
+    source = last_delivered(read_table(spark, data_dir, CUSTOMER_EXTRACTS), spec)
+    rebuild.merge_into(table, source, spec, FINAL_RUN)
+    return spark.table(table)
+
+
+def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer history rebuilt in its place, with the market segment as its only attribute."""
+    table, path = f"{new_database(spark, 'history')}.customers", new_folder(spark, "customers")
+    store_table(_versions(spark, data_dir), table, path)
+    spec = replace(CUSTOMERS, compare=["c_mktsegment"])
+    rebuild.narrow_history(spark, table, path, spec, new_folder(spark, "quarantine"))
+    return spark.read.parquet(path)

@@ -4,6 +4,7 @@ ATTRIBUTES = "c_name, c_address, c_acctbal, c_mktsegment"
 _NAMES = ATTRIBUTES.split(", ")
 _COLUMNS = f"c_custkey, {ATTRIBUTES}, _start_ts, _end_ts, is_current"
 _AGREES = " AND ".join(f"held.{name} IS NOT DISTINCT FROM offer.{name}" for name in _NAMES)
+_CONTRADICTS = " OR ".join(f"held.{name} <> offer.{name}" for name in _NAMES)
 
 
 def _merges(differs_by: str, blocks_insert: str) -> str:
@@ -192,3 +193,73 @@ HISTORY_REPAIR_SQL = f"""
                AS _end_ts,
            _end_ts IS NULL AS is_current
     FROM openers"""
+
+HISTORY_TAKEOVER_SQL = f"""
+    WITH offers AS (
+        FROM customer_extracts WHERE c_custkey IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY c_custkey ORDER BY extract_ts DESC, loaded_at DESC, {ATTRIBUTES}) = 1),
+    judged AS (
+        SELECT held.*, coalesce(is_current AND ({_CONTRADICTS}), false) AS closes
+        FROM customer_versions held LEFT JOIN offers offer USING (c_custkey))
+    SELECT c_custkey, {ATTRIBUTES}, _start_ts AS valid_from,
+           if(closes, TIMESTAMP '1995-04-01', _end_ts) AS valid_to,
+           is_current AND NOT closes AS is_active
+    FROM judged
+    UNION ALL
+    SELECT c_custkey, {ATTRIBUTES}, TIMESTAMP '1995-04-01', NULL, true
+    FROM offers ANTI JOIN customer_versions USING (c_custkey)"""
+
+HISTORY_REBUILD_SQL = """
+    WITH periods AS (
+        SELECT c_custkey, c_mktsegment, _start_ts, max(coalesce(_end_ts, 'infinity')) AS until
+        FROM customer_versions
+        WHERE c_custkey IS NOT NULL AND coalesce(_end_ts > _start_ts, true) GROUP BY ALL),
+    marked AS (
+        SELECT *, _start_ts > max(until) OVER (
+            PARTITION BY c_custkey, c_mktsegment ORDER BY _start_ts
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_gap
+        FROM periods),
+    numbered AS (
+        SELECT *, count(*) FILTER (after_gap) OVER (
+            PARTITION BY c_custkey, c_mktsegment ORDER BY _start_ts) AS island
+        FROM marked)
+    SELECT c_custkey, c_mktsegment, min(_start_ts) AS _start_ts,
+           nullif(max(until), 'infinity') AS _end_ts, max(until) = 'infinity' AS is_current
+    FROM numbered GROUP BY c_custkey, c_mktsegment, island"""
+
+LATE_EXTRACT_MERGE_SQL = f"""
+    WITH delivered AS (
+        SELECT *, count(DISTINCT ({ATTRIBUTES})) OVER (PARTITION BY run, c_custkey, extract_ts) > 1
+                      AS clashes
+        FROM (SELECT *, (loaded_at >= '1994-09-15')::INT + (loaded_at >= '1994-12-02')::INT AS run
+              FROM customer_extracts)),
+    judged AS (
+        SELECT *, CASE WHEN c_custkey IS NULL THEN 'null_key'
+                       WHEN EXISTS (FROM delivered earlier
+                                    WHERE earlier.c_custkey = own.c_custkey AND earlier.run < own.run
+                                      AND earlier.extract_ts >= own.extract_ts
+                                      AND NOT earlier.clashes) THEN 'superseded'
+                       WHEN clashes THEN 'clash' END AS reason
+        FROM delivered own),
+    offers AS (
+        SELECT *, row_number() OVER (PARTITION BY c_custkey ORDER BY extract_ts) AS step
+        FROM (SELECT DISTINCT c_custkey, {ATTRIBUTES}, extract_ts FROM judged WHERE reason IS NULL)),
+    candidates AS (
+        SELECT {_COLUMNS}, 0 AS step FROM customer_versions
+        UNION ALL SELECT c_custkey, {ATTRIBUTES}, extract_ts, NULL, true, step FROM offers),
+    opened AS (
+        SELECT offer.* FROM candidates offer ANTI JOIN candidates held
+          ON held.c_custkey = offer.c_custkey AND held.step = offer.step - 1
+         AND held.is_current AND {_AGREES}),
+    ended AS (
+        SELECT *, (SELECT min(extract_ts) FROM offers offer
+                   WHERE offer.c_custkey = held.c_custkey AND offer.step > held.step
+                     AND held.is_current AND NOT ({_AGREES})) AS closed_at
+        FROM opened held)
+    SELECT c_custkey, {ATTRIBUTES}, _start_ts, coalesce(closed_at, _end_ts) AS _end_ts,
+           is_current AND closed_at IS NULL AS is_current, NULL::VARCHAR AS reason
+    FROM ended
+    UNION ALL
+    SELECT c_custkey, {ATTRIBUTES}, extract_ts, NULL, NULL, reason
+    FROM judged WHERE reason IS NOT NULL"""

@@ -92,6 +92,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_views_tested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three models as SQL views, and test the key of each."""
-    views.publish_views(Sources.in_folder(spark, data_dir))
-    return views.view_tests(spark)
+    """Publish the three models as views of the current database, and test the key of each."""
+    database = f"`{spark.catalog.currentDatabase()}`"
+    views.publish_views(Sources.in_folder(spark, data_dir), database)
+    return views.view_tests(spark, database)

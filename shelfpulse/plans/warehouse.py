@@ -8,17 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.jobs import bronze, curation, incremental
+from shelfpulse.functions.numbers import as_double
+from shelfpulse.jobs import bronze, curation, gold, incremental, views
 from shelfpulse.jobs.customer_state import CustomerState
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.jobs.medallion import run_medallion
+from shelfpulse.jobs.restatement import SalesRestatement
 from shelfpulse.operators import quality, reports
 from shelfpulse.operators.scd2 import MergeMode
+from shelfpulse.parallel import side_by_side
 from shelfpulse.sources.scratch import new_database, new_folder, new_name
 from shelfpulse.sources.tables import LINE_KEY, WHOLESALE, Sources
 from shelfpulse.sources.versioned import VersionedTable
@@ -27,6 +31,7 @@ FINAL_RUN = datetime(1995, 4, 1)
 YEARLY_RUNS = (datetime(1993, 1, 1), datetime(1994, 1, 1), datetime(1995, 1, 1))
 QUARTERLY_RUNS = (datetime(1994, 7, 1), datetime(1994, 10, 1), datetime(1995, 1, 1))
 FIRST_REFRESH = datetime(1994, 10, 1)
+VIEWS_PUBLISHED = datetime(1994, 7, 1)
 TRIAL_CALENDAR_END = date(1992, 1, 5)
 
 
@@ -155,3 +160,48 @@ def incremental_customer_metrics(spark: SparkSession, data_dir: str) -> DataFram
     )
     incremental.refresh_customers(state, sources)
     return state.metrics().join(before, "c_custkey", "left")
+
+
+def live_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both model views as published, and as another session sees them once later rows are in."""
+    sources, database = Sources.in_folder(spark, data_dir), new_database(spark, "models")
+    readings = new_folder(spark, "readings")
+
+    def read(session: SparkSession, reading: str) -> None:
+        demand = session.table(f"{database}.product_demand")
+        metrics = session.table(f"{database}.customer_metrics")
+        shown = {
+            "product_demand": demand.select("partkey", "avg_qty", "demand_class"),
+            "customer_metrics": metrics.select("c_custkey", "lifetime_value", F.lit(None)),
+        }
+        shown = {name: own.toDF("model_key", "measure", "demand_class") for name, own in shown.items()}
+        rows = quality.labelled("reading", {reading: quality.labelled("model", shown)})
+        rows.write.mode("append").parquet(readings)
+
+    bronze.land_tables(spark, sources.loaded(before=VIEWS_PUBLISHED).tables(), database)
+    views.publish_views(Sources.in_database(spark, database), database, views.METRIC_MODELS)
+    read(spark, "before")
+    later = sources.loaded(since=VIEWS_PUBLISHED).tables()
+    appends = [partial(rows.write.insertInto, f"{database}.{name}") for name, rows in later.items()]
+    side_by_side(spark, *appends)
+    read(spark.newSession(), "after")
+    return spark.read.parquet(readings)
+
+
+def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the gold sales fact, with its product, date and customer version."""
+    database = new_name("gold")
+    gold.load_star(Sources.in_folder(spark, data_dir), database, new_folder(spark, "gold"))
+    described = ("partkey", "p_brand", "order_date", "c_custkey", "version_start", "c_mktsegment")
+    measures = "l_quantity", as_double("net").alias("net")
+    return gold.read_sales(spark, database).select(*LINE_KEY, *described, *measures)
+
+
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each monthly load changes the sales reported so far, from a first run and a later one."""
+    sources = Sources.in_folder(spark, data_dir)
+    sales = SalesRestatement(spark, new_folder(spark, "monthly_sales"))
+    sales.refresh(sources, until=FIRST_REFRESH)
+    sales.refresh(sources)
+    amounts = ("qty", "net", "qty_change", "net_change")
+    return sales.adjustments().withColumns({name: as_double(name) for name in amounts})

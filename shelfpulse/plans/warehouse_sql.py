@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from shelfpulse.plans.customers_sql import CUSTOMER_METRICS_SQL, metrics_sql
+from shelfpulse.plans.customers_sql import CUSTOMER_METRICS_SQL, NET, metrics_sql
 from shelfpulse.plans.demand_sql import PRODUCT_DEMAND_SQL, classified_sql, days_sql, series_sql
 from shelfpulse.plans.quality_sql import null_counts_sql
 from shelfpulse.sources.tables import WHOLESALE
@@ -137,3 +137,47 @@ INCREMENTAL_CUSTOMER_METRICS_SQL = f"""
            earlier.lifetime_value AS previous_value
     FROM ({CUSTOMER_METRICS_SQL}) fresh
     LEFT JOIN ({_metrics_at("1994-10-01")}) earlier USING (c_custkey)"""
+
+LIVE_MODEL_VIEWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{reading}' AS reading, 'product_demand' AS model, partkey AS model_key,
+               avg_qty AS measure, demand_class
+        FROM ({_demand_at(time)})
+        UNION ALL
+        SELECT '{reading}', 'customer_metrics', c_custkey, lifetime_value, NULL
+        FROM ({_metrics_at(time)})"""
+    for reading, time in (("before", "1994-07-01"), ("after", "infinity"))
+)
+
+SALES_STAR_LOAD_SQL = f"""
+    SELECT l_orderkey, l_linenumber, p_partkey AS partkey, p_brand, o_orderdate AS order_date,
+           c_custkey, _start_ts AS version_start, c_mktsegment, l_quantity, ({NET})::DOUBLE AS net
+    FROM src_lineitem
+    LEFT JOIN src_products ON p_partkey = l_partkey
+    LEFT JOIN src_orders ON o_orderkey = l_orderkey
+    LEFT JOIN customer_versions
+      ON c_custkey = o_custkey AND _start_ts <= o_orderdate
+     AND coalesce(_end_ts, 'infinity') > o_orderdate
+    QUALIFY row_number() OVER (
+        PARTITION BY l_orderkey, l_linenumber
+        ORDER BY src_lineitem.loaded_at DESC, _start_ts DESC, c_mktsegment) = 1"""
+
+SALES_RESTATEMENT_SQL = f"""
+    WITH loads AS (
+        SELECT DISTINCT date_trunc('month', loaded_at)::DATE AS load_month FROM src_lineitem),
+    counted AS (
+        SELECT *, date_trunc('month', l_shipdate)::DATE AS ship_month
+        FROM loads JOIN src_lineitem ON date_trunc('month', loaded_at) <= load_month
+        QUALIFY row_number() OVER (
+            PARTITION BY load_month, l_orderkey, l_linenumber ORDER BY loaded_at DESC) = 1),
+    totals AS (
+        SELECT load_month, l_partkey, ship_month, count(l_orderkey) AS line_count,
+               coalesce(sum(l_quantity), 0) AS units, coalesce(sum({NET}), 0) AS worth
+        FROM (FROM counted
+              UNION ALL BY NAME FROM loads, (SELECT DISTINCT l_partkey, ship_month FROM counted))
+        GROUP BY ALL)
+    SELECT load_month, l_partkey, ship_month, line_count, units::DOUBLE AS qty, worth::DOUBLE AS net,
+           line_count - lag(line_count, 1, 0) OVER own AS line_change,
+           (units - lag(units, 1, 0) OVER own)::DOUBLE AS qty_change,
+           (worth - lag(worth, 1, 0) OVER own)::DOUBLE AS net_change
+    FROM totals WINDOW own AS (PARTITION BY l_partkey, ship_month ORDER BY load_month)
+    QUALIFY line_change <> 0 OR qty_change <> 0 OR net_change <> 0"""

@@ -5,6 +5,8 @@ Names are SQL identifiers and may be qualified (``catalog.schema.table``) or quo
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -39,5 +41,50 @@ def table_location(spark: SparkSession, table: str) -> str:
     """The folder of a table, or the one that it will get when it is created."""
     if not spark.catalog.tableExists(table):
         return default_location(spark, table)
+    return table_details(spark, table)["Location"]
+
+
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says of a table, such as its ``Location``, ``Provider`` and ``Type``."""
     description = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return [row.data_type for row in description if row.col_name == "Location"][-1]
+    return {row.col_name: row.data_type for row in description}
+
+
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Take a table out of the catalog, if it is there, and leave its files."""
+    if spark.catalog.tableExists(table):
+        _detach(spark, table, [""])
+        spark.sql(f"DROP TABLE {table}")
+
+
+def partitions_of(spark: SparkSession, table: str) -> set[str]:
+    """The registered partitions, each as ``name=value/name=value``."""
+    return {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def add_partitions(spark: SparkSession, table: str, partitions: Collection[str]) -> None:
+    """Register folders that are already in their place."""
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(_clause, partitions))}")
+
+
+def forget_partitions(spark: SparkSession, table: str, partitions: Collection[str]) -> None:
+    """Take partitions out of the catalog and leave their files."""
+    if partitions:
+        clauses = list(map(_clause, partitions))
+        _detach(spark, table, clauses)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(clauses)}")
+
+
+def _clause(partition: str) -> str:
+    pairs = (pair.split("=") for pair in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
+
+
+def _detach(spark: SparkSession, table: str, clauses: list[str]) -> None:
+    """A catalog deletes the files of what it manages and drops, so point it at an unused path."""
+    details = table_details(spark, table)
+    if details["Type"] == "MANAGED":
+        nowhere = sql_text(f"{files.join(details['Location'])}.unused-{uuid.uuid4().hex}")
+        for clause in clauses:
+            spark.sql(f"ALTER TABLE {table} {clause} SET LOCATION {nowhere}")

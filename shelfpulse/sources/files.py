@@ -57,6 +57,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may lie yet."""
+    file_system, location = locate(spark, path)
+    if exists(spark, target):
+        raise FileExistsError(target)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

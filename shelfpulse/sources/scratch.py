@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.sources import files
 from shelfpulse.sources.catalog import ensure_database
 
-Stage = Callable[[DataFrame], DataFrame]
+# A function like :func:`staged`.
+Stage = Callable[..., DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,13 +45,13 @@ def new_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+def staged(rows: DataFrame, *by: str) -> DataFrame:
+    """Write ``rows`` to shared storage, partitioned ``by`` any columns, and read them back.
 
     The result is computed once however often it is used, outlives lost executors, and has a
     known size from which Spark can choose a join strategy.
     """
-    return _stored(rows, new_folder(rows.sparkSession, "stage"))
+    return _stored(rows, new_folder(rows.sparkSession, "stage"), by)
 
 
 @contextmanager
@@ -61,7 +62,7 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     """
     folder = new_folder(spark, "stage")
     try:
-        yield lambda rows: _stored(rows, files.join(folder, new_name("rows")))
+        yield lambda rows, *by: _stored(rows, files.join(folder, new_name("rows")), by)
     finally:
         file_system, location = files.locate(spark, folder)
         file_system.delete(location, True)
@@ -79,6 +80,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, by: tuple[str, ...]) -> DataFrame:
+    rows.write.partitionBy(*by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -78,24 +78,41 @@ class Sources:
     """The four tables that the product and customer jobs read, each opened on first use."""
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], names: TableNames = WHOLESALE
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        names: TableNames = WHOLESALE,
+        in_sql: Callable[[str], str] | None = None,
     ):
         self.spark, self.names = spark, names
-        self._read = read
+        self._read, self._in_sql = read, in_sql
         self._opened: dict[str, DataFrame] = {}
         self._opening: dict[str, Lock] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, names: TableNames = WHOLESALE) -> Sources:
         """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(spark, lambda name: read_table(spark, folder, name), names)
+
+        def in_sql(name: str) -> str:
+            file_system, location = files.locate(spark, table_path(folder, name))
+            return f"parquet.`{file_system.makeQualified(location).toString().replace('`', '``')}`"
+
+        return cls(spark, lambda name: read_table(spark, folder, name), names, in_sql)
 
     @classmethod
     def in_database(
         cls, spark: SparkSession, database: str, names: TableNames = WHOLESALE
     ) -> Sources:
         """Catalog tables of ``database``, which may be written as ``catalog.schema``."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), names)
+
+        def in_sql(name: str) -> str:
+            return f"{database}.{name}"
+
+        def read(name: str) -> DataFrame:
+            spark.catalog.refreshTable(in_sql(name))
+            return spark.table(in_sql(name))
+
+        return cls(spark, read, names, in_sql)
 
     @classmethod
     def of(
@@ -117,6 +134,16 @@ class Sources:
         steps = [partial(self.table, name) for name in names]
         return dict(zip(names, side_by_side(self.spark, *steps)))
 
+    def sql_name(self, name: str) -> str:
+        """What any session's SQL calls a table. Only stored tables have such a name."""
+        self._require_stored()
+        return self._in_sql(name)
+
+    def reopened(self) -> Sources:
+        """These stored tables, whole, with the files that they have by now."""
+        self._require_stored()
+        return Sources(self.spark, self._read, self.names, self._in_sql)
+
     def for_demand(self) -> list[DataFrame]:
         """The orders, the lines and the product master."""
         return list(self.tables(self.names.orders, self.names.lines, self.names.products).values())
@@ -146,3 +173,7 @@ class Sources:
         return Sources(
             self.spark, lambda name: loaded_between(self.table(name), since, before), self.names
         )
+
+    def _require_stored(self) -> None:
+        if self._in_sql is None:
+            raise ValueError("this job needs whole stored tables, from a folder or a database")

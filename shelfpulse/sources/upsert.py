@@ -1,33 +1,29 @@
-"""Keyed tables that take in changes by rewriting only the slices those changes fall in."""
+"""Two kinds of table that take in changes without being rewritten as a whole."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.sources.scratch import cached
 from shelfpulse.sources.tables import no_rows
-from shelfpulse.sources.versioned import Batch, VersionedTable, sliced, slices_of
+from shelfpulse.sources.versioned import SLICE, VERSION, Batch, VersionedTable, sliced, slices_of
 
-DEFAULT_BUCKETS = 8
+FOLD_EVERY = 32
+_FOLDED, _RECENT = "folded", "recent"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def by_hash(*keys: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Slicing into key buckets. More buckets let a small batch rewrite less of a large table."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-
-
 def by_month(day: str) -> str:
     """Slicing by month number, for tables whose changes cluster in time."""
     return f"year({day}) * 12 + month({day}) - 1"
 
 
 class UpsertTable(VersionedTable):
-    """A versioned table in which ``slicing``, a SQL expression on the key, places every row."""
+    """For changes that cluster: ``slicing``, a SQL expression on the key, places every row."""
 
     def __init__(self, spark: SparkSession, path: str, slicing: str):
         super().__init__(spark, path)
@@ -49,3 +45,65 @@ class UpsertTable(VersionedTable):
             touched = slices_of(changes, slice_of)
             merged = merge(self.read(touched), changes)
             self.commit(sliced(merged, slice_of), batch, replaces=touched, notes=notes)
+
+
+class KeyedTable:
+    """For changes that scatter over the ``keys``, which are never null.
+
+    A batch appends only the rows of the keys that it changes, and a key's rows are those of its
+    newest batch. Every ``fold_every`` batches the table is written anew, which bounds what a read
+    has to set against the bulk.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], fold_every: int = FOLD_EVERY
+    ):
+        self.store = VersionedTable(spark, path)
+        self.keys, self.fold_every = list(keys), fold_every
+
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether this batch, or a later one, is already in the table."""
+        return self.store.has_applied(batch)
+
+    def read(self, named: DataFrame | None = None) -> DataFrame:
+        """The rows in force, of all keys or of those that occur in ``named``."""
+        version = self.store.version()
+
+        def rows_in(name: str) -> DataFrame:
+            folders = [folder for folder in version.folders if folder.slice == name]
+            rows = self.store.read_folders(folders, version.schema)
+            return rows if named is None else rows.join(named, self.keys, "left_semi")
+
+        rows = rows_in(_FOLDED)
+        if _RECENT in version.slices():
+            recent = rows_in(_RECENT)
+            newest = recent.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
+            rows = rows.join(newest, self.keys, "left_anti").unionByName(
+                recent.join(newest, [*self.keys, VERSION], "left_semi")
+            )
+        return rows.select(*version.schema.names)
+
+    def upsert(self, changes: DataFrame, batch: Batch, merge: Merge, **notes) -> None:
+        """Replace the rows of the changed keys by ``merge(those rows, changes)``, once per batch."""
+        if self.store.latest() is None:
+            self.replace(merge(no_rows(self.store.spark, changes.schema), changes), batch, **notes)
+        elif not self.has_applied(batch):
+            with cached(changes):
+                self.replace(merge(self.read(changes), changes), batch, **notes)
+
+    def replace(self, rows: DataFrame, batch: Batch, **notes) -> None:
+        """Make ``rows`` the only rows of their keys."""
+        latest = self.store.latest()
+        if latest is None:
+            self.rewrite(rows, batch, **notes)
+        elif len(latest.folders) >= self.fold_every:
+            with cached(rows):
+                others = self.read().join(rows.select(*self.keys), self.keys, "left_anti")
+                self.rewrite(others.unionByName(rows), batch, **notes)
+        else:
+            self.store.commit(rows.withColumn(SLICE, F.lit(_RECENT)), batch, replaces=(), notes=notes)
+
+    def rewrite(self, rows: DataFrame, batch: Batch, **notes) -> None:
+        """Make ``rows`` the whole table."""
+        rows = rows.withColumn(SLICE, F.lit(_FOLDED))
+        self.store.commit(rows, batch, replaces=(_FOLDED, _RECENT), notes=notes)

@@ -16,7 +16,7 @@ from shelfpulse.functions.dates import order_day
 from shelfpulse.functions.numbers import as_double
 from shelfpulse.jobs.customer_state import CustomerState, order_events
 from shelfpulse.sources import files
-from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
+from shelfpulse.sources.upsert import FOLD_EVERY, KeyedTable
 from shelfpulse.streaming.runner import run_batches
 
 
@@ -27,10 +27,9 @@ class Cadence:
     They are kept as a set, which the calendar bounds however many orders there are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         self.folder = folder
-        slicing = by_hash("o_custkey", buckets=buckets)
-        self.table = UpsertTable(spark, files.join(folder, "cadence"), slicing)
+        self.table = KeyedTable(spark, files.join(folder, "cadence"), ["o_custkey"], fold_every)
 
     def run(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Add the orders that have arrived, or keep adding them ``every`` so often."""
@@ -74,9 +73,9 @@ class LifetimeValues:
     feed one query, and only the per-order totals of lines that still lack their order wait.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         self.folder = folder
-        self.state = CustomerState(spark, folder, buckets)
+        self.state = CustomerState(spark, folder, fold_every)
 
     def run(
         self, orders: DataFrame, lines: DataFrame, customers: DataFrame, every: str | None = None
@@ -85,7 +84,7 @@ class LifetimeValues:
 
         ``customers`` is static: it is taken in with the first new batch after each start.
         """
-        unlisted = customers
+        unlisted = self.state.unlisted(customers)
 
         def apply(events: DataFrame, batch: int) -> None:
             nonlocal unlisted

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.operators.extracts import EXTRACT_TS
 from shelfpulse.operators.ordering import ascending, first_per_group, with_time_block
-from shelfpulse.operators.scd2 import HistorySpec
-from shelfpulse.operators.timeline import chain, has_key
+from shelfpulse.operators.scd2 import HistorySpec, has_key
+from shelfpulse.operators.timeline import chain
 from shelfpulse.sources import files
+from shelfpulse.sources.scratch import workspace
 from shelfpulse.sources.tables import LOADED_AT
-from shelfpulse.sources.upsert import DEFAULT_BUCKETS, UpsertTable, by_hash
+from shelfpulse.sources.upsert import FOLD_EVERY, KeyedTable
+from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.runner import run_batches
 
 
@@ -20,17 +22,16 @@ class ExtractHistory:
     """Slots every extract row in at its own time, even behind versions already written.
 
     A late row can split a version, and where the version resumes depends on rows that opened
-    nothing when they came. So one ``observations`` row per key and extract is kept, the one loaded
-    last, and each batch rebuilds the chains of the keys it names from those.
+    nothing when they came. So every batch adds its ``observations``, one per key and extract, and
+    rebuilds and writes only the chains of the keys that it names, from those loaded last.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: HistorySpec, buckets: int = DEFAULT_BUCKETS
+        self, spark: SparkSession, folder: str, spec: HistorySpec, fold_every: int = FOLD_EVERY
     ):
         self.folder, self.spec = folder, spec
-        slicing = by_hash(*spec.keys, buckets=buckets)
-        self.observations = UpsertTable(spark, files.join(folder, "observations"), slicing)
-        self.history = UpsertTable(spark, files.join(folder, "history"), slicing)
+        self.observations = VersionedTable(spark, files.join(folder, "observations"))
+        self.history = KeyedTable(spark, files.join(folder, "history"), spec.keys, fold_every)
 
     def run(self, extracts: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge the rows that have arrived, or keep merging them ``every`` so often."""
@@ -45,20 +46,20 @@ class ExtractHistory:
             return
         keys = list(self.spec.keys)
         precedence = [F.desc(LOADED_AT), *ascending(*self.spec.compare)]
-        named = rows.select(*keys).distinct()
 
-        def keep_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-            return first_per_group(stored.unionByName(arriving), [*keys, EXTRACT_TS], precedence)
+        def latest(observed: DataFrame) -> DataFrame:
+            return first_per_group(observed, [*keys, EXTRACT_TS], precedence)
 
-        def replace_chains(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-            return stored.join(named, keys, "left_anti").unionByName(rebuilt)
-
-        self.observations.upsert(rows, batch, keep_latest)
-        observed = self.observations.read(self.observations.version().written())
-        states = (
-            with_time_block(observed, EXTRACT_TS)
-            .join(named, keys)
-            .withColumn(self.spec.start, F.col(EXTRACT_TS))
-            .drop(EXTRACT_TS, LOADED_AT)
-        )
-        self.history.upsert(chain(states, self.spec), batch, replace_chains)
+        if not self.observations.has_applied(batch):
+            self.observations.append(latest(rows), batch)
+        observed = self.observations.read()
+        with workspace(rows.sparkSession) as stage:
+            if self.observations.version().number > 0:
+                named = rows.select(*keys).distinct()
+                observed = stage(latest(observed.join(named, keys, "left_semi")))
+            states = (
+                with_time_block(observed, EXTRACT_TS)
+                .withColumn(self.spec.start, F.col(EXTRACT_TS))
+                .drop(EXTRACT_TS, LOADED_AT)
+            )
+            self.history.replace(chain(states, self.spec), batch)

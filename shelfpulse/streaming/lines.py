@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.functions.dates import load_delay, month_number, ship_day
 from shelfpulse.functions.demand import DEFAULT_THRESHOLDS, DemandThresholds
+from shelfpulse.functions.digests import digest
 from shelfpulse.functions.numbers import as_double, or_zero
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.operators.calendar import Calendar
 from shelfpulse.operators.quality import ON_TIME_DAYS
 from shelfpulse.sources import files, schemas
 from shelfpulse.sources.tables import LINE_KEY, LOAD_DATE, LOADED_AT
-from shelfpulse.sources.upsert import UpsertTable, by_month
-from shelfpulse.sources.versioned import SLICE, VersionedTable, slices_of
+from shelfpulse.sources.upsert import FOLD_EVERY, UpsertTable, by_month
+from shelfpulse.sources.versioned import VersionedTable, sliced, slices_of
 from shelfpulse.streaming.runner import run, run_batches
 
 REQUIRED_COLUMNS = ("l_partkey", "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
@@ -93,21 +94,12 @@ class LineChecks:
 
         content = [name for name in lines.columns if name not in (LOADED_AT, LOAD_DATE)]
         first_loads = lines.groupBy(*content).agg(F.min(LOADED_AT).alias(LOADED_AT))
-        records = first_loads.withColumn("digest", _digest(content))
+        records = first_loads.withColumn("digest", digest(*content))
         if self.table.latest() is not None:
             seen = self.table.read(slices_of(lines, place))
             records = records.join(seen, list(self._IDENTITY), "left_anti")
-        # Whole rows have just been shuffled, so they are written from where they are.
         verdict = F.coalesce(missing, F.lit(ACCEPTED))
-        self.table.append(records.withColumns({"verdict": verdict, SLICE: place}), batch)
-
-
-def _digest(columns: list[str]) -> Column:
-    """128 bits that tell a line's deliveries apart. Hashes skip nulls, so those are marked."""
-    nulls = [F.col(name).isNull() for name in columns]
-    return F.struct(
-        *[F.xxhash64(F.lit(half), *nulls, *columns).alias(half) for half in ("high", "low")]
-    )
+        self.table.append(sliced(records.withColumn("verdict", verdict), place), batch)
 
 
 class DailyTotals:
@@ -149,21 +141,31 @@ class DemandClasses:
     """Every product's demand class, brought up to date after each batch of lines."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, thresholds: DemandThresholds = DEFAULT_THRESHOLDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        thresholds: DemandThresholds = DEFAULT_THRESHOLDS,
+        fold_every: int = FOLD_EVERY,
     ):
         self.folder = folder
-        self.state = DemandState(spark, folder, thresholds)
+        self.state = DemandState(spark, folder, thresholds, fold_every)
 
     def run(
         self, lines: DataFrame, products: DataFrame, calendar: Calendar, every: str | None = None
     ) -> StreamingQuery:
-        """Add the lines that have arrived, or keep adding them ``every`` so often."""
-        return run_batches(
-            lines.select("l_partkey", "l_shipdate", "l_quantity"),
-            lambda shipped, batch: self.state.add(batch, shipped, products, calendar),
-            self.folder,
-            every,
-        )
+        """Add the lines that have arrived, or keep adding them ``every`` so often.
+
+        ``products`` is static: it is taken in with the first new batch after each start.
+        """
+        unlisted = self.state.unlisted(products)
+
+        def apply(shipped: DataFrame, batch: int) -> None:
+            nonlocal unlisted
+            if self.state.add(batch, shipped, unlisted, calendar):
+                unlisted = products.limit(0)
+
+        shipments = lines.select("l_partkey", "l_shipdate", "l_quantity")
+        return run_batches(shipments, apply, self.folder, every)
 
     def read(self) -> DataFrame:
         """The stored measures and classes."""

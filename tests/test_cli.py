@@ -3,9 +3,8 @@
 import pytest
 
 from shelfpulse.cli import main
-from shelfpulse.plans import warehouse_sql
+from shelfpulse.plans import history_sql, warehouse_sql
 from shelfpulse.plans.customers_sql import CUSTOMER_CADENCE_SQL
-from shelfpulse.plans.history_sql import SCD2_COMPOSITE_KEY_SQL
 from shelfpulse.plans.index import all_queries
 from shelfpulse.plans.streams_sql import STREAM_CUSTOMER_CADENCE_SQL
 from shelfpulse.sources.scratch import new_name
@@ -13,6 +12,17 @@ from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.customers import Cadence
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
+CUSTOMER_COLUMNS = "--keys c_custkey --compare c_name c_address c_acctbal c_mktsegment".split()
+OWN_NAMES = "--start-column valid_from --end-column valid_to --current-column is_active".split()
+
+
+@pytest.fixture
+def foreign_history(spark, awkward, database):
+    names = {"_start_ts": "valid_from", "_end_ts": "valid_to", "is_current": "is_active"}
+    versions = spark.read.parquet(f"{awkward}/customer_versions.parquet")
+    versions.withColumnsRenamed(names).write.saveAsTable(f"{database}.foreign")
+    return f"{database}.foreign"
+
 
 def test_list_describes_every_query(capsys):
     main(["list"])
@@ -70,10 +80,40 @@ def test_merge_applies_each_extract_once(spark, awkward, database, tmp_path, cap
     for count in (4, 0):
         main(["merge", "--extracts", f"{awkward}/supply_extracts.parquet", *columns, *target])
         assert f"merged {count} extracts" in capsys.readouterr().out
-    expected = sql_rows(SCD2_COMPOSITE_KEY_SQL, awkward)
+    expected = sql_rows(history_sql.SCD2_COMPOSITE_KEY_SQL, awkward)
     assert_same_rows(spark.table(f"{database}.offers"), expected)
 
 
+def test_merge_starts_from_a_seed_table(spark, awkward, database, foreign_history, tmp_path):
+    target = ["--table", f"{database}.own", "--folder", str(tmp_path), "--seed", foreign_history]
+    extracts = f"{awkward}/customer_extracts.parquet"
+    main(["merge", "--extracts", extracts, *target, *CUSTOMER_COLUMNS, *OWN_NAMES])
+    assert_same_rows(spark.table(f"{database}.own"), sql_rows(history_sql.SCD2_FULL_SQL, awkward))
+
+
+def test_merge_into_takes_over_a_foreign_table(spark, awkward, foreign_history):
+    target = ["--table", foreign_history, "--run-time", "1995-04-01", "--mode", "close_only"]
+    source = f"{awkward}/customer_extracts.parquet"
+    for _ in range(2):
+        main(["merge-into", "--source", source, *target, *CUSTOMER_COLUMNS, *OWN_NAMES])
+        assert_matches_sql(spark.table(foreign_history), history_sql.HISTORY_TAKEOVER_SQL, awkward)
+
+
+def test_rebuild_narrows_a_history(spark, awkward, database, tmp_path):
+    table, path = f"{database}.customers", str(tmp_path / "history")
+    spark.read.parquet(f"{awkward}/customer_versions.parquet").write.saveAsTable(table, path=path)
+    target = ["--table", table, "--path", path, "--quarantine", str(tmp_path / "quarantine")]
+    main(["rebuild", *target, "--keys", "c_custkey", "--compare", "c_mktsegment"])
+    assert_matches_sql(spark.table(table), history_sql.HISTORY_REBUILD_SQL, awkward)
+
+
+def test_star_and_restate_say_what_they_stored(spark, awkward, database, tmp_path, capsys):
+    main(["star", "--source", awkward, "--database", database])
+    main(["restate", "--source", awkward, "--folder", str(tmp_path), "--until", "1993-01-01"])
+    said = capsys.readouterr().out
+    assert "fact_sales" in said and "1992-12-01" in said and "1993-01-01" not in said
+
+
 def test_stream_carries_on_in_its_folder(spark, awkward, tmp_path):
     for _ in range(2):
         main(["stream", "cadence", "--source", awkward, "--folder", str(tmp_path)])

@@ -1,13 +1,16 @@
 """Stored history tables: first load, merges, change feed, and stops at every point."""
 
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse.jobs.extracts import FeedTotals, merge_extracts, validate_extracts
+from shelfpulse.jobs.extracts import ExtractMerger, validate_extracts
+from shelfpulse.jobs.feed_totals import FeedTotals
 from shelfpulse.jobs.history import HistoryTable
 from shelfpulse.jobs.rebuild import backfill_history, repair_history
 from shelfpulse.operators.quality import DataQualityError
@@ -16,10 +19,11 @@ from shelfpulse.plans import history_sql
 from shelfpulse.plans.history import CUSTOMERS, OFFERS
 from shelfpulse.sources.tables import read_table
 from shelfpulse.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, stored_rows, table
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
 SPEC = HistorySpec(["k"], ["v"])
+VERSIONS = "k INT, v INT, _start_ts TIMESTAMP_NTZ, _end_ts TIMESTAMP_NTZ, is_current BOOLEAN"
 FIRST_LOAD = [(1, 10, JANUARY, None, True), (2, 20, JANUARY, None, True)]
 AFTER_MERGE = [FIRST_LOAD[0], (2, 20, JANUARY, FEBRUARY, False), (2, 21, FEBRUARY, None, True)]
 
@@ -65,6 +69,7 @@ def test_catching_up_computes_only_the_missing_runs(spark, history, stop_at_comm
         asked.append(at)
         return source(spark, (2, 19 + at.month))
 
+    history.runs_per_write = 1
     with stop_at_commit(2):
         history.catch_up([MARCH, JANUARY, FEBRUARY], source_at)
     assert_same_rows(history.read(), AFTER_MERGE)
@@ -117,10 +122,49 @@ def test_files_at_the_path_are_taken_up_or_replaced(spark, database, tmp_path):
     HistoryTable(spark, f"{database}.a", SPEC, path).load(source(spark, (1, 10), (2, 20)), JANUARY)
     assert_same_rows(HistoryTable(spark, f"{database}.b", SPEC, path).read(), FIRST_LOAD)
 
-    fresh = HistoryTable(spark, f"{database}.c", SPEC, path, adopt_files=False)
+    spark.sql(f"DROP VIEW {database}.b")
+    fresh = HistoryTable(spark, f"{database}.b", SPEC, path, adopt_files=False)
     fresh.load(table(spark, "k STRING, v STRING", [("x", "y")]), JANUARY)
     assert_same_rows(fresh.changes(), [("x", "y", JANUARY, None, True, "insert", 0)])
     assert_same_rows(fresh.read(), [("x", "y", JANUARY, None, True)])
+    assert_same_rows(spark.read.parquet(path).select("k", "v"), [("x", "y")])
+    assert (stored_rows(path), stored_rows(tmp_path)) == (1, 6)
+
+
+def test_the_catalog_table_holds_just_the_versions_after_many_merges(spark, history):
+    working = Path(spark.conf.get("spark.checkpoint.dir"), "shelfpulse")
+    copies_before = set(working.glob("stage_*"))
+    for month in range(2, 8):
+        history.load(source(spark, (2, month), (month + 1, 0)), datetime(2024, month, 1))
+    versions = history.read()
+    assert_same_rows(spark.table(f"{history.name}_store").select(*versions.columns), versions)
+    assert versions.count() == 14 and len(history.superseded()) == 11
+    assert set(working.glob("stage_*")) == copies_before
+
+
+@pytest.mark.parametrize("mode", MergeMode)
+def test_a_backlog_in_one_write_equals_its_merges_one_by_one(spark, database, mode):
+    chance, times = random.Random(2), [datetime(2024, month, 1) for month in range(2, 6)]
+
+    def values(keys):
+        return [(key, chance.choice([None, 1, 1, 2])) for key in keys]
+
+    stored = values(chance.choices([None, *range(50)], k=70))
+    stored = [(*row, JANUARY, chance.choice([None, MARCH]), chance.random() < 0.8) for row in stored]
+    sources = {at: source(spark, *values(chance.sample(range(60), 45))) for at in times}
+
+    def merged(runs_per_write):
+        name, spec = f"{database}.by_{runs_per_write}", replace(SPEC, mode=mode)
+        history = HistoryTable(spark, name, spec, runs_per_write=runs_per_write)
+        history.seed(table(spark, VERSIONS, stored))
+        history.catch_up(times, sources.get)
+        return history
+
+    together, apart = merged(4), merged(1)
+    assert_same_rows(together.read(), apart.read())
+    assert_same_rows(together.changes(1), apart.changes(1))
+    assert_same_rows(together.changes(2, 3), apart.changes(1).where("_commit_version IN (2, 3)"))
+    assert_same_rows(together.read(version=0), stored)
 
 
 def test_a_table_written_by_something_else_is_left_alone(spark, database):
@@ -136,15 +180,15 @@ def test_extract_merges_and_feed_totals_resume_after_a_stop(
     extracts = read_table(spark, awkward, "customer_extracts")
 
     def run():
-        history = HistoryTable(spark, f"{database}.customers", CUSTOMERS)
+        history = HistoryTable(spark, f"{database}.customers", CUSTOMERS, runs_per_write=2)
         history.seed(versions)
-        merged = merge_extracts(history, extracts, str(tmp_path / "extracts"))
+        merged = ExtractMerger(history, str(tmp_path / "extracts")).run(extracts)
         totals = FeedTotals(history, str(tmp_path / "totals"), "c_mktsegment", "c_acctbal")
         totals.catch_up()
         return history, merged, totals
 
-    # Stop while writing the quarantine, in the third merge, and while updating the totals.
-    for commits in (3, 5, 6):
+    # Stop while writing the ledger, the second pair of merges, the report and the later totals.
+    for commits in (2, 3, 2, 3):
         with stop_at_commit(commits):
             run()
     history, merged, totals = run()
@@ -179,21 +223,41 @@ def test_validation_stores_accepted_rows_apart_from_the_quarantine(spark, tmp_pa
     delivered = [(*row, JANUARY) for row in rows] + [(2, 20, FEBRUARY)]
     extracts = table(spark, "k INT, v INT, extract_ts TIMESTAMP_NTZ", delivered)
     for _ in range(2):
-        validated = validate_extracts(extracts, SPEC, str(tmp_path))
-    assert validated.times == [JANUARY, FEBRUARY]
-    assert_same_rows(validated.source(JANUARY), [(1, 10)])
-    assert_same_rows(validated.source(FEBRUARY), [(2, 20)])
+        accepted, quarantined = validate_extracts(extracts, SPEC, str(tmp_path))
+    assert_same_rows(accepted, [(1, 10, JANUARY), (2, 20, FEBRUARY)])
+    assert_same_rows(VersionedTable(spark, tmp_path / "quarantined").read(), quarantined)
+    assert_same_rows(
+        quarantined.select("k", "v", "reason"),
+        [(2, 20, "clash"), (2, None, "clash"), (None, 30, "null_key")],
+    )
+
+
+def test_late_extract_rows_are_merged_or_quarantined(spark, database, tmp_path):
+    on_time = [(1, 10, JANUARY), (1, 10, FEBRUARY), (2, 20, JANUARY), (None, 0, JANUARY)]
+    late = [(1, 11, JANUARY), (2, 21, FEBRUARY), (2, 21, FEBRUARY), (3, 30, JANUARY)]
+    late += [(4, 40, FEBRUARY), (4, 41, FEBRUARY)]
+    rows = [(*row, FEBRUARY) for row in on_time] + [(*row, MARCH) for row in late]
+    columns = "k INT, v INT, extract_ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
+    merger = ExtractMerger(HistoryTable(spark, f"{database}.t", SPEC), str(tmp_path))
+    merger.run(table(spark, columns, rows[: len(on_time)]))
+    assert merger.run(table(spark, columns, rows[len(on_time) :])) == [JANUARY, FEBRUARY]
+    assert merger.run(table(spark, columns, rows)) == []
+
+    assert_same_rows(merger.table.read(), [*AFTER_MERGE, (3, 30, JANUARY, None, True)])
     assert_same_rows(
-        VersionedTable(spark, tmp_path / "quarantine").read().select("k", "v", "reason"),
-        [(2, 20, "clashing_key"), (2, None, "clashing_key"), (None, 30, "null_key")],
+        merger.quarantine().select("k", "v", "reason"),
+        [(None, 0, "null_key"), (1, 11, "superseded"), (4, 40, "clash"), (4, 41, "clash")],
     )
+    assert_same_rows(merger.report(), [(0, 4, 3, 1), (1, 6, 3, 3), (2, 0, 0, 0)])
 
 
 def test_snapshot_merges_carry_a_backfill_on(spark, awkward, database, tmp_path):
     snapshots = read_table(spark, awkward, "supply_extracts").drop("ps_comment")
     offers = HistoryTable(spark, f"{database}.offers", replace(OFFERS, mode=MergeMode.SNAPSHOT))
     backfill_history(snapshots.where("month(extract_ts) < 10"), offers)
-    assert len(merge_extracts(offers, snapshots, str(tmp_path))) == 2
+    merger = ExtractMerger(offers, str(tmp_path))
+    assert len(merger.run(snapshots)) == 2
+    assert_same_rows(merger.quarantine().drop("reason"), snapshots.where("month(extract_ts) < 10"))
     assert_matches_sql(offers.read(), history_sql.SCD2_RETIRE_MISSING_SQL, awkward)
     with_reason = offers.changes(1).where("end_reason IS NOT NULL").select("_change_type")
     assert_same_rows(with_reason.distinct(), [("update_postimage",)])
@@ -203,8 +267,7 @@ def test_a_repair_quarantines_what_it_sets_aside_and_can_be_restarted(
     spark, database, tmp_path, stop_at_commit
 ):
     rows = [FIRST_LOAD[0], (None, 5, JANUARY, None, True), (2, 20, FEBRUARY, JANUARY, False)]
-    columns = "k INT, v INT, _start_ts TIMESTAMP_NTZ, _end_ts TIMESTAMP_NTZ, is_current BOOLEAN"
-    damaged, quarantine = table(spark, columns, rows), VersionedTable(spark, tmp_path)
+    damaged, quarantine = table(spark, VERSIONS, rows), VersionedTable(spark, tmp_path)
     with stop_at_commit(2):
         repair_history(damaged, HistoryTable(spark, f"{database}.t", SPEC), quarantine)
     repair_history(damaged, HistoryTable(spark, f"{database}.t", SPEC), quarantine)

@@ -8,6 +8,7 @@ import pytest
 
 from shelfpulse.plans import demand, estimates
 from shelfpulse.plans.index import all_queries
+from shelfpulse.sources.scratch import new_database
 from tests.datasets import awkward_tables, write_folder
 from tests.support import assert_matches_sql, plan_of
 
@@ -34,8 +35,9 @@ CASES = [
 
 
 def check(spark, name, data_dir):
-    query = EXACT[name]
-    result = query(spark.newSession(), str(data_dir))
+    query, session = EXACT[name], spark.newSession()
+    session.catalog.setCurrentDatabase(new_database(session, "test"))
+    result = query(session, str(data_dir))
     sql = getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL")
     assert_matches_sql(result, sql, data_dir)
     plan = plan_of(result)

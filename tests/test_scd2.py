@@ -11,7 +11,7 @@ from shelfpulse.operators.scd2 import HistorySpec, MergeMode
 from shelfpulse.plans.history import CUSTOMERS
 from shelfpulse.sources.scratch import staged
 from shelfpulse.sources.tables import read_table
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, plan_of, table
 
 LONG_AGO, EARLIER = datetime(2023, 1, 1), datetime(2023, 6, 1)
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
@@ -111,3 +111,10 @@ def test_a_repaired_history_is_whole_and_needs_no_more_repair(spark, awkward):
     assert timeline.audit(damaged, CUSTOMERS).where(faults).count() > 0
     assert timeline.audit(repaired, CUSTOMERS).where(faults).count() == 0
     assert_same_rows(timeline.repair(repaired, CUSTOMERS), repaired)
+
+
+def test_no_exchange_is_keyed_on_compared_text(spark, awkward, without_broadcasts):
+    history = read_table(spark, awkward, "customer_versions")
+    plan = plan_of(scd2.merge(history, read_table(spark, awkward, "src_customers"), CUSTOMERS, MARCH))
+    exchanges = [step for step in plan.splitlines() if "Exchange" in step]
+    assert exchanges and not any(name in step for step in exchanges for name in CUSTOMERS.compare)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.sources import files, scratch
 from shelfpulse.sources.tables import loaded_between
-from shelfpulse.sources.upsert import UpsertTable
+from shelfpulse.sources.upsert import KeyedTable, UpsertTable
 from shelfpulse.sources.versioned import VersionedTable, sliced
-from tests.support import assert_same_rows, plan_of, table
+from tests.support import assert_same_rows, plan_of, stored_rows, table
 
 
 def counts(spark, *rows):
@@ -73,6 +73,25 @@ def test_an_upsert_rewrites_only_its_slices_and_only_once(spark, tmp_path, stop_
         UpsertTable(spark, tmp_path, "k % 3").upsert(counts(spark, (1, 1)), 2, add_up)
 
 
+def test_a_keyed_table_writes_changed_keys_and_folds_them(spark, tmp_path):
+    totals, written = KeyedTable(spark, tmp_path, ["k"], fold_every=3), []
+    totals.upsert(counts(spark, *[(key, 1) for key in range(100)]), 0, add_up)
+    for batch in (1, 2, 2, 3, 4):
+        totals.upsert(counts(spark, (7, 1), (batch, 1)), batch, add_up)
+        written.append(stored_rows(tmp_path))
+    assert written == [102, 104, 104, 204, 206]
+    assert_same_rows(totals.read().where("n > 1"), [(1, 2), (2, 2), (3, 2), (4, 2), (7, 5)])
+    assert totals.read().count() == 100
+
+
+def test_a_workspace_removes_its_own_copies_and_no_others(spark):
+    lasting = scratch.staged(spark.range(5))
+    with scratch.workspace(spark) as stage:
+        own = stage(spark.range(5)).inputFiles()
+    assert own and not any(files.exists(spark, name) for name in own)
+    assert lasting.count() == 5
+
+
 def test_a_stopped_attempt_is_neither_read_nor_removed(spark, tmp_path, stop_at_commit):
     stored = VersionedTable(spark, tmp_path)
     with stop_at_commit(1):

@@ -2,6 +2,8 @@
 
 import os
 import random
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from shelfpulse.streaming.lines import (
 )
 from shelfpulse.streaming.runner import read_stream
 from tests.datasets import awkward_tables, write_file
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, stored_rows
 
 SCHEMAS = {
     "src_lineitem": schemas.LINES,
@@ -83,12 +85,13 @@ def test_bronze_holds_every_row_once(spark, awkward, lines, folder):
     assert_same_rows(BronzeLines(spark, folder).read(), Sources.in_folder(spark, awkward).lines)
 
 
-def test_line_checks_pass_each_record_once(spark, awkward, lines, folder):
+def test_line_checks_pass_each_record_once(spark, awkward, lines, folder, without_broadcasts):
     run_with_a_replay(lambda stream: LineChecks(spark, folder).run(stream), lines, folder)
     job, shown = LineChecks(spark, folder), ("l_orderkey", "l_linenumber", *REQUIRED_COLUMNS)
     accepted = job.silver().select(*shown, F.lit("accepted").alias("verdict"))
     both = accepted.union(job.quarantine().select(*shown, "reason"))
     assert_matches_sql(both, streams_sql.STREAM_LINE_CHECKS_SQL, awkward)
+    assert len(job.read().inputFiles()) == len(job.table.version().folders)
 
 
 def test_late_lines_restate_their_day(spark, awkward, lines, folder):
@@ -149,3 +152,48 @@ def test_a_job_can_keep_running(spark, awkward, orders, folder):
         assert query.isActive and job.read().count() > 0
     finally:
         query.stop()
+
+
+def news_of(keys, day):
+    """One order, line and extract row per key, all of one day."""
+    at, when = datetime(2024, 1, day), date(2024, 1, day)
+    sale = dict.fromkeys(("l_quantity", "l_extendedprice", "l_discount"), Decimal(1))
+    return {
+        "src_orders": [
+            {"o_orderkey": day * 10**6 + key, "o_custkey": key, "o_orderdate": when} for key in keys
+        ],
+        "src_lineitem": [
+            sale | {"l_orderkey": day * 10**6 + key, "l_partkey": key, "l_shipdate": when}
+            for key in keys
+        ],
+        "customer_extracts": [
+            {"c_custkey": key, "c_name": str(day), "extract_ts": at, "loaded_at": at} for key in keys
+        ],
+    }
+
+
+# Per key: its row, or its chain of two versions, and for some jobs one row of what they remember.
+@pytest.mark.parametrize(("job", "rows"), [("cadence", 1), ("value", 2), ("demand", 2), ("history", 3)])
+def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, folder, job, rows):
+    master, january = spark.range(1000), Calendar(date(2024, 1, 1), date(2024, 1, 31))
+
+    def stream(name):
+        return read_stream(spark, str(tmp_path / name), SCHEMAS[name])
+
+    starts = {
+        "cadence": lambda: Cadence(spark, folder).run(stream("src_orders")),
+        "value": lambda: LifetimeValues(spark, folder).run(
+            stream("src_orders"), stream("src_lineitem"), master.toDF("c_custkey")
+        ),
+        "demand": lambda: DemandClasses(spark, folder).run(
+            stream("src_lineitem"), master.toDF("p_partkey"), january
+        ),
+        "history": lambda: ExtractHistory(spark, folder, CUSTOMERS).run(stream("customer_extracts")),
+    }
+    written = []
+    for day, keys in ((1, range(1000)), (2, range(0, 900, 30))):
+        for name, news in news_of(keys, day).items():
+            write_file(tmp_path / name / f"{day}.parquet", name, news)
+        starts[job]()
+        written.append(stored_rows(folder))
+    assert written[1] - written[0] == 30 * rows

@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import instant
-from shelfpulse.jobs import bronze, curation, incremental
+from shelfpulse.jobs import bronze, curation, gold, incremental, views
 from shelfpulse.jobs.customer_state import CustomerState
 from shelfpulse.jobs.demand_state import DemandState
 from shelfpulse.jobs.medallion import run_medallion
+from shelfpulse.jobs.restatement import SalesRestatement
 from shelfpulse.operators.quality import DataQualityError
-from shelfpulse.plans import customers_sql, demand_sql, quality, warehouse_sql
+from shelfpulse.plans import customers_sql, demand_sql, warehouse_sql
 from shelfpulse.plans.warehouse import FINAL_RUN
 from shelfpulse.sources.scratch import new_name
-from shelfpulse.sources.tables import TPCH, Sources
+from shelfpulse.sources.swap import rewrite_table
+from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
 from shelfpulse.sources.versioned import VersionedTable
+from tests.datasets import awkward_tables, write_file
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
 VERSION_COLUMNS = ("_start_ts", "_end_ts", "is_current")
@@ -59,6 +62,21 @@ def test_an_old_load_never_undoes_a_correction(spark, awkward, sources, tmp_path
     assert_matches_sql(table.read(), NEWEST_LINES_SQL, awkward)
 
 
+def test_two_deliveries_of_equal_size_for_one_month_both_land(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    line = {"l_linenumber": F.lit(1), "loaded_at": instant(datetime(1994, 3, 5))}
+    for first in (0, 100):
+        keys = spark.range(first, first + 100).toDF("l_orderkey")
+        bronze.upsert_line_loads(keys.withColumns(line), table)
+    assert table.read().count() == 200
+
+
+def test_a_small_month_is_one_file(spark, sources, tmp_path, without_broadcasts):
+    table = VersionedTable(spark, tmp_path)
+    bronze.upsert_line_loads(sources.lines, table, loads_per_commit=100)
+    assert len(table.read().inputFiles()) == len(table.version().slices())
+
+
 @pytest.mark.parametrize("commits", [2, 5, 6])
 def test_a_stopped_run_finishes_on_restart(
     spark, awkward, sources, tmp_path, stop_at_commit, commits
@@ -111,35 +129,104 @@ FROM_SCRATCH = {
 }
 
 
-@pytest.mark.parametrize(("job", "commits"), [("demand", 2), ("customers", 2), ("customers", 3)])
-def test_refreshes_add_up_to_a_full_run_without_rereading_old_rows(
-    spark, awkward, sources, tmp_path, stop_at_commit, job, commits
+def deliver(spark, folder, part):
+    """Add one of two files to each source table. Both span all load times, and one goes beyond."""
+    for name in WHOLESALE:
+        rows = awkward_tables()[name][part::2]
+        if name in (WHOLESALE.products, WHOLESALE.customers):
+            rows[0]["loaded_at"] = datetime.max
+        write_file(folder / "in box" / f"{name}.parquet" / f"{part}.parquet", name, rows)
+    return Sources.in_folder(spark, str(folder / "in box"))
+
+
+def spoil(folder, part):
+    """Make delivered files unreadable, on purpose, so that a job fails if it opens them again."""
+    for file in (folder / "in box").rglob(f"{part}.parquet"):
+        file.write_bytes(b"spoilt by the test")
+
+
+@pytest.mark.parametrize(("job", "commits"), [("demand", 3), ("customers", 2), ("customers", 4)])
+def test_refreshes_add_up_to_a_full_run_without_opening_old_files(
+    spark, awkward, tmp_path, stop_at_commit, job, commits
 ):
     state_in, refresh, result_of = REFRESHES[job]
-    folder, first_mark = str(tmp_path), datetime(1992, 9, 1)
-    refresh(state_in(spark, folder), sources, until=first_mark)
+    folder = str(tmp_path / "state")
+    refresh(state_in(spark, folder), deliver(spark, tmp_path, 1))
+    spoil(tmp_path, 1)
 
-    later_rows = sources.loaded(since=first_mark)
+    sources = deliver(spark, tmp_path, 0)
     with stop_at_commit(commits):
-        refresh(state_in(spark, folder), later_rows, until=datetime(1994, 2, 1))
+        refresh(state_in(spark, folder), sources, until=datetime(1994, 2, 1))
     for _ in range(2):
         state = state_in(spark, folder)
-        refresh(state, later_rows)
+        refresh(state, sources)
         assert_matches_sql(result_of(state), FROM_SCRATCH[job], awkward)
+    assert state.last_batch == 2
 
 
-def test_a_refresh_takes_rows_loaded_at_the_end_of_time(spark, awkward, sources, tmp_path):
-    lines = sources.lines.withColumn("loaded_at", instant(datetime.max))
-    stamped = Sources.of(spark, sources.tables() | {sources.names.lines: lines})
-    state = CustomerState(spark, str(tmp_path))
-    incremental.refresh_customers(state, stamped)
-    assert_matches_sql(state.metrics(), FROM_SCRATCH["customers"], awkward)
+def test_a_refresh_follows_catalog_tables_but_refuses_derived_rows(
+    spark, awkward, sources, database, tmp_path
+):
+    state, cut = DemandState(spark, str(tmp_path)), datetime(1993, 6, 1)
+    with pytest.raises(ValueError, match="whole stored tables"):
+        incremental.refresh_demand(state, sources.loaded(before=cut))
+    for part in (sources.loaded(since=cut), sources.loaded(before=cut)):
+        for name, rows in part.tables().items():
+            rows.write.saveAsTable(f"{database}.{name}", mode="append")
+        incremental.refresh_demand(state, Sources.in_database(spark, database))
+    assert_matches_sql(state.demand(), FROM_SCRATCH["demand"], awkward)
+
+
+def test_another_session_reads_views_that_have_followed_their_sources(
+    spark, awkward, database, tmp_path
+):
+    versions = awkward_tables()["customer_versions"]
+    write_file(tmp_path / "in box" / "customer_versions.parquet", "customer_versions", versions)
+    views.publish_views(deliver(spark, tmp_path, 1), database)
+    deliver(spark, tmp_path, 0)
+    expected = {
+        "product_demand": FROM_SCRATCH["demand"],
+        "customer_metrics": FROM_SCRATCH["customers"],
+        "current_customers": "FROM customer_versions WHERE is_current",
+    }
+    for name, sql in expected.items():
+        assert_matches_sql(spark.newSession().table(f"{database}.{name}"), sql, awkward)
+
 
+def test_the_star_keeps_its_keys_and_fails_on_a_loose_reference(spark, sources, database):
+    def loaded():
+        gold.load_star(sources, database)
+        return spark.table(f"{database}.{gold.FACT}").collect()
 
-def test_models_are_readable_from_sql_as_views(spark, awkward):
-    quality.model_views_tested(spark, awkward)
-    assert spark.catalog.getTable("product_demand").isTemporary
-    assert_same_rows(
-        spark.sql("SELECT * FROM customer_metrics"),
-        sql_rows(customers_sql.CUSTOMER_METRICS_SQL, awkward),
-    )
+    assert_same_rows(loaded(), loaded())
+    rewrite_table(spark, f"{database}.dim_product", lambda rows: rows.where("partkey IS NOT NULL"))
+    with pytest.raises(DataQualityError, match="dim_product lacks"):
+        gold.require_sound_star(spark, database)
+
+
+@pytest.mark.parametrize("commits", [3, 4])
+def test_a_stopped_restatement_applies_no_load_twice(
+    spark, awkward, sources, tmp_path, stop_at_commit, commits
+):
+    SalesRestatement(spark, str(tmp_path)).refresh(sources, until=datetime(1993, 1, 1))
+    with stop_at_commit(commits):
+        SalesRestatement(spark, str(tmp_path)).refresh(sources, until=datetime(1994, 2, 1))
+    sales = SalesRestatement(spark, str(tmp_path))
+    sales.refresh(sources)
+    amounts = {name: F.col(name).cast("double") for name in ("qty", "net", "qty_change", "net_change")}
+    adjustments = sales.adjustments().withColumns(amounts)
+    assert_matches_sql(adjustments, warehouse_sql.SALES_RESTATEMENT_SQL, awkward)
+
+
+def test_lines_for_published_months_add_adjustments_and_alter_none(spark, awkward, tmp_path):
+    sales = SalesRestatement(spark, str(tmp_path / "state"))
+    sales.refresh(deliver(spark, tmp_path, 1))
+    published = sales.adjustments()
+    spoil(tmp_path, 1)
+    sales.refresh(deliver(spark, tmp_path, 0))
+    assert published.exceptAll(sales.adjustments()).isEmpty()
+    expected = f"""
+        SELECT l_partkey, date_trunc('month', l_shipdate)::DATE, count(*),
+               coalesce(sum(l_quantity), 0), coalesce(sum(l_extendedprice * (1 - l_discount)), 0)
+        FROM ({NEWEST_LINES_SQL}) GROUP BY ALL"""
+    assert_same_rows(sales.totals().where("line_count > 0"), sql_rows(expected, awkward))
