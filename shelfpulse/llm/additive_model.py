@@ -21,7 +21,7 @@ _VALIDATION_EVERY = 6
 class Boosting:
     """How a model is fitted. Each phase ends after ``patience`` rounds without a better loss."""
 
-    bins: int = 48
+    bins: int = 256
     pair_bins: int = 12
     pairs: int = 6
     depth: int = 2
