@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.texts import (
     Runs,
+    expanded,
     filled,
     folded,
     hashed_words,
-    matching_pairs,
     per_text,
     run_starts,
     window_hashes,
@@ -94,7 +94,7 @@ def greedy_tiles(doc: np.ndarray, item: np.ndarray, least: int) -> list[Tile]:
     waiting = [(-words, at_item, at_doc) for at_doc, at_item, words in _matches(doc, item, least)]
     heapq.heapify(waiting)
     doc_free, item_free, tiles = np.ones(len(doc), bool), np.ones(len(item), bool), []
-    uncovered = len(item)
+    uncovered = min(len(doc), len(item))
     while waiting and uncovered >= least:
         negative, at_item, at_doc = heapq.heappop(waiting)
         in_doc, in_item = slice(at_doc, at_doc - negative), slice(at_item, at_item - negative)
@@ -112,16 +112,30 @@ def greedy_tiles(doc: np.ndarray, item: np.ndarray, least: int) -> list[Tile]:
 
 
 def _matches(doc: np.ndarray, item: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """The maximal matches: runs of seeds that follow each other in both sequences."""
-    seeds = window_hashes(item, least)
-    by_hash = np.argsort(seeds)
-    at_doc, found = matching_pairs(window_hashes(doc, least), seeds[by_hash])
-    along = np.lexsort((at_doc, at_doc - by_hash[found]))
-    at_doc, at_item = at_doc[along], by_hash[found][along]
-    carries_on = (np.diff(at_doc, prepend=-2) == 1) & (np.diff(at_item, prepend=-2) == 1)
-    starts = np.flatnonzero(~carries_on)
-    words = np.diff(starts, append=len(at_doc)) + least - 1
-    return zip(at_doc[starts].tolist(), at_item[starts].tolist(), words.tolist())
+    """The maximal matches: runs of seeds that follow each other in both sequences.
+
+    Only their first and last seeds are paired, so texts that repeat a phrase stay cheap.
+    """
+    in_doc, in_item = window_hashes(doc, least), window_hashes(item, least)
+    _, numbers = np.unique(np.concatenate([in_doc, in_item]), return_inverse=True)
+    in_doc, in_item = np.split(numbers, [len(in_doc)])
+    at_doc, at_item = _match_starts(in_doc, in_item)
+    from_end, _ = _match_starts(in_doc[::-1], in_item[::-1])
+    return zip(at_doc.tolist(), at_item.tolist(), (len(doc) - from_end[::-1] - at_doc).tolist())
+
+
+def _match_starts(doc: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where equal seed numbers follow different ones, ordered by offset and then by position."""
+    span = len(doc) + len(item) + 2
+    own = doc * span + np.concatenate([[0], doc + 2])[:-1]
+    others = item * span + np.concatenate([[1], item + 2])[:-1]
+    order = np.argsort(others)
+    starts = np.searchsorted(others[order], np.concatenate([doc * span, own + 1]))
+    stops = np.searchsorted(others[order], np.concatenate([own, (doc + 1) * span]))
+    ranges, found = expanded(starts, stops)
+    at_doc, at_item = ranges % max(len(doc), 1), order[found]
+    along = np.lexsort((at_doc, at_doc - at_item))
+    return at_doc[along], at_item[along]
 
 
 def _block_matchers(benchmark: DataFrame, rule: Tiling, block_bytes: int) -> Iterator[Column]:
@@ -171,7 +185,8 @@ class _SeedIndex:
         hashes, docs = seeds.values[passed], seeds.owners()[passed]
         starts = run_starts(docs)
         for doc, own in zip(docs[starts].tolist(), np.split(hashes, starts[1:])):
-            _, shared = matching_pairs(np.unique(own), self.hashes)
+            sides = [np.searchsorted(self.hashes, np.unique(own), at) for at in ("left", "right")]
+            _, shared = expanded(*sides)
             items, counts = np.unique(self.owners[shared], return_counts=True)
             for item in items[counts >= self.least_seeds[items]].tolist():
                 yield doc, item

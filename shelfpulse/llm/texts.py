@@ -125,12 +125,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def matching_pairs(probes: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in both arrays of all pairs of equal values. The second array is sorted."""
-    first = np.searchsorted(ordered, probes)
-    counts = np.searchsorted(ordered, probes, side="right") - first
-    left = np.repeat(np.arange(len(probes)), counts)
-    return left, np.arange(len(left)) + (first - np.cumsum(counts) + counts)[left]
+def expanded(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers within the ranges, each after the position of its range."""
+    counts = stops - starts
+    ranges = np.repeat(np.arange(len(starts)), counts)
+    return ranges, np.arange(len(ranges)) + (stops - np.cumsum(counts))[ranges]
 
 
 def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:

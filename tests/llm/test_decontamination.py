@@ -57,10 +57,16 @@ def test_tiles_are_those_of_a_search_of_all_positions(doc, item, least):
     assert tiles == tiles_by_search(doc, item, least)
 
 
+def test_long_repetitions_are_tiled_without_pairing_all_their_words():
+    doc, item = np.tile(WORD_HASHES, 100_000), np.tile(WORD_HASHES, 20_000)
+    assert greedy_tiles(doc, item, 4) == [(0, 0, 60_000)]
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 150])
 def test_copied_reordered_and_quoted_items_are_found(spark, items, block_bytes):
     leaks = benchmark_leaks(documents(spark, TEXTS), items, block_bytes=block_bytes)
-    expected = [(0, 1, 1.0, 1), (1, 1, 1.0, 4), (2, 1, 0.5, 2), (4, 1, 13 / 40, 1), (7, None, 1.0, 1)]
+    expected = [(0, 1, 1.0, 1), (1, 1, 1.0, 4), (2, 1, 0.5, 2), (4, 1, 13 / 40, 1)]
+    expected += [(7, None, 1.0, 1)]
     assert_same_rows(leaks.selectExpr("doc_id", "item_id", "coverage", "size(tiles)"), expected)
 
 

@@ -31,9 +31,9 @@ def test_folding_keeps_letters_and_numbers_of_any_script():
     assert [text.split() for text in folded.to_pylist()] == [["größe", "42", "ωmega"], []]
 
 
-def test_matching_pairs_lists_every_pair_of_equal_values():
-    left, right = texts.matching_pairs(np.array([5, 1, 7, 5]), np.array([1, 5, 5, 6]))
-    assert list(zip(left, right)) == [(0, 1), (0, 2), (1, 0), (3, 1), (3, 2)]
+def test_ranges_are_expanded_in_order():
+    ranges, numbers = texts.expanded(np.array([1, 0, 4, 1]), np.array([3, 1, 4, 3]))
+    assert list(zip(ranges, numbers)) == [(0, 1), (0, 2), (1, 0), (3, 1), (3, 2)]
 
 
 def test_a_batch_reaches_the_function_whole_but_in_slices(spark):
