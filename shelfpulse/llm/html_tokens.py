@@ -29,7 +29,8 @@ _INLINE = set(
     " small span strike strong sub sup time tt u var wbr".split()
 )
 _CONTROLS = set("audio button canvas input label object select svg template video".split())
-_PROSE = set("blockquote br caption figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+_SKELETON = set("base body head html link meta".split())
+_PROSE = set("blockquote br caption figcaption h1 h2 h3 h4 h5 h6 hr p pre".split())
 _LISTS = set("dd dl dt figure li ol table tbody td tfoot th thead tr ul".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split()) | _CONTROLS
 _ENDED_BY_NEXT = {
@@ -81,7 +82,8 @@ class _Element:
         self.is_link = "href" in values or bool(parent and parent.is_link)
         self.in_article = self.role == "article" or bool(parent and parent.in_article)
         self.is_furniture = self._declares_furniture(values)
-        self.is_dropped = self.is_frame = self.holds_blocks = False
+        self.is_dropped = self.is_frame = False
+        self.blocks: set[str] = set()
         self.holds_title, self.words, self.zone = name == "h1", 0, UNMARKED
 
     def _declares_furniture(self, values: dict[str, str]) -> bool:
@@ -93,16 +95,21 @@ class _Element:
         for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             signs |= set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
-        # The header of an article holds its title.
-        return bool(signs - {"header"} if self.in_article else signs)
+        # The header of an article holds its title, and page builders put its text in widgets.
+        return bool(signs - {"header", "widget"} if self.in_article else signs)
 
     def tag_kind(self) -> str:
+        """A box holds only text. Among real paragraphs it is an insert, without any it is one."""
         if self.is_furniture:
             return "furniture"
-        is_layout_cell = self.name == "td" and self.holds_blocks
-        if self.name in _PROSE or self.name in _LISTS and not is_layout_cell:
-            return "paragraph" if self.name in _PROSE else "list"
-        return "container" if self.holds_blocks else "box"
+        if self.name in _PROSE:
+            return "paragraph"
+        if self.name in _LISTS and not (self.name == "td" and self.blocks):
+            return "list"
+        if self.blocks or self.name in _SKELETON:
+            return "container"
+        around = self.parent.block
+        return "box" if "p" in around.blocks or around.name in _SKELETON else "paragraph"
 
 
 def page_tokens(page: str) -> list[Token]:
@@ -125,7 +132,7 @@ def page_tokens(page: str) -> list[Token]:
 
 def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
     """The elements, parents first, and the page as texts and, without a text, start or end tags."""
-    elements, events, position = [_Element("")], [], 0
+    elements, events, position = [_Element("html")], [], 0
     stack, still_open = elements[:], Counter()
 
     def add_text(raw: str) -> None:
@@ -177,24 +184,28 @@ def _drop_furniture(elements: list[_Element]) -> None:
         element.is_frame |= element.role == "article" and element.holds_title
         element.parent.is_frame |= element.is_frame
         element.parent.holds_title |= element.holds_title
-        element.parent.block.holds_blocks |= not (element.is_inline or element.name in _VOID)
+        if not (element.is_inline or element.name in _VOID):
+            element.parent.block.blocks.add(element.name)
     for element in elements[1:]:
         element.is_furniture &= not element.is_frame or element.name in ("aside", "footer")
         element.is_dropped = element.is_furniture or element.parent.is_dropped
 
 
 def _assign_zones(elements: list[_Element]) -> None:
-    """Trust the largest article, or else main part, if it has a title or a third of the words."""
+    """Find the largest article, or else the innermost main part, and tell who is within it.
+
+    Either is trusted if it has a title or a third of the words. Whatever has both is a main part.
+    """
     for element in reversed(elements[1:]):
         element.parent.words += 0 if element.is_dropped else element.words
-    marks = [
-        element
-        for element in elements
-        if element.role in ("article", "main") and element.words and not element.is_dropped
-        if element.holds_title or 3 * element.words >= elements[0].words
-    ]
+    worded = [element for element in elements[1:] if element.words and not element.is_dropped]
+    large = {element for element in worded if 3 * element.words >= elements[0].words}
+    trusted = [own for own in worded if own.holds_title or own in large]
+    marks = [own for own in trusted if own.role == "article"]
+    parts = [own for own in trusted if own.role == "main" or own.holds_title and own in large]
+    marks = marks or parts[-1:]
     if marks:
-        mark = max(marks, key=lambda own: (own.role == "article", own.holds_title, own.words))
+        mark = max(marks, key=lambda own: (own.holds_title, own.words))
         elements[0].zone = OUTSIDE
         marked = INSIDE if mark.role == "article" else UNMARKED
         for element in elements[1:]:

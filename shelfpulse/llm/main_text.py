@@ -25,7 +25,7 @@ Weights = Mapping[tuple[str, str], float]
 
 # The chance of being content that is assumed for a kind of token until labelled pages show it.
 _WORD_PRIORS = {"prose": 0.9, "loose text": 0.5, "linked prose": 0.2, "links": 0.01}
-_TAG_PRIORS = {"paragraph": 0.9, "list": 0.6, "box": 0.4, "furniture": 0.05, "container": 0.01}
+_TAG_PRIORS = {"paragraph": 0.9, "list": 0.6, "box": 0.05, "furniture": 0.05, "container": 0.01}
 # A prior counts as so many tokens, and no class is ever taken as certain.
 _PRIOR_TOKENS = 20
 _LEAST_CHANCE = 1e-4
@@ -45,16 +45,7 @@ def fit_weights(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Weight
         .groupBy("zone", "kind")
         .sum("content", "tokens")
     )
-    seen = {(zone, kind): (content, tokens) for zone, kind, content, tokens in summed.collect()}
-
-    weights = {}
-    for kind, unmarked in (_WORD_PRIORS | _TAG_PRIORS).items():
-        for zone, prior in ((INSIDE, 0.99), (OUTSIDE, 0.001), (UNMARKED, unmarked)):
-            content, tokens = seen.get((zone, kind), (0, 0))
-            chance = (content + prior * _PRIOR_TOKENS) / (tokens + _PRIOR_TOKENS)
-            chance = max(chance, _LEAST_CHANCE)
-            weights[zone, kind] = chance if kind in _WORD_PRIORS else math.log(chance)
-    return weights
+    return _weights({(zone, kind): own for zone, kind, *own in summed.collect()})
 
 
 def main_text(html: Column | str, weights: Weights) -> Column:
@@ -90,6 +81,18 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _weights(seen: Mapping[tuple[str, str], list[int]]) -> Weights:
+    """From each class's tokens in the content and in all, the score of one of its tokens."""
+    weights = {}
+    for kind, unmarked in (_WORD_PRIORS | _TAG_PRIORS).items():
+        for zone, prior in ((INSIDE, 0.99), (OUTSIDE, 0.001), (UNMARKED, unmarked)):
+            content, tokens = seen.get((zone, kind), (0, 0))
+            chance = (content + prior * _PRIOR_TOKENS) / (tokens + _PRIOR_TOKENS)
+            chance = max(chance, _LEAST_CHANCE)
+            weights[zone, kind] = chance if kind in _WORD_PRIORS else math.log(chance)
+    return weights
+
+
 def _joined(tokens: Iterable[Token]) -> str:
     return " ".join(token.text for token in tokens if token.words)
 

@@ -29,6 +29,11 @@ LAYOUTS = {
         f"<div><ul>{MENU}</ul></div><div>{NOISE}</div><div><div>{BODY}</div></div>"
         f"<div><div><p>{NOISE}</p></div><ul>{MENU}</ul></div>"
     ),
+    "discussed": f"<div><div>{BODY}</div><div>{f'<div><p>{prose(6)}</p></div>' * 3}</div></div>",
+    "boxes": (
+        f"<div><div>Title</div><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div>"
+        f"<div>{NOISE}</div>"
+    ),
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<td>{NOISE}<tr><td>{NOISE}</table>",
     "interrupted": (
         f"<main><h1>Title</h1><p>{FIRST}</p><div class='ad'>{NOISE}</div><aside>{NOISE}</aside>"
