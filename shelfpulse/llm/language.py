@@ -49,7 +49,8 @@ def fit_languages(
     letter teach nothing; if there are no others, no language is learned.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    texts = usable.select("lang", F.xxhash64("text").alias("draw"), "text")
+    excerpt = F.left("text", F.lit(sample_bytes)).alias("text")
+    texts = usable.select("lang", F.xxhash64("text").alias("draw"), excerpt)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     draws = texts.select("lang", "draw").distinct().withColumn("place", place)
 
@@ -135,7 +136,7 @@ def letter_stream(texts: pa.Array) -> np.ndarray:
 
 
 def _even_sample(texts: pa.Array, size: int) -> bytes:
-    """Up to ``size`` bytes in which the texts have equal room; what short ones leave is reshared."""
+    """Up to ``size`` bytes with equal room for all texts; what short ones leave is reshared."""
     pieces = sorted(letter_stream(texts).tobytes().split(bytes([SEPARATOR]))[1:], key=len)
     sample = bytearray()
     for number, piece in enumerate(pieces):

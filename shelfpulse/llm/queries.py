@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder with ``documents``, ``labels``, ``benchmark``, ``pages``."""
+"""Ready-made queries on a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 

@@ -1,7 +1,6 @@
 """Scaled sketches against the exact shares of shingles."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfpulse.llm.fingerprints import Sketcher, as_text, resemblance
 from tests.llm.corpora import documents, prose, with_clashing_columns

@@ -42,7 +42,8 @@ def audit(spark, copies, replicas="abc"):
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_records_are_split_by_length_not_by_their_content(pack):
-    parts = [pack(own) for own in (record(1), record(2, record(9).decode()), record(3, "é" * 10**6))]
+    bodies = prose(1), record(9).decode(), "é" * 10**6
+    parts = [pack(record(number, body)) for number, body in enumerate(bodies, 1)]
     found = list(split_records(b"".join(parts)))
     assert [own.record_id for own in found] == ["urn:1", "urn:2", "urn:3"]
     assert [own.length for own in found] == [len(part) for part in parts]

@@ -55,7 +55,8 @@ def test_only_labelled_letters_are_learned(learned):
 def test_the_whole_text_decides_and_odd_texts_are_undetermined(spark, learned):
     mostly_german = "the children walked " * 500 + "die Kinder gingen " * 20_000
     texts = ["THE MOTHER WALKED!", "durch den Wald", mostly_german, None, "", "12 + 3 = 15"]
-    found = [row[0] for row in documents(spark, texts).select(language_of("text", learned)).collect()]
+    docs = documents(spark, texts)
+    found = [row[0] for row in docs.select(language_of("text", learned)).collect()]
     assert [own.lang_pred for own in found] == ["en", "de", "de", "und", "und", "und"]
     assert all(own.score > 0.9 for own in found[:3]) and all(own.score == 0 for own in found[3:])
 
