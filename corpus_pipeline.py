@@ -6,6 +6,8 @@ the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from shelfpulse.llm.mixing import mix, repeating_weights
 from shelfpulse.llm.near_duplicates import drop_near_duplicates
 from shelfpulse.llm.queries import MIX_BUDGET, MIX_WEIGHTS
 from shelfpulse.llm.secrets import redact_secrets
+from shelfpulse.session import session_builder
 from shelfpulse.sources.scratch import staged, workspace
 from shelfpulse.sources.tables import read_table
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for step in cleaning:
             docs = stage(step(spark, docs, sf_dir))
         return staged(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
