@@ -81,7 +81,7 @@ def demand_measures(periods: Column) -> dict[str, Column]:
 
 
 def demand_class(periods: Column, thresholds: DemandThresholds = DEFAULT_THRESHOLDS) -> Column:
-    """The class of a daily series from its moments and measures; lumpy where those are undefined."""
+    """The class of a daily series from its moments and measures; lumpy if those are undefined."""
     adi = F.col("ADI")
     quadrant = _quadrant(adi < thresholds.adi, _cv2_beyond(thresholds.cv2, periods) < 0)
     is_smooth = (adi < thresholds.smooth_adi) & (_cv2_beyond(thresholds.smooth_cv2, periods) <= 0)

@@ -76,7 +76,8 @@ def upsert_line_loads(
     loads = sorted(lines.groupBy(_load().alias("month")).agg(content, *keys).collect())
     applied = applied_loads(table)
     pending = [load for load in loads if applied.get(load.month) != load.content]
-    groups = [pending[at : at + loads_per_commit] for at in range(0, len(pending), loads_per_commit)]
+    starts = range(0, len(pending), loads_per_commit)
+    groups = [pending[start : start + loads_per_commit] for start in starts]
 
     with workspace(lines.sparkSession) as stage:
         numbers = [F.when(_load().isin([own.month for own in g]), n) for n, g in enumerate(groups)]

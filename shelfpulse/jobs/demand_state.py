@@ -62,11 +62,11 @@ class DemandState:
 
         The products are computed from the days and written first, so a stopped batch can be rerun.
         """
-        is_new = not self._products.has_applied(batch)
+        is_new, calendar = not self._products.has_applied(batch), calendar.widened(self.calendar)
         if not self._days.has_applied(batch):
             with cached(daily_quantity(lines).dropna()) as arriving:
                 if is_new:
-                    self._update_products(batch, arriving, products, calendar.widened(self.calendar))
+                    self._update_products(batch, arriving, products, calendar)
                 self._days.append(sliced(arriving, month_number("day")), batch)
         return is_new
 

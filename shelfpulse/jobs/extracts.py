@@ -88,7 +88,7 @@ class ExtractMerger:
         return self._ledger.read(slices).drop(_DIGEST)
 
     def report(self) -> DataFrame:
-        """How many rows each finished ``run`` has ``received``, ``accepted`` and ``quarantined``."""
+        """Per finished ``run``, its rows ``received``, ``accepted`` and ``quarantined``."""
         counts = f"run long, received long, {ACCEPTED} long, {QUARANTINED} long"
         return self.spark.read.json(self._reports, counts, pathGlobFilter="*.json")
 
@@ -138,12 +138,13 @@ class ExtractMerger:
     def _judged(
         self, rows: DataFrame, floor: str | None, later: list[str], stage: Stage
     ) -> DataFrame:
-        """Add each row's reason, given the keys accepted in the ``later`` extracts of the ledger."""
+        """Add each row's reason, given the keys accepted in the ledger's ``later`` extracts."""
         spec, newest = self.table.spec, _instant(floor)
         if later:
             accepted = self._ledger.read(_slices(later, ACCEPTED)).groupBy(*spec.keys)
             accepted = stage(accepted.agg(F.max(EXTRACT_TS).alias("_newest")))
-            rows, newest = rows.join(accepted, list(spec.keys), "left"), F.greatest("_newest", newest)
+            rows = rows.join(accepted, list(spec.keys), "left")
+            newest = F.greatest("_newest", newest)
         return with_reason(rows, spec, F.col(EXTRACT_TS) <= newest, stage).drop("_newest")
 
     def _finish(self, run: Version | None) -> list[datetime]:

@@ -46,10 +46,11 @@ def merge_into(table: str, source: DataFrame, spec: HistorySpec, at: datetime) -
     The table keeps its name, columns and types, and is written anew as a whole. A source with a
     null or repeated key is refused. Merging again changes nothing, so a stop needs only a restart.
     """
-    with workspace(source.sparkSession) as stage:
+    spark = source.sparkSession
+    with workspace(spark) as stage:
         source = stage(source)
         require_key(source, spec.keys)
-        swap.rewrite_table(source.sparkSession, table, lambda old: scd2.merge(old, source, spec, at))
+        swap.rewrite_table(spark, table, lambda stored: scd2.merge(stored, source, spec, at))
 
 
 def narrow_history(

@@ -38,7 +38,8 @@ class ViewModel:
 
     def publish(self, sources: Sources, database: str) -> None:
         """Create or replace the view in ``database``. No rows are stored."""
-        sources.spark.sql(f"CREATE OR REPLACE VIEW {database}.{self.name} AS {self.define(sources)}")
+        query = self.define(sources)
+        sources.spark.sql(f"CREATE OR REPLACE VIEW {database}.{self.name} AS {query}")
 
 
 def product_demand(sources: Sources, borders: DemandThresholds = DEFAULT_THRESHOLDS) -> str:
@@ -69,7 +70,8 @@ def product_demand(sources: Sources, borders: DemandThresholds = DEFAULT_THRESHO
             FROM daily GROUP BY l_partkey),
         series AS (
             SELECT p_partkey AS partkey, sold.*, (SELECT days FROM calendar) AS days
-            FROM {sources.sql_name(sources.names.products)} LEFT JOIN sold ON l_partkey = p_partkey),
+            FROM {sources.sql_name(sources.names.products)}
+            LEFT JOIN sold ON l_partkey = p_partkey),
         measured AS (
             SELECT *, try_divide(days, demand_days) AS ADI,
                    coalesce(double(try_multiply(days, squares) - try_multiply(total, total)),
@@ -80,7 +82,8 @@ def product_demand(sources: Sources, borders: DemandThresholds = DEFAULT_THRESHO
                CASE WHEN cv2 IS NULL THEN '{LUMPY}'
                     WHEN ADI < {borders.smooth_adi} AND {cv2_beyond(borders.smooth_cv2)} <= 0
                         THEN '{SMOOTH}'
-                    WHEN ADI >= {borders.adi} AND {cv2_beyond(borders.cv2)} < 0 THEN '{INTERMITTENT}'
+                    WHEN ADI >= {borders.adi} AND {cv2_beyond(borders.cv2)} < 0
+                        THEN '{INTERMITTENT}'
                     WHEN ADI < {borders.adi} AND {cv2_beyond(borders.cv2)} >= 0 THEN '{ERRATIC}'
                     ELSE '{LUMPY}' END AS demand_class
         FROM measured"""
@@ -98,8 +101,8 @@ def customer_metrics(sources: Sources) -> str:
             SELECT o_custkey, count(*) AS order_count, count(l_orderkey) AS filled, sum(net) AS net,
                    datediff(max(date(o_orderdate)), min(date(o_orderdate))) AS span,
                    try_divide(span, count(o_orderdate) - 1) AS gap
-            FROM {sources.sql_name(sources.names.orders)} LEFT JOIN totals ON l_orderkey = o_orderkey
-            GROUP BY o_custkey)
+            FROM {sources.sql_name(sources.names.orders)}
+            LEFT JOIN totals ON l_orderkey = o_orderkey GROUP BY o_custkey)
         SELECT c_custkey, gap AS avg_days_between_orders,
                if(span > 0, ((2 * {hundredths} + span) DIV (2 * span)) / 100, 0)
                    AS purchase_freq_per_year,

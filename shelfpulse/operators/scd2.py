@@ -112,7 +112,8 @@ def merge_outcomes(
     own = compared_values(current, spec)
 
     def contradicts(offer: Column) -> Column:
-        return (offer[OPENED_IN] >= since) & _differs(own, compared_values(current, spec, offer), spec)
+        offered = compared_values(current, spec, offer)
+        return (offer[OPENED_IN] >= since) & _differs(own, offered, spec)
 
     closed_in = changed_in = F.get(F.filter("_offers", contradicts), 0)[OPENED_IN]
     if spec.mode is MergeMode.SNAPSHOT:

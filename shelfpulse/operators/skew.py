@@ -20,13 +20,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by a ``key`` that has a bounded number of rows, onto all shuffle partitions.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` that have a bounded number of rows, onto all shuffle partitions.
 
     Adaptive execution merges partitions by their bytes. That leaves too few tasks for a step that
     expands each row or computes much on it.
     """
-    return rows.repartition(shuffle_partitions(rows), key)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 @dataclass(frozen=True)

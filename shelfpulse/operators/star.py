@@ -34,10 +34,9 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     """One row per day from the first order to the last, keyed as ``yyyyMMdd``."""
     day = F.col("cal_date")
     parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "weekday": F.dayname}
-    rows = calendar_days(orders, order_day()).select(
-        _date_key(day), day.alias("order_date"), *[of(day).alias(name) for name, of in parts.items()]
-    )
-    return _with_unknown(rows, DATE_KEY)
+    days = calendar_days(orders, order_day()).select(_date_key(day), day.alias("order_date"))
+    described = days.withColumns({name: of("order_date") for name, of in parts.items()})
+    return _with_unknown(described, DATE_KEY)
 
 
 def customer_dimension(versions: DataFrame) -> DataFrame:

@@ -202,7 +202,8 @@ def joined_periods(history: DataFrame, spec: HistorySpec) -> DataFrame:
     openers = chained.where(F.col("_reached").isNull() | (start > F.col("_reached")))
 
     # A version ends where the rows before the next one reach, and the last where any row does.
-    linked = with_neighbours(openers, ["_same"], spec.start, block, None, {"_end": F.col("_reached")})
+    ends = {"_end": F.col("_reached")}
+    linked = with_neighbours(openers, ["_same"], spec.start, block, following=ends)
     last_ends = periods.groupBy("_same").agg(F.max("_until").alias("_last_end"))
     end = F.nullif(F.coalesce("_end", "_last_end"), never)
     return linked.join(last_ends, "_same").select(

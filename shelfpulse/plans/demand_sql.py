@@ -257,7 +257,8 @@ FORECAST_BACKTEST_SQL = f"""
 RESTOCK_BACKTEST_SQL = f"""
     WITH RECURSIVE days AS MATERIALIZED (
         SELECT partkey, row_number() OVER own AS step, isodow(day) = 1 AS monday,
-               greatest(qty, 0) AS wanted, sum(greatest(qty, 0)) OVER (own ROWS 55 PRECEDING) AS recent
+               greatest(qty, 0) AS wanted,
+               sum(greatest(qty, 0)) OVER (own ROWS 55 PRECEDING) AS recent
         FROM {_SERIES} WINDOW own AS (PARTITION BY partkey ORDER BY day)),
     shelf AS (
         SELECT partkey, 0::BIGINT AS step, 0::DECIMAL(38, 2) AS stock, stock AS lost,
@@ -266,7 +267,8 @@ RESTOCK_BACKTEST_SQL = f"""
         UNION ALL
         SELECT partkey, days.step, greatest(stock + ordered[1] - wanted, 0) AS left_over,
                greatest(wanted - stock - ordered[1], 0),
-               ordered[2:] || [if(monday, greatest(recent - left_over - list_sum(ordered[2:]), 0), 0)]
+               ordered[2:]
+                   || [if(monday, greatest(recent - left_over - list_sum(ordered[2:]), 0), 0)]
         FROM shelf JOIN days USING (partkey) WHERE days.step = shelf.step + 1)
     SELECT partkey, sum(wanted)::DOUBLE AS demand_qty, sum(lost)::DOUBLE AS lost_qty,
            sum(wanted - lost) / nullif(demand_qty, 0) AS fill_rate,

@@ -237,14 +237,16 @@ LATE_EXTRACT_MERGE_SQL = f"""
     judged AS (
         SELECT *, CASE WHEN c_custkey IS NULL THEN 'null_key'
                        WHEN EXISTS (FROM delivered earlier
-                                    WHERE earlier.c_custkey = own.c_custkey AND earlier.run < own.run
+                                    WHERE earlier.c_custkey = own.c_custkey
+                                      AND earlier.run < own.run
                                       AND earlier.extract_ts >= own.extract_ts
                                       AND NOT earlier.clashes) THEN 'superseded'
                        WHEN clashes THEN 'clash' END AS reason
         FROM delivered own),
     offers AS (
         SELECT *, row_number() OVER (PARTITION BY c_custkey ORDER BY extract_ts) AS step
-        FROM (SELECT DISTINCT c_custkey, {ATTRIBUTES}, extract_ts FROM judged WHERE reason IS NULL)),
+        FROM (SELECT DISTINCT c_custkey, {ATTRIBUTES}, extract_ts
+              FROM judged WHERE reason IS NULL)),
     candidates AS (
         SELECT {_COLUMNS}, 0 AS step FROM customer_versions
         UNION ALL SELECT c_custkey, {ATTRIBUTES}, extract_ts, NULL, true, step FROM offers),

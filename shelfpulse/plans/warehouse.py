@@ -174,7 +174,8 @@ def live_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
             "product_demand": demand.select("partkey", "avg_qty", "demand_class"),
             "customer_metrics": metrics.select("c_custkey", "lifetime_value", F.lit(None)),
         }
-        shown = {name: own.toDF("model_key", "measure", "demand_class") for name, own in shown.items()}
+        columns = "model_key", "measure", "demand_class"
+        shown = {name: rows.toDF(*columns) for name, rows in shown.items()}
         rows = quality.labelled("reading", {reading: quality.labelled("model", shown)})
         rows.write.mode("append").parquet(readings)
 

@@ -175,7 +175,8 @@ SALES_RESTATEMENT_SQL = f"""
         FROM (FROM counted
               UNION ALL BY NAME FROM loads, (SELECT DISTINCT l_partkey, ship_month FROM counted))
         GROUP BY ALL)
-    SELECT load_month, l_partkey, ship_month, line_count, units::DOUBLE AS qty, worth::DOUBLE AS net,
+    SELECT load_month, l_partkey, ship_month, line_count,
+           units::DOUBLE AS qty, worth::DOUBLE AS net,
            line_count - lag(line_count, 1, 0) OVER own AS line_change,
            (units - lag(units, 1, 0) OVER own)::DOUBLE AS qty_change,
            (worth - lag(worth, 1, 0) OVER own)::DOUBLE AS net_change

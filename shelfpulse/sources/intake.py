@@ -78,9 +78,10 @@ class Intake:
         """The held rows and those of new files. Spark applies a filter on paths to its listing."""
         tables = {}
         for name, rows in self._tables.items():
-            new = set(notes["files"][name]).difference(before.notes["files"][name] if before else ())
-            is_new = F.regexp_replace(rows.metadataColumn("_metadata")["file_path"], _SCHEME, "")
-            tables[name] = rows.where(is_new.isin(sorted(new))).select(*self._columns[name])
+            seen = before.notes["files"][name] if before else []
+            new = sorted(set(notes["files"][name]).difference(seen))
+            file = F.regexp_replace(rows.metadataColumn("_metadata")["file_path"], _SCHEME, "")
+            tables[name] = rows.where(file.isin(new)).select(*self._columns[name])
             if before:
                 held = self._log.read([name], before.number).select(*self._columns[name])
                 tables[name] = tables[name].unionByName(held)

@@ -84,7 +84,7 @@ class KeyedTable:
         return rows.select(*version.schema.names)
 
     def upsert(self, changes: DataFrame, batch: Batch, merge: Merge, **notes) -> None:
-        """Replace the rows of the changed keys by ``merge(those rows, changes)``, once per batch."""
+        """Replace the changed keys' rows by ``merge(those rows, changes)``, once per batch."""
         if self.store.latest() is None:
             self.replace(merge(no_rows(self.store.spark, changes.schema), changes), batch, **notes)
         elif not self.has_applied(batch):
@@ -101,7 +101,8 @@ class KeyedTable:
                 others = self.read().join(rows.select(*self.keys), self.keys, "left_anti")
                 self.rewrite(others.unionByName(rows), batch, **notes)
         else:
-            self.store.commit(rows.withColumn(SLICE, F.lit(_RECENT)), batch, replaces=(), notes=notes)
+            rows = rows.withColumn(SLICE, F.lit(_RECENT))
+            self.store.commit(rows, batch, replaces=(), notes=notes)
 
     def rewrite(self, rows: DataFrame, batch: Batch, **notes) -> None:
         """Make ``rows`` the whole table."""

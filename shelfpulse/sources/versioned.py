@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and overwriting a table in place loses it if the job stops halfway.
 So each batch is one ordinary partitioned write to ``<path>/_version=N/_attempt=A/_slice=S/``,
 followed by a marker file that lists the folders now in force. A *slice* is the unit that a batch
-replaces, such as a ship month or a key bucket; slices it does not touch are not read or written.
+replaces, such as a ship month; slices it does not touch are not read or written.
 
 A folder that no marker lists is invisible, so a stopped batch leaves the previous table readable,
 and the marker names its batch, so a replayed batch can be skipped. Every attempt has a folder of

@@ -149,8 +149,10 @@ def test_a_backlog_in_one_write_equals_its_merges_one_by_one(spark, database, mo
     def values(keys):
         return [(key, chance.choice([None, 1, 1, 2])) for key in keys]
 
-    stored = values(chance.choices([None, *range(50)], k=70))
-    stored = [(*row, JANUARY, chance.choice([None, MARCH]), chance.random() < 0.8) for row in stored]
+    stored = [
+        (*row, JANUARY, chance.choice([None, MARCH]), chance.random() < 0.8)
+        for row in values(chance.choices([None, *range(50)], k=70))
+    ]
     sources = {at: source(spark, *values(chance.sample(range(60), 45))) for at in times}
 
     def merged(runs_per_write):

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, stored_rows, table
 
 JAN, FEB, MAR, APR, MAY = (datetime(2024, month, 1) for month in range(1, 6))
 SPEC = HistorySpec(["k"], ["v"])
-COLUMNS = "k INT, v INT, note STRING, _start_ts TIMESTAMP_NTZ, _end_ts TIMESTAMP_NTZ, is_current BOOLEAN"
+COLUMNS = (
+    "k INT, v INT, note STRING, _start_ts TIMESTAMP_NTZ, _end_ts TIMESTAMP_NTZ, is_current BOOLEAN"
+)
 STORED = [
     (1, None, "touches the next", JAN, FEB, False),
     (1, None, "holds the next", FEB, APR, False),

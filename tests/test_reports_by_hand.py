@@ -93,7 +93,12 @@ def test_products_turn_smooth_as_the_border_passes_their_interval(spark, shop):
         (30, 50): [("Lumpy", 2, 2.0), ("Smooth", 1, 10.0)],
         (90, 180): [("Lumpy", 1, 0.0), ("Smooth", 2, 12.0)],
     }
-    expected = [(at + 1.0, at + 0.0, *row) for ats, rows in classes.items() for at in ats for row in rows]
+    expected = [
+        (border + 1.0, float(border), *row)
+        for borders, rows in classes.items()
+        for border in borders
+        for row in rows
+    ]
     assert_same_rows(demand.demand_border_sweep(spark, shop), expected)
 
 
@@ -120,5 +125,9 @@ def test_each_broken_rule_is_counted_and_nulls_pass(spark, shop):
 def test_changes_are_told_apart_as_sole_null_and_cosmetic(spark, shop):
     assert_same_rows(
         history.history_change_causes(spark, shop),
-        [(1992, "c_mktsegment", 2, 1, 0, 1), (1992, "c_name", 1, 0, 0, 0), (1993, "c_name", 1, 1, 1, 0)],
+        [
+            (1992, "c_mktsegment", 2, 1, 0, 1),
+            (1992, "c_name", 1, 0, 0, 0),
+            (1993, "c_name", 1, 1, 1, 0),
+        ],
     )

@@ -115,6 +115,7 @@ def test_a_repaired_history_is_whole_and_needs_no_more_repair(spark, awkward):
 
 def test_no_exchange_is_keyed_on_compared_text(spark, awkward, without_broadcasts):
     history = read_table(spark, awkward, "customer_versions")
-    plan = plan_of(scd2.merge(history, read_table(spark, awkward, "src_customers"), CUSTOMERS, MARCH))
+    source = read_table(spark, awkward, "src_customers")
+    plan = plan_of(scd2.merge(history, source, CUSTOMERS, MARCH))
     exchanges = [step for step in plan.splitlines() if "Exchange" in step]
     assert exchanges and not any(name in step for step in exchanges for name in CUSTOMERS.compare)

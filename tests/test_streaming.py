@@ -167,13 +167,16 @@ def news_of(keys, day):
             for key in keys
         ],
         "customer_extracts": [
-            {"c_custkey": key, "c_name": str(day), "extract_ts": at, "loaded_at": at} for key in keys
+            {"c_custkey": key, "c_name": str(day), "extract_ts": at, "loaded_at": at}
+            for key in keys
         ],
     }
 
 
 # Per key: its row, or its chain of two versions, and for some jobs one row of what they remember.
-@pytest.mark.parametrize(("job", "rows"), [("cadence", 1), ("value", 2), ("demand", 2), ("history", 3)])
+@pytest.mark.parametrize(
+    ("job", "rows"), [("cadence", 1), ("value", 2), ("demand", 2), ("history", 3)]
+)
 def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, folder, job, rows):
     master, january = spark.range(1000), Calendar(date(2024, 1, 1), date(2024, 1, 31))
 
@@ -188,7 +191,9 @@ def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, folder, job, ro
         "demand": lambda: DemandClasses(spark, folder).run(
             stream("src_lineitem"), master.toDF("p_partkey"), january
         ),
-        "history": lambda: ExtractHistory(spark, folder, CUSTOMERS).run(stream("customer_extracts")),
+        "history": lambda: ExtractHistory(spark, folder, CUSTOMERS).run(
+            stream("customer_extracts")
+        ),
     }
     written = []
     for day, keys in ((1, range(1000)), (2, range(0, 900, 30))):

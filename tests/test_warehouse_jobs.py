@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import instant
+from shelfpulse.functions.numbers import as_double
 from shelfpulse.jobs import bronze, curation, gold, incremental, views
 from shelfpulse.jobs.customer_state import CustomerState
 from shelfpulse.jobs.demand_state import DemandState
@@ -213,8 +214,8 @@ def test_a_stopped_restatement_applies_no_load_twice(
         SalesRestatement(spark, str(tmp_path)).refresh(sources, until=datetime(1994, 2, 1))
     sales = SalesRestatement(spark, str(tmp_path))
     sales.refresh(sources)
-    amounts = {name: F.col(name).cast("double") for name in ("qty", "net", "qty_change", "net_change")}
-    adjustments = sales.adjustments().withColumns(amounts)
+    amounts = ("qty", "net", "qty_change", "net_change")
+    adjustments = sales.adjustments().withColumns({name: as_double(name) for name in amounts})
     assert_matches_sql(adjustments, warehouse_sql.SALES_RESTATEMENT_SQL, awkward)
 
 
