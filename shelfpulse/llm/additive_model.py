@@ -19,14 +19,14 @@ _VALIDATION_EVERY = 6
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a model is fitted. Each phase ends after ``patience`` rounds without a better loss."""
+    """How a model is fitted. Each phase ends after ``patience`` cycles without a better loss."""
 
     bins: int = 256
     pair_bins: int = 12
     pairs: int = 6
     depth: int = 2
     learning_rate: float = 0.04
-    rounds: int = 300
+    cycles: int = 300
     patience: int = 12
 
 
@@ -105,23 +105,23 @@ def _blank(features: tuple[int, ...], edges: list[np.ndarray]) -> Term:
 def _boost(
     model: AdditiveModel, terms: list[Term], values: np.ndarray, labels: np.ndarray, plan: Boosting
 ) -> AdditiveModel:
-    """Add the terms to the model, as they stood after the round with the best validation loss."""
+    """Add the terms to the model, as they stood after the cycle with the best validation loss."""
     aside = len(labels) // _VALIDATION_EVERY
     cells, odds = [term.cells(values) for term in terms], model.log_odds(values)
 
     def loss() -> float:
         return np.logaddexp(0, odds[:aside] * (1 - 2 * labels[:aside])).mean()
 
-    best_loss, best_round, best_terms = loss(), 0, list(terms)
-    for number in range(1, plan.rounds + 1):
+    best_loss, best_cycle, best_terms = loss(), 0, list(terms)
+    for number in range(1, plan.cycles + 1):
         for at, (term, own) in enumerate(zip(terms, cells)):
             sums = _histograms(term, own[aside:], labels[aside:], _logistic(odds[aside:]))
             step = plan.learning_rate * _tree(*sums, plan.depth)[1]
             terms[at] = term._replace(table=term.table + step)
             odds += step.take(own)
         if loss() < best_loss:
-            best_loss, best_round, best_terms = loss(), number, list(terms)
-        elif number - best_round >= plan.patience:
+            best_loss, best_cycle, best_terms = loss(), number, list(terms)
+        elif number - best_cycle >= plan.patience:
             break
     return model._replace(terms=model.terms + best_terms)
 

@@ -96,7 +96,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: Budget, stage: Stage)
     """Fill all sources to one level of words per unit of weight, or until they are used up.
 
     Taking any first few sources as used up understates the level, unless they are the right ones.
-    So the level is the largest of these guesses, and no rounds of resharing are needed.
+    So the level is the largest of these guesses, and the excess need not be reshared step by step.
     """
     given = weights.groupBy(_queue()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sized.groupBy("queue").agg(F.sum("size").alias("source_size"))

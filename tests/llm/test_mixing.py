@@ -1,4 +1,4 @@
-"""Mixing targets against resharing round by round, and the order of the merged queues."""
+"""Mixing targets against resharing step by step, and the order of the merged queues."""
 
 import random
 from collections import Counter
