@@ -1,6 +1,6 @@
 """Preparing text corpora for language model training. The rest of the library does not use this.
 
-Operators read documents from the columns ``doc_id`` and ``text``, and leave other columns alone.
+Operators read documents from an integer ``doc_id`` and a ``text``, and leave other columns alone.
 """
 
 import sys

@@ -87,10 +87,10 @@ def license_matches(docs: DataFrame, templates: DataFrame, scan: Scan = Scan())
         )
         size = F.size(F.array_distinct("shingles")).alias("size")
         return staged(
-            hits.join(broadcast_if_few(wanted), "shingle")
+            retrieved.join(broadcast_if_few(wanted), "template")
+            .join(hits, ["document", "shingle"], "left_semi")
             .groupBy("document", "template")
-            .agg(F.size(F.collect_set("shingle")).alias("held"))
-            .join(retrieved, ["document", "template"], "left_semi")
+            .agg(F.count("*").alias("held"))
             .join(known.select("template", "license", "family", size), "template")
             .withColumn("containment", F.col("held") / F.col("size"))
             .where(F.col("containment") >= scan.containment)
