@@ -15,7 +15,7 @@ from shelfpulse.sources.upsert import FOLD_EVERY, KeyedTable
 from shelfpulse.sources.versioned import Batch, VersionedTable
 
 _LINE_SUMS = ("line_count", "net")
-_ORDER_FACTS = ("o_custkey", "o_orderdate", "placed", "fresh")
+_ORDER_FACTS = ("o_custkey", "o_orderdate", "placed")
 
 
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ class CustomerState:
     """Three tables in ``folder``, which let orders, lines and customers arrive in any order.
 
     ``customers`` has the running figures of every customer key seen, and whether the master lists
-    it yet. ``owners`` remembers whose each order is and only grows. ``waiting`` has the totals of
-    lines whose order has not come. Lines are never kept once they are counted. A batch writes each
-    table before those that it is computed from, so one that stopped midway can be run again.
+    it yet. ``owners`` remembers whose each order is, and ``waiting`` the totals of lines that came
+    before their order, which picks them up when it comes. Those two only grow, by a row per order.
+    A batch writes each table before those that it is computed from, so a stopped one can be rerun.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
@@ -56,9 +56,9 @@ class CustomerState:
         is_new = not self._customers.has_applied(batch)
         if self._owners.has_applied(batch):
             return is_new
-        events = events.withColumn("fresh", F.lit(True))
         if self._waiting.latest() is not None:
-            events = events.unionByName(self._waiting.read(), allowMissingColumns=True)
+            claimed = self._waiting.read().join(events.where("placed"), "o_orderkey", "left_semi")
+            events = events.unionByName(claimed, allowMissingColumns=True)
         facts = [F.max(name).alias(name) for name in _ORDER_FACTS]
 
         # One aggregate pairs the new orders with their lines, new or waiting. Only the lines left
@@ -66,16 +66,15 @@ class CustomerState:
         with cached(events.groupBy("o_orderkey").agg(*facts, *_line_sums())) as per_order:
             orders = per_order.where("placed")
             owners = orders.select("o_orderkey", "o_custkey")
-            unplaced = per_order.where(F.col("placed").isNull())
-            strays = unplaced.select("o_orderkey", *_LINE_SUMS)
+            strays = per_order.where(F.col("placed").isNull()).select("o_orderkey", *_LINE_SUMS)
             earlier = owners.limit(0)
             if self._owners.latest() is not None:
-                earlier = self._owners_around(unplaced.where("fresh"))
+                earlier = self._owners_around(strays)
             with cached(strays.join(earlier, "o_orderkey")) as late:
                 self._customers.upsert(_customer_changes(orders, late, customers), batch, _add_up)
                 if not self._waiting.has_applied(batch):
                     waiting = strays.join(late, "o_orderkey", "left_anti")
-                    self._waiting.commit(waiting.hint("rebalance"), batch)
+                    self._waiting.append(waiting.hint("rebalance"), batch)
             self._owners.append(owners.hint("rebalance"), batch)
         return is_new
 
