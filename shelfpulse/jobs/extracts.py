@@ -103,6 +103,7 @@ class ExtractMerger:
         if latest and not changed:
             return None
 
+        # Up to the floor, the ledger cannot tell which keys the table has taken.
         reached = table.run_time() and sortable(table.run_time())
         in_step = latest and table.version == latest.notes["version"] + len(latest.notes["times"])
         is_by_key = in_step and table.spec.mode is not MergeMode.SNAPSHOT
@@ -149,11 +150,11 @@ class ExtractMerger:
 
     def _finish(self, run: Version | None) -> list[datetime]:
         """Merge what the table still lacks of a run. Its report marks the run as finished."""
-        report = run and files.join(self._reports, f"{run.number}.json")
-        if not report or files.exists(self.spark, report):
+        if run is None:
+            return []
+        report, times = files.join(self._reports, f"{run.number}.json"), self._unmerged(run)
+        if not times and files.exists(self.spark, report):
             return []
-        done = self.table.version - run.notes["version"]
-        times = [datetime.fromisoformat(time) for time in run.notes["times"][done:]]
         own = [folder for folder in run.folders if folder.version == run.number]
         tally = self._ledger.read_folders(own, run.schema).agg(
             F.count("*").alias("received"),
@@ -166,6 +167,15 @@ class ExtractMerger:
         log.info("%s: run %d counted %s", self.table.name, run.number, counts.asDict())
         return times
 
+    def _unmerged(self, run: Version) -> list[datetime]:
+        """The extracts of a run that have not become versions yet."""
+        times = [datetime.fromisoformat(time) for time in run.notes["times"]]
+        before, now = run.notes["version"], self.table.version
+        merged = list(map(self.table.run_time, range(before + 1, now + 1)[: len(times)]))
+        if now < before or merged != times[: len(merged)]:
+            raise ValueError(f"{self.table.name} does not match the ledger {self._ledger.path}")
+        return times[len(merged) :]
+
     def _sources(self, folders: list[Folder], times: Sequence[datetime]) -> DataFrame:
         """What one run's ``folders`` hold of some extracts, as merge sources."""
         spec, wanted = self.table.spec, _slices(map(sortable, times), ACCEPTED)

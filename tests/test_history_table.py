@@ -252,6 +252,10 @@ def test_late_extract_rows_are_merged_or_quarantined(spark, database, tmp_path):
     )
     assert_same_rows(merger.report(), [(0, 4, 3, 1), (1, 6, 3, 3), (2, 0, 0, 0)])
 
+    stranger = ExtractMerger(HistoryTable(spark, f"{database}.other", SPEC), str(tmp_path))
+    with pytest.raises(ValueError, match="does not match the ledger"):
+        stranger.run(table(spark, columns, rows))
+
 
 def test_snapshot_merges_carry_a_backfill_on(spark, awkward, database, tmp_path):
     snapshots = read_table(spark, awkward, "supply_extracts").drop("ps_comment")
