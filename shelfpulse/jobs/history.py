@@ -63,6 +63,7 @@ class HistoryTable:
         path = path or catalog.table_location(spark, self._store_name)
         self._store = VersionedTable(spark, path)
         self._registered: set[str] = set()
+        self._is_published = False
         found = self._store.latest()
         if found is None and self.exists():
             raise ValueError(f"{name} is not stored at {path}; use merge_into, or seed from it")
@@ -73,7 +74,7 @@ class HistoryTable:
 
     def exists(self) -> bool:
         """Whether the table has had its first load."""
-        return self.spark.catalog.tableExists(self.name)
+        return self._is_published or self.spark.catalog.tableExists(self.name)
 
     @property
     def version(self) -> int:
@@ -242,7 +243,7 @@ class HistoryTable:
             f"OR {VERSION} < {version.number} AND {SLICE} IN {_PAST}"
         )
         catalog.forget_partitions(self.spark, self._store_name, self._registered - in_force)
-        self._registered = in_force
+        self._registered, self._is_published = in_force, True
 
 
 def _partition_of(folder: Folder) -> str:
