@@ -132,9 +132,9 @@ class HistoryTable:
                 return source.withColumn(self.spec.start, instant(at))
 
             def rows_at(times: Sequence[datetime]) -> DataFrame:
-                steps = [partial(tested, at) for at in times]
-                return reduce(DataFrame.unionByName, side_by_side(self.spark, *steps))
+                return reduce(DataFrame.unionByName, [sources[pending.index(at)] for at in times])
 
+            sources = side_by_side(self.spark, *[partial(tested, at) for at in pending])
             self.add_versions(pending, rows_at)
         return pending
 
