@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Of one or two numbers each, so some tens of megabytes as a hash table.
@@ -16,10 +16,19 @@ def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFr
 
 
 def bounded_sample(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Up to ``most_rows`` rows to fit a model on, chosen and ordered by a hash of their values.
+    """Up to ``most_rows`` rows to fit a model on, chosen and ordered by a hash of their values."""
+    draw = draw_of(*rows.columns)
+    return rows.where(is_likely(draw, rows.count(), most_rows)).orderBy(draw).limit(most_rows)
 
-    A filter leaves little more than that many, so the sort does not grow with the table.
+
+def draw_of(*columns: str) -> Column:
+    """A number from 0 up to 1 that depends only on the values, but looks random."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
+
+
+def is_likely(draw: Column, draws: Column | int, most_rows: int) -> Column:
+    """Whether one of so many ``draws`` may be among the ``most_rows`` lowest.
+
+    Little more than that many pass, so sorting them does not grow with the table.
     """
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
-    share = min(1.0, (1.1 * most_rows + 100) / max(rows.count(), 1))
-    return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(most_rows)
+    return draw * draws < 1.1 * most_rows + 100

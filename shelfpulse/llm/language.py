@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.bounds import draw_of, is_likely
 from shelfpulse.llm.cross_parsing import SEPARATOR, Automaton, Stream
 from shelfpulse.llm.texts import SPACE, filled, folded, per_text, utf8_bytes
 from shelfpulse.sources.scratch import workspace
@@ -50,9 +51,8 @@ def fit_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     excerpt = F.left("text", F.lit(sample_bytes)).alias("text")
-    texts = usable.select("lang", F.xxhash64("text").alias("draw"), excerpt)
+    texts = usable.select("lang", draw_of("text").alias("draw"), excerpt)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = texts.select("lang", "draw").distinct().withColumn("place", place)
 
     def learn(rows: pa.Table) -> pa.Table:
         sample = _even_sample(filled(rows.sort_by("draw")["text"].combine_chunks()), sample_bytes)
@@ -60,9 +60,16 @@ def fit_languages(
         return pa.table({"lang": rows["lang"][:1], "size": [len(sample)], "moves": [moves]})
 
     with workspace(labelled.sparkSession) as stage:
-        chosen = stage(draws.where(F.col("place") <= sample_docs))
-        if chosen.where(F.col("place") == 1).count() > most_languages:
+        draws = stage(texts.select("lang", "draw").distinct())
+        counts = stage(draws.groupBy("lang").count())
+        if counts.count() > most_languages:
             raise ValueError(f"lang has more than {most_languages} values")
+        chosen = (
+            draws.join(F.broadcast(counts), "lang")
+            .where(is_likely(F.col("draw"), F.col("count"), sample_docs))
+            .withColumn("place", place)
+            .where(F.col("place") <= sample_docs)
+        )
         learned = (
             texts.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
             .dropDuplicates(["lang", "draw"])
