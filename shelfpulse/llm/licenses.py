@@ -19,6 +19,7 @@ from shelfpulse.functions.numbers import computed_once, integers
 from shelfpulse.llm.bounds import broadcast_if_few
 from shelfpulse.llm.license_notices import NOTICES, Template
 from shelfpulse.llm.shingles import shingle_hashes, words_of
+from shelfpulse.operators.skew import spread_by
 from shelfpulse.sources.scratch import staged, workspace
 
 _BAND_WIDTHS = (1, 2, 3)
@@ -138,10 +139,11 @@ def _document() -> Column:
 def _window_bands(hits: DataFrame, scan: Scan) -> DataFrame:
     """Every window's bands, in each width that some piece may use."""
     latest = F.floor(F.col("position") / scan.stride)
+    placed = hits.withColumn("window", F.explode(F.array(latest - 1, latest)))
     windows = (
-        hits.withColumn("window", F.explode(F.array(latest - 1, latest)))
+        spread_by(placed, "document", "window")
         .groupBy("document", "window")
-        .agg(F.sort_array(F.collect_set("shingle")).alias("shingles"))
+        .agg(F.collect_set("shingle").alias("shingles"))
     )
     bands = computed_once(
         _signature(F.col("shingles"), scan),
