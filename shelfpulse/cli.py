@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     restate = command("restate", _restate)
     _add_source_options(restate)
     restate.add_argument("--folder", required=True, help="holds the totals and their adjustments")
-    restate.add_argument("--until", type=datetime.fromisoformat, help="start of the open month")
+    _add_intake_options(restate)
 
     upsert = command("upsert", _upsert)
     _add_source_options(upsert)
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("job", choices=_CURATION_JOBS)
     _add_source_options(refresh)
     refresh.add_argument("--folder", required=True, help="where this job keeps its state")
-    refresh.add_argument("--until", type=datetime.fromisoformat, help="leave later loads for later")
+    _add_intake_options(refresh)
     _add_fold_option(refresh)
 
     merge = command("merge", _merge)
@@ -159,6 +159,15 @@ def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mode", choices=_MODES, default=MergeMode.FULL.value)
 
 
+def _add_intake_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--until", type=datetime.fromisoformat, help="leave later loads for later")
+    parser.add_argument(
+        "--expiring",
+        action="store_true",
+        help="accept that consumed files have gone; their rows must not be in any new file",
+    )
+
+
 def _add_fold_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--fold-every",
@@ -244,15 +253,16 @@ def _upsert(options: Options) -> None:
 
 
 def _refresh(options: Options) -> None:
-    """Bring demand classes or customer metrics up to date from newly loaded rows alone."""
+    """Bring demand classes or customer metrics up to date from new source files alone."""
     spark = _session()
+    sources = _sources(spark, options)
     if options.job == "demand":
         demand = DemandState(spark, options.folder)
-        incremental.refresh_demand(demand, _sources(spark, options), options.until)
+        incremental.refresh_demand(demand, sources, options.until, options.expiring)
         label_counts(demand.demand(), "demand_class").show()
     else:
         customers = CustomerState(spark, options.folder, options.fold_every)
-        incremental.refresh_customers(customers, _sources(spark, options), options.until)
+        incremental.refresh_customers(customers, sources, options.until, options.expiring)
         label_counts(customers.metrics(), "interval_bucket").show()
 
 
@@ -266,7 +276,7 @@ def _restate(options: Options) -> None:
     """Bring monthly product sales up to date, and store the adjustments that new loads make."""
     spark = _session()
     sales = SalesRestatement(spark, options.folder)
-    sales.refresh(_sources(spark, options), options.until)
+    sales.refresh(_sources(spark, options), options.until, options.expiring)
     label_counts(sales.adjustments(), "load_month").orderBy("load_month", ascending=False).show()
 
 

@@ -1,4 +1,7 @@
-"""Batch refreshes that open only the source files added since the last one."""
+"""Batch refreshes that open only the source files added since the last one.
+
+A source that has lost files is refused unless they are ``expiring``; see :class:`Intake`.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,9 @@ from shelfpulse.sources.intake import Intake
 from shelfpulse.sources.tables import Sources
 
 
-def refresh_demand(state: DemandState, sources: Sources, until: datetime | None = None) -> None:
+def refresh_demand(
+    state: DemandState, sources: Sources, until: datetime | None = None, expiring: bool = False
+) -> None:
     """Add the rows that no refresh has counted and that were loaded before ``until``, if given."""
     names = sources.names
     columns = {
@@ -20,14 +25,14 @@ def refresh_demand(state: DemandState, sources: Sources, until: datetime | None
         names.lines: ["l_partkey", "l_shipdate", "l_quantity"],
         names.products: ["p_partkey"],
     }
-    intake = Intake(sources, columns, files.join(state.folder, "intake"))
+    intake = Intake(sources, columns, files.join(state.folder, "intake"), expiring)
     for batch, new in intake.batches(state.last_batch, until):
         calendar = Calendar.of_orders(new[names.orders])
         state.add(batch, new[names.lines], new[names.products], calendar)
 
 
 def refresh_customers(
-    state: CustomerState, sources: Sources, until: datetime | None = None
+    state: CustomerState, sources: Sources, until: datetime | None = None, expiring: bool = False
 ) -> None:
     """Add the rows that no refresh has counted and that were loaded before ``until``, if given."""
     names = sources.names
@@ -36,6 +41,6 @@ def refresh_customers(
         names.lines: ["l_orderkey", "l_extendedprice", "l_discount"],
         names.customers: ["c_custkey"],
     }
-    intake = Intake(sources, columns, files.join(state.folder, "intake"))
+    intake = Intake(sources, columns, files.join(state.folder, "intake"), expiring)
     for batch, new in intake.batches(state.last_batch, until):
         state.add(batch, order_events(new[names.orders], new[names.lines]), new[names.customers])

@@ -35,13 +35,16 @@ class SalesRestatement:
         self._adjustments = VersionedTable(spark, files.join(folder, "adjustments"))
         self._totals = KeyedTable(spark, files.join(folder, "totals"), ["sold"])
 
-    def refresh(self, sources: Sources, until: datetime | None = None) -> None:
+    def refresh(
+        self, sources: Sources, until: datetime | None = None, expiring: bool = False
+    ) -> None:
         """Apply the lines that no run has seen and that were loaded before ``until``, if given.
 
         Each table follows from the one before it, so a stopped run is finished where it stopped.
+        A source that has lost files is refused unless they are ``expiring``.
         """
         name, done = sources.names.lines, self._totals.store.latest()
-        intake = Intake(sources, {name: _READ}, files.join(self.folder, "intake"))
+        intake = Intake(sources, {name: _READ}, files.join(self.folder, "intake"), expiring)
         for run, new in intake.batches(done and done.batch, until):
             if not self._lines.has_applied(run):
                 self._lines.append(self._states(new[name], run), run)

@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each entry directly under ``folder``, by its name."""
+    file_system, location = locate(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -1,27 +1,26 @@
 """Handing every source row to a batch job exactly once, by keeping track of the files consumed.
 
 Progress does not depend on any value in the rows, so a row with a wrong or an old ``loaded_at``
-is taken like any other. As for Spark's streaming file source, tables must grow by new files, and a
-file must not change once it is there.
+is taken like any other. Tables must grow by new files. One that was rewritten is refused, since its
+rows would be missed or counted twice.
 """
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import instant, sortable
+from shelfpulse.sources import files
 from shelfpulse.sources.tables import LOADED_AT, Sources
 from shelfpulse.sources.versioned import SLICE, Version, VersionedTable
 
-log = logging.getLogger(__name__)
-
 # Listings and rows spell a file's scheme with different numbers of slashes.
 _SCHEME = "^[^/]*:/+"
 
@@ -31,9 +30,17 @@ class Intake:
 
     Each version of the table at ``path`` is one batch. It notes the files seen so far, and holds
     those of their rows that were not due yet, so that no file has to be opened again for them.
+    ``expiring`` says that old files go by a retention policy, and never by being compacted.
     """
 
-    def __init__(self, sources: Sources, columns: Mapping[str, Sequence[str]], path: str):
+    def __init__(
+        self,
+        sources: Sources,
+        columns: Mapping[str, Sequence[str]],
+        path: str,
+        expiring: bool = False,
+    ):
+        self._expiring = expiring
         self._log = VersionedTable(sources.spark, path)
         self._columns = {name: [*own, LOADED_AT] for name, own in columns.items()}
         self._tables = sources.reopened().tables(*columns)
@@ -59,14 +66,18 @@ class Intake:
             latest = self._log.commit(reduce(union, held), notes=notes)
             yield latest.number, self._due(latest)
 
-    def _files_after(self, before: Version | None) -> dict[str, list[str]]:
-        listed = {}
+    def _files_after(self, before: Version | None) -> dict[str, dict[str, int]]:
+        """Per table, the sizes of the files seen ``before`` and of those that are there now."""
+        listed, sizes_in = {}, cache(partial(files.list_sizes, self._log.spark))
         for name, rows in self._tables.items():
-            present = {re.sub(_SCHEME, "", file) for file in rows.inputFiles()}
-            seen = set(before.notes["files"][name]) if before else set()
-            if seen - present and present - seen:
-                log.warning("%s lost files; rows that moved to its new ones count again", name)
-            listed[name] = sorted(seen | present)
+            present = {}
+            for uri in rows.inputFiles():
+                folder, _, file = unquote(uri).rpartition("/")
+                present[re.sub(_SCHEME, "", uri)] = sizes_in(folder)[file]
+            seen = before.notes["files"][name] if before else {}
+            listed[name] = seen | present if self._expiring else present
+            if rewritten := seen.items() - listed[name].items():
+                raise ValueError(f"{min(rewritten)[0]} was consumed and has since changed or gone")
         return listed
 
     def _due(self, batch: Version) -> dict[str, DataFrame]:

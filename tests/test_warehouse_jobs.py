@@ -15,6 +15,7 @@ from shelfpulse.jobs.restatement import SalesRestatement
 from shelfpulse.operators.quality import DataQualityError
 from shelfpulse.plans import customers_sql, demand_sql, warehouse_sql
 from shelfpulse.plans.warehouse import FINAL_RUN
+from shelfpulse.sources.intake import Intake
 from shelfpulse.sources.scratch import new_name
 from shelfpulse.sources.swap import rewrite_table
 from shelfpulse.sources.tables import TPCH, WHOLESALE, Sources
@@ -143,7 +144,7 @@ def deliver(spark, folder, part):
 def spoil(folder, part):
     """Make delivered files unreadable, on purpose, so that a job fails if it opens them again."""
     for file in (folder / "in box").rglob(f"{part}.parquet"):
-        file.write_bytes(b"spoilt by the test")
+        file.write_bytes(bytes(file.stat().st_size))
 
 
 @pytest.mark.parametrize(("job", "commits"), [("demand", 3), ("customers", 2), ("customers", 4)])
@@ -165,6 +166,24 @@ def test_refreshes_add_up_to_a_full_run_without_opening_old_files(
     assert state.last_batch == 2
 
 
+def test_a_rewritten_source_is_refused_but_old_files_may_expire(spark, tmp_path):
+    name, folder = WHOLESALE.products, tmp_path / "src_products.parquet"
+
+    def take(done, file, keys, expiring=False):
+        write_file(folder / file, name, [{"p_partkey": key} for key in keys])
+        sources, path = Sources.in_folder(spark, str(tmp_path)), str(tmp_path / "intake")
+        ((_, new),) = Intake(sources, {name: ["p_partkey"]}, path, expiring).batches(done)
+        return [row.p_partkey for row in new[name].collect()]
+
+    assert take(None, "old 100%.parquet", [1]) == [1]
+    with pytest.raises(ValueError, match="changed or gone"):
+        take(0, "old 100%.parquet", [1, 2, 3], expiring=True)
+    (folder / "old 100%.parquet").unlink()
+    with pytest.raises(ValueError, match="changed or gone"):
+        take(0, "new.parquet", [4])
+    assert take(0, "new.parquet", [4], expiring=True) == [4]
+
+
 def test_a_refresh_follows_catalog_tables_but_refuses_derived_rows(
     spark, awkward, sources, database, tmp_path
 ):
