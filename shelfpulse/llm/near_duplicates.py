@@ -8,6 +8,7 @@
 4. Tasks take a cell in blocks of bounded size: they count overlaps, filter by the union sketch,
    confirm on the full sets, and return one link per document instead of pairs.
 5. Blocks of one cell meet only for the documents that did not reach the anchor in their own.
+   Where those are many, as on pages of one template, their private shingles rule pairs out first.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from shelfpulse.llm.bounds import broadcast_if_few
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.texts import filled, per_text
 from shelfpulse.operators.ordering import ascending, first_per_group
+from shelfpulse.operators.skew import spread_by
 from shelfpulse.sources.scratch import Stage, staged, workspace
 
 BLOCK_DOCS = 256
@@ -169,20 +171,84 @@ def _confirmed_links(
         marked = divided.join(reached, ["anchor", "doc_id"], "left").select(
             "anchor", "doc_id", "places", (F.col("root").isNull() & ~is_anchor).alias("stray")
         )
-        across = _stray_tiles(stage(marked), texts, block_docs)
-        links = links.unionByName(_compare(across, rule))
+        marked = _thinned(stage(marked), texts, rule, block_docs, stage)
+        links = links.unionByName(_compare(_stray_tiles(marked, texts, block_docs), rule))
     return links.select("doc_id", "root")
 
 
-def _stray_tiles(members: DataFrame, texts: DataFrame, block_docs: int) -> DataFrame:
-    """Pair each block of a cell's strays with all its blocks. The others are one class already."""
+def _places_of(chosen: Column) -> Column:
+    return F.sum(F.when(chosen, F.col("places")).otherwise(0))
+
+
+def _thinned(
+    members: DataFrame, texts: DataFrame, rule: Similarity, block_docs: int, stage: Stage
+) -> DataFrame:
+    """Spare the cells with several blocks of strays the comparisons that cannot give a link.
+
+    A new link needs a stray at one end, and also a ``plain`` document at one end. So whichever
+    kind a cell has less of can take the part of its strays.
+    """
+    stray, plain = F.col("stray"), F.col("plain")
+    strays = members.groupBy("anchor").agg(_places_of(stray).alias("strays"))
+    crowded = stage(strays.where(F.col("strays") > block_docs).select("anchor"))
+    if crowded.isEmpty():
+        return members
+
+    crowded = broadcast_if_few(crowded)
+    crowd = members.join(crowded, "anchor", "left_semi")
+    prospects = _prospects(texts.join(crowd, "doc_id", "left_semi"), rule)
+    hopeful = stage(crowd.join(prospects, "doc_id"))
+    choices = hopeful.groupBy("anchor").agg((_places_of(plain) < _places_of(stray)).alias("swap"))
+    thinned = hopeful.join(broadcast_if_few(stage(choices)), "anchor").select(
+        "anchor", "doc_id", "places", F.when(F.col("swap"), plain).otherwise(stray).alias("stray")
+    )
+    return stage(members.join(crowded, "anchor", "left_anti").unionByName(thinned))
+
+
+def _prospects(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``doc_id`` of the texts that may have a near duplicate among the others, and ``plain``.
 
-    def blocks_of(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("places")).otherwise(0)) / block_docs)
+    A shingle that only one text has adds to every union and to no intersection. A text with too
+    many of them is linked with nothing. It is ``plain`` if it could bear as many again from its
+    partner; of two linked texts, the one with fewer private shingles always can.
+    """
+
+    def compute(own: pa.Array) -> list:
+        return [shingle_sets(own, rule.shingle_words)]
+
+    # Rows that repeat an id may differ in their texts.
+    versions = texts.withColumn("version", F.xxhash64("doc_id", "text"))
+    shingles = per_text("text", compute, "shingles array<long>")["shingles"]
+    private = (
+        spread_by(versions, "version")
+        .select("version", shingles.alias("shingles"))
+        .select("version", F.size("shingles").cast("long").alias("size"), "shingles")
+        .select("version", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *[F.min(own).alias(own) for own in ("version", "size")])
+        .where(F.col("holders") == 1)
+        .groupBy("version", "size")
+        .agg(F.count("*").alias("private"))
+    )
 
+    def bears(foreign: Column | int) -> Column:
+        size = F.col("size")
+        return size.isNull() | (100 * (size - F.col("private")) >= rule.percent * (size + foreign))
+
+    return (
+        versions.join(private, "version", "left")
+        .where(bears(0))
+        .groupBy("doc_id")
+        .agg(F.bool_or(bears(F.col("private"))).alias("plain"))
+    )
+
+
+def _stray_tiles(members: DataFrame, texts: DataFrame, block_docs: int) -> DataFrame:
+    """Pair each block of a cell's strays with all its blocks. The others need not meet."""
     stray, loose, settled = F.col("stray"), F.col("loose"), F.col("settled")
     cells = members.groupBy("anchor").agg(
-        blocks_of(stray).alias("loose"), blocks_of(~stray).alias("settled")
+        F.ceil(_places_of(stray) / block_docs).alias("loose"),
+        F.ceil(_places_of(~stray) / block_docs).alias("settled"),
     )
     draw = F.xxhash64("doc_id")
     own = F.when(stray, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, settled))

@@ -94,6 +94,40 @@ def test_classes_are_whole_when_large_groups_are_cut_into_blocks(spark):
     assert rows_of(classes) == classes_of_all_pairs(dict(enumerate(texts)), 5)
 
 
+def filled_forms(own_words):
+    """Texts that share 96 shingles, each followed by so many words of its own."""
+    return [f"{prose('form', 100)} {prose(n, words)}" for n, words in enumerate(own_words)]
+
+
+def test_links_at_the_threshold_are_found_among_pages_of_one_template(spark):
+    for near in ([0, 24, 25], [12, 12, 13], [1] * 50 + [23, 24]):
+        texts = filled_forms([*near, *range(14, 54)])
+        texts.append(f"{texts[-1]} with a postscript")
+        classes = near_duplicate_classes(documents(spark, texts), block_docs=4)
+        assert rows_of(classes) == classes_of_all_pairs(dict(enumerate(texts)), 5)
+
+
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    compared, compare = [], near_duplicates._compare
+
+    def counted(tiles, rule):
+        compared.append(tiles.count())
+        return compare(tiles, rule)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    texts = filled_forms([13 + number % 40 for number in range(400)])
+    classes = near_duplicate_classes(documents(spark, texts), block_docs=8)
+    assert classes.where("kept").count() == len(texts)
+    _, across_blocks = compared
+    assert across_blocks == 0
+
+
+def test_each_text_of_a_repeated_id_has_its_own_private_shingles(spark):
+    rows = list(zip((1, 1, 2, 3), filled_forms([12, 12, 24, 25])))
+    texts = table(spark, "doc_id long, text string", rows)
+    assert rows_of(near_duplicates._prospects(texts, Similarity())) == [(1, True), (2, False)]
+
+
 def test_a_passage_that_all_share_makes_no_candidates(spark):
     docs = documents(spark, [f"{prose('footer', 20)} {prose(n, 90)}" for n in range(200)])
     sketches = near_duplicates._sketches(docs, Similarity())
