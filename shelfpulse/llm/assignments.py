@@ -14,22 +14,24 @@ _TARGET = re.compile(
       <(?P<element>[A-Za-z_][\w.:-]*)>(?=[^<>\s]+</(?P=element)>)
     | (?<![\w$])set(?P<setter>[A-Z_]\w*)\([ \t]*
     | (?:\#define|ENV)[ \t]+(?P<directive>\w+)[ \t]+(?![ \t=])
-    | (?<![\w$.-])-{0,2}(?P<name>[A-Za-z_$][\w$.-]*)["']?\]?[ \t]*
+    | (?<![\w$.-])-{0,2}(?P<name>[A-Za-z_$][\w$.-]*)(?:\\*["'])?\]?[ \t]*
       (?::[ \t]*&?[A-Za-z][\w.\[\]]*[ \t]+(?==))?
       (?P<operator>:=|=>|<-|=(?!=)|:(?![:/]))(?P<gap>[ \t]*)
     """,
     re.VERBOSE | re.ASCII,
 )
-# One operand: a quoted string, a variable of the shell kind, or a bare word.
+# One operand: a quoted string, a variable of the shell kind, or a bare word. Quotes are escaped
+# where code or JSON lies inside another string.
 _OPERAND = re.compile(
     r"""
-      [rbuf]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|[^\\\n])*?)(?P=quote)
+      [rbuf]{0,2}(?P<quote>"{3}|'{3}|\\*["'`])(?P<quoted>(?:\\.|[^\\\n])*?)(?P=quote)
     | \$\{(?P<variable>[\w.]+)\}
     | (?P<bare>[^\s"'`,;()\[\]{}<>&]+)(?P<call>[(\[])?
     """,
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*(?:\+|\|\||\.\.?(?=[ \t]))\s*|[ \t]*(?=["'])""")
+_BEFORE_LAST_WORD = re.compile(r"(?:.*\W)?")
 _INTERPOLATED = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)")
 _IDENTIFIER = re.compile(r"\$?[A-Za-z_][A-Za-z_.]*\d?")
 
@@ -53,6 +55,11 @@ def assignments(text: str) -> list[Assignment]:
         is_code = bool(target["setter"] or target["gap"] and target["operator"] != ":")
         literals, uses, position = [], [], target.end()
         for operand in _operands(text, position):
+            if operand["call"]:
+                # Its value is not constant, and only its last word can still be a setter.
+                if position == operand.start():
+                    position = _BEFORE_LAST_WORD.match(text, *operand.span("bare")).end()
+                break
             names, literal = _meaning(operand, latest, is_code)
             uses += [latest[used] for used in names if used in latest]
             literals += [literal] if literal else []
@@ -64,8 +71,8 @@ def assignments(text: str) -> list[Assignment]:
 
 
 def _operands(text: str, position: int) -> Iterator[re.Match]:
-    """The operands of a concatenation. A call or a lookup ends it: its value is not constant."""
-    while (operand := _OPERAND.match(text, position)) and not operand["call"]:
+    """The operands of a concatenation."""
+    while operand := _OPERAND.match(text, position):
         yield operand
         joiner = _JOINER.match(text, operand.end())
         if not joiner:

@@ -1,5 +1,7 @@
 """Secret scans. Every credential in this file is made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,6 +44,10 @@ def test_a_match_that_is_too_short_still_uses_up_its_text():
         ('accessKey := "s3cr3t!x"', ["s3cr3t!x"]),
         ('#define WIFI_PSK "s3cr3t!x"', ["s3cr3t!x"]),
         ('url = "Server=db;Pwd=s3cr3t!x;Port=1"', ["s3cr3t!x"]),
+        (r'{"body": "{\"pwd\": \"s3cr3t!x\", \"user\": \"Ab3$name\"}"}', ["s3cr3t!x"]),
+        (r'run("login pwd=\"s3cr3t!x\" user=\"Ab3$name\"")', ["s3cr3t!x"]),
+        ('client=builder.setPassword("s3cr3t!x")', ["s3cr3t!x"]),
+        ('url = "Pwd=s3cr3t!x;Host=" + host()', ["s3cr3t!x"]),
         ("run --db-pass=s3cr3t!x --verbose", ["s3cr3t!x"]),
     ],
 )
@@ -70,6 +76,13 @@ def test_repeated_doubling_stays_cheap():
     assert literals('a = "s3!"\n' + "a = a + a\n" * 5000 + "pwd = a") == ["s3!"]
 
 
+@pytest.mark.parametrize("line", ['a=\\"' * 50_000, "a=" * 100_000 + "f("], ids=["escaped", "call"])
+def test_a_long_line_of_assignments_is_not_read_once_for_each(line):
+    started = time.process_time()
+    assert literals(f"{line}\npwd=s3cr3t!x") == ["s3cr3t!x"]
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"=:\"'+ \n\\$({}<>", "pwd", "a", "s3cr3t!x"]), max_size=30))
 def test_findings_lie_within_any_text(pieces):
