@@ -79,15 +79,23 @@ class Stream:
         """Per text, how many longest matches make it up. An unknown byte is a phrase by itself.
 
         A lane's first state is guessed from the end of the lane before. Lanes with a wrong guess
-        are parsed again until none is left, so the counts equal those of a sequential parse.
+        are parsed again, together as long as that halves their number. The rest lie in periodic
+        text, where each depends on all before it, and are walked in order. So the counts equal
+        those of a sequential parse, and the work is linear.
         """
         parser, lanes = automaton.parser(), self._lanes
         entries = np.zeros(lanes.shape[1], np.int32)
         entries[1:], _ = _parse(*parser, lanes[-_RUN_UP_BYTES:, :-1], entries[1:])
         exits, begins = _parse(*parser, lanes, entries)
-        while len(wrong := np.flatnonzero(entries[1:] != exits[:-1]) + 1):
-            entries[wrong] = exits[wrong - 1]
+        most = len(entries)
+        while 0 < len(wrong := np.flatnonzero(entries[1:] != exits[:-1]) + 1) <= most:
+            entries[wrong], most = exits[wrong - 1], len(wrong) // 2
             exits[wrong], begins[:, wrong] = _parse(*parser, lanes[:, wrong], entries[wrong])
+        for lane in wrong.tolist():
+            while lane < len(entries) and entries[lane] != exits[lane - 1]:
+                entries[lane] = exits[lane - 1]
+                exits[lane], begins[:, lane] = _walk(*parser, lanes[:, lane], int(entries[lane]))
+                lane += 1
         return np.add.reduceat(begins.T.ravel(), self.starts, dtype=np.int32)
 
 
@@ -100,3 +108,15 @@ def _parse(
         begins[step] = entries & 1
         states = entries >> 1
     return states, begins
+
+
+def _walk(
+    columns: np.ndarray, table: np.ndarray, lane: np.ndarray, state: int
+) -> tuple[int, list[int]]:
+    """:func:`_parse` for a single lane, on which array steps would only be overhead."""
+    moves, begins = table.data, []
+    for column in columns.take(lane).tolist():
+        entry = moves[state + column]
+        begins.append(entry & 1)
+        state = entry >> 1
+    return state, begins

@@ -1,6 +1,7 @@
 """Cross parsing against a plain search for longest matches, and held-out accuracy."""
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -48,6 +49,13 @@ def test_lanes_count_the_phrases_of_a_sequential_parse(seed):
     assert Stream(data).phrase_counts(Automaton.of(sample.encode())).tolist() == expected
 
 
+def test_a_long_periodic_text_takes_linear_time():
+    stream = Stream(letter_stream(filled(pa.array(["a" * 7 * 300_000]))))
+    started = time.process_time()
+    assert stream.phrase_counts(Automaton.of(b"a" * 7)).tolist() == [1 + 300_000 + 1]
+    assert time.process_time() - started < 10
+
+
 def test_only_labelled_letters_are_learned(learned):
     assert [language.name for language in learned] == ["de", "en"]
 
