@@ -60,15 +60,20 @@ class HotKeys:
         probes = [partial(cls.find, rows, column) for column, rows in rows_by_column.items()]
         return side_by_side(spark, *probes)
 
-    def join(self, facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-        """Inner join ``facts`` to the ``lookup`` row whose ``key`` equals their ``column``.
+    def attach(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join` a ``lookup`` whose key is named ``column`` too; the result has it once."""
+        renamed = lookup.withColumnRenamed(self.column, "_key")
+        return self.join(facts, renamed, "_key", how).drop("_key")
+
+    def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Inner or left join ``facts`` to the ``lookup`` row whose ``key`` is their ``column``.
 
         The facts of a hot key are salted with the partition they come from, which a retried task
         repeats and which parts even exact copies. Its lookup row is repeated once per salt.
         """
         same_key = F.col(self.column) == F.col(key)
         if not self.tasks:
-            return facts.join(lookup, same_key)
+            return facts.join(lookup, same_key, how)
         tasks = F.create_map(*[F.lit(item) for entry in self.tasks.items() for item in entry])
 
         def salts(of: str) -> Column:
@@ -76,5 +81,5 @@ class HotKeys:
 
         salted = facts.withColumn("_salt", F.spark_partition_id() % salts(self.column))
         repeated = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts(key) - 1)))
-        joined = salted.join(repeated, same_key & (F.col("_salt") == F.col("_copy")))
+        joined = salted.join(repeated, same_key & (F.col("_salt") == F.col("_copy")), how)
         return joined.drop("_salt", "_copy")

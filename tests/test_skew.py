@@ -1,6 +1,7 @@
 """The steps that split hot groups give what the plain steps give, and do spread the work."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -83,6 +84,17 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, without_broadcasts):
     assert joined.where("fk = 7").select("task").distinct().count() > 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_with_and_without_a_lookup_row_are_spread(spark, without_broadcasts, how):
+    key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).when(F.col("id") % 50 != 2, F.col("id"))
+    facts = spark.range(6000, numPartitions=12).select(key.alias("k"), "id")
+    sizes = facts.groupBy("k").count().where("k > 0")
+    joined = HotKeys.find(facts, "k", tasks=30).attach(facts, sizes, how)
+    assert_same_rows(joined, facts.join(sizes, "k", how))
+    placed = joined.select("k", F.spark_partition_id()).collect()
+    assert max(Counter(placed).values()) <= 1000
+
+
 def test_any_number_of_hot_keys_is_split(spark):
     key = F.when(F.col("id") % 4 == 0, -F.col("id")).otherwise(F.col("id") % 301)
     hot = HotKeys.find(spark.range(60_000).select(key.alias("fk")), "fk", tasks=1000)
