@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.skew import HotKeys
 from shelfpulse.sources.scratch import Stage, staged
 
 
@@ -12,7 +13,8 @@ def connected_components(edges: DataFrame, stage: Stage = staged) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node but the roots.
 
     ``edges`` has two columns. No step adds edges, a node's neighbours are only ever reduced to
-    their minimum, and every pass is written by ``stage``, so a lost executor repeats one pass.
+    their minimum, and the links of a hub are salted over many tasks. Every pass is written by
+    ``stage``, so a lost executor repeats one pass.
     """
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(
@@ -20,7 +22,8 @@ def connected_components(edges: DataFrame, stage: Stage = staged) -> DataFrame:
     )
     links = stage(links.distinct())
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        lower_hubs, upper_hubs = HotKeys.find_each(root=links, node=links)
+        links = stage(_small_star(_large_star(links, lower_hubs), upper_hubs))
     return links
 
 
@@ -28,18 +31,18 @@ def _lowest(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point every link at the lowest neighbour of its lower end."""
-    return links.join(_lowest(links, "root"), "root", "left").select(
+    return hubs.attach(links, _lowest(links, "root"), "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link a node and all its lower neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_lowest(links, "node"), "node")
+        hubs.attach(links, _lowest(links, "node"))
         .select(moved.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )

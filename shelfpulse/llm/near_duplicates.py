@@ -9,6 +9,8 @@
    confirm on the full sets, and return one link per document instead of pairs.
 5. Blocks of one cell meet only for the documents that did not reach the anchor in their own.
    Where those are many, as on pages of one template, their private shingles rule pairs out first.
+
+A set of copies, a list or a cell may hold most documents, so the joins on them are salted.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from shelfpulse.llm.bounds import broadcast_if_few
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.texts import filled, per_text
 from shelfpulse.operators.ordering import ascending, first_per_group
-from shelfpulse.operators.skew import spread_by
+from shelfpulse.operators.skew import HotKeys, spread_by
 from shelfpulse.sources.scratch import Stage, staged, workspace
 
 BLOCK_DOCS = 256
 # A document counts as one in a block for every so many shingles, which bounds a task's memory.
 _SHINGLES_PER_PLACE = 2000
+# The digest of rows that are linked with nothing. Unlike a null, it can be salted.
+_UNLINKABLE = ""
 
 
 def near_duplicate_classes(
@@ -45,7 +49,7 @@ def near_duplicate_classes(
     """
     with workspace(docs.sparkSession) as stage:
         sketches = stage(_sketches(docs, rule))
-        linkable = sketches.where(F.col("digest").isNotNull())
+        linkable = sketches.where(F.col("digest") != _UNLINKABLE)
         originals = stage(first_per_group(linkable, ["digest"], ascending("doc_id")))
         members = stage(_cell_members(stage(_postings(originals, rule))))
         links = _confirmed_links(docs, members, rule, block_docs, stage)
@@ -56,7 +60,7 @@ def near_duplicate_classes(
         )
         component = F.coalesce("root", "node", "doc_id")
         return staged(
-            sketches.join(classes, "digest", "left").select(
+            _salted_join(sketches, classes, "digest", "left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -88,18 +92,24 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     return singles.to(docs.schema)
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored rows to their group's summary. Adaptive execution cannot split such a join."""
+    return HotKeys.find(rows, key).attach(rows, lookup, how)
+
+
 def _sketches(docs: DataFrame, rule: Similarity) -> DataFrame:
     def compute(texts: pa.Array) -> list:
         sets = shingle_sets(texts, rule.shingle_words)
         return [
             [len(values) for values in sets],
-            [xxhash.xxh3_128_digest(values) if len(values) else None for values in sets],
+            [xxhash.xxh3_128_hexdigest(values) for values in sets],
             [values[: rule.sketch_size] for values in sets],
         ]
 
-    found = per_text("text", compute, "n_shingles long, digest binary, sketch array<long>")
+    found = per_text("text", compute, "n_shingles long, digest string, sketch array<long>")
     sketches = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
-    return sketches.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.col("digest")))
+    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    return sketches.withColumn("digest", F.when(linkable, F.col("digest")).otherwise(_UNLINKABLE))
 
 
 def _postings(originals: DataFrame, rule: Similarity) -> DataFrame:
@@ -111,7 +121,7 @@ def _postings(originals: DataFrame, rule: Similarity) -> DataFrame:
     postings = originals.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").count().where(F.col("count") > 1)
     per_doc = (
-        postings.join(shared, "value")
+        _salted_join(postings, shared, "value")
         .groupBy("doc_id", "n_shingles")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "value"))).alias("rarest_first"),
@@ -144,7 +154,7 @@ def _cell_members(postings: DataFrame) -> DataFrame:
     )
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
     return (
-        postings.join(anchors, "value")
+        _salted_join(postings, anchors, "value")
         .groupBy("anchor", "doc_id")
         .agg(F.max(places).alias("places"))
     )
@@ -157,7 +167,7 @@ def _confirmed_links(
     wanted = broadcast_if_few(members.select("doc_id"))
     texts = stage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").distinct())
     cells = members.groupBy("anchor").agg(F.ceil(F.sum("places") / block_docs).alias("blocks"))
-    placed = stage(members.join(cells, "anchor"))
+    placed = stage(_salted_join(members, cells, "anchor"))
 
     is_anchor = F.col("doc_id") == F.col("anchor")
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
@@ -254,7 +264,7 @@ def _stray_tiles(members: DataFrame, texts: DataFrame, block_docs: int) -> DataF
     own = F.when(stray, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, settled))
     partners = F.sequence(F.lit(0), F.when(stray, loose + settled).otherwise(loose) - 1)
     return (
-        members.join(cells.where(loose > 0), "anchor")
+        _salted_join(members, cells.where(loose > 0), "anchor")
         .join(texts, "doc_id")
         .withColumn("other", F.explode(partners))
         .withColumn("tile", F.greatest(own, "other") * loose + F.least(own, "other"))

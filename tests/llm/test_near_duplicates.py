@@ -13,6 +13,7 @@ from shelfpulse.llm.bottom_k import Similarity, linked_groups, shingle_sets
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shelfpulse.llm.texts import filled
+from shelfpulse.operators.skew import HotKeys
 from tests.llm.corpora import DOCUMENTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -94,6 +95,22 @@ def test_classes_are_whole_when_large_groups_are_cut_into_blocks(spark):
     assert rows_of(classes) == classes_of_all_pairs(dict(enumerate(texts)), 5)
 
 
+def test_groups_with_a_third_of_all_rows_are_salted(spark, without_broadcasts, monkeypatch):
+    salted, attach = set(), HotKeys.attach
+
+    def noted(hot, *arguments):
+        salted.update((hot.column, key) for key in hot.tasks)
+        return attach(hot, *arguments)
+
+    monkeypatch.setattr(HotKeys, "attach", noted)
+    near = [f"{prose('near', 200)} {number}" for number in range(100)]
+    texts = [*near, *[prose("copied")] * 100, *[None, ""] * 50]
+    classes = near_duplicate_classes(documents(spark, texts), block_docs=16)
+    assert rows_of(classes) == classes_of_all_pairs(dict(enumerate(texts)), 5)
+    assert {column for column, _ in salted} >= {"digest", "anchor", "node"}
+    assert ("digest", "") in salted
+
+
 def filled_forms(own_words):
     """Texts that share 96 shingles, each followed by so many words of its own."""
     return [f"{prose('form', 100)} {prose(n, words)}" for n, words in enumerate(own_words)]
