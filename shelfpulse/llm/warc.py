@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -110,13 +111,25 @@ def split_records(data: bytes | memoryview) -> Iterator[Record]:
 
 
 def _next_record(data: bytes | memoryview, offset: int) -> int:
+    """Where the first record after damage starts, or the end of the archive.
+
+    A plain header must end before the next start mark, so a stretch full of marks is read once.
+    """
     starts = (mark.start() for mark in _RECORD_START.finditer(data, offset + 1))
-    return next((start for start in starts if _record_at(data, start)), len(data))
+    for start, following in pairwise(chain(starts, [len(data)])):
+        is_possible = _is_member(data, start) or _HEADER.match(data, start, following)
+        if is_possible and _record_at(data, start):
+            return start
+    return len(data)
+
+
+def _is_member(data: bytes | memoryview, offset: int) -> bool:
+    return data[offset : offset + len(_GZIP_MAGIC)] == _GZIP_MAGIC
 
 
 def _record_at(data: bytes | memoryview, offset: int) -> tuple[int, dict[bytes, bytes]] | None:
     """The end and the header fields of a well-formed record that starts at ``offset``."""
-    if data[offset : offset + len(_GZIP_MAGIC)] == _GZIP_MAGIC:
+    if _is_member(data, offset):
         return _member_at(data, offset)
     fields, start = _header_at(data, offset)
     length = fields.get(b"content-length", b"").strip()
@@ -127,6 +140,7 @@ def _record_at(data: bytes | memoryview, offset: int) -> tuple[int, dict[bytes,
 
 
 def _member_at(data: bytes | memoryview, offset: int) -> tuple[int, dict[bytes, bytes]] | None:
+    """:func:`_record_at` for a gzip member, whose first chunk must begin a record."""
     inflater, head, end = zlib.decompressobj(_GZIP_WINDOW), b"", offset
     while not inflater.eof and end < len(data):
         chunk = data[end : end + _CHUNK_BYTES]
@@ -135,6 +149,8 @@ def _member_at(data: bytes | memoryview, offset: int) -> tuple[int, dict[bytes,
         except zlib.error:
             return None
         head, end = head or inflated, end + len(chunk)
+        if not head.startswith(b"WARC/"):
+            return None
     fields, _ = _header_at(head, 0)
     return (end - len(inflater.unused_data), fields) if inflater.eof and fields else None
 

@@ -1,6 +1,7 @@
 """Splitting web archives, and locating damage. The archives and their damage are made up here."""
 
 import gzip
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -60,6 +61,17 @@ def test_a_wrong_bit_changes_only_its_own_record(pack, place):
     assert changed == [own.offset <= at < own.offset + own.length for own in before]
 
 
+@pytest.mark.parametrize(
+    "mark", [b"WARC/1.0\r\n", b"a: WARC/1.1\r\n", b"\x1f\x8b\x08\x08" + b"x" * 30]
+)
+def test_a_damaged_stretch_full_of_start_marks_is_read_in_linear_time(mark):
+    junk, started = mark * 30_000 + b"\n", time.process_time()
+    found = list(split_records(RECORDS[0] + junk + RECORDS[1]))
+    assert time.process_time() - started < 5
+    assert [own.record_id for own in found] == ["urn:0", None, "urn:1"]
+    assert found[1].length == len(junk)
+
+
 def test_packed_pages_come_back_exactly(spark):
     rows = [("urn:1", "http://a.example/\r\n", "<p>größe\r\n\r\n</p>"), ("urn:2", None, None)]
     pages = table(spark, "id string, url string, html string", rows)
