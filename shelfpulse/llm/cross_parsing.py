@@ -43,8 +43,8 @@ class Automaton(NamedTuple):
                 while state >= 0 and moves[state][symbol] == target:
                     moves[state][symbol] = clone
                     state = suffix[state]
-        listed = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        return cls(*np.array(listed, np.int32).reshape(-1, 3).T)
+        listed = ((state, *move) for state, own in enumerate(moves) for move in own.items())
+        return cls(*np.fromiter(listed, np.dtype((np.int32, 3))).T)
 
     def parser(self) -> tuple[np.ndarray, np.ndarray]:
         """A column for each byte, and a table in which a missing move starts the next phrase.

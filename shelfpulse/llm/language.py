@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.bounds import draw_of, is_likely
 from shelfpulse.llm.cross_parsing import SEPARATOR, Automaton, Stream
-from shelfpulse.llm.texts import SPACE, filled, folded, per_text, utf8_bytes
+from shelfpulse.llm.texts import SPACE, filled, folded, per_text, release_memory, utf8_bytes
 from shelfpulse.sources.scratch import workspace
 
 UNDETERMINED = "und"
@@ -57,6 +57,7 @@ def fit_languages(
     def learn(rows: pa.Table) -> pa.Table:
         sample = _even_sample(filled(rows.sort_by("draw")["text"].combine_chunks()), sample_bytes)
         moves = np.stack(Automaton.of(sample)).tobytes()
+        release_memory()
         return pa.table({"lang": rows["lang"][:1], "size": [len(sample)], "moves": [moves]})
 
     with workspace(labelled.sparkSession) as stage:

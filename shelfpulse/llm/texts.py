@@ -10,12 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SPACE = ord(" ")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 # An odd multiplier for polynomial hashes modulo 2**64: the golden ratio's fraction.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WITHOUT_PUNCTUATION = np.array(
@@ -46,7 +48,14 @@ def per_text(
     """A struct column with the fields ``ddl``, which ``compute`` returns as one array each.
 
     ``compute`` gets whole texts, about ``slice_mb`` megabytes at a time, with nulls as empty.
+
+    An executor holds several copies of each Arrow batch outside its heap. So unless the session
+    has its own :data:`BATCH_SETTING`, this sets it to :data:`BATCH_BYTES`. A longer text still
+    arrives whole.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(schema))
 
@@ -56,12 +65,19 @@ def per_text(
             columns = zip(compute(filled(part)), fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in columns]
             results.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_memory()
         return pa.concat_arrays(results)
 
     # The flag only keeps the optimizer from running the function once more for a filter on it.
     return F.arrow_udf(apply, schema).asNondeterministic()(text)
 
 
+def release_memory() -> None:
+    """Hand freed Arrow and NumPy memory back, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def filled(texts: pa.Array) -> pa.Array:
     """The texts with 64-bit offsets, as the functions here take them, and nulls as empty."""
     # Concatenating starts the offsets at 0. Otherwise Arrow's ascii_lower misreads a cast slice.

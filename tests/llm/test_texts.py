@@ -47,6 +47,21 @@ def test_a_batch_reaches_the_function_whole_but_in_slices(spark):
     assert max(row.together for row in rows) <= 3
 
 
+def test_batches_are_bounded_in_bytes_unless_the_session_says_otherwise(spark):
+    docs = documents(spark, ["x" * (1 << 20)] * 12).coalesce(1)
+
+    def most_together():
+        found = texts.per_text("text", lambda part: [[len(part)] * len(part)], "n long", 64)
+        return max(row[0].n for row in docs.select(found).collect())
+
+    spark.conf.set(texts.BATCH_SETTING, "32m")
+    try:
+        assert most_together() == 12
+    finally:
+        spark.conf.unset(texts.BATCH_SETTING)
+    assert most_together() <= 5
+
+
 def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     rows = spark.range(5000)
     sample = bounded_sample(rows, 50).collect()
