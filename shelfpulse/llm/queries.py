@@ -64,10 +64,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of the patterns' spans, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the patterns' spans, and all spans.
+
+    A pattern's span is its whole match, with an assignment's name. Spans go by start, then kind.
+    """
+
+    def span(secret: Column) -> Column:
+        rank = F.array_position(F.lit([*PATTERNS, LEXED]), secret.kind).alias("rank")
+        start, end = secret.match_start.alias("start"), secret.end.alias("end")
+        return F.struct(start, rank, end, secret.kind.alias("kind"))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        ordered = F.sort_array(F.transform(secrets, span))
+        spans = F.transform(ordered, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:

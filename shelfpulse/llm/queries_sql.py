@@ -1,13 +1,15 @@
 """The parts of the corpus queries that plain SQL can state, in DuckDB's dialect."""
 
-SECRET_COUNTS_SQL = """
+# Both cases are spelled out, since (?i) would also take the long s and the Kelvin sign.
+_ASSIGN = (
+    "([Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]"
+    """|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)"""
+)
+
+SECRET_COUNTS_SQL = f"""
 WITH matched AS (
     SELECT doc_id,
-           regexp_extract_all(
-               coalesce(text, ''),
-               '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)',
-               2
-           ) AS assigned,
+           regexp_extract_all(coalesce(text, ''), '{_ASSIGN}', 2) AS assigned,
            regexp_extract_all(coalesce(text, ''), 'AKIA[A-Z0-9]+') AS access,
            regexp_extract_all(coalesce(text, ''), '[0-9a-f]+') AS hex
     FROM documents
@@ -19,6 +21,35 @@ SELECT doc_id,
 FROM matched
 """
 
+SECRET_DIGESTS_SQL = f"""
+WITH patterns(rank, kind, pattern, value_group, least_length) AS (
+    VALUES (1, 'assign', '{_ASSIGN}', 2, 6),
+           (2, 'access', 'AKIA[A-Z0-9]+', 0, 20),
+           (3, 'hex', '[0-9a-f]+', 0, 24)
+),
+pieces AS (
+    SELECT doc_id, rank, kind, least_length,
+           unnest(regexp_split_to_array(text, pattern)) AS gap,
+           unnest(regexp_extract_all(text, pattern)) AS found,
+           unnest(regexp_extract_all(text, pattern, value_group)) AS value,
+           generate_subscripts(regexp_split_to_array(text, pattern), 1) AS number
+    FROM documents, patterns
+),
+spans AS (
+    SELECT doc_id, rank, kind, length(found) AS size,
+           sum(length(gap || found)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
+    FROM pieces
+    QUALIFY length(value) >= least_length
+),
+listed AS (
+    SELECT doc_id,
+           string_agg(concat_ws(':', kind, stop - size, stop) ORDER BY stop - size, rank) AS base
+    FROM spans GROUP BY doc_id
+)
+SELECT doc_id, sha256(coalesce(base, '')) AS base_sha256
+FROM documents LEFT JOIN listed USING (doc_id)
+"""
+
 MIX_TARGETS_SQL = r"""
 WITH sized AS (
     SELECT doc_id, source,

@@ -1,6 +1,7 @@
 """Secret scans. Every credential in this file is made up for the tests."""
 
 import time
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -108,3 +109,26 @@ def test_the_query_counts_what_the_patterns_match_in_sql(spark, data_root):
     counts = result.select("doc_id", "n_assign", "n_access", "n_hex")
     assert_matches_sql(counts, queries_sql.SECRET_COUNTS_SQL, data_root / "sf0.01")
     assert result.where("n_literal > 0").isEmpty()
+
+
+def test_the_query_lists_and_digests_whole_matches(spark, tmp_path):
+    spans = {
+        "token=abcdef": "assign:0:12",
+        f"😀 Api_Key' = \"{HEX}\" {ACCESS}": "assign:2:38,hex:14:38,access:40:60",
+        f"{HEX}\ndb_password: abcdef PASSWD=ghijkl": "hex:0:24,assign:28:44,assign:45:58",
+        f"{ACCESS}TOKEN=abcdef": "access:0:25,assign:20:32",
+        'pwd="token=Abc123" x': "assign:5:17,literal:5:17",
+        'token="Abc123!x"': "assign:0:13,literal:7:15",
+        "token=short ſecret=abcdefg to\N{KELVIN SIGN}en=abcdefg": "",
+        "": "",
+        None: "",
+    }
+    documents(spark, list(spans)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_spans(spark, str(tmp_path))
+    for row, expected in zip(sorted(result.collect()), spans.values(), strict=True):
+        base = ",".join(span for span in expected.split(",") if not span.startswith(LEXED))
+        assert (row.spans, row.base_sha256) == (expected, sha256(base.encode()).hexdigest())
+    counts = result.select("doc_id", "n_assign", "n_access", "n_hex")
+    assert_matches_sql(counts, queries_sql.SECRET_COUNTS_SQL, tmp_path)
+    digests = result.select("doc_id", "base_sha256")
+    assert_matches_sql(digests, queries_sql.SECRET_DIGESTS_SQL, tmp_path)
